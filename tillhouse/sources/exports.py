@@ -1,7 +1,11 @@
-"""Reading a folder of Parquet exports: ``raw_<table>.parquet`` and ``landing_files.parquet``."""
+"""A folder of Parquet exports: ``raw_<table>.parquet`` and ``landing_files.parquet``."""
+
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import concurrently
 from tillhouse.sources.schemas import SOURCE_TABLES, UPLOADS_SCHEMA, SourceTable
 
 
@@ -15,6 +19,12 @@ def read_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {table.name: read_export(spark, folder, table) for table in SOURCE_TABLES}
 
 
+def write_exports(spark: SparkSession, exports: Mapping[str, DataFrame], folder: str) -> str:
+    """Write tables, given by name, where ``read_export`` finds them, and return the folder."""
+    concurrently(spark, (partial(rows.write.parquet, f"{folder}/raw_{name}.parquet") for name, rows in exports.items()))
+    return folder
+
+
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The uploaded files that wait to be loaded."""
     return spark.read.schema(UPLOADS_SCHEMA).parquet(f"{folder}/landing_files.parquet")
