@@ -7,7 +7,43 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.sources.schemas import ORDER_CHANGES, SOURCE_TABLES, UPLOADS_SCHEMA
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "decimal(12,2)": pa.decimal128(12, 2),
+    "decimal(4,2)": pa.decimal128(4, 2),
+}
+_FILES = {
+    **{table.name: (f"raw_{table.name}", table.schema) for table in (*SOURCE_TABLES, ORDER_CHANGES)},
+    "uploads": ("landing_files", UPLOADS_SCHEMA),
+}
+
+
+def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
+    """A table from tuples, or from mappings in which a column that is left out is null."""
+    types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
+    records = [row if isinstance(row, Mapping) else dict(zip(types, row)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))
+
+
+def frame_of(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
+    """A folder of exports with the given rows by table name. The other tables are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, (stem, schema) in _FILES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, ())), folder / f"{stem}.parquet")
+    return str(folder)
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -18,6 +54,11 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(statement: str, folder: str) -> pa.Table:
+    with connect(folder) as connection:
+        return connection.sql(statement).to_arrow_table()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
@@ -25,9 +66,7 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
 
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     """Same column names, types and rows. Doubles may differ in their last digits."""
-    with connect(folder) as connection:
-        expected = connection.sql(statement).to_arrow_table()
-    actual = frame.toArrow()
+    actual, expected = frame.toArrow(), run_sql(statement, folder)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(_tuples(actual), _tuples(expected))
 

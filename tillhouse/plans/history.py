@@ -75,7 +75,7 @@ class StoredHistory:
 
         With no history stored this is the initial load. If a snapshot is older than an applied
         one, the history is wound back to that day and replayed, so the later snapshots must be
-        on offer as well.
+        on offer as well. A column that the snapshots have gained is null in the older versions.
 
         Args:
             days: The snapshots to consider; by default all in ``snapshots``.
@@ -84,7 +84,7 @@ class StoredHistory:
         days = scd2.snapshot_days(snapshots) if days is None else days
         applied = self.applied_days
         pending = [day for day in days if day not in applied or day == resent]
-        if self.table.exists and not pending:
+        if not pending and set(self.dimension.tracked) <= set(self.table.contents.schema.names):
             log.info("%s already holds every offered snapshot", self.table)
             return self.table
         start = min(pending, default=date.max)
