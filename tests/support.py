@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.schemas import ORDER_CHANGES, SOURCE_TABLES, UPLOADS_SCHEMA
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -27,6 +29,14 @@ _FILES = {
 }
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A further session on the same cluster, with settings of its own."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """A table from tuples, or from mappings in which a column that is left out is null."""
     types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
@@ -65,8 +75,11 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
+    assert_same_table(frame.toArrow(), run_sql(statement, folder))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows. Doubles may differ in their last digits."""
-    actual, expected = frame.toArrow(), run_sql(statement, folder)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(_tuples(actual), _tuples(expected))
 

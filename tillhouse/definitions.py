@@ -27,6 +27,11 @@ def _definitions() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8").strip() for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL states the result called ``name``. Estimates and fitted models have no such statement."""
+    return name in _definitions()
+
+
 def definition(name: str, replacing: Mapping[str, str] | None = None) -> str:
     """One self-contained statement for ``name``. ``replacing`` swaps in other text for some definitions."""
     texts = {**_definitions(), **(replacing or {})}
