@@ -13,19 +13,23 @@ DATE_FORMATS = {
     "day_first": "dd/MM/yyyy",
 }
 
-_ISO_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
-_DAY_FIRST_SHAPE = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
+_ISO_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?: [0-2]\d:[0-5]\d:[0-5]\d)?+\z"
+_DAY_FIRST_SHAPE = r"\A\d\d/\d\d/(?!0000)\d\d\d\d\z"
 
 
-def parse_datetime(text: Column) -> Column:
-    """``text`` as a ``timestamp_ntz`` if the whole of it fits one of ``DATE_FORMATS``, else null.
+def parse_datetime(column: str) -> Column:
+    """A text column as ``timestamp_ntz`` where the whole text fits one of ``DATE_FORMATS``, else null.
 
-    The shape picks the format, so each value is cast once. Trying the formats in turn would
-    raise and swallow a JVM exception on most rows of a mixed column.
+    The shape picks the format, so each value is matched and cast once. Trying the formats in turn
+    would raise and swallow a JVM exception on most rows of a mixed column.
     """
-    reordered = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    iso = F.when(text.rlike(_ISO_SHAPE), text).when(text.rlike(_DAY_FIRST_SHAPE), reordered)
-    return iso.try_cast("timestamp_ntz")
+    return F.expr(f"""
+        try_cast(CASE
+            WHEN NOT contains({column}, '/') THEN if({column} RLIKE r'{_ISO_SHAPE}', {column}, NULL)
+            WHEN {column} RLIKE r'{_DAY_FIRST_SHAPE}'
+                THEN concat(substr({column}, 7, 4), '-', substr({column}, 4, 2), '-', substr({column}, 1, 2))
+        END AS TIMESTAMP_NTZ)
+    """)
 
 
 def format_name(text: Column, parsed: Column) -> Column:
@@ -66,6 +70,7 @@ def day_literal(day: date) -> Column:
 
 
 def is_one_of(day: Column, days: Iterable[date]) -> Column:
+    """Whether ``day`` is among ``days``."""
     return day.isin(*map(day_literal, days))
 
 

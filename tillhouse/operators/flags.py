@@ -14,7 +14,7 @@ from tillhouse.operators.lookup import lookup
 def parse_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep each date text ``X`` in its place as ``X_raw`` and add the parsed time as ``X``."""
     texts = rows.withColumnsRenamed({name: f"{name}_raw" for name in columns})
-    return texts.withColumns({name: parse_datetime(F.col(f"{name}_raw")) for name in columns})
+    return texts.withColumns({name: parse_datetime(f"{name}_raw") for name in columns})
 
 
 def flag_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

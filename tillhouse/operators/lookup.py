@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 # A key outside the most common thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-_PROBE_BYTES = 64 * 2**20
+# How much input to sample for each shuffle partition: some hundreds or thousands of rows.
+_PROBE_BYTES = 32 * 2**10
 _SALT = "_salt"
 
 
@@ -62,15 +63,13 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
     Large inputs are probed by a sample. It only steers the layout of a join, never its rows.
     """
-    fraction = min(1.0, max(1e-4, _PROBE_BYTES / max(input_bytes(rows), 1)))
-    probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
+    partitions = _shuffle_partitions(rows)
+    fraction = min(1.0, max(1e-4, partitions * _PROBE_BYTES / max(input_bytes(rows), 1)))
+    probe = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
     # The grand total has a null hash and sorts first.
-    ranked = probe.groupBy("key_hash").count().rollup("key_hash").agg(F.sum("count").alias("rows"))
-    top = ranked.orderBy(F.desc("rows"), "key_hash").take(MAX_HOT_KEYS + 1)
-    if not top:
-        return []
-    fair_share = top[0].rows / _shuffle_partitions(rows)
-    return [key.key_hash for key in top[1:] if key.rows > max(fair_share / 2, 1)]
+    ranked = probe.rollup("key_hash").agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "key_hash")
+    top = ranked.take(MAX_HOT_KEYS + 1)
+    return [key.key_hash for key in top[1:] if key.rows > max(top[0].rows / partitions / 2, 1)]
 
 
 def input_bytes(frame: DataFrame) -> int:

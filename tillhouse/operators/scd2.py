@@ -4,7 +4,7 @@ Whether a row opens a version depends on the version open at that moment, so the
 key must be judged in order. They are not merged one job at a time. Each snapshot is first
 reduced to one winning row per key, by an aggregation that Spark also applies before the shuffle.
 A key's winners, at most one per snapshot however often the key was repeated, are then folded in
-one expression. Any number of snapshots so costs two shuffles.
+one expression. Any number of snapshots so costs two shuffles, and unchanged rows go no further.
 
 Snapshot frames carry ``snapshot_date`` and ``row_id``, the arrival number within the snapshot.
 """
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_literal, is_one_of
 from tillhouse.functions.text import row_hash
 from tillhouse.operators.frames import distinct_periods, stack
+from tillhouse.operators.lookup import lookup
 
-# What a history adds to the snapshot's columns. ``closed_in`` is the snapshot that closed a version.
-VERSION_COLUMNS = ("scd_hash", "valid_from", "valid_to", "is_current", "closed_by", "closed_in")
+# What a history adds to the snapshot's columns. ``closed_in`` is the snapshot that closed a
+# version and ``superseded_in`` the one that opened the next; they differ only after a deletion.
+VERSION_COLUMNS = ("scd_hash", "valid_from", "valid_to", "is_current", "closed_by", "closed_in", "superseded_in")
 
-OPENING_VERDICTS = ("stored", "new", "changed", "reopened")
-_JUDGEMENT_COLUMNS = ("verdict", "rows_read", "rows_rejected")
+_OPENING_VERDICTS = ("stored", "new", "changed", "reopened")
+_REJECTING_VERDICTS = ("stale", "duplicate_key")
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,11 @@ def taken_on(days: Sequence[date]) -> Column:
     return is_one_of(F.col("snapshot_date"), days)
 
 
+def is_usable(dimension: Dimension) -> Column:
+    """Whether a snapshot row can be placed in a history at all."""
+    return F.isnotnull(dimension.key) & F.isnotnull(dimension.time_column)
+
+
 def essentials(snapshots: DataFrame, dimension: Dimension, *more: str) -> DataFrame:
     """Only the columns that judging needs, and ``more``. Spark cannot prune columns inside the fold."""
     needed = (dimension.key, "snapshot_date", "row_id", dimension.time_column, *dimension.tracked, *more)
@@ -71,32 +78,21 @@ def judge(snapshots: DataFrame, dimension: Dimension, stored: DataFrame | None =
         stored: The ``last_before`` these snapshots, if a history exists.
 
     Returns:
-        One row per key and snapshot, with the winner's columns, the counts ``rows_read`` and
-        ``rows_rejected``, and a ``verdict``: new, changed, unchanged, stale, deleted or reopened,
-        or null if no row was usable. Each stored version comes back as a row with the verdict
-        stored. Rows with one of ``OPENING_VERDICTS`` are versions: they fill ``VERSION_COLUMNS``
-        and ``superseded_in``, the snapshot that opened the key's next version.
+        One row per finding, with the winner's columns and a ``verdict``:
+
+        * new, changed, reopened, stored: a version, with its ``VERSION_COLUMNS``.
+        * deleted: the snapshot lacks the key, and the dimension closes such keys.
+        * stale: the winner differs from the open version but is older than it.
+        * duplicate_key: other rows lost to the winner, whatever became of the winner itself.
     """
-    steps = _fold(snapshots, dimension, stored).select(
-        dimension.key, F.inline(F.arrays_zip("events", F.col("outcome.steps").alias("steps")))
-    )
-    judged = steps.select(
-        dimension.key,
-        "events.snapshot_date",
-        "events.row.*",
-        "events.scd_hash",
-        "events.rows_read",
-        "events.rows_rejected",
-        "steps.verdict",
-        F.col("steps.at").alias("valid_from"),
-    )
+    judged = _unpack(_timelines(snapshots, dimension, stored), dimension, _steps(dimension))
     # Only the steps that open or close a version have a time. Each one ends at the next.
     timeline = Window.partitionBy(dimension.key, F.isnull("valid_from")).orderBy("snapshot_date")
     next_verdict, next_day = F.lead("verdict").over(timeline), F.lead("snapshot_date").over(timeline)
     is_deleted = next_verdict == "deleted"
     return judged.withColumns(
         {
-            "scd_hash": F.coalesce("scd_hash", F.when(F.isnotnull("valid_from"), row_hash(dimension.tracked))),
+            "scd_hash": F.coalesce("scd_hash", row_hash(dimension.tracked)),
             "valid_to": F.lead("valid_from").over(timeline),
             "is_current": next_verdict.isNull(),
             "closed_by": F.when(is_deleted, "deletion").when(~is_deleted, "change"),
@@ -106,18 +102,35 @@ def judge(snapshots: DataFrame, dimension: Dimension, stored: DataFrame | None =
     )
 
 
+def is_version() -> Column:
+    """Whether a row of a ``judge`` result is a version."""
+    return F.col("verdict").isin(*_OPENING_VERDICTS)
+
+
 def versions(judged: DataFrame) -> DataFrame:
-    """The rows of a ``judge`` result that are versions."""
-    own = [name for name in judged.columns if name not in (*VERSION_COLUMNS, *_JUDGEMENT_COLUMNS, "superseded_in")]
-    return judged.where(F.col("verdict").isin(*OPENING_VERDICTS)).select(*own, *VERSION_COLUMNS, "superseded_in")
+    """The history in a ``judge`` result."""
+    return judged.where(is_version()).drop("verdict")
 
 
 def open_versions(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     """The version of each key that is open after all snapshots, without listing the closed ones."""
-    outcomes = _fold(snapshots, dimension, stored=None).select(dimension.key, F.inline(F.array("outcome")))
-    return outcomes.where(F.isnotnull("open")).select(
-        dimension.key, "open.snapshot_date", "open.row.*", F.col("since").alias("valid_from")
+    latest = F.slice(_steps(dimension), 1, 1)
+    return versions(_unpack(_timelines(snapshots, dimension, stored=None), dimension, latest)).drop("scd_hash")
+
+
+def rejected_rows(snapshots: DataFrame, judged: DataFrame, dimension: Dimension) -> DataFrame:
+    """The snapshot rows that the history could not use, each with its ``reason``."""
+    identity = [dimension.key, "snapshot_date"]
+    findings = judged.where(F.col("verdict").isin(*_REJECTING_VERDICTS))
+    findings = findings.select(*identity, F.col("row_id").alias("winner_id"), "verdict")
+    applies = (F.col("row_id") == F.col("winner_id")) == (F.col("verdict") == "stale")
+    reason = (
+        F.when(F.isnull(dimension.key), "null_key")
+        .when(F.isnull(dimension.time_column), "bad_timestamp")
+        .otherwise(F.col("verdict"))
     )
+    explained = lookup(snapshots, findings, identity, condition=applies)
+    return explained.select(*snapshots.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
 def last_before(history: DataFrame, day: date) -> DataFrame:
@@ -137,38 +150,18 @@ def version_order(key: str) -> WindowSpec:
     return Window.partitionBy(key).orderBy("snapshot_date")
 
 
-def rejected_rows(snapshots: DataFrame, judged: DataFrame, dimension: Dimension) -> DataFrame:
-    """The snapshot rows that the history could not use, each with its ``reason``."""
-    row_identity = ["snapshot_date", "row_id"]
-    winners = judged.where(F.isnotnull("row_id")).select(*row_identity, "verdict")
-    reason = (
-        F.when(F.isnull(dimension.key), "null_key")
-        .when(F.isnull(dimension.time_column), "bad_timestamp")
-        .when(F.isnull("verdict"), "duplicate_key")
-        .when(F.col("verdict") == "stale", "stale")
-    )
-    explained = snapshots.join(winners, row_identity, "left").select(*snapshots.columns, reason.alias("reason"))
-    return explained.where(F.isnotnull("reason"))
-
-
 def open_counts(history: DataFrame, key: str, days: Sequence[date]) -> DataFrame:
     """Per snapshot in ``days``, the versions it left open and the keys with more than one of them."""
-
-    def is_open_after(day: Column) -> Column:
-        return (F.col("snapshot_date") <= day) & (F.isnull("closed_in") | (day < F.col("closed_in")))
-
-    open_days = F.filter(_calendar(days), is_open_after)
-    per_key = history.select(key, F.explode(open_days).alias("day")).groupBy(key, "day").count()
-    return per_key.groupBy(F.col("day").alias("snapshot_date")).agg(
+    day = F.col("day")
+    is_open = (F.col("snapshot_date") <= day) & (F.isnull("closed_in") | (day < F.col("closed_in")))
+    # Shuffling before the versions are spread over the days moves each of them only once.
+    by_day = history.select(key, "snapshot_date", "closed_in").repartition(key)
+    per_key = by_day.withColumn("day", F.explode(_calendar(days))).where(is_open).groupBy(key, day).count()
+    return per_key.groupBy(day.alias("snapshot_date")).agg(
         F.sum("count").alias("current_rows"), F.count_if(F.col("count") > 1).alias("duplicate_current_keys")
     )
 
 
-def is_usable(dimension: Dimension) -> Column:
-    """Whether a snapshot row can be placed in a history at all."""
-    return F.isnotnull(dimension.key) & F.isnotnull(dimension.time_column)
-
-
 def _calendar(days: Sequence[date]) -> Column:
     return F.array(*map(day_literal, days)).cast("array<date>")
 
@@ -178,16 +171,19 @@ def _events(snapshots: DataFrame, dimension: Dimension, stored: DataFrame | None
     identity = [dimension.key, "snapshot_date"]
 
     def payload(rows: DataFrame) -> Column:
-        return F.struct(*(c for c in rows.columns if c not in (*identity, *VERSION_COLUMNS, "superseded_in")))
-
-    usable = is_usable(dimension)
-    offered = snapshots.groupBy(*identity).agg(
-        F.lit("offered").alias("kind"),
-        F.max_by(payload(snapshots), F.when(usable, F.struct(dimension.time_column, "row_id"))).alias("row"),
-        F.count("*").alias("rows_read"),
-        F.count_if(~usable).alias("rows_rejected"),
-        F.lit(None).cast("string").alias("scd_hash"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+        return F.struct(*(name for name in rows.columns if name not in (*identity, *VERSION_COLUMNS)))
+
+    precedence = F.when(F.isnotnull(dimension.time_column), F.struct(dimension.time_column, "row_id"))
+    offered = (
+        snapshots.where(F.isnotnull(dimension.key))
+        .groupBy(*identity)
+        .agg(
+            F.lit("offered").alias("kind"),
+            F.max_by(payload(snapshots), precedence).alias("row"),
+            F.count(dimension.time_column).alias("usable_rows"),
+            F.lit(None).cast("string").alias("scd_hash"),
+            F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+        )
     )
     if stored is None:
         return offered
@@ -200,60 +196,59 @@ def _events(snapshots: DataFrame, dimension: Dimension, stored: DataFrame | None
     return stack([offered, kept, deleted])
 
 
-def _fold(snapshots: DataFrame, dimension: Dimension, stored: DataFrame | None) -> DataFrame:
-    """Per key, its ``events`` in order and the ``outcome``: the final state and one step per event."""
+def _timelines(snapshots: DataFrame, dimension: Dimension, stored: DataFrame | None) -> DataFrame:
+    """Per key, the array of its ``events``, oldest first."""
     events = _events(snapshots, dimension, stored)
-    event_fields = [field for field in events.schema if field.name != dimension.key]
-    event_type = f"struct<{','.join(field.simpleString() for field in event_fields)}>"
-    collected = F.collect_list(F.struct(*(field.name for field in event_fields)))
+    fields = [field for field in events.schema if field.name != dimension.key]
+    collected = F.collect_list(F.struct(*(field.name for field in fields)))
 
     def absence(day: Column) -> Column:
         known = {"snapshot_date": day, "kind": F.lit("absent")}
-        return F.struct(*(known.get(field.name, F.lit(None)) for field in event_fields)).cast(event_type)
+        return F.struct(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
 
     if dimension.close_missing:
         calendar = _calendar(snapshot_days(snapshots))
         collected = F.concat(collected, F.transform(F.array_except(calendar, collected["snapshot_date"]), absence))
-
-    start = F.struct(
-        F.lit(None).cast(event_type).alias("open"),
-        F.lit(None).cast("timestamp_ntz").alias("since"),
-        F.array().cast("array<struct<verdict:string,at:timestamp_ntz>>").alias("steps"),
-    )
-    ordered = events.groupBy(dimension.key).agg(F.sort_array(collected).alias("events"))
-    return ordered.withColumn("outcome", F.aggregate("events", start, lambda s, e: _step(s, e, dimension)))
+    # A partial collect_list before the shuffle would only wrap each event in a list of its own.
+    return events.repartition(dimension.key).groupBy(dimension.key).agg(F.sort_array(collected).alias("events"))
 
 
-def _step(state: Column, event: Column, dimension: Dimension) -> Column:
-    """The state after ``event``.
+def _steps(dimension: Dimension) -> Column:
+    """Fold a key's ``events`` into steps: an ``event``, its ``verdict`` and the time ``at`` which it takes effect.
 
-    ``open`` is the event that opened the open version, if there is one, and ``since`` is the
-    time at which a version was last opened or closed.
+    Steps that open or close a version are put in front, so the first is always the state so far.
+    Those that only reject rows have no time and go to the back.
     """
-
-    def result(verdict: str | None, opener: Column, since: Column, at: Column) -> Column:
-        step = F.struct(F.lit(verdict).cast("string").alias("verdict"), at.alias("at"))
-        return F.struct(opener.alias("open"), since.alias("since"), F.array_append(state["steps"], step).alias("steps"))
-
-    def move(verdict: str, at: Column, opener: Column = event) -> Column:
-        return result(verdict, opener, at, at)
-
-    def stay(verdict: str | None) -> Column:
-        return result(verdict, state["open"], state["since"], F.lit(None).cast("timestamp_ntz"))
-
-    def tracked(of: Column) -> Column:
-        return F.struct(*(of["row"][name].alias(name) for name in dimension.tracked))
-
-    edited_at = event["row"][dimension.time_column]
-    noticed_at = F.greatest(event["snapshot_date"].cast("timestamp_ntz"), state["since"])
-    is_open = state["open"].isNotNull()
-    return (
-        F.when(event["kind"] == "stored", move("stored", event["valid_from"]))
-        .when((event["kind"] == "absent") & is_open, move("deleted", noticed_at, opener=F.lit(None)))
-        .when(event["row"].isNull(), stay(None))
-        .when(state["since"].isNull(), move("new", edited_at))
-        .when(~is_open, move("reopened", noticed_at))
-        .when(tracked(event).eqNullSafe(tracked(state["open"])), stay("unchanged"))
-        .when(edited_at < state["since"], stay("stale"))
-        .otherwise(move("changed", edited_at))
+    latest, edited_at = "get(steps, 0)", f"event.row.{dimension.time_column}"
+    noticed_at = f"greatest(CAST(event.snapshot_date AS TIMESTAMP_NTZ), {latest}.at)"
+    is_unchanged = " AND ".join(f"event.row.{name} <=> {latest}.event.row.{name}" for name in dimension.tracked)
+
+    def step(verdict: str, at: str = "CAST(NULL AS TIMESTAMP_NTZ)") -> str:
+        return f"named_struct('event', event, 'verdict', '{verdict}', 'at', {at})"
+
+    def move(verdict: str, at: str) -> str:
+        return f"array({step(verdict, at)}) || steps"
+
+    return F.expr(f"""
+        aggregate(
+            events,
+            transform(filter(events, event -> event.usable_rows > 1), event -> {step("duplicate_key")}),
+            (steps, event) -> CASE
+                WHEN event.kind = 'stored' THEN {move("stored", "event.valid_from")}
+                WHEN event.kind = 'absent' AND {latest}.verdict IN {_OPENING_VERDICTS}
+                    THEN {move("deleted", noticed_at)}
+                WHEN event.row IS NULL THEN steps
+                WHEN {latest}.at IS NULL THEN {move("new", edited_at)}
+                WHEN {latest}.verdict = 'deleted' THEN {move("reopened", noticed_at)}
+                WHEN {is_unchanged} THEN steps
+                WHEN {edited_at} < {latest}.at THEN steps || array({step("stale")})
+                ELSE {move("changed", edited_at)}
+            END
+        )
+    """)
+
+
+def _unpack(timelines: DataFrame, dimension: Dimension, steps: Column) -> DataFrame:
+    return timelines.select(dimension.key, F.inline(steps)).selectExpr(
+        dimension.key, "event.snapshot_date", "event.row.*", "event.scd_hash", "verdict", "at AS valid_from"
     )

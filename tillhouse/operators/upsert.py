@@ -1,7 +1,7 @@
 """Keyed upserts into a published table that rewrite only the partitions holding a changed key."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +9,30 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.lake import Table
 
-# Builds the merged columns from the stored and the incoming row, given as structs that are null when absent.
-Combine = Callable[[Column, Column], Mapping[str, Column]]
+
+def added(*columns: str) -> dict[str, str]:
+    """Merge rules that add up the stored and the incoming value the way ``sum`` would."""
+    return {name: f"coalesce(old.{name} + new.{name}, old.{name}, new.{name})" for name in columns}
+
+
+def replaced_if(condition: str, *columns: str) -> dict[str, str]:
+    """Merge rules that take the incoming values, nulls included, if a SQL condition holds."""
+    return {name: f"if({condition}, new.{name}, old.{name})" for name in columns}
+
+
+def merge_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
+    """One row per key of either frame, with the columns of ``changes``. A null key part equals itself.
+
+    Args:
+        stored, changes: Each has one row per key.
+        rules: As in the ``SET`` clause of a ``MERGE``, SQL for a column over the rows ``old`` and
+            ``new``, of which an absent one is all null. Other columns follow ``new`` if it is there.
+    """
+    values = replaced_if("new._is_present", *changes.columns) | dict(rules)
+    incoming = changes.withColumn("_is_present", F.lit(True))
+    same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
+    joined = stored.alias("old").join(incoming.alias("new"), same_key, "full")
+    return joined.selectExpr(*(f"CAST({values[name]} AS {data_type}) AS {name}" for name, data_type in changes.dtypes))
 
 
 @dataclass(frozen=True)
@@ -19,51 +41,35 @@ class KeyedTable:
 
     With a partition such as the month of first arrival, late rows touch a few recent partitions
     and the rest of the table is neither shuffled in full nor written again.
+
+    Attributes:
+        rules: How a stored and an incoming row combine; see ``merge_rows``.
     """
 
     table: Table
     keys: Sequence[str]
     partition: Column
+    rules: Mapping[str, str] = field(default_factory=dict)
 
     def partitions_holding(self, changes: DataFrame) -> list[str]:
         """The partitions in which a key of ``changes`` is stored, found from the key columns alone."""
-        if not self.table.partitions:
-            return []
-        stored = self.table.read().select(*self.keys, self.partition.cast("string").alias("label"))
-        holding = stored.join(changes.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        if len(self.table.partitions) <= 1:
+            return self.table.partitions
+        key_hash = F.xxhash64(*self.keys).alias("key_hash")
+        stored = self.table.read().select(key_hash, self.partition.cast("string").alias("label"))
+        holding = stored.join(changes.select(key_hash).distinct(), "key_hash", "left_semi")
         return [row.label for row in holding.select("label").distinct().collect()]
 
     def upsert(
-        self,
-        changes: DataFrame,
-        combine: Combine | None = None,
-        *,
-        touched: Sequence[str] | None = None,
-        notes: Mapping[str, Any] | None = None,
+        self, changes: DataFrame, *, touched: Sequence[str] | None = None, notes: Mapping[str, Any] | None = None
     ) -> Table:
-        """Merge ``changes``, one row per key, in one visible change. A null key part equals itself.
+        """Merge ``changes``, one row per key, in one visible change.
 
         Args:
-            combine: How to merge the columns it names. The others come from the incoming row if there is one.
             touched: The partitions that may hold the changed keys, if the caller knows them.
         """
         touched = self.partitions_holding(changes) if touched is None else touched
         touched = [label for label in touched if label in self.table.contents.partitions]
-        merged = merge_rows(self.table.read(touched), changes, self.keys, combine) if touched else changes
+        merged = merge_rows(self.table.read(touched), changes, self.keys, self.rules) if touched else changes
         staged = self.table.stage(merged, partition=self.partition, rebalance=True)
         return self.table.publish(staged, replacing=touched, notes=notes)
-
-
-def merge_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str], combine: Combine | None = None) -> DataFrame:
-    """One row per key of either frame, with the columns of ``changes``. Keys are unique on both sides."""
-    values = [name for name in changes.columns if name not in keys]
-    left = stored.select(*(F.col(key).alias(f"_old_{key}") for key in keys), F.struct(*values).alias("_old"))
-    right = changes.select(*keys, F.struct(*values).alias("_new"))
-    old, new = F.col("_old"), F.col("_new")
-    merged = {
-        **{key: F.coalesce(key, f"_old_{key}") for key in keys},
-        **{name: F.coalesce(new, old)[name] for name in values},
-        **(combine(old, new) if combine else {}),
-    }
-    joined = left.join(right, [F.col(f"_old_{key}").eqNullSafe(F.col(key)) for key in keys], "full")
-    return joined.select(*(merged[f.name].cast(f.dataType).alias(f.name) for f in changes.schema))

@@ -36,23 +36,39 @@ class BrokenInvariant(RuntimeError):
 
 
 def line_totals() -> dict[str, Column]:
-    """The aggregates of an order's priced lines."""
+    """The aggregates of an order's priced lines. Like the next two, they pass over rows of other kinds."""
     return dict(zip(LINE_TOTALS, (F.count("gross_amount"), F.sum("gross_amount"), F.sum("net_amount"))))
 
 
+def payment_details() -> dict[str, Column]:
+    """The details of an order's payment with the lowest id, so that a second payment cannot double the order."""
+    sources = ("amount", *PAYMENT_DETAILS[1:])
+    return {name: F.min_by(source, "payment_id") for name, source in zip(PAYMENT_DETAILS, sources)}
+
+
+def return_totals() -> dict[str, Column]:
+    """The aggregates of an order's returns, as ``refunds`` gives them."""
+    return dict(zip(RETURN_TOTALS, (F.count("is_return"), F.sum("refund_amount").cast(CENTS))))
+
+
+def refunds(returns: DataFrame) -> DataFrame:
+    """The returns, marked so that they can be told apart in a union with other rows."""
+    return returns.withColumn("is_return", F.lit(True))
+
+
 def roll_up_lines(priced: DataFrame) -> DataFrame:
+    """``LINE_TOTALS`` per order id."""
     return priced.groupBy("order_id").agg(*named(line_totals()))
 
 
-def roll_up_returns(returns: DataFrame, *more: Column) -> DataFrame:
-    totals = dict(zip(RETURN_TOTALS, (F.count("*"), F.sum("refund_amount").cast(CENTS))))
-    return returns.groupBy("order_id").agg(*named(totals), *more)
+def first_payments(payments: DataFrame) -> DataFrame:
+    """``PAYMENT_DETAILS`` per order id."""
+    return payments.groupBy("order_id").agg(*named(payment_details()))
 
 
-def first_payments(payments: DataFrame, *more: Column) -> DataFrame:
-    """Each order's payment with the lowest id, so that a second payment cannot double the order."""
-    details = [F.min_by(name, "payment_id").alias(name) for name in PAYMENT_DETAILS]
-    return payments.withColumnRenamed("amount", "payment_amount").groupBy("order_id").agg(*details, *more)
+def roll_up_returns(returns: DataFrame) -> DataFrame:
+    """``RETURN_TOTALS`` per order id."""
+    return refunds(returns).groupBy("order_id").agg(*named(return_totals()))
 
 
 def fill_absent_totals(orders: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -10,11 +11,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.operators import scd2
-from tillhouse.operators.frames import stack, summary_frame
+from tillhouse.operators.frames import named, stack, summary_frame
 from tillhouse.operators.scd2 import Dimension
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake, Table
-from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,8 @@ MERGE_COUNTS = (
     "duplicate_current_keys",
 )
 _LATEST = "latest"
+# Written along with the versions, in the same pass, but never published.
+_FINDINGS = "findings"
 
 
 class BrokenHistory(RuntimeError):
@@ -49,6 +51,7 @@ class StoredHistory:
     """
 
     def __init__(self, lake: Lake, dimension: Dimension):
+        self._lake = lake
         self.dimension = dimension
         self.table = lake.table("silver", f"{dimension.name}_scd2")
         self.rejects = lake.table("quarantine", f"{dimension.name}_scd2")
@@ -68,7 +71,7 @@ class StoredHistory:
         entries = self.table.notes.get("snapshots", {})
         rows = [{"dimension": self.dimension.name, "snapshot_date": day, **counts} for day, counts in entries.items()]
         columns = {"dimension": "string", "snapshot_date": "date", **dict.fromkeys(MERGE_COUNTS, "bigint")}
-        return summary_frame(self.table.lake.spark, rows, columns)
+        return summary_frame(self._lake.spark, rows, columns)
 
     def merge(self, snapshots: DataFrame, days: list[date] | None = None, *, resent: date | None = None) -> Table:
         """Apply the snapshots that are not applied yet, closing and adding in one visible change.
@@ -96,45 +99,52 @@ class StoredHistory:
         rewritten = [_LATEST, *map(str, undone)]
         stored = scd2.last_before(self.table.read(rewritten), start) if self.table.exists else None
         offered = snapshots.where(scd2.taken_on(replayed))
-        judged = materialize(scd2.judge(offered, self.dimension, stored))
-        rejected = scd2.rejected_rows(offered, judged, self.dimension)
-        home = F.coalesce(F.col("superseded_in").cast("string"), F.lit(_LATEST))
-        new_versions, new_rejects, counts = concurrently(
-            self.table.lake.spark,
-            [
-                partial(self.table.stage, scd2.versions(judged), partition=home),
-                partial(self.rejects.stage, rejected, partition=F.col("snapshot_date")),
-                partial(self._count_by_snapshot, judged, replayed),
-            ],
+        judged = scd2.judge(offered, self.dimension, stored)
+        home = F.when(scd2.is_version(), F.coalesce(F.col("superseded_in").cast("string"), F.lit(_LATEST)))
+        staged = self.table.stage(
+            judged, partition=home.otherwise(_FINDINGS), counts={"row_count": F.count_if(scd2.is_version())}
         )
+        rejected = scd2.rejected_rows(offered, self._lake.scan(staged, [_FINDINGS]), self.dimension)
+        rejects = self.rejects.stage(rejected, partition=F.col("snapshot_date"))
+
+        counts = self._count_by_snapshot(offered, self._lake.scan(staged), self._lake.scan(rejects), replayed)
         if any(entry["duplicate_current_keys"] for entry in counts.values()):
             raise BrokenHistory(f"{self.table} would have keys with several open versions")
         # The quarantine goes first: after a stop between the two, the retry replaces the same days in it.
-        self.rejects.publish(new_rejects, replacing=map(str, replayed))
-        return self.table.publish(new_versions, replacing=rewritten, notes={"snapshots": counts})
-
-    def _count_by_snapshot(self, judged: DataFrame, days: list[date]) -> dict[str, dict[str, int]]:
+        self.rejects.publish(rejects, replacing=map(str, replayed))
+        homes = {label: folders for label, folders in staged.partitions.items() if label != _FINDINGS}
+        versions = replace(staged, schema=scd2.versions(judged).schema, partitions=homes)
+        return self.table.publish(versions, replacing=rewritten, notes={"snapshots": counts})
+
+    def _count_by_snapshot(
+        self, offered: DataFrame, judged: DataFrame, rejected: DataFrame, days: list[date]
+    ) -> dict[str, dict[str, int]]:
         """``MERGE_COUNTS`` of every snapshot: as noted for the earlier ones, measured for ``days``."""
-        verdict = F.col("verdict")
-        judged_keys = judged.groupBy("snapshot_date").agg(
-            total("rows_read").alias("rows_read"),
-            total("rows_rejected").alias("rows_rejected"),
-            F.count_if(verdict == "new").alias("new_keys"),
-            F.count_if(verdict.isin("changed", "reopened")).alias("changed_keys"),
-            F.count_if(verdict == "stale").alias("stale_keys"),
-            F.count_if(verdict == "unchanged").alias("unchanged_keys"),
-        )
-        left_open = scd2.open_counts(scd2.versions(judged), self.dimension.key, days)
-        measured = [name for name in MERGE_COUNTS if name != "total_versions"]
-        by_day = (
-            stack([judged_keys.where(scd2.taken_on(days)), left_open])
-            .groupBy("snapshot_date")
-            .agg(F.struct(*(total(name).alias(name) for name in measured)))
+        opened = judged.where(scd2.is_version() & scd2.taken_on(days))
+        fates = stack(
+            [
+                offered.select("snapshot_date", F.lit(True).alias("was_read")),
+                opened.select("snapshot_date", F.col("verdict").alias("fate")),
+                rejected.select("snapshot_date", F.col("reason").alias("fate")),
+                scd2.open_counts(scd2.versions(judged), self.dimension.key, days),
+            ]
         )
+        fate = F.col("fate")
+        measures = {
+            "rows_read": F.count("was_read"),
+            "rows_rejected": F.count_if(fate.isin("null_key", "bad_timestamp")),
+            "new_keys": F.count_if(fate == "new"),
+            "changed_keys": F.count_if(fate.isin("changed", "reopened")),
+            "stale_keys": F.count_if(fate == "stale"),
+            # A row that neither opened a version nor was set aside has won and changed nothing.
+            "unchanged_keys": F.count("was_read") - F.count(fate),
+            "current_rows": total("current_rows"),
+            "duplicate_current_keys": total("duplicate_current_keys"),
+        }
         noted = self.table.notes.get("snapshots", {})
         entries = {str(day): noted[str(day)] for day in self.applied_days if day not in days}
         total_versions = entries[max(entries)]["total_versions"] if entries else 0
-        for day, counts in sorted(by_day.collect()):
+        for day, counts in sorted(fates.groupBy("snapshot_date").agg(F.struct(*named(measures))).collect()):
             total_versions += counts.new_keys + counts.changed_keys
             entries[str(day)] = {**counts.asDict(), "total_versions": total_versions}
         return entries

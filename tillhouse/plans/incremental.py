@@ -9,14 +9,14 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, is_one_of, month_label, month_of
-from tillhouse.functions.money import NET, add_known, total
+from tillhouse.functions.money import NET, total
 from tillhouse.operators.frames import distinct_periods, join_on_groups, named, stack
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.upsert import KeyedTable
+from tillhouse.operators.upsert import KeyedTable, added, replaced_if
 from tillhouse.plans import gold, silver
 from tillhouse.plans.retail import Retail
 from tillhouse.session import concurrently
@@ -52,25 +52,34 @@ class IncrementalOrderFact:
         customers, products: The open versions.
     """
 
+    _MERGE_RULES = {
+        **replaced_if("new.order_load_date IS NOT NULL", *silver.ENRICHED_COLUMNS[1:], "order_load_date"),
+        **replaced_if("old.payment_id IS NULL OR new.payment_id < old.payment_id", *gold.PAYMENT_DETAILS, "payment_id"),
+        **added(*gold.LINE_TOTALS, *gold.RETURN_TOTALS),
+        "last_load_date": "greatest(old.last_load_date, new.last_load_date)",
+    }
+
     def __init__(self, lake: Lake, customers: DataFrame, products: DataFrame, stores: DataFrame):
         self.table = lake.table("gold", "fct_orders_incremental")
         self._customers, self._products, self._stores = customers, products.select("product_id"), stores
 
     def read(self) -> DataFrame:
+        """The fact rows of the orders that have arrived, each with the last load that touched it."""
         arrived = self.table.read(label for label in self.table.partitions if label != _WAITING)
         return arrived.select(*gold.ORDER_FACT_COLUMNS, "last_load_date")
 
     def apply(self, increment: Increment) -> None:
+        """Insert the increment's orders and update those that its other rows name, unless that is done already."""
         applied = self.table.notes.get("increments", [])
         if increment.name in applied:
             log.info("%s already holds increment %s", self.table, increment.name)
             return
         home = F.coalesce(month_of("order_load_date").cast("string"), F.lit(_WAITING))
-        target = KeyedTable(self.table, ["order_id"], home)
+        target = KeyedTable(self.table, ["order_id"], home, self._MERGE_RULES)
         arrivals = (increment.orders, increment.lines, increment.payments, increment.returns)
         touched = target.partitions_holding(stack(rows.select("order_id") for rows in arrivals))
         notes = {"increments": [*applied, increment.name]}
-        target.upsert(self._roll_up(increment), self._combine, touched=touched, notes=notes)
+        target.upsert(self._roll_up(increment), touched=touched, notes=notes)
 
     def _roll_up(self, increment: Increment) -> DataFrame:
         """What the increment says about each order that it names."""
@@ -79,30 +88,19 @@ class IncrementalOrderFact:
         # Invalid lines add nothing to the totals, but they do count for the last load date.
         amounts = {name: F.when(F.col("is_valid"), amount) for name, amount in silver.line_amounts().items()}
         lines = silver.validate_order_items(increment.lines, self._products).withColumns(amounts)
-        payments, last_load = silver.validate_payments(increment.payments), F.max("load_date")
-        rollups = (
-            lines.groupBy("order_id").agg(*named(gold.line_totals()), last_load.alias("line_load")),
-            gold.first_payments(payments, F.min("payment_id").alias("payment_id"), last_load.alias("pay_load")),
-            gold.roll_up_returns(increment.returns, last_load.alias("return_load")),
-        )
-        # A union and one more grouping; a chain of full outer joins would shuffle again at each link.
-        parts = stack([enriched.select(*silver.ENRICHED_COLUMNS, "order_load_date"), *rollups])
-        joined = parts.where(F.isnotnull("order_id")).groupBy("order_id").agg(
-            *(F.any_value(name, True).alias(name) for name in parts.columns if name != "order_id")
+        children = stack([lines, silver.validate_payments(increment.payments), gold.refunds(increment.returns)])
+        figures = (
+            children.where(F.isnotnull("order_id"))
+            .groupBy("order_id")
+            .agg(
+                *named(gold.line_totals() | gold.payment_details() | gold.return_totals()),
+                F.min("payment_id").alias("payment_id"),
+                F.max("load_date").alias("last_load_date"),
+            )
         )
-        last_load_date = F.greatest("order_load_date", "line_load", "pay_load", "return_load").alias("last_load_date")
-        return gold.fill_absent_totals(joined).select(*gold.ORDER_FACT_COLUMNS, last_load_date, "order_load_date", "payment_id")
-
-    @staticmethod
-    def _combine(old: Column, new: Column) -> dict[str, Column]:
-        order = F.when(new["order_load_date"].isNotNull(), new).otherwise(old)
-        payment = F.when(old["payment_id"].isNull() | (new["payment_id"] < old["payment_id"]), new).otherwise(old)
-        return {
-            **{name: order[name] for name in (*silver.ENRICHED_COLUMNS[1:], "order_load_date")},
-            **{name: payment[name] for name in (*gold.PAYMENT_DETAILS, "payment_id")},
-            **{name: add_known(old[name], new[name]) for name in (*gold.LINE_TOTALS, *gold.RETURN_TOTALS)},
-            "last_load_date": F.greatest(old["last_load_date"], new["last_load_date"]),
-        }
+        both = enriched.select(*silver.ENRICHED_COLUMNS, "order_load_date").join(figures, "order_id", "full")
+        last_load_date = F.greatest("order_load_date", "last_load_date")
+        return gold.fill_absent_totals(both).withColumn("last_load_date", last_load_date)
 
 
 class CorrectedOrders:
@@ -113,13 +111,19 @@ class CorrectedOrders:
     """
 
     _VALUES = (*list(ORDERS.columns)[1:], "change_id")
+    _MERGE_RULES = {
+        **replaced_if("old.order_id IS NULL OR NOT greatest(old.change_id, new.change_id) <=> old.change_id", *_VALUES),
+        "was_exported": "greatest(old.was_exported, new.was_exported)",
+        "first_load_date": "least(old.first_load_date, new.first_load_date)",
+    }
 
     def __init__(self, lake: Lake):
         self.table = lake.table("silver", "orders_corrected")
         self.rejects = lake.table("quarantine", "order_changes")
-        self._target = KeyedTable(self.table, ["order_id"], month_of("first_load_date"))
+        self._target = KeyedTable(self.table, ["order_id"], month_of("first_load_date"), self._MERGE_RULES)
 
     def read(self) -> DataFrame:
+        """The orders as they stand; ``action`` says whether corrections inserted, updated or kept each."""
         action = F.when(~F.col("was_exported"), "inserted").when(F.isnull("change_id"), "kept").otherwise("updated")
         return self.table.read().select("order_id", *self._VALUES, action.alias("action"))
 
@@ -143,17 +147,7 @@ class CorrectedOrders:
 
     def _upsert(self, rows: DataFrame, was_exported: bool) -> None:
         origin = (F.lit(was_exported).alias("was_exported"), F.col("load_date").alias("first_load_date"))
-        self._target.upsert(rows.select("order_id", *self._VALUES, *origin), self._combine)
-
-    @classmethod
-    def _combine(cls, old: Column, new: Column) -> dict[str, Column]:
-        is_newer = ~F.greatest(old["change_id"], new["change_id"]).eqNullSafe(old["change_id"])
-        winner = F.when(old.isNull() | is_newer, new).otherwise(old)
-        return {
-            **{name: winner[name] for name in cls._VALUES},
-            "was_exported": F.greatest(old["was_exported"], new["was_exported"]),
-            "first_load_date": F.least(old["first_load_date"], new["first_load_date"]),
-        }
+        self._target.upsert(rows.select("order_id", *self._VALUES, *origin))
 
 
 class DailySales:

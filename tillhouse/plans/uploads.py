@@ -126,10 +126,9 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
         lines.where(F.col("names") != F.array(F.lit("")))
         .withColumn("fields", F.when(is_record, F.col("fields")))
         .select(*_FILE_COLUMNS, "fields", F.posexplode("names").alias("position", "column_name"))
+        .withColumn("value", F.get("fields", "position"))
     )
-    columns = cells.groupBy(*_FILE_COLUMNS, "position", "column_name").agg(
-        F.bit_and(_fitting_types(F.get("fields", "position"))).alias("fits")
-    )
+    columns = cells.groupBy(*_FILE_COLUMNS, "position", "column_name").agg(F.bit_and(_fitting_types("value")).alias("fits"))
     narrowest = F.coalesce(*(F.when(F.col("fits").bitwiseAND(_bits(name)) != 0, name) for name in _INFERRED_TYPES))
     return columns.groupBy("file_name", "column_name", narrowest.alias("inferred_type")).agg(
         F.count_distinct("file_id").alias("file_count"),
@@ -158,9 +157,10 @@ def _bits(*type_names: str) -> int:
     return sum(1 << _INFERRED_TYPES.index(name) for name in type_names)
 
 
-def _fitting_types(value: Column) -> Column:
+def _fitting_types(column: str) -> Column:
     """The types that a value fits, as bits, so that those of a whole column are their ``bit_and``."""
-    is_iso_time = parse_datetime(value).isNotNull() & ~value.contains("/")
+    value = F.col(column)
+    is_iso_time = parse_datetime(column).isNotNull() & ~value.contains("/")
     return (
         F.when(value.isNull() | (value == ""), _bits(*_INFERRED_TYPES))
         .when(value.rlike(r"\A-?\d++\z"), _bits("integer", "double", "string"))

@@ -53,6 +53,14 @@ class Lake:
     def table(self, layer: str, name: str) -> Table:
         return Table(self, layer, name)
 
+    def scan(self, contents: Contents, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Written rows, published or not; with ``partitions``, only those under these labels."""
+        labels = contents.partitions if partitions is None else partitions
+        paths = [f"{self.root}/{folder}" for label in labels for folder in contents.partitions.get(label, ())]
+        if not paths:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in contents.schema))
+        return self.spark.read.schema(contents.schema).parquet(*paths)
+
 
 class Table:
     """A published table, as it was when this object was made or last published to.
@@ -88,12 +96,7 @@ class Table:
         """The table's rows, or only those in the given partitions."""
         if not self.exists:
             raise FileNotFoundError(f"{self} has not been published under {self.lake.root}")
-        spark, schema = self.lake.spark, self.contents.schema
-        labels = self.partitions if partitions is None else partitions
-        folders = [folder for label in labels for folder in self.contents.partitions.get(label, ())]
-        if not folders:
-            return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return spark.read.schema(schema).parquet(*(f"{self.lake.root}/{folder}" for folder in folders))
+        return self.lake.scan(self.contents, partitions)
 
     def stage(
         self,

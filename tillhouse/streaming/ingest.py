@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
-from tillhouse.functions.money import CENTS, NET, add_known, total
+from tillhouse.functions.money import CENTS, NET, total
 from tillhouse.operators.frames import named
-from tillhouse.operators.upsert import KeyedTable
+from tillhouse.operators.upsert import KeyedTable, added
 from tillhouse.plans import silver
 from tillhouse.plans.bronze import to_bronze
 from tillhouse.plans.history import CUSTOMER_HISTORY, StoredHistory
 from tillhouse.plans.run import now
 from tillhouse.plans.uploads import load_uploads
 from tillhouse.session import concurrently
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Lake, Table
 from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, UPLOADS_SCHEMA
 from tillhouse.streaming.job import Batch, StreamJob, not_yet_stored
 
@@ -77,22 +77,21 @@ class ValidatedLines(StreamJob):
 
         figures = self._figures()
         per_load = validated.groupBy("load_date").agg(*named(figures))
-        totals = KeyedTable(self.lake.table("gold", "line_totals_by_load"), ["load_date"], F.year("load_date"))
-
-        def add(old: Column, new: Column) -> dict[str, Column]:
-            return {name: add_known(old[name], new[name]) for name in figures}
-
+        totals = KeyedTable(self._totals(), ["load_date"], F.year("load_date"), added(*figures))
         fact = self.lake.table("gold", "streamed_fct_order_items")
         concurrently(
             self.spark,
             [
                 partial(batch.append, fact, silver.price_order_items(validated)),
-                partial(batch.upsert, totals, per_load, add, touched=totals.table.partitions),
+                partial(batch.upsert, totals, per_load, touched=totals.table.partitions),
             ],
         )
 
     def result(self) -> DataFrame:
-        return self.lake.table("gold", "line_totals_by_load").read()
+        return self._totals().read()
+
+    def _totals(self) -> Table:
+        return self.lake.table("gold", "line_totals_by_load")
 
     @staticmethod
     def _figures() -> dict[str, Column]:

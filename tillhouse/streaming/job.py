@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import is_one_of, month_label
 from tillhouse.operators.frames import distinct_periods
-from tillhouse.operators.upsert import Combine, KeyedTable
+from tillhouse.operators.upsert import KeyedTable
 from tillhouse.sources.files import Folder
 from tillhouse.sources.lake import Lake, Table
 
@@ -38,15 +38,9 @@ class Batch:
         if not self.is_in(table):
             table.append(rows, partition=partition, notes=self.notes)
 
-    def upsert(
-        self,
-        target: KeyedTable,
-        changes: DataFrame,
-        combine: Combine | None = None,
-        touched: Sequence[str] | None = None,
-    ) -> None:
+    def upsert(self, target: KeyedTable, changes: DataFrame, touched: Sequence[str] | None = None) -> None:
         if not self.is_in(target.table):
-            target.upsert(changes, combine, touched=touched, notes=self.notes)
+            target.upsert(changes, touched=touched, notes=self.notes)
 
 
 class StreamJob(ABC):

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import day_of, month_label, month_of
-from tillhouse.functions.money import CENTS, add_known
+from tillhouse.functions.money import add_known
 from tillhouse.operators.frames import distinct_periods, named, stack
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.upsert import KeyedTable
+from tillhouse.operators.upsert import KeyedTable, added
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import to_bronze
 from tillhouse.session import concurrently, overridden
@@ -100,32 +100,24 @@ class OrderTotals(StreamJob):
         self._products = products.select("product_id")
 
     def rows(self) -> DataFrame:
-        returns = self.feed(RETURNS.name).select("return_id", "order_id", "refund_amount", "load_date")
-        return stack([self.feed(ORDER_ITEMS.name), returns]).where(F.isnotnull("order_id"))
+        both = stack([self.feed(ORDER_ITEMS.name), gold.refunds(self.feed(RETURNS.name))])
+        return both.drop("order_item_id", "return_id", "return_date", "reason").where(F.isnotnull("order_id"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         priced = silver.price_order_items(silver.validate_order_items(rows, self._products))
         additions = (
-            stack([priced, rows.where(F.isnotnull("return_id"))])
+            stack([priced, rows.where("is_return")])
             .groupBy("order_id")
-            .agg(
-                *named(gold.line_totals()),
-                F.count("return_id").alias("return_count"),
-                F.sum("refund_amount").cast(CENTS).alias("total_refund_amount"),
-                F.min("load_date").alias("first_load_date"),
-            )
+            .agg(*named(gold.line_totals() | gold.return_totals()), F.min("load_date").alias("first_load_date"))
         )
-        target = KeyedTable(self.lake.table("gold", self.name), ["order_id"], month_of("first_load_date"))
-        batch.upsert(target, gold.fill_absent_totals(additions), self._add, target.partitions_holding(rows))
+        rules = added(*gold.LINE_TOTALS, *gold.RETURN_TOTALS)
+        rules["first_load_date"] = "least(old.first_load_date, new.first_load_date)"
+        target = KeyedTable(self.lake.table("gold", self.name), ["order_id"], month_of("first_load_date"), rules)
+        batch.upsert(target, gold.fill_absent_totals(additions), target.partitions_holding(rows))
 
     def result(self) -> DataFrame:
         return self.lake.table("gold", self.name).read().drop("first_load_date")
 
-    @staticmethod
-    def _add(old: Column, new: Column) -> dict[str, Column]:
-        sums = {name: add_known(old[name], new[name]) for name in (*gold.LINE_TOTALS, *gold.RETURN_TOTALS)}
-        return {**sums, "first_load_date": F.least(old["first_load_date"], new["first_load_date"])}
-
 
 class OrderStatus(StreamJob):
     """Tracks each order's status from a feed that repeats and reorders corrections.
