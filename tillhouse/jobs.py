@@ -11,24 +11,41 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tillhouse.models import churn, demand, payments, recommendations, return_risk, segments
-from tillhouse.plans import history_jobs, incremental, point_in_time, stage_jobs, table_jobs, twin, uploads
-from tillhouse.quality import columns, keys, loads
+from tillhouse.plans import history_jobs, incremental, mart, point_in_time, stage_jobs, table_jobs, twin, uploads
+from tillhouse.quality import columns, keys, layers, loads
 from tillhouse.reports import baskets, customers, estimates, finance, loyalty, products, returns, sales
 from tillhouse.streaming import replay
+from tillhouse.streaming.ingest import CustomerSnapshots, UniquePayments, UploadedOrders, ValidatedLines
+from tillhouse.streaming.matching import OrderPaymentMatch
+from tillhouse.streaming.orders import DailyStoreOrders, OrderStatus, OrderTotals
 
 Job = Callable[..., DataFrame]
 
 TOPICS = {
-    "Medallion stages and tables": (stage_jobs, table_jobs),
+    "Medallion stages and tables": (stage_jobs, table_jobs, mart),
     "Dimension history": (history_jobs, point_in_time),
     "Late and corrected rows": (incremental,),
     "Uploads and test data": (uploads, twin),
-    "Data tests": (columns, keys, loads),
+    "Data tests": (columns, keys, layers, loads),
     "Reports": (sales, finance, returns, customers, loyalty, products, baskets, estimates),
     "Stream backfills": (replay,),
     "Models": (churn, demand, payments, recommendations, return_risk, segments),
 }
 
+STREAMS = {
+    stream.name: stream
+    for stream in (
+        UploadedOrders,
+        CustomerSnapshots,
+        ValidatedLines,
+        UniquePayments,
+        DailyStoreOrders,
+        OrderPaymentMatch,
+        OrderTotals,
+        OrderStatus,
+    )
+}
+
 
 def jobs_in(*modules: ModuleType) -> dict[str, Job]:
     """The jobs that the modules define, in the order in which they are written."""

@@ -15,12 +15,14 @@ from tillhouse.operators.frames import named, stack, summary_frame
 from tillhouse.operators.scd2 import Dimension
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake, Table
+from tillhouse.sources.schemas import CUSTOMERS, PRODUCTS
 
 log = logging.getLogger(__name__)
 
 CUSTOMER_HISTORY = Dimension("customers", "customer_id", ("first_name", "last_name", "email", "loyalty_tier"))
 PRODUCT_HISTORY = Dimension("products", "product_id", ("product_name", "category", "unit_price"))
 DIMENSIONS = (CUSTOMER_HISTORY, PRODUCT_HISTORY)
+HISTORIES = ((CUSTOMERS, CUSTOMER_HISTORY), (PRODUCTS, PRODUCT_HISTORY))
 
 MERGE_COUNTS = (
     "rows_read",

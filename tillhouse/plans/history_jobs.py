@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from tillhouse.operators import scd2
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.scd2 import Dimension
-from tillhouse.plans.history import CUSTOMER_HISTORY, PRODUCT_HISTORY, StoredHistory
+from tillhouse.plans.history import CUSTOMER_HISTORY, HISTORIES, PRODUCT_HISTORY, StoredHistory
 from tillhouse.plans.retail import open_retail
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import CUSTOMERS, PRODUCTS, SourceTable
 
-_SOURCES = ((CUSTOMERS, CUSTOMER_HISTORY), (PRODUCTS, PRODUCT_HISTORY))
 _VALIDITY = ("valid_from", "valid_to", "is_current")
 CUSTOMER_VERSION_COLUMNS = (
     "customer_id",
@@ -68,7 +67,7 @@ def scd2_initial_load(spark: SparkSession, data_dir: str, output: str | None = N
 def silver_scd2_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge all snapshots into both stored histories, and report what each snapshot did."""
     lake, retail = Lake(spark, output), open_retail(spark, data_dir)
-    builds = (partial(build_history, lake, dimension, retail.bronze(table)) for table, dimension in _SOURCES)
+    builds = (partial(build_history, lake, dimension, retail.bronze(table)) for table, dimension in HISTORIES)
     return stack(history.merge_log() for history in concurrently(spark, builds))
 
 
@@ -134,7 +133,7 @@ def scd2_rejected_rows(spark: SparkSession, data_dir: str, output: str | None =
             "reason",
         )
 
-    return stack(concurrently(spark, (partial(quarantine, *source) for source in _SOURCES)))
+    return stack(concurrently(spark, (partial(quarantine, *source) for source in HISTORIES)))
 
 
 def scd2_duplicate_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +148,7 @@ def scd2_duplicate_current(spark: SparkSession, data_dir: str) -> DataFrame:
         keys = states.groupBy(*labels(dimension=table.name), "snapshot_date", F.col(table.key).alias("key_value"))
         return keys.agg(F.sum("count").alias("open_rows"), F.count("*").alias("distinct_states"))
 
-    return stack(repeated_keys(*source) for source in _SOURCES).where(F.col("open_rows") > 1)
+    return stack(repeated_keys(*source) for source in HISTORIES).where(F.col("open_rows") > 1)
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:

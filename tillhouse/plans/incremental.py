@@ -21,13 +21,12 @@ from tillhouse.plans import gold, silver
 from tillhouse.plans.retail import Retail
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.schemas import CUSTOMERS, ORDER_CHANGES, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, STORES
+from tillhouse.sources.schemas import CUSTOMERS, ORDER_CHANGES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _WAITING = "waiting"
-_TRANSACTIONS = (ORDERS, ORDER_ITEMS, PAYMENTS, RETURNS)
 
 
 @dataclass(frozen=True)
@@ -193,7 +192,7 @@ def fct_orders_incremental(
 ) -> DataFrame:
     """Build the order fact from the loads before a day, then upsert each later month's loads in turn."""
     retail = Retail(spark, data_dir)
-    transactions = [retail.bronze(table) for table in _TRANSACTIONS]
+    transactions = [retail.bronze(table) for table in TRANSACTIONS]
     is_later = F.col("load_date") >= monthly_from
     later_loads = stack(rows.where(is_later).select("load_date") for rows in transactions)
     customers, products, months = concurrently(

@@ -1,5 +1,7 @@
 """The chained job: landed CSV files to bronze, dimension history, silver and gold."""
 
+import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -13,6 +15,8 @@ from tillhouse.sources.lake import Lake, Table
 from tillhouse.sources.landing import is_stamped, missing_tables, read_landed
 from tillhouse.sources.schemas import SOURCE_TABLES
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -23,6 +27,7 @@ class RunReport:
 
 
 def ingest_stage(run: Run) -> list[Table]:
+    """Overwrite bronze from the landing folder. If a table has not landed, nothing is written."""
     spark = run.lake.spark
     if missing := missing_tables(spark, run.landing):
         raise FileNotFoundError(f"{run.landing} lacks {', '.join(missing)}")
@@ -30,18 +35,25 @@ def ingest_stage(run: Run) -> list[Table]:
 
 
 def history_stage(run: Run) -> list[Table]:
+    """Create or extend the customer and product histories from bronze."""
     # A plain export counts as the snapshot of the run's day, so a second one that day replaces the first.
     plain = [d.name for d in DIMENSIONS if not is_stamped(run.lake.spark, run.landing, d.name)]
     return merge_histories(run.lake, resent=dict.fromkeys(plain, run.time.date()))
 
 
 def transform_stage(run: Run) -> list[Table]:
+    """Overwrite the other silver tables from bronze and the open versions."""
     bronze = {table.name: run.lake.table("bronze", table.name).read() for table in SOURCE_TABLES}
     customers, products = (StoredHistory(run.lake, dimension).current() for dimension in DIMENSIONS)
     return publish_silver(run, bronze, customers, products)
 
 
-def run_medallion(landing: str, lake: Lake, run_time: datetime, *, strict: bool = False) -> RunReport:
+STAGES = {"bronze": ingest_stage, "history": history_stage, "silver": transform_stage, "gold": publish_gold}
+
+
+def run_medallion(
+    landing: str, lake: Lake, run_time: datetime, *, stages: Collection[str] = tuple(STAGES), strict: bool = False
+) -> RunReport:
     """Run the four stages in order, each reading what the ones before it published.
 
     A stage that fails stops the run; calling again with the same arguments continues where it
@@ -50,9 +62,15 @@ def run_medallion(landing: str, lake: Lake, run_time: datetime, *, strict: bool
     Args:
         landing: The folder of CSV exports.
         run_time: Becomes ``_ingested_at`` of every bronze row.
+        stages: Only these of ``STAGES``, for an orchestrator that makes a task of each.
         strict: Raise ``BrokenInvariant`` if the published order fact breaks an invariant.
     """
-    run = Run(lake, run_time, landing)
-    tables = [table for stage in (ingest_stage, history_stage, transform_stage, publish_gold) for table in stage(run)]
-    invariants = report_invariants(published_invariants(lake), strict)
+    if unknown := set(stages) - set(STAGES):
+        raise ValueError(f"unknown stages: {sorted(unknown)}")
+    run, tables = Run(lake, run_time, landing), []
+    for name, stage in STAGES.items():
+        if name in stages:
+            log.info("stage %s of the run of %s", name, run_time.isoformat())
+            tables += stage(run)
+    invariants = report_invariants(published_invariants(lake), strict) if "gold" in stages else {}
     return RunReport({str(table): dict(table.contents.counts) for table in tables}, invariants)

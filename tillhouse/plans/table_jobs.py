@@ -38,6 +38,12 @@ def order_items_validated(spark: SparkSession, data_dir: str, output: str | None
     return _publish_silver("order_items_validated", Retail(spark, data_dir).validated_lines(), output)
 
 
+def order_items_priced(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the valid lines, flags included, with their exact value before and after discount."""
+    priced = silver.price_order_items(Retail(spark, data_dir).validated_lines())
+    return _publish_silver("order_items_priced", priced, output)
+
+
 def orders_enriched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every order with its customer's current name and tier and its store's details."""
     return _publish_silver("orders_enriched", Retail(spark, data_dir).orders(*silver.ENRICHED_COLUMNS[1:]), output)

@@ -1,14 +1,17 @@
-"""Tests over time: defects per nightly load, late arrivals, and events dated out of order."""
+"""Tests over time: defects and volume per nightly load, late arrivals, and events dated out of order."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, month_of
-from tillhouse.functions.money import ratio, total
+from tillhouse.functions.dates import day_literal, day_of, month_of
+from tillhouse.functions.money import or_zero, ratio, total
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.retail import Retail, open_retail
-from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS
+from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS, TRANSACTIONS
+from tillhouse.sources.scratch import materialize
 
 
 def _defect_checks(retail: Retail) -> dict[str, tuple[DataFrame, Column]]:
@@ -60,6 +63,38 @@ def dq_daily_defect_alerts(
     )
 
 
+def dq_load_volumes(
+    spark: SparkSession, data_dir: str, baseline_weeks: int = 4, factor: int = 2, min_difference: int = 20
+) -> DataFrame:
+    """Rows per table and night, marking the loads that are missing, short or surging for their weekday.
+
+    A load that never came has no rows for the other tests to look at, so every night from a table's
+    first load to the latest load of any table is listed.
+    """
+    retail = open_retail(spark, data_dir)
+    loads = materialize(
+        stack(retail.raw(table).groupBy(*labels(table_name=table.name), "load_date").count() for table in TRANSACTIONS)
+    )
+    last_load = day_literal(loads.agg(F.max("load_date")).first()[0] or date.min)
+    first_loads = loads.groupBy("table_name").agg(F.min("load_date").alias("first_load"))
+    nights = first_loads.select("table_name", F.explode(F.sequence("first_load", last_load)).alias("load_date"))
+
+    rows, usual = or_zero("count"), F.col("usual_rows")
+    weekday = Window.partitionBy("table_name", F.weekday("load_date")).orderBy("load_date")
+    status = (
+        F.when((rows == 0) & (usual > 0), "missing")
+        .when(F.abs(rows - usual) < min_difference, "ok")
+        .when(rows * factor < usual, "short")
+        .when(rows > usual * factor, "surge")
+        .otherwise("ok")
+    )
+    return (
+        nights.join(loads, ["table_name", "load_date"], "left")
+        .withColumn("usual_rows", F.percentile(rows, 0.5).over(weekday.rowsBetween(-baseline_weeks, -1)))
+        .select("table_name", "load_date", rows.alias("row_count"), usual, status.alias("status"))
+    )
+
+
 def dq_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and month, how long after the event its rows were loaded, and how many preceded their order."""
     retail = open_retail(spark, data_dir)

@@ -53,6 +53,17 @@ class Lake:
     def table(self, layer: str, name: str) -> Table:
         return Table(self, layer, name)
 
+    def tables(self) -> list[Table]:
+        """Every published table."""
+        root = Folder(self.spark, self.root)
+        found = (self.table(layer, name) for layer in root.names("*") for name in root.names(f"{layer}/*"))
+        return [table for table in found if table.exists]
+
+    def create_views(self) -> None:
+        """Open the tables, as they are now, to SQL under names such as ``gold_fct_orders``."""
+        for table in self.tables():
+            table.read().createOrReplaceTempView(f"{table.layer}_{table.name}")
+
     def scan(self, contents: Contents, partitions: Iterable[str] | None = None) -> DataFrame:
         """Written rows, published or not; with ``partitions``, only those under these labels."""
         labels = contents.partitions if partitions is None else partitions

@@ -44,6 +44,28 @@ def missing_tables(spark: SparkSession, landing: str) -> list[str]:
     return [t.name for t in SOURCE_TABLES if not (folder.holds(t.name) or folder.holds(t.file_name))]
 
 
+def landing_status(spark: SparkSession, landing: str) -> dict[str, str]:
+    """For each source table: missing, empty, bad_header, no_rows or ok. Only the start of a table is read.
+
+    Of a folder of files only one header is seen here; the others are checked when they are ingested.
+    """
+    missing = missing_tables(spark, landing)
+
+    def status(table: SourceTable) -> str:
+        if table.name in missing:
+            return "missing"
+        stamped = is_stamped(spark, landing, table.name)
+        header = ",".join(table.stamped_columns if stamped else table.columns)
+        lines = spark.read.text(f"{landing}/{table.name if stamped else table.file_name}").where(F.col("value") != "")
+        if (first := lines.first()) is None:
+            return "empty"
+        if first.value != header:
+            return "bad_header"
+        return "no_rows" if lines.where(F.col("value") != header).isEmpty() else "ok"
+
+    return {table.name: status(table) for table in SOURCE_TABLES}
+
+
 def is_stamped(spark: SparkSession, landing: str, name: str) -> bool:
     """Whether a table has landed with its arrival stamps, rather than as a plain export."""
     return Folder(spark, landing).holds(name)

@@ -131,7 +131,8 @@ RETURNS = SourceTable(
     date_columns=("return_date",),
 )
 
-SOURCE_TABLES = (CUSTOMERS, PRODUCTS, STORES, ORDERS, ORDER_ITEMS, PAYMENTS, RETURNS)
+TRANSACTIONS = (ORDERS, ORDER_ITEMS, PAYMENTS, RETURNS)
+SOURCE_TABLES = (CUSTOMERS, PRODUCTS, STORES, *TRANSACTIONS)
 
 # A feed of corrections: each row is a whole order under the source's sequence number.
 ORDER_CHANGES = SourceTable(

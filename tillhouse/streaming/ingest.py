@@ -17,7 +17,7 @@ from tillhouse.plans.uploads import load_uploads
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake, Table
 from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, UPLOADS_SCHEMA
-from tillhouse.streaming.job import Batch, StreamJob, not_yet_stored
+from tillhouse.streaming.job import Batch, CatalogueJob, StreamJob, not_yet_stored
 
 
 class UploadedOrders(StreamJob):
@@ -56,23 +56,15 @@ class CustomerSnapshots(StreamJob):
         return StoredHistory(self.lake, CUSTOMER_HISTORY).versions()
 
 
-class ValidatedLines(StreamJob):
-    """Flags and prices order lines as they arrive, and keeps running totals per load.
-
-    Args:
-        products: The open product versions.
-    """
+class ValidatedLines(CatalogueJob):
+    """Flags and prices order lines as they arrive, and keeps running totals per load."""
 
     name = "validated_lines"
     feeds = {ORDER_ITEMS.name: ORDER_ITEMS.schema}
 
-    def __init__(self, lake: Lake, inbox: str, products: DataFrame, max_files_per_batch: int | None = None):
-        super().__init__(lake, inbox, max_files_per_batch)
-        self._products = products.select("product_id")
-
     def process(self, rows: DataFrame, batch: Batch) -> None:
         lines = self.lake.table("silver", "streamed_order_items")
-        batch.append(lines, silver.validate_order_items(rows, self._products), partition=F.lit(batch.number))
+        batch.append(lines, silver.validate_order_items(rows, self.products), partition=F.lit(batch.number))
         validated = lines.read([str(batch.number)])
 
         figures = self._figures()

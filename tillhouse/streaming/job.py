@@ -91,12 +91,13 @@ class StreamJob(ABC):
         """Start following the inbox at an interval such as ``"5 minutes"``, or only until it is drained."""
         return [self._start_query(self.name, self.rows(), self.process, every)]
 
-    def drain(self) -> list[StreamingQuery]:
-        """Process everything that has arrived since the last stop, then stop again."""
-        queries = self.start()
+    def run(self, every: str | None = None) -> list[StreamingQuery]:
+        """``start`` the job and wait until it has drained the inbox or, with an interval, until it fails."""
+        queries = self.start(every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            # Each query is asked in every pass, so that the failure of any of them is raised.
+            while not all([query.awaitTermination(timeout=1) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()
@@ -119,6 +120,14 @@ class StreamJob(ABC):
         )
 
 
+class CatalogueJob(StreamJob):
+    """A job that validates order lines against ``products``, the open product versions at its start."""
+
+    def __init__(self, lake: Lake, inbox: str, products: DataFrame, max_files_per_batch: int | None = None):
+        super().__init__(lake, inbox, max_files_per_batch)
+        self.products = products.select("product_id")
+
+
 def not_yet_stored(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
     """One copy of each row whose key is not in ``table``, which is partitioned by month of ``load_date``.
 

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,10 +14,9 @@ from tillhouse.operators.upsert import KeyedTable, added
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import to_bronze
 from tillhouse.session import concurrently, overridden
-from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import ORDER_CHANGES, ORDER_ITEMS, ORDERS, RETURNS
 from tillhouse.sources.scratch import materialize
-from tillhouse.streaming.job import Batch, StreamJob
+from tillhouse.streaming.job import Batch, CatalogueJob, StreamJob
 
 _SECONDS_PER_DAY = 86400
 _CHANGE_BLOCK_BITS = 16
@@ -63,8 +62,8 @@ class DailyStoreOrders(StreamJob):
         diverted = self.rows().where(F.isnotnull("reason"))
         return [counting, self._start_query("diverted_orders", diverted, self._divert, every)]
 
-    def drain(self) -> list[StreamingQuery]:
-        queries = super().drain()
+    def run(self, every: str | None = None) -> list[StreamingQuery]:
+        queries = super().run(every)
         states = (state for query in queries for step in query.recentProgress for state in step.stateOperators)
         if any(state.numRowsDroppedByWatermark for state in states):
             raise RuntimeError("a load arrived out of order and its days were closed; replay the feed to count it")
@@ -83,28 +82,21 @@ class DailyStoreOrders(StreamJob):
         batch.append(self.lake.table("quarantine", "diverted_orders"), rows)
 
 
-class OrderTotals(StreamJob):
+class OrderTotals(CatalogueJob):
     """Adds arriving lines and returns to their order's totals, however late they come.
 
     No order is ever final, so the totals live in the table rather than in streaming state.
-
-    Args:
-        products: The open product versions.
     """
 
     name = "order_totals"
     feeds = {ORDER_ITEMS.name: ORDER_ITEMS.schema, RETURNS.name: RETURNS.schema}
 
-    def __init__(self, lake: Lake, inbox: str, products: DataFrame, max_files_per_batch: int | None = None):
-        super().__init__(lake, inbox, max_files_per_batch)
-        self._products = products.select("product_id")
-
     def rows(self) -> DataFrame:
         both = stack([self.feed(ORDER_ITEMS.name), gold.refunds(self.feed(RETURNS.name))])
         return both.drop("order_item_id", "return_id", "return_date", "reason").where(F.isnotnull("order_id"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        priced = silver.price_order_items(silver.validate_order_items(rows, self._products))
+        priced = silver.price_order_items(silver.validate_order_items(rows, self.products))
         additions = (
             stack([priced, rows.where("is_return")])
             .groupBy("order_id")

@@ -57,7 +57,7 @@ def replay(
     for part in (is_early, ~is_early):
         deliveries = ((rows.where(part).write, f"{job.inbox}/{name}") for name, rows in feeds.items())
         concurrently(job.spark, (partial(writer.parquet, path, mode="append") for writer, path in deliveries))
-        job.drain()
+        job.run()
     job.finish()
     return job.result()
 
