@@ -2,14 +2,20 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.definitions import definition
 from tillhouse.sources.schemas import ORDER_CHANGES, SOURCE_TABLES, UPLOADS_SCHEMA
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -37,6 +43,22 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def run_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[Callable]:
+    """For a fixture: start ``run`` on the parameters of every selected test that uses it, and yield a getter.
+
+    On exports this small a single job leaves most cores idle, so the cases run side by side.
+    """
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        futures = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+        yield lambda **case: futures[frozenset(case.items())].result()
+        pool.shutdown(cancel_futures=True)
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """A table from tuples, or from mappings in which a column that is left out is null."""
     types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
@@ -69,6 +91,26 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def table_of(name: str, folder: str) -> pd.DataFrame:
+    """The rows of a SQL definition."""
+    return run_sql(definition(name), folder).to_pandas(integer_object_nulls=True)
+
+
+def altered_copy(source: str, target: Path, **statements: str) -> str:
+    """A copy of a folder of exports in which the named tables hold the rows of a statement instead."""
+    with connect(source) as connection:
+        for stem, _ in _FILES.values():
+            connection.sql(statements.get(stem, f"FROM {stem}")).write_parquet(str(target / f"{stem}.parquet"))
+    return str(target)
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The text of ``explain``."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))

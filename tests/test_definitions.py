@@ -1,13 +1,8 @@
 """Every job that SQL can state gives the rows of its definition, on ordinary, awkward and empty exports."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
 
-from tests.support import NO_BROADCAST, assert_same_table, run_sql, session_with
+from tests.support import NO_BROADCAST, assert_same_table, run_ahead, run_sql, session_with
 from tillhouse.definitions import definition, has_definition
 from tillhouse.jobs import all_jobs
 
@@ -23,22 +18,14 @@ SCENARIOS = {
 
 
 @pytest.fixture(scope="module")
-def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases, started together: on exports this small a single job leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+def result_of(request, spark):
     sessions = {exports: session_with(spark, settings) for exports, settings in SCENARIOS.items()}
-    folders = {case["exports"]: request.getfixturevalue(case["exports"]) for case in cases}
-
-    def run(name: str, exports: str) -> pa.Table:
-        return JOBS[name](sessions[exports], folders[exports]).toArrow()
-
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {(case["name"], case["exports"]): pool.submit(run, **case) for case in cases}
-        pool.shutdown(cancel_futures=True)
+    folders = {exports: request.getfixturevalue(exports) for exports in SCENARIOS}
+    yield from run_ahead(request, lambda name, exports: JOBS[name](sessions[exports], folders[exports]).toArrow())
 
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("exports", SCENARIOS)
-def test_job_matches_its_definition(request, results, name, exports):
+def test_job_matches_its_definition(request, result_of, name, exports):
     expected = run_sql(definition(name), request.getfixturevalue(exports))
-    assert_same_table(results[name, exports].result(), expected)
+    assert_same_table(result_of(name=name, exports=exports), expected)

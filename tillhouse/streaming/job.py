@@ -16,6 +16,10 @@ from tillhouse.sources.files import Folder
 from tillhouse.sources.lake import Lake, Table
 
 
+class RowsDropped(RuntimeError):
+    """Rows arrived behind a watermark and are missing from the job's tables."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """The writes of one micro-batch.
@@ -91,17 +95,23 @@ class StreamJob(ABC):
         """Start following the inbox at an interval such as ``"5 minutes"``, or only until it is drained."""
         return [self._start_query(self.name, self.rows(), self.process, every)]
 
-    def run(self, every: str | None = None) -> list[StreamingQuery]:
-        """``start`` the job and wait until it has drained the inbox or, with an interval, until it fails."""
+    def run(self, every: str | None = None) -> None:
+        """``start`` the job and wait until it has drained the inbox or, with an interval, until it fails.
+
+        Raises:
+            RowsDropped: A watermark has discarded rows, which only happens if loads come out of order.
+        """
         queries = self.start(every)
         try:
-            # Each query is asked in every pass, so that the failure of any of them is raised.
-            while not all([query.awaitTermination(timeout=1) for query in queries]):
-                continue
+            ended = False
+            while not ended:
+                # Each query is asked in every pass, so that the failure of any of them is raised.
+                ended = all([query.awaitTermination(timeout=1) for query in queries])
+                if any(map(_has_dropped_rows, queries)):
+                    raise RowsDropped(f"{self.name} got a load after closing its days; replay the feed to count it")
         finally:
             for query in queries:
                 query.stop()
-        return queries
 
     def _start_query(
         self,
@@ -140,3 +150,7 @@ def not_yet_stored(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFr
     loads = distinct_periods(rows, F.col("load_date"))
     stored = table.read({month_label(day) for day in loads}).where(is_one_of(F.col("load_date"), loads))
     return rows.distinct().join(stored, list(keys), "left_anti")
+
+
+def _has_dropped_rows(query: StreamingQuery) -> bool:
+    return any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

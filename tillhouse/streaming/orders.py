@@ -62,13 +62,6 @@ class DailyStoreOrders(StreamJob):
         diverted = self.rows().where(F.isnotnull("reason"))
         return [counting, self._start_query("diverted_orders", diverted, self._divert, every)]
 
-    def run(self, every: str | None = None) -> list[StreamingQuery]:
-        queries = super().run(every)
-        states = (state for query in queries for step in query.recentProgress for state in step.stateOperators)
-        if any(state.numRowsDroppedByWatermark for state in states):
-            raise RuntimeError("a load arrived out of order and its days were closed; replay the feed to count it")
-        return queries
-
     def process(self, rows: DataFrame, batch: Batch) -> None:
         # Evaluating the batch is what commits the state, so it must happen, and only once.
         counts = materialize(rows)
