@@ -82,6 +82,15 @@ def test_appended_rows_may_add_a_column_but_not_lose_one(spark, lake):
         table.append(spark.range(2, 3))
 
 
+def test_compaction_keeps_rows_and_notes_in_fewer_files(spark, lake):
+    table = lake.table("gold", "numbers")
+    for start in (0, 4, 8):
+        table.append(spark.range(start, start + 4), partition=F.col("id") % 2, notes={"start": start})
+    table.compact()
+    assert (ids_in(table), table.notes) == (list(range(12)), {"start": 8})
+    assert [len(table.read([label]).inputFiles()) for label in table.partitions] == [1, 1]
+
+
 def test_published_tables_are_open_to_sql(spark, lake):
     lake.table("silver", "few").overwrite(spark.range(2))
     lake.table("gold", "none").append(spark.range(0), partition=F.col("id"))

@@ -29,6 +29,13 @@ def test_any_number_of_snapshots_costs_two_shuffles_and_one_fold(spark, sample_d
     assert len(re.findall(r"\baggregate\(events", plan_of(versions))) == 1
 
 
+def test_a_filter_on_the_order_date_does_not_parse_it_again(spark, sample_dir):
+    orders = Retail(spark, sample_dir).orders("order_date", "status")
+    plan = plan_of(orders.where("order_date BETWEEN '2026-01-01' AND '2026-02-01' AND status = 'pending'"), "formatted")
+    assert plan.count("try_cast(") == 1
+    assert "EqualTo(status,pending)" in plan
+
+
 def test_a_report_reads_only_the_tables_and_columns_it_needs(spark, sample_dir):
     report = all_jobs()["report_store_daily_trend"](spark, sample_dir)
     tables = {re.search(r"raw_(\w+)\.parquet", file).group(1) for file in report.inputFiles()}

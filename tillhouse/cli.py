@@ -76,6 +76,12 @@ def _stream(options: argparse.Namespace) -> None:
     kind(lake, options.inbox, *catalogue).run(options.every)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files that streams have appended to a lake. Stop the streams first."""
+    for table in Lake(_session(options), options.lake).tables():
+        table.compact()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local[*]")
@@ -111,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox")
     stream.add_argument("lake")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'; by default stop when drained")
+    command("compact", _compact, "lake")
     return parser
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_all
 
 _MASK_BITS = 63
 
@@ -115,6 +115,7 @@ class Baskets:
             F.count("*").alias("basket_count"), F.bit_or(bit.cast("bigint")).alias("mask")
         )
         slots = large.select("basket", F.ceil(F.col("size") / self._tile_size).cast("int").alias("slots"))
+        items, slots = materialize_all(items, slots)
         return items, lookup(self._members.where(~F.col("basket").isin(largest)), slots, "basket").fillna({"slots": 1})
 
 

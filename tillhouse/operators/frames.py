@@ -22,6 +22,16 @@ def labels(**values: Any) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in values.items()]
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with a guarantee that later filters test the values of ``columns`` as computed here.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, which
+    repeats a costly parse once per mention. It does not push a filter below a generator of its column.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(*rows.columns)
+
+
 def share_of(column: str, *group: str) -> Column:
     """A row's part of its group's sum. For frames that are already aggregated to a few rows per group."""
     return ratio(column, F.sum(column).over(Window.partitionBy(*group)))

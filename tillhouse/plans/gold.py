@@ -36,7 +36,7 @@ class BrokenInvariant(RuntimeError):
 
 
 def line_totals() -> dict[str, Column]:
-    """The aggregates of an order's priced lines. Like the next two, they pass over rows of other kinds."""
+    """The aggregates of an order's priced lines. Rows without a gross amount add nothing."""
     return dict(zip(LINE_TOTALS, (F.count("gross_amount"), F.sum("gross_amount"), F.sum("net_amount"))))
 
 
@@ -47,13 +47,8 @@ def payment_details() -> dict[str, Column]:
 
 
 def return_totals() -> dict[str, Column]:
-    """The aggregates of an order's returns, as ``refunds`` gives them."""
-    return dict(zip(RETURN_TOTALS, (F.count("is_return"), F.sum("refund_amount").cast(CENTS))))
-
-
-def refunds(returns: DataFrame) -> DataFrame:
-    """The returns, marked so that they can be told apart in a union with other rows."""
-    return returns.withColumn("is_return", F.lit(True))
+    """The aggregates of an order's returns."""
+    return dict(zip(RETURN_TOTALS, (F.count("*"), F.sum("refund_amount").cast(CENTS))))
 
 
 def roll_up_lines(priced: DataFrame) -> DataFrame:
@@ -68,10 +63,11 @@ def first_payments(payments: DataFrame) -> DataFrame:
 
 def roll_up_returns(returns: DataFrame) -> DataFrame:
     """``RETURN_TOTALS`` per order id."""
-    return refunds(returns).groupBy("order_id").agg(*named(return_totals()))
+    return returns.groupBy("order_id").agg(*named(return_totals()))
 
 
 def fill_absent_totals(orders: DataFrame) -> DataFrame:
+    """Put 0 in place of the totals that a left join found nothing for."""
     present = set(orders.columns)
     return orders.withColumns({n: or_zero(n, data_type) for n, data_type in _ZERO_WHEN_ABSENT.items() if n in present})
 

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, is_one_of, month_label, month_of
 from tillhouse.functions.money import NET, total
-from tillhouse.operators.frames import distinct_periods, join_on_groups, named, stack
+from tillhouse.operators.frames import computed_once, distinct_periods, join_on_groups, named, stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.upsert import KeyedTable, added, replaced_if
 from tillhouse.plans import gold, silver
 from tillhouse.plans.retail import Retail
 from tillhouse.session import concurrently
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Contents, Lake
 from tillhouse.sources.schemas import CUSTOMERS, ORDER_CHANGES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.sources.scratch import materialize
 
@@ -39,6 +39,11 @@ class Increment:
     payments: DataFrame
     returns: DataFrame
 
+    def order_ids(self) -> DataFrame:
+        """The orders that any of the rows names, each once."""
+        named_ids = stack(rows.select("order_id") for rows in (self.orders, self.lines, self.payments, self.returns))
+        return named_ids.where(F.isnotnull("order_id")).distinct()
+
 
 class IncrementalOrderFact:
     """An order fact that takes increments without reading any earlier load again.
@@ -75,10 +80,8 @@ class IncrementalOrderFact:
             return
         home = F.coalesce(month_of("order_load_date").cast("string"), F.lit(_WAITING))
         target = KeyedTable(self.table, ["order_id"], home, self._MERGE_RULES)
-        arrivals = (increment.orders, increment.lines, increment.payments, increment.returns)
-        touched = target.partitions_holding(stack(rows.select("order_id") for rows in arrivals))
         notes = {"increments": [*applied, increment.name]}
-        target.upsert(self._roll_up(increment), touched=touched, notes=notes)
+        target.upsert(self._roll_up(increment), touched=target.partitions_holding(increment.order_ids()), notes=notes)
 
     def _roll_up(self, increment: Increment) -> DataFrame:
         """What the increment says about each order that it names."""
@@ -87,19 +90,19 @@ class IncrementalOrderFact:
         # Invalid lines add nothing to the totals, but they do count for the last load date.
         amounts = {name: F.when(F.col("is_valid"), amount) for name, amount in silver.line_amounts().items()}
         lines = silver.validate_order_items(increment.lines, self._products).withColumns(amounts)
-        children = stack([lines, silver.validate_payments(increment.payments), gold.refunds(increment.returns)])
-        figures = (
-            children.where(F.isnotnull("order_id"))
-            .groupBy("order_id")
-            .agg(
-                *named(gold.line_totals() | gold.payment_details() | gold.return_totals()),
-                F.min("payment_id").alias("payment_id"),
-                F.max("load_date").alias("last_load_date"),
-            )
+        first_payment = gold.payment_details() | {"payment_id": F.min("payment_id")}
+        children = {
+            "line_load_date": (lines, gold.line_totals()),
+            "payment_load_date": (silver.validate_payments(increment.payments), first_payment),
+            "return_load_date": (increment.returns, gold.return_totals()),
+        }
+        rollups = (
+            rows.groupBy("order_id").agg(*named(figures), F.max("load_date").alias(last_load))
+            for last_load, (rows, figures) in children.items()
         )
-        both = enriched.select(*silver.ENRICHED_COLUMNS, "order_load_date").join(figures, "order_id", "full")
-        last_load_date = F.greatest("order_load_date", "last_load_date")
-        return gold.fill_absent_totals(both).withColumn("last_load_date", last_load_date)
+        own_rows = enriched.select(*silver.ENRICHED_COLUMNS, "order_load_date")
+        joined = gold.add_rollups(increment.order_ids(), own_rows, *rollups)
+        return joined.withColumn("last_load_date", F.greatest("order_load_date", *children)).drop(*children)
 
 
 class CorrectedOrders:
@@ -161,7 +164,7 @@ class DailySales:
 
     def build(self, orders: DataFrame, lines: DataFrame) -> None:
         """Replace the table with the sales of these bronze orders and lines."""
-        self.table.publish(self.table.stage(self._sales(orders, lines), partition=month_of("order_day"), rebalance=True))
+        self.table.publish(self._stage(self._sales(orders, lines)))
 
     def refresh(self, orders: DataFrame, lines: DataFrame, loaded_from: date) -> list[date]:
         """Replace the days touched by rows loaded from that day on, and return those days."""
@@ -170,16 +173,20 @@ class DailySales:
         days = distinct_periods(stack([orders.where(is_late), named_by_lines]), day_of("order_date"))
         months = {month_label(day) for day in days}
 
-        due_orders = orders.where(is_one_of(day_of("order_date"), days))
+        is_due = is_one_of(day_of("order_date"), days)
+        due_orders = materialize(orders.where(is_due).select("order_id", "order_date", "store_id"))
         due_lines = lookup(lines, due_orders.select("order_id"), "order_id", "left_semi")
         kept = self.table.read(months).where(~is_one_of(F.col("order_day"), days))
-        rows = kept.unionByName(self._sales(due_orders, due_lines))
-        self.table.publish(self.table.stage(rows, partition=month_of("order_day"), rebalance=True), replacing=months)
+        self.table.publish(self._stage(kept.unionByName(self._sales(due_orders, due_lines))), replacing=months)
         return days
 
+    def _stage(self, sales: DataFrame) -> Contents:
+        return self.table.stage(sales, partition=month_of("order_day"), rebalance=True)
+
     def _sales(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         priced = silver.price_order_items(silver.validate_order_items(lines, self._products))
-        dated = orders.select("order_id", day_of("order_date").alias("order_day"), "store_id").dropna(subset="order_day")
+        order_days = orders.select("order_id", day_of("order_date").alias("order_day"), "store_id")
+        dated = computed_once(order_days, "order_day").where(F.isnotnull("order_day"))
         return (
             gold.add_rollups(dated, gold.roll_up_lines(priced))
             .groupBy("order_day", "store_id")

@@ -7,6 +7,7 @@ demand, and only the joins behind the requested columns enter the plan.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import scd2
+from tillhouse.operators.frames import computed_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import to_bronze, to_export
@@ -29,9 +30,11 @@ class Retail:
         self.folder = folder
 
     def raw(self, table: SourceTable) -> DataFrame:
+        """An export as it arrived."""
         return read_export(self.spark, self.folder, table)
 
     def bronze(self, table: SourceTable) -> DataFrame:
+        """An export with its dates parsed and its null flags."""
         return to_bronze(self.raw(table), table)
 
     def history(self, table: SourceTable) -> DataFrame:
@@ -53,12 +56,15 @@ class Retail:
         return self.bronze(table).where(scd2.is_usable(_DIMENSION_OF[table.name])).select(table.key).distinct()
 
     def validated_lines(self) -> DataFrame:
+        """Every order line with its validity flags."""
         return silver.validate_order_items(self.bronze(ORDER_ITEMS), self.keys(PRODUCTS))
 
     def validated_payments(self) -> DataFrame:
+        """Every payment with its settlement flag and lag."""
         return silver.validate_payments(self.bronze(PAYMENTS))
 
     def matched_returns(self) -> DataFrame:
+        """Every return with its orphan flag."""
         return silver.match_returns(self.bronze(RETURNS), self.bronze(ORDERS))
 
     def lines(self, *product_details: str) -> DataFrame:
@@ -71,6 +77,8 @@ class Retail:
         """``order_id`` and the named columns of the order fact."""
         wanted = set(columns).intersection
         orders = self.bronze(ORDERS).withColumnRenamed("channel", "order_channel")
+        if "order_date" in columns:
+            orders = computed_once(orders, "order_date")
         if wanted(("store_name", "region", "store_channel")):
             orders = silver.add_store(orders, self.bronze(STORES))
         if wanted(("customer_name", "current_loyalty_tier")):

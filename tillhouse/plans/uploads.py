@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import NUMBER_PATTERNS, fields_of, header_of, is_bad_number, lines_of
 from tillhouse.functions.dates import parse_datetime
+from tillhouse.operators.frames import computed_once
 from tillhouse.plans.bronze import INGESTED_AT, to_bronze
 from tillhouse.plans.run import now
 from tillhouse.session import concurrently
@@ -40,7 +41,7 @@ def data_lines(uploads: DataFrame) -> DataFrame:
         .when(F.size(fields) != F.size("names"), "field_count")
         .when(F.array_contains(F.zip_with(fields, "types", is_bad_number), True), "bad_number")
     )
-    return _split(uploads).where(F.col("line_no") > 1).withColumn("reason", reason)
+    return computed_once(_split(uploads).where(F.col("line_no") > 1).withColumn("reason", reason), "reason")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -128,7 +129,9 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*_FILE_COLUMNS, "fields", F.posexplode("names").alias("position", "column_name"))
         .withColumn("value", F.get("fields", "position"))
     )
-    columns = cells.groupBy(*_FILE_COLUMNS, "position", "column_name").agg(F.bit_and(_fitting_types("value")).alias("fits"))
+    columns = cells.groupBy(*_FILE_COLUMNS, "position", "column_name").agg(
+        F.bit_and(_fitting_types("value")).alias("fits")
+    )
     narrowest = F.coalesce(*(F.when(F.col("fits").bitwiseAND(_bits(name)) != 0, name) for name in _INFERRED_TYPES))
     return columns.groupBy("file_name", "column_name", narrowest.alias("inferred_type")).agg(
         F.count_distinct("file_id").alias("file_count"),
@@ -139,14 +142,16 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _split(uploads: DataFrame) -> DataFrame:
     """One row per non-empty line, headers included."""
-    declared = _text_map(_NUMBER_TYPES.items())
-    files = uploads.withColumn("names", F.split(header_of(F.col("content")), ",")).withColumn(
+    declared, content = _text_map(_NUMBER_TYPES.items()), F.col("content")
+    files = uploads.withColumn("names", F.split(header_of(content), ",")).withColumn(
         "types", F.transform("names", lambda name: F.when(name.endswith("_id"), "bigint").otherwise(declared[name]))
     )
-    lines = files.select(*_FILE_COLUMNS, "names", "types", F.posexplode(lines_of(F.col("content"))).alias("at", "line"))
-    return lines.where(F.col("line") != "").withColumns(
-        {"line_no": F.col("at").cast("bigint") + 1, "fields": fields_of(F.col("line"))}
+    lines = (
+        files.select(*_FILE_COLUMNS, "names", "types", F.posexplode(lines_of(content)).alias("index", "line"))
+        .where(F.col("line") != "")
+        .withColumns({"line_no": F.col("index").cast("bigint") + 1, "fields": fields_of(F.col("line"))})
     )
+    return computed_once(lines, "fields")
 
 
 def _text_map(entries: Iterable[tuple[str, str]]) -> Column:

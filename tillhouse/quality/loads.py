@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_literal, day_of, month_of
 from tillhouse.functions.money import or_zero, ratio, total
-from tillhouse.operators.frames import labels, stack
+from tillhouse.operators.frames import computed_once, labels, stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.retail import Retail, open_retail
 from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS, TRANSACTIONS
@@ -129,7 +129,9 @@ def dq_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, payments, settlements and returns dated on a day before the event they must follow."""
     retail = open_retail(spark, data_dir)
-    orders, payments = retail.bronze(ORDERS), retail.bronze(PAYMENTS)
+    orders, payments, returns = (
+        computed_once(retail.bronze(table), table.date_columns[0]) for table in (ORDERS, PAYMENTS, RETURNS)
+    )
 
     def events(rows: DataFrame, rule: str, record_id: str, time: str, earlier_time: str | None = None) -> DataFrame:
         earlier = [day_of(earlier_time).alias("reference_day")] if earlier_time else []
@@ -138,7 +140,7 @@ def dq_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with_signup = lookup(orders, retail.current(CUSTOMERS, "signup_date"), "customer_id", "inner")
     following_an_order = events(payments, "payment_before_order", "payment_id", "payment_date").union(
-        events(retail.bronze(RETURNS), "return_before_order", "return_id", "return_date")
+        events(returns, "return_before_order", "return_id", "return_date")
     )
     order_days = orders.select("order_id", day_of("order_date").alias("reference_day"))
     compared = stack(

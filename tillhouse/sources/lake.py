@@ -178,6 +178,13 @@ class Table:
         """Add rows, creating the table if need be."""
         return self.publish(self.stage(rows, partition=partition), replacing=(), notes=notes)
 
+    def compact(self) -> Table:
+        """Rewrite each partition that appends have spread over several folders into files of even size."""
+        scattered = [label for label, folders in self.contents.partitions.items() if len(folders) > 1]
+        for label in scattered:
+            self.publish(self.stage(self.read([label]).hint("rebalance"), partition=F.lit(label)), replacing=[label])
+        return self
+
 
 def _typed_names(schema: StructType) -> set[str]:
     return {column.simpleString() for column in schema}

@@ -3,9 +3,12 @@
 import atexit
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import concurrently
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -35,3 +38,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_path(spark, "step")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames side by side."""
+    return concurrently(frames[0].sparkSession, (partial(materialize, frame) for frame in frames))

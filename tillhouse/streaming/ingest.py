@@ -64,8 +64,7 @@ class ValidatedLines(CatalogueJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         lines = self.lake.table("silver", "streamed_order_items")
-        batch.append(lines, silver.validate_order_items(rows, self.products), partition=F.lit(batch.number))
-        validated = lines.read([str(batch.number)])
+        validated = batch.append(lines, silver.validate_order_items(rows, self.products))
 
         figures = self._figures()
         per_load = validated.groupBy("load_date").agg(*named(figures))

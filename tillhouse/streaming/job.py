@@ -33,16 +33,22 @@ class Batch:
 
     @property
     def notes(self) -> dict[str, int]:
+        """What a table notes when it takes this batch."""
         return {f"{self.query}.batch": self.number}
 
     def is_in(self, table: Table) -> bool:
+        """Whether ``table`` has taken this batch already."""
         return table.notes.get(f"{self.query}.batch", -1) >= self.number
 
-    def append(self, table: Table, rows: DataFrame, partition: Column | None = None) -> None:
+    def append(self, table: Table, rows: DataFrame, partition: Column | None = None) -> DataFrame:
+        """Add ``rows`` to the table, once, and return their written copy to go on from."""
+        staged = table.stage(rows, partition=partition)
         if not self.is_in(table):
-            table.append(rows, partition=partition, notes=self.notes)
+            table.publish(staged, replacing=(), notes=self.notes)
+        return table.lake.scan(staged)
 
     def upsert(self, target: KeyedTable, changes: DataFrame, touched: Sequence[str] | None = None) -> None:
+        """Merge ``changes`` into the target, once."""
         if not self.is_in(target.table):
             target.upsert(changes, touched=touched, notes=self.notes)
 
@@ -89,6 +95,7 @@ class StreamJob(ABC):
         """Write whatever was held back for rows that, the feeds having ended, will not come."""
 
     def has_started(self) -> bool:
+        """Whether the job has ever run in this lake."""
         return Folder(self.spark, self.lake.root).holds(f"checkpoints/{self.name}")
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:

@@ -6,12 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_literal, day_of, month_label, month_of
+from tillhouse.functions.dates import day_literal, month_label, month_of, parse_datetime
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
-from tillhouse.plans.bronze import to_bronze
 from tillhouse.sources.lake import Table
-from tillhouse.sources.schemas import ORDERS, PAYMENTS
+from tillhouse.sources.schemas import ORDERS, PAYMENTS, SourceTable
 from tillhouse.streaming.job import Batch, StreamJob, not_yet_stored
 
 
@@ -32,24 +31,20 @@ class OrderPaymentMatch(StreamJob):
     MAX_LOAD_GAP = timedelta(days=14)
 
     def rows(self) -> DataFrame:
-        return stack(
-            to_bronze(self.feed(table.name), table).select(
-                F.lit(table is PAYMENTS).alias("is_payment"),
-                F.col(table.key).alias("record_id"),
-                "order_id",
-                day_of(time).alias("day"),
-                "load_date",
-                *more,
-            )
-            for table, time, more in ((ORDERS, "order_date", []), (PAYMENTS, "payment_date", ["amount"]))
-        ).where(F.isnotnull("order_id"))
+        def feed(table: SourceTable, time: str, *more: str) -> DataFrame:
+            identity = (F.lit(table is PAYMENTS).alias("is_payment"), F.col(table.key).alias("record_id"))
+            return self.feed(table.name).select(*identity, "order_id", F.col(time).alias("date_text"), "load_date", *more)
+
+        both = stack([feed(ORDERS, "order_date"), feed(PAYMENTS, "payment_date", "amount")])
+        return both.where(F.isnotnull("order_id"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         events, matches = self._events(), self._matches()
         if batch.is_in(matches):
             return
         fresh = not_yet_stored(rows, events, ["is_payment", "record_id"]).withColumn("batch", F.lit(batch.number))
-        batch.append(events, fresh, partition=month_of("load_date"))
+        dated = fresh.withColumn("day", parse_datetime("date_text").cast("date")).drop("date_text")
+        batch.append(events, dated, partition=month_of("load_date"))
 
         first_load, last_payment_load = rows.agg(
             F.min("load_date"), F.max(F.when(F.col("is_payment"), F.col("load_date")))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import day_of, month_label, month_of
-from tillhouse.functions.money import add_known
-from tillhouse.operators.frames import distinct_periods, named, stack
+from tillhouse.operators.frames import computed_once, distinct_periods, named, stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.upsert import KeyedTable, added
 from tillhouse.plans import gold, silver
@@ -40,8 +39,10 @@ class DailyStoreOrders(StreamJob):
     def rows(self) -> DataFrame:
         orders = to_bronze(self.feed(ORDERS.name), ORDERS).withColumn("order_day", day_of("order_date"))
         delay = F.datediff("load_date", "order_day")
-        reason = F.when(delay.isNull(), "undated").when(delay < 0, "future_dated").when(delay > self.OPEN_DAYS, "too_late")
-        return orders.withColumn("reason", reason)
+        reason = (
+            F.when(delay.isNull(), "undated").when(delay < 0, "future_dated").when(delay > self.OPEN_DAYS, "too_late")
+        )
+        return computed_once(orders, "order_day").withColumn("reason", reason)
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         counts = (
@@ -85,15 +86,17 @@ class OrderTotals(CatalogueJob):
     feeds = {ORDER_ITEMS.name: ORDER_ITEMS.schema, RETURNS.name: RETURNS.schema}
 
     def rows(self) -> DataFrame:
-        both = stack([self.feed(ORDER_ITEMS.name), gold.refunds(self.feed(RETURNS.name))])
-        return both.drop("order_item_id", "return_id", "return_date", "reason").where(F.isnotnull("order_id"))
+        returns = self.feed(RETURNS.name).select("return_id", "order_id", "refund_amount", "load_date")
+        return stack([self.feed(ORDER_ITEMS.name).drop("order_item_id"), returns]).where(F.isnotnull("order_id"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        priced = silver.price_order_items(silver.validate_order_items(rows, self.products))
+        # A return has no quantity or price, so its line amounts are null and add nothing.
+        counted = silver.validate_order_items(rows, self.products).where(F.col("is_valid") | F.isnotnull("return_id"))
+        figures = gold.line_totals() | gold.return_totals() | {"return_count": F.count("return_id")}
         additions = (
-            stack([priced, rows.where("is_return")])
+            counted.withColumns(silver.line_amounts())
             .groupBy("order_id")
-            .agg(*named(gold.line_totals() | gold.return_totals()), F.min("load_date").alias("first_load_date"))
+            .agg(*named(figures), F.min("load_date").alias("first_load_date"))
         )
         rules = added(*gold.LINE_TOTALS, *gold.RETURN_TOTALS)
         rules["first_load_date"] = "least(old.first_load_date, new.first_load_date)"
