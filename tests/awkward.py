@@ -32,9 +32,9 @@ ODD_TEXTS = [
     "\\N",
     "nul\0byte",
     "\0",
-    "﻿mark",
+    "\ufeffmark",
     "café",
-    "café",
+    "cafe\u0301",
     "İß漢😀",
 ]
 BAD_DATES = [
@@ -59,13 +59,15 @@ BAD_DATES = [
 ]
 # Dummies, days that the old calendar lacks, and an hour that daylight saving skips in some zones.
 _RARE_DATES = ["1970-01-01", "31/12/2099", "0001-01-01", "9999-12-31 23:59:59", "1582-10-10", "2026-03-08 02:30:00"]
-_SNAPSHOTS = [date(2025, 3, 1), date(2025, 9, 1), date(2025, 12, 31), date(2026, 1, 1), date(2026, 6, 1), date(2026, 9, 1)]
+_SNAPSHOTS = [date(2025, 3, 1), date(2025, 9, 1), date(2025, 12, 31), *(date(2026, month, 1) for month in (1, 6, 9))]
 # Days around which the jobs draw a line.
 _EDGES = [date(2025, 3, 1), date(2025, 8, 5), date(2026, 3, 1), *(date(2026, month, 1) for month in (5, 6, 7, 8, 9))]
+_REGIONS = ["north", None, "south"]
 _EXTREME_IDS = [0, -1, 2**63 - 1, -(2**63)]
 _MONEY = ["0.00", "0.01", "0.50", "1.00", "2.00", "9.99", "10.00", "10.00", "25.00", "-1.00", "9999999999.99"]
 _DISCOUNTS = ["0.00", "0.00", "0.00", "0.01", "0.10", "0.11", "0.20", "0.30", "0.31", "1.00", "1.50", "-0.10"]
-_CSV_FIELDS = ["", '""', "7", "-7", '"7"', "1.5", "1.234", "1.", "+1", " 1", "9" * 19, "x", '"a,""b"', 'a"b', '"open', "\r"]
+_NUMBER_FIELDS = ["7", "-7", '"7"', "1.5", "1.234", "1.", "+1", " 1", "9" * 19]
+_CSV_FIELDS = ["", '""', *_NUMBER_FIELDS, "x", '"a,""b"', 'a"b', '"open', "\r"]
 
 
 class _Maker(random.Random):
@@ -110,10 +112,14 @@ class _Maker(random.Random):
                 return self.choice(["2026-03-01", '"2026-03-02"', self.date_text(self.day()) or ""])
             return self.mostly([str(self.randrange(50))], _CSV_FIELDS, 0.12)
 
-        records = [",".join(map(field, self.mostly([names], [[], names[1:], names * 2]))) for _ in range(self.randrange(6))]
+        def record() -> str:
+            return ",".join(map(field, self.mostly([names], [[], names[1:], names * 2])))
+
+        records = [record() for _ in range(self.randrange(6))]
         ending = self.choice(["\n", "\r\n"])
-        text = self.mostly([""], ["﻿"]) + ending.join([",".join(names), *records]) + self.mostly(["", ending], ["\r"])
-        return self.mostly([text], [None, "", "\n\r\n", "﻿"], 0.1)
+        start, end = self.mostly([""], ["\ufeff"]), self.mostly(["", ending], ["\r"])
+        text = start + ending.join([",".join(names), *records]) + end
+        return self.mostly([text], [None, "", "\n\r\n", "\ufeff"], 0.1)
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
@@ -132,7 +138,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def order(day: date) -> tuple:
         parents = (make.mostly([1] * 9 + customer_ids, [None, 999]), make.mostly(store_ids[:4], [None, 999]))
-        return (*parents, make.date_text(day), make.code("completed", "completed", "cancelled"), make.code("in_store", "online"))
+        ordered, status = make.date_text(day), make.code("completed", "completed", "cancelled")
+        return (*parents, ordered, status, make.code("in_store", "online"))
 
     def loaded(day: date) -> date:
         return day + timedelta(make.choice([-1, 0, 1, 1, 1, 1, 2, 7, 8, 14, 15, 16, 70]))
@@ -172,7 +179,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     return {
         "customers": make.snapshots(customer_ids, customer),
         "products": make.snapshots(product_ids, product),
-        "stores": [(i, make.choice(ODD_TEXTS), ("north", None, "south")[i % 3], make.code("online")) for i in store_ids],
+        "stores": [(i, make.choice(ODD_TEXTS), _REGIONS[i % 3], make.code("online")) for i in store_ids],
         "orders": [(order_id, *order(day), loaded(day)) for order_id, day in order_days.items()],
         "order_items": make.with_copies(lines),
         "payments": make.with_copies(payments),

@@ -7,19 +7,19 @@ import pytest
 
 from tillhouse.cli import main
 from tillhouse.jobs import all_jobs
+from tillhouse.sources.schemas import SOURCE_TABLES
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 # One night's plain exports, made up for the test.
-PLAIN_EXPORTS = {
-    "customers": "customer_id,first_name,last_name,email,signup_date,loyalty_tier,updated_at\n"
-    "1,Ada,Berg,,01/02/2025,{tier},{edited}\n",
-    "products": "product_id,product_name,category,unit_price,updated_at\n1,Kettle,kitchen,20.0,2026-08-01\n",
-    "stores": "store_id,store_name,region,channel\n1,Harbour,north,online\n",
-    "orders": "order_id,customer_id,store_id,order_date,status,channel\n1,1,1,2026-08-20 00:00:00,completed,online\n",
-    "order_items": "order_item_id,order_id,product_id,quantity,unit_price,discount\n1,1,1,2,19.5,0.1\n2,1,1,-1,5.0,0.0\n",
-    "payments": "payment_id,order_id,payment_date,settle_date,amount,payment_method\n1,1,2026-08-20,22/08/2026,35.1,card\n",
-    "returns": "return_id,order_id,return_date,refund_amount,reason\n1,7,2026-08-25,5.0,faulty\n",
+PLAIN_RECORDS = {
+    "customers": "1,Ada,Berg,,01/02/2025,{tier},{edited}\n",
+    "products": "1,Kettle,kitchen,20.0,2026-08-01\n",
+    "stores": "1,Harbour,north,online\n",
+    "orders": "1,1,1,2026-08-20 00:00:00,completed,online\n",
+    "order_items": "1,1,1,2,19.5,0.1\n2,1,1,-1,5.0,0.0\n",
+    "payments": "1,1,2026-08-20,22/08/2026,35.1,card\n",
+    "returns": "1,7,2026-08-25,5.0,faulty\n",
 }
 
 
@@ -43,18 +43,20 @@ def test_generated_exports_pass_the_precheck_and_an_empty_folder_fails_it(tmp_pa
 def test_two_nights_of_plain_exports_build_a_history(tmp_path, capsys):
     lake = str(tmp_path / "lake")
     for night, tier, edited in (("2026-09-01", "silver", "2026-08-01"), ("2026-09-02", "gold", "01/09/2026")):
-        for name, text in PLAIN_EXPORTS.items():
-            (tmp_path / f"{name}.csv").write_text(text.format(tier=tier, edited=edited))
+        for table in SOURCE_TABLES:
+            records = PLAIN_RECORDS[table.name].format(tier=tier, edited=edited)
+            (tmp_path / table.file_name).write_text(",".join(table.columns) + "\n" + records)
         assert main(["run", str(tmp_path), lake, "--run-time", f"{night}T03:00", "--strict"]) == 0
-        report = json.loads(capsys.readouterr().out)
-        assert report["tables"]["silver.order_items_validated"] == {"row_count": 2, "flagged_rows": 1, "unknown_rows": 0}
+        counts = json.loads(capsys.readouterr().out)["tables"]
+        assert counts["silver.order_items_validated"] == {"row_count": 2, "flagged_rows": 1, "unknown_rows": 0}
 
     statement = """
         SELECT loyalty_tier, current_loyalty_tier, string(valid_to), string(order_net_amount), settlement_lag_days
         FROM gold_fct_orders JOIN silver_customers_scd2 USING (customer_id)
         WHERE NOT is_current
     """
-    assert saved_rows(tmp_path / "out", "sql", lake, statement) == [("silver", "gold", "2026-09-01 00:00:00", "35.1000", 2)]
+    rows = saved_rows(tmp_path / "out", "sql", lake, statement)
+    assert rows == [("silver", "gold", "2026-09-01 00:00:00", "35.1000", 2)]
 
 
 def test_the_settings_of_a_job_are_options(sample_dir, tmp_path):

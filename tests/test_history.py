@@ -1,14 +1,15 @@
 """Type 2 history: the rules one by one, then random snapshots against a row-by-row walk."""
 
 import random
-from dataclasses import replace
+from collections import namedtuple
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame_of, rows_of
+from tests.support import assert_same_rows, frame_of
 from tillhouse.operators import scd2
 from tillhouse.operators.asof import asof_join
 from tillhouse.plans.history import StoredHistory
@@ -16,60 +17,82 @@ from tillhouse.quality.layers import audit_history
 
 PEOPLE = scd2.Dimension("people", "id", ("first", "last"))
 SCHEMA = "row_id bigint, id bigint, snapshot_date date, updated_at timestamp_ntz, first string, last string"
-VERSION = ("row_id", "valid_from", "valid_to", "is_current", "closed_by")
+Record = namedtuple("Record", "row_id id snapshot_date updated_at first last")
 
 
 def at(day: int | None) -> datetime | None:
     return day and datetime(2026, 1, day)
 
 
-def records(rows) -> list[tuple]:
+def records(rows) -> list[Record]:
     """From (key, day of the snapshot, day of the edit, first, last), numbered in the order given."""
-    return [(n, key, at(day).date(), at(edited), *names) for n, (key, day, edited, *names) in enumerate(rows)]
+    return [Record(n, key, at(day).date(), at(edited), *names) for n, (key, day, edited, *names) in enumerate(rows)]
 
 
-def random_records(seed: int) -> list[tuple]:
-    dice = random.Random(seed)
+def random_records(seed: int) -> list[Record]:
+    pick = random.Random(seed).choice
     return records(
-        (key, day, dice.choice([None, 1, day - 3, day, day, day + 4]), dice.choice(["a", "a", None]), dice.choice("bbc"))
+        (key, day, pick([None, 1, day - 3, day, day, day + 4]), pick(["a", "a", None]), pick("bbc"))
         for day in (4, 8, 12, 16, 20)
         for key in (None, *range(150))
-        for _ in range(dice.choice([0, 1, 1, 1, 2]))
+        for _ in range(pick([0, 1, 1, 1, 2]))
     )
 
 
-def walk(rows: list[tuple], close_missing: bool) -> tuple[list[list], dict[int, str]]:
+@dataclass
+class Version:
+    opener: Record
+    valid_from: datetime
+    valid_to: datetime | None = None
+    closed_by: str | None = None
+
+
+class Walk:
     """The versions, and the reasons for rejecting rows, found one snapshot and one row at a time."""
-    versions, reasons, latest = [], {}, {}
-    for day in sorted({row[2] for row in rows}):
-        snapshot, midnight, won = [row for row in rows if row[2] == day], at(day.day), set()
-        for row_id, key, _, edited, *names in sorted(snapshot, key=lambda r: (r[3] or datetime.min, r[0]), reverse=True):
-            last, last_names = latest.get(key, (None, None))
-            if key is None or edited is None or key in won:
-                reasons[row_id] = "null_key" if key is None else "bad_timestamp" if edited is None else "duplicate_key"
-                continue
-            won.add(key)
-            if last and not last[3]:
-                edited = max(midnight, last[2])
-            elif last and names == last_names:
-                continue
-            elif last and edited < last[1]:
-                reasons[row_id] = "stale"
-                continue
-            elif last:
-                last[2:] = edited, False, "change"
-            versions.append([row_id, edited, None, True, None])
-            latest[key] = versions[-1], names
-        for key in latest.keys() - {row[1] for row in snapshot}:
-            if close_missing and (last := latest[key][0])[3]:
-                last[2:] = max(midnight, last[1]), False, "deletion"
-    return versions, reasons
-
-
-def assert_equals_walk(history: StoredHistory, rows: list[tuple]) -> None:
-    versions, reasons = walk(rows, history.dimension.close_missing)
-    assert_same_rows(history.versions().select(*VERSION).collect(), versions)
-    assert_same_rows(history.rejects.read().select("row_id", "reason").collect(), reasons.items())
+
+    def __init__(self, rows: list[Record], close_missing: bool):
+        self.versions, self.reasons, self._latest = [], {}, {}
+        for day in sorted({row.snapshot_date for row in rows}):
+            snapshot = [row for row in rows if row.snapshot_date == day]
+            for winner in self._winners(snapshot):
+                self._offer(winner)
+            for key in self._latest.keys() - {row.id for row in snapshot}:
+                if close_missing and not (last := self._latest[key]).closed_by:
+                    last.valid_to, last.closed_by = max(at(day.day), last.valid_from), "deletion"
+
+    def _winners(self, snapshot: list[Record]) -> list[Record]:
+        winners = {}
+        for row in sorted(snapshot, key=lambda row: (row.updated_at or datetime.min, row.row_id), reverse=True):
+            if row.id is None:
+                self.reasons[row.row_id] = "null_key"
+            elif row.updated_at is None:
+                self.reasons[row.row_id] = "bad_timestamp"
+            elif winners.setdefault(row.id, row) != row:
+                self.reasons[row.row_id] = "duplicate_key"
+        return list(winners.values())
+
+    def _offer(self, row: Record) -> None:
+        last, start = self._latest.get(row.id), row.updated_at
+        if last and last.closed_by:
+            start = max(at(row.snapshot_date.day), last.valid_to)
+        elif last and (row.first, row.last) == (last.opener.first, last.opener.last):
+            return
+        elif last and start < last.valid_from:
+            self.reasons[row.row_id] = "stale"
+            return
+        elif last:
+            last.valid_to, last.closed_by = start, "change"
+        self._latest[row.id] = Version(row, start)
+        self.versions.append(self._latest[row.id])
+
+
+def assert_equals_walk(history: StoredHistory, rows: list[Record]) -> None:
+    walk = Walk(rows, history.dimension.close_missing)
+    assert_same_rows(
+        history.versions().select("row_id", "valid_from", "valid_to", "is_current", "closed_by").collect(),
+        ((v.opener.row_id, v.valid_from, v.valid_to, not v.closed_by, v.closed_by) for v in walk.versions),
+    )
+    assert_same_rows(history.rejects.read().select("row_id", "reason").collect(), walk.reasons.items())
 
 
 # For one key each: its rows as (snapshot, edit, first, last), and its versions as (from, to).
@@ -121,7 +144,8 @@ def test_the_audit_passes_a_sound_history_and_fails_one_that_was_never_closed(ca
 @pytest.mark.parametrize("close_missing", [False, True])
 def test_merging_night_by_night_and_repairing_a_gap_equal_the_walk(spark, lake, close_missing):
     rows = random_records(seed=close_missing)
-    snapshots, history = frame_of(spark, SCHEMA, rows), StoredHistory(lake, replace(PEOPLE, close_missing=close_missing))
+    snapshots = frame_of(spark, SCHEMA, rows)
+    history = StoredHistory(lake, replace(PEOPLE, close_missing=close_missing))
     first, second, missed, fourth, fifth = scd2.snapshot_days(snapshots)
     for days in ([first, second], [fourth], [fifth]):
         history.merge(snapshots, days)
@@ -133,7 +157,8 @@ def test_merging_night_by_night_and_repairing_a_gap_equal_the_walk(spark, lake,
     assert_equals_walk(history, rows)
     assert history.merge(snapshots).version == version
     last_entry = history.merge_log().orderBy(F.desc("snapshot_date")).first()
-    assert (last_entry.total_versions, last_entry.current_rows) == (history.versions().count(), history.current().count())
+    assert last_entry.total_versions == history.versions().count()
+    assert last_entry.current_rows == history.current().count()
 
 
 def test_a_new_tracked_column_widens_the_history_without_rewriting_closed_versions(spark, lake):
@@ -142,7 +167,8 @@ def test_a_new_tracked_column_widens_the_history_without_rewriting_closed_versio
     narrow = StoredHistory(lake, replace(PEOPLE, tracked=("first",))).merge(snapshots.drop("last"), early_days)
     closed_files = narrow.read(["2026-01-11"]).inputFiles()
     wide = StoredHistory(lake, PEOPLE).merge(snapshots).read()
-    assert rows_of(wide, "first", "last", "valid_to").keys() == {("a", None, at(2)), ("b", None, at(3)), ("b", "x", None)}
+    expected = [("a", None, at(2)), ("b", None, at(3)), ("b", "x", None)]
+    assert_same_rows(wide.select("first", "last", "valid_to").collect(), expected)
     assert closed_files and set(closed_files) < set(wide.inputFiles())
 
 

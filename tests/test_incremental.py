@@ -32,7 +32,8 @@ def test_corrections_may_come_twice_and_ahead_of_their_orders(spark, lake, awkwa
     orders.correct(changes.where(~is_even))
     orders.correct(changes.where(is_even))
     assert_matches_sql(orders.read(), definition("orders_upsert"), awkward_dir)
-    assert rows_of(orders.rejects.read(), "change_id") == rows_of(changes.where("order_id IS NULL").distinct(), "change_id")
+    orderless = changes.where("order_id IS NULL").distinct()
+    assert rows_of(orders.rejects.read(), "change_id") == rows_of(orderless, "change_id")
 
 
 def test_a_late_line_refreshes_only_the_day_of_its_order(spark, lake, tmp_path):

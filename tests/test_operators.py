@@ -34,7 +34,8 @@ def test_running_totals_carry_across_the_slices_of_a_large_group(spark):
 
 def test_components_follow_long_chains_stars_and_rings_to_their_lowest_node(spark):
     chain = random.Random(0).sample(range(100, 300), 200)
-    links = [*pairwise(chain), *((50, leaf) for leaf in range(10, 40)), (1, 2), (2, 3), (3, 1), (2, 1), (5, 5), (6, None)]
+    star, ring = [(50, leaf) for leaf in range(10, 40)], [(1, 2), (2, 3), (3, 1), (2, 1)]
+    links = [*pairwise(chain), *star, *ring, (5, 5), (6, None)]
     expected = {**dict.fromkeys(range(101, 300), 100), **dict.fromkeys([*range(11, 40), 50], 10), 2: 1, 3: 1}
     roots = component_roots(frame_of(spark, "a bigint, b bigint", links), "a", "b")
     assert_same_rows(roots.collect(), expected.items())
@@ -42,7 +43,8 @@ def test_components_follow_long_chains_stars_and_rings_to_their_lowest_node(spar
 
 def test_daily_balances_sum_the_spans_that_cover_each_day(spark):
     dice, days = random.Random(0), [date(2026, 1, 1) + timedelta(n) for n in range(30)]
-    spans = [(dice.choice(["a", None]), dice.choice([None, *days]), dice.choice([None, *days]), n) for n in range(1, 150)]
+    ends = [None, *days]
+    spans = [(dice.choice(["a", None]), dice.choice(ends), dice.choice(ends), value) for value in range(1, 150)]
     expected = Counter()
     for team, start, end, value in spans:
         expected.update({(day, team): value for day in days[5:25] if start and start <= day < (end or date.max)})
@@ -55,13 +57,13 @@ def test_an_upsert_follows_its_rules_and_rewrites_only_the_partitions_it_touches
     schema = "id bigint, home int, total int, version int, note string"
     rules = added("total") | replaced_if("old.version IS NULL OR new.version > old.version", "version", "note")
     target = KeyedTable(lake.table("gold", "totals"), ["id"], F.col("home"), rules)
-    stored = [(1, 1, 10, 5, "old"), (2, 1, None, 5, "old"), (3, 1, 7, 5, "old"), (None, 2, 1, 5, ""), (4, 3, 1, 5, "far")]
+    kept = [(2, 1, None, 5, "old"), (3, 1, 7, 5, "old"), (4, 3, 1, 5, "far")]
+    stored = [(1, 1, 10, 5, "old"), (None, 2, 1, 5, ""), *kept]
     far_files = target.upsert(frame_of(spark, schema, stored)).read(["3"]).inputFiles()
     changes = [(1, 4, 5, 6, None), (2, 1, None, 4, "late"), (None, 2, 1, 6, "new"), (5, 1, 2, 1, "new")]
     merged = target.upsert(frame_of(spark, schema, changes)).read()
-    expected = [(1, 4, 15, 6, None), stored[1], stored[2], (None, 2, 2, 6, "new"), stored[4], changes[3]]
-    assert_same_rows(merged.collect(), expected)
-    assert set(far_files) < set(merged.inputFiles())
+    assert_same_rows(merged.collect(), [(1, 4, 15, 6, None), (None, 2, 2, 6, "new"), (5, 1, 2, 1, "new"), *kept])
+    assert far_files and set(far_files) < set(merged.inputFiles())
 
 
 class TestBaskets:

@@ -1,4 +1,4 @@
-"""The business rules of silver and gold, on a handful of rows worked out by hand."""
+"""The business rules of silver and gold, on a handful of made-up rows worked out by hand."""
 
 from datetime import date
 from decimal import Decimal
@@ -17,10 +17,11 @@ PRICE, NONE_OFF = Decimal("9.99"), Decimal("0.00")
 @pytest.fixture(scope="module")
 def retail(spark, tmp_path_factory) -> Retail:
     snapshot = {"updated_at": "2026-01-01", "snapshot_date": date(2026, 1, 1)}
+    ada = {"first_name": "Ada", "last_name": "Berg", "loyalty_tier": "gold"}
     folder = write_tables(
         tmp_path_factory.mktemp("shop"),
         customers=[
-            {"row_id": 1, "customer_id": 1, "first_name": "Ada", "last_name": "Berg", "loyalty_tier": "gold", **snapshot},
+            {"row_id": 1, "customer_id": 1, **ada, **snapshot},
             {"row_id": 2, "customer_id": 2, **snapshot},
         ],
         products=[{"row_id": row_id, "product_id": 1, **snapshot} for row_id in (1, 2)],
@@ -84,7 +85,8 @@ def test_settlement_sequence_goes_by_time_and_its_lag_by_calendar_day(retail):
 
 
 def test_returns_without_a_known_order_are_orphaned_and_kept(retail):
-    assert by_first_column(retail.matched_returns(), "is_orphaned") == {1: (False,), 2: (False,), 3: (True,), 4: (True,)}
+    found = by_first_column(retail.matched_returns(), "is_orphaned")
+    assert found == {1: (False,), 2: (False,), 3: (True,), 4: (True,)}
 
 
 def test_a_nameless_customer_differs_from_an_unknown_one(fact):
@@ -106,6 +108,7 @@ def test_a_second_payment_or_a_lost_order_breaks_an_invariant(retail, fact):
     orders, payments = retail.raw(ORDERS), retail.raw(PAYMENTS)
     single_payments = payments.where("payment_id <> 2")
     assert gold.report_invariants(gold.order_invariants(fact, orders, single_payments), strict=True)["passed"]
-    assert not gold.report_invariants(gold.order_invariants(fact.where("order_id > 1"), orders, single_payments))["passed"]
+    one_short = fact.where("order_id > 1")
+    assert not gold.report_invariants(gold.order_invariants(one_short, orders, single_payments))["passed"]
     with pytest.raises(gold.BrokenInvariant, match="'multi_payment_orders': 1"):
         gold.report_invariants(gold.order_invariants(fact, orders, payments), strict=True)

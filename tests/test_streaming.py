@@ -128,9 +128,10 @@ def order_on(order_id: int, day: date) -> dict:
 
 
 def test_an_order_is_declared_unpaid_as_soon_as_no_payment_can_come(lake, tmp_path):
-    new_year, later = date(2026, 1, 1), date(2026, 1, 16)
-    deliver(tmp_path, ORDERS.name, arrow_table(ORDERS.schema, [order_on(1, new_year), order_on(2, date(2026, 1, 2))]))
-    deliver(tmp_path, PAYMENTS.name, arrow_table(PAYMENTS.schema, [{"payment_id": 1, "order_id": 9, "load_date": later}]))
+    orders = [order_on(1, date(2026, 1, 1)), order_on(2, date(2026, 1, 2))]
+    payments = [{"payment_id": 1, "order_id": 9, "load_date": date(2026, 1, 16)}]
+    deliver(tmp_path, ORDERS.name, arrow_table(ORDERS.schema, orders))
+    deliver(tmp_path, PAYMENTS.name, arrow_table(PAYMENTS.schema, payments))
     job = OrderPaymentMatch(lake, str(tmp_path))
     job.run()
     assert rows_of(job.result(), "order_id", "payment_id") == {(1, None): 1}
@@ -144,3 +145,13 @@ def test_a_load_behind_the_watermark_fails_loudly(lake, tmp_path):
     deliver(tmp_path, ORDERS.name, arrow_table(ORDERS.schema, [order_on(3, date(2026, 1, 1))]))
     with pytest.raises(RowsDropped):
         job.run()
+
+
+@pytest.mark.parametrize("kind", [DailyStoreOrders, OrderPaymentMatch])
+def test_loads_at_either_end_of_the_calendar_are_not_lost(lake, tmp_path, kind):
+    deliver(tmp_path, ORDERS.name, arrow_table(ORDERS.schema, [order_on(1, date.min), order_on(2, date.max)]))
+    deliver(tmp_path, PAYMENTS.name, arrow_table(PAYMENTS.schema, []))
+    job = kind(lake, str(tmp_path))
+    job.run()
+    job.finish()
+    assert rows_of(job.result(), "order_day") == {(date.min,): 1, (date.max,): 1}

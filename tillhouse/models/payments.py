@@ -31,7 +31,8 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = materialize(
         lookup(each_once, orders, "order_id", keys_from=retail.bronze(PAYMENTS))
         .withColumn("days_after_order", F.datediff(day_of("payment_date"), day_of("order_date")))
-        .select(*_SHOWN, "order_net_amount", "days_after_order", "is_flagged", F.struct(*named(_bins())).alias("profile"))
+        .select(*_SHOWN, "order_net_amount", "days_after_order", "is_flagged")
+        .withColumn("profile", F.struct(*named(_bins())))
     )
     profiles = materialize(_scored_profiles(payments))
     per_score = profiles.groupBy("anomaly_score").agg(F.sum("normal").alias("normal"))
@@ -46,11 +47,11 @@ def _bins() -> dict[str, Column]:
     """Each trait of a payment as a small whole number. Bins widen with size, so there are few of them."""
 
     def magnitude(value: Column, per_doubling: int) -> Column:
-        return (F.signum(value) * F.round(F.log2(1 + F.abs(value)) * per_doubling)).cast("int")
+        return (F.signum(value) * F.rint(F.log2(1 + F.abs(value)) * per_doubling)).cast("int")
 
     return {
         "method": F.array_position(F.lit(list(PAYMENT_METHODS)), F.col("payment_method")).cast("int"),
-        "amount": magnitude(F.col("amount"), 1),
+        "amount": magnitude(F.col("amount").cast("double"), 1),
         "amount_to_order_value": magnitude(ratio("amount", "order_net_amount"), 2),
         "days_after_order": magnitude(F.col("days_after_order"), 2),
         "settlement_lag": magnitude(F.col("settlement_lag_days"), 2),
@@ -60,7 +61,8 @@ def _bins() -> dict[str, Column]:
 def _scored_profiles(payments: DataFrame) -> DataFrame:
     """The score of each combination of bins that occurs, with its number of ``normal`` payments."""
     profiles = payments.groupBy("profile").agg(F.count_if(~F.col("is_flagged")).alias("normal"))
-    traits = profiles.select("profile", "normal", "profile.*").unpivot(["profile", "normal"], list(_bins()), "trait", "bin")
+    traits = profiles.select("*", "profile.*").unpivot(["profile", "normal"], list(_bins()), "trait", "bin")
+    # The method is judged among all payments, and every other trait among those of the same method.
     peers = ["trait", F.when(F.col("trait") != "method", F.col("profile.method"))]
     alike, among = (F.sum("normal").over(Window.partitionBy(*peers, *more)) + 1 for more in (["bin"], []))
     surprises = traits.withColumn("surprise", F.log(among / alike).cast("decimal(8,6)"))

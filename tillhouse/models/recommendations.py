@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
@@ -13,7 +13,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.running import running_totals
 from tillhouse.plans.retail import open_retail
 from tillhouse.session import concurrently
-from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS
+from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.sources.scratch import materialize
 
 # A rule needs this many baskets, and must raise the chance of its product by this much.
@@ -29,7 +29,7 @@ def product_recommendations(
     """Recommend to each customer products that they have not bought, learned from all earlier purchases."""
     retail = open_retail(spark, data_dir)
     earlier = retail.orders("customer_id", "order_date").where(day_of("order_date") < train_before)
-    orders = lookup(earlier, retail.keys(CUSTOMERS), "customer_id", "left_semi")
+    orders = lookup(earlier, retail.keys(CUSTOMERS), "customer_id", "left_semi", keys_from=retail.bronze(ORDERS))
     purchases = lookup(retail.lines(), orders, "order_id", "inner", keys_from=retail.bronze(ORDER_ITEMS))
     return recommend(materialize(purchases.select("customer_id", "order_id", "product_id")), list_length)
 
@@ -42,52 +42,65 @@ def recommend(purchases: DataFrame, list_length: int) -> DataFrame:
     by being among the most popular ones left, so the exact best are found without scoring every
     product for every customer.
     """
-    owned = materialize(purchases.select("customer_id", "product_id").distinct())
-    rules, chart = concurrently(purchases.sparkSession, [lambda: _rules(purchases), lambda: _popularity(owned)])
-    customers = owned.groupBy("customer_id").agg(F.count("*").alias("owned_count"))
-
-    # Each of the most popular products left lies shortly behind the top of the chart or an owned product.
-    placed = lookup(lookup(owned, chart, "product_id"), customers, "customer_id", keys_from=owned)
-    anchors = stack([customers.withColumn("rank", F.lit(0)), placed.where(F.col("rank") < F.col("owned_count") + list_length)])
-    following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + list_length))
-    popular = lookup(anchors.select("customer_id", following.alias("rank")), chart, "rank", "inner")
-    suggested = lookup(lookup(owned, customers, "customer_id"), rules, "product_id", "inner", keys_from=owned).select(
-        "customer_id",
-        F.col("leads_to").alias("product_id"),
-        (F.col("gain") / (F.col("owned_count") + _SHRINKAGE)).alias("gain"),
+    (owned, chart), rules = concurrently(
+        purchases.sparkSession, [lambda: _ownership(purchases), lambda: _rules(purchases)]
     )
+    owned_marks = owned.select("customer_id", "product_id", F.lit(True).alias("is_owned"))
     candidates = (
-        stack([popular, lookup(suggested, chart, "product_id"), owned.withColumn("is_owned", F.lit(True))])
+        stack([_most_popular_left(owned, chart, list_length), _suggested(owned, rules, chart), owned_marks])
         .groupBy("customer_id", "product_id")
-        .agg(
-            # Summed as decimals, so that ties do not depend on the order of the rows.
-            (F.max("share") + or_zero(F.sum(F.col("gain").cast("decimal(8,8)")), "double")).alias("score"),
-            F.max("is_owned").alias("is_owned"),
-        )
+        .agg((F.max("share") + or_zero(F.sum("gain"), "double")).alias("score"), F.max("is_owned").alias("is_owned"))
         .where(F.isnull("is_owned"))
     )
+    # Spark applies the rank limit before the shuffle too, so no task gathers a customer's candidates.
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     listed = candidates.select("customer_id", position.alias("list_position"), "product_id", "score")
     return listed.where(F.col("list_position") <= list_length)
 
 
-def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``rank`` by buyers, and its ``share`` of all pairs of buyer and product."""
-    buyers = owned.groupBy("product_id").count()
+def _ownership(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Who has bought what, with their ``owned_count``, and each product's ``rank`` and ``share`` by buyers."""
+    owned = materialize(purchases.select("customer_id", "product_id").distinct())
+    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned_count")))
+    buyers = materialize(owned.groupBy("product_id").count())
     ranked = running_totals(buyers, [], [F.desc("count"), "product_id"], {"rank": F.lit(1)})
-    return materialize(ranked.select("product_id", "rank", ratio("count", F.lit(owned.count())).alias("share")))
+    chart = ranked.select("product_id", "rank", ratio("count", F.lit(owned.count())).alias("share"))
+    return lookup(owned, customers, "customer_id"), materialize(chart)
 
 
 def _rules(purchases: DataFrame) -> DataFrame:
     """By how much (``gain``) having ``product_id`` in a basket raises the chance of ``leads_to``."""
     baskets = Baskets(purchases, "order_id", "product_id")
-    pairs = materialize(baskets.frequent_sets(_MIN_BASKETS, max_size=2))
-    directed = pairs.select(F.explode(F.array("items", F.reverse("items"))).alias("pair"), "basket_count").select(
-        F.col("pair")[0].alias("product_id"), F.col("pair")[1].alias("leads_to"), "basket_count"
+
+    def rule(source: str, target: str) -> Column:
+        confidence = F.col("pair_count") / (F.col(f"baskets_{source}") + _SHRINKAGE)
+        gain = confidence - ratio(f"baskets_{target}", F.lit(baskets.count))
+        ends = F.col(f"item_{source}").alias("product_id"), F.col(f"item_{target}").alias("leads_to")
+        return F.struct(*ends, gain.alias("gain"))
+
+    both_ways = baskets.frequent_pairs(_MIN_BASKETS).select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+    return materialize(both_ways.where(F.col("gain") >= _MIN_GAIN))
+
+
+def _most_popular_left(owned: DataFrame, chart: DataFrame, list_length: int) -> DataFrame:
+    """Candidates that include each customer's ``list_length`` most popular products not yet bought.
+
+    Each of those lies at most that many ranks behind the top of the chart or behind an owned product.
+    """
+    rank = F.col("rank")
+    top_of_chart = owned.select("customer_id", F.lit(0).alias("rank")).distinct()
+    owned_near_top = lookup(owned, chart, "product_id").where(rank < F.col("owned_count") + list_length)
+    following = stack([top_of_chart, owned_near_top]).select(
+        "customer_id", F.explode(F.sequence(rank + 1, rank + list_length)).alias("rank")
+    )
+    return lookup(following, chart, "rank", "inner")
+
+
+def _suggested(owned: DataFrame, rules: DataFrame, chart: DataFrame) -> DataFrame:
+    """One candidate for each rule that starts from a customer's product, with its part of the mean ``gain``."""
+    targets = lookup(rules, chart.withColumnRenamed("product_id", "leads_to"), "leads_to")
+    # Gains are summed as decimals, so that ties do not depend on the order of the rows.
+    gain = (F.col("gain") / (F.col("owned_count") + _SHRINKAGE)).cast("decimal(8,8)")
+    return lookup(owned, targets, "product_id", "inner").select(
+        "customer_id", F.col("leads_to").alias("product_id"), "share", gain.alias("gain")
     )
-    counted = directed
-    for end in ("product_id", "leads_to"):
-        counted = lookup(counted, baskets.item_counts().toDF(end, f"{end}_baskets"), end, keys_from=directed)
-    confidence = F.col("basket_count") / (F.col("product_id_baskets") + _SHRINKAGE)
-    gains = counted.select("product_id", "leads_to", (confidence - ratio("leads_to_baskets", F.lit(baskets.count))).alias("gain"))
-    return materialize(gains.where(F.col("gain") >= _MIN_GAIN))

@@ -10,7 +10,7 @@ from tillhouse.models.probability import fit_probability
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.retail import open_retail
 from tillhouse.sources.schemas import CHANNELS, ORDER_ITEMS, ORDER_STATUSES
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_all
 
 _FOLDS = 5
 # A customer's or product's own record outweighs the general return rate from this many orders on.
@@ -25,46 +25,58 @@ def return_risk_model(spark: SparkSession, data_dir: str, score_from: date = dat
     """
     retail = open_retail(spark, data_dir)
     is_training = day_of("order_date") < score_from
+    # ``label`` is the outcome as far as the model may know it: null for the orders to be scored.
     orders = materialize(
         retail.orders("customer_id", "order_date", "status", "order_channel", "return_count")
         .dropna(subset="order_date")
         .withColumn("fold", F.when(is_training, F.pmod(F.xxhash64("order_id"), _FOLDS)).otherwise(_FOLDS))
         .withColumn("was_returned", F.col("return_count") > 0)
-        .withColumn("lesson", F.when(is_training, F.col("was_returned")))
+        .withColumn("label", F.when(is_training, F.col("was_returned")))
+        .drop("order_date", "return_count")
     )
-    base_rate = orders.agg((F.count_if("lesson") + 1) / (F.count("lesson") + 2)).first()[0]
-
     lines = retail.lines("category").select("order_id", "product_id", "category", "gross_amount")
-    lessons = orders.select("order_id", "fold", "lesson")
-    lines = materialize(lookup(lines, lessons, "order_id", "inner", keys_from=retail.bronze(ORDER_ITEMS)))
-    rated = lines
-    for key in ("category", "product_id"):
-        rated = lookup(rated, _past_risk(lines, key, base_rate), [key, "fold"], keys_from=lines)
-    contents = rated.groupBy("order_id").agg(
-        F.log(F.count("*")).alias("size"),
-        F.log1p(F.sum("gross_amount")).alias("value"),
-        *(how(risk).alias(f"{how.__name__}_{risk}") for risk in ("category_risk", "product_id_risk") for how in (F.avg, F.max)),
+    labels = orders.select("order_id", "fold", "label")
+    lines = materialize(lookup(lines, labels, "order_id", "inner", keys_from=retail.bronze(ORDER_ITEMS)))
+
+    base_rate = orders.agg((F.count_if("label") + 1) / (F.count("label") + 2)).first()[0]
+    by_customer, by_product, by_category = materialize_all(
+        _past_risk(orders, "customer_id", base_rate).withColumnRenamed("risk", "customer_risk"),
+        _past_risk(lines, "product_id", base_rate).withColumnRenamed("risk", "product_risk"),
+        _past_risk(lines, "category", base_rate).withColumnRenamed("risk", "category_risk"),
     )
-    with_customer = lookup(orders, _past_risk(orders, "customer_id", base_rate), ["customer_id", "fold"])
-    examples = materialize(with_customer.join(contents, "order_id", "left"))
+    rated_lines = lookup(lines, by_category, ["category", "fold"])
+    contents = _order_contents(lookup(rated_lines, by_product, ["product_id", "fold"], keys_from=lines))
+    examples = materialize(lookup(orders, by_customer, ["customer_id", "fold"]).join(contents, "order_id", "left"))
 
     features = {
-        **{name: F.col(name) for name in (*contents.columns[1:], "customer_id_risk")},
+        **{name: F.col(name) for name in (*contents.drop("order_id").columns, "customer_risk")},
         **{status: F.col("status") == status for status in ORDER_STATUSES},
         **{channel: F.col("order_channel") == channel for channel in CHANNELS},
         "has_no_lines": F.isnull("size"),
     }
-    probability = fit_probability(examples.where(is_training), features, "lesson")
-    return examples.where(~is_training).select("order_id", "was_returned", probability.alias("return_probability"))
+    probability = fit_probability(examples.where(F.isnotnull("label")), features, "label")
+    return examples.where(F.isnull("label")).select("order_id", "was_returned", probability.alias("return_probability"))
 
 
 def _past_risk(rows: DataFrame, key: str, base_rate: float) -> DataFrame:
     """Per key and fold, the log of the key's return rate over the general one, from the other folds only.
 
     Leaving out the own fold keeps a training order's outcome out of its features. Scored orders
-    form a fold of their own that has no lessons, so they see all training orders and add nothing.
+    form a fold of their own that has no labels, so they see all training orders and add nothing.
     """
-    folds = rows.groupBy(key, "fold").agg(F.count("lesson").alias("seen"), F.count_if("lesson").alias("returned"))
+    folds = rows.groupBy(key, "fold").agg(F.count("label").alias("seen"), F.count_if("label").alias("returned"))
     seen, returned = (F.sum(name).over(Window.partitionBy(key)) - F.col(name) for name in ("seen", "returned"))
     rate = (returned + _PRIOR_ORDERS * base_rate) / (seen + _PRIOR_ORDERS)
-    return folds.select(key, "fold", F.log(rate / base_rate).alias(f"{key}_risk"))
+    return folds.select(key, "fold", F.log(rate / base_rate).alias("risk"))
+
+
+def _order_contents(rated_lines: DataFrame) -> DataFrame:
+    """The features that an order takes from its lines."""
+    return rated_lines.groupBy("order_id").agg(
+        F.log(F.count("*")).alias("size"),
+        F.log1p(F.sum("gross_amount")).alias("value"),
+        F.avg("category_risk").alias("mean_category_risk"),
+        F.max("category_risk").alias("top_category_risk"),
+        F.avg("product_risk").alias("mean_product_risk"),
+        F.max("product_risk").alias("top_product_risk"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import CENTS, ratio, total
-from tillhouse.plans.retail import open_retail
+from tillhouse.plans.retail import Retail, open_retail
 from tillhouse.session import concurrently
 from tillhouse.sources.schemas import CUSTOMERS
 from tillhouse.sources.scratch import materialize
@@ -19,17 +19,30 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 4, sta
 
     K-means can settle in a poor optimum, so it is started several times and the tightest result kept.
     """
-    retail = open_retail(spark, data_dir)
+    customers = materialize(_behaviour(open_retail(spark, data_dir)))
+    features = [F.log("order_count"), F.log1p("gross_amount"), F.col("discount_share"), F.col("online_share")]
+    moments = customers.agg(*(F.array(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
+    if not any(spread for _, spread in moments):
+        return customers.withColumn("segment", F.lit(0))
+    standardised = [
+        (feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(features, moments)
+    ]
+    points = customers.withColumn("features", array_to_vector(F.array(*standardised)))
+    attempts = [KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment") for seed in range(starts)]
+    models = concurrently(spark, (partial(attempt.fit, points) for attempt in attempts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+
+
+def _behaviour(retail: Retail) -> DataFrame:
+    """Each known customer's orders and spend, and the shares of their lines bought on offer and online."""
     lines = F.col("lines")
-    customers = materialize(
-        retail.lines()
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("gross_amount").alias("gross"),
-            F.count_if(F.col("discount") > 0).alias("discounted"),
-        )
-        .join(retail.orders("customer_id", "order_channel"), "order_id")
+    orders = retail.lines().groupBy("order_id").agg(
+        F.count("*").alias("lines"),
+        F.sum("gross_amount").alias("gross"),
+        F.count_if(F.col("discount") > 0).alias("discounted"),
+    )
+    return (
+        orders.join(retail.orders("customer_id", "order_channel"), "order_id")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("order_count"),
@@ -39,12 +52,3 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 4, sta
         )
         .join(retail.keys(CUSTOMERS), "customer_id", "left_semi")
     )
-    features = [F.log("order_count"), F.log1p("gross_amount"), F.col("discount_share"), F.col("online_share")]
-    moments = customers.agg(*(F.array(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
-    if not any(spread for _, spread in moments):
-        return customers.withColumn("segment", F.lit(0))
-    standardised = [(f - mean) / spread if spread else F.lit(0.0) for f, (mean, spread) in zip(features, moments)]
-    points = customers.withColumn("features", array_to_vector(F.array(*standardised)))
-    fits = (partial(KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit, points) for seed in range(starts))
-    best = min(concurrently(spark, fits), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")

@@ -22,7 +22,8 @@ def asof_join(
 
     Each version answers for the time up to its successor's start, and a key's first version
     also for all earlier and unknown times. An event of a known key so meets exactly one row,
-    and one join on the key yields every added column. No event is lost or multiplied.
+    and one join on the key yields every added column. No event is lost or multiplied. An event
+    is tested against the versions of its own key, of which there is at most one per snapshot.
 
     Adds:
         match_status: unknown_key, no_date, before_first_version, after_deletion or matched.

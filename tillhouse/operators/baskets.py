@@ -41,12 +41,20 @@ class Baskets:
 
     @cached_property
     def count(self) -> int:
+        """The number of baskets."""
         return self._sizes.count()
 
     def item_counts(self) -> DataFrame:
         """``item`` and ``basket_count``, the number of baskets that hold it."""
         return self._members.groupBy("item").agg(F.count("*").alias("basket_count"))
 
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """Each ``item_a`` < ``item_b`` in enough baskets, with ``pair_count``, ``baskets_a`` and ``baskets_b``."""
+        sets, alone = materialize_all(self.frequent_sets(min_baskets, max_size=2), self.item_counts())
+        pairs = sets.selectExpr("items[0] AS item_a", "items[1] AS item_b", "basket_count AS pair_count")
+        with_first = lookup(pairs, alone.toDF("item_a", "baskets_a"), "item_a")
+        return lookup(with_first, alone.toDF("item_b", "baskets_b"), "item_b", keys_from=pairs)
+
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
         """``items``, ascending, and ``basket_count`` of each set of 2 to ``max_size`` items in enough baskets."""
         items, members = self._set_aside_largest(min(min_baskets - 1, _MASK_BITS))

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.files import input_bytes
+
 # A key outside the most common thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 # How much input to sample for each shuffle partition: some hundreds or thousands of rows.
@@ -32,7 +34,8 @@ def lookup(
     """Equi-join ``facts`` to ``dimension`` so that no task receives the whole of a hot key.
 
     A dimension whose input files are within Spark's broadcast threshold is broadcast. Beyond
-    that, the hot keys are salted and all others shuffle as usual. The rows are the same either way.
+    that, this call runs a small job to find the hot keys, which are then salted while all others
+    shuffle as usual. The rows are the same either way.
 
     Args:
         dimension: Has few rows per key, and no more rows than its inputs.
@@ -50,6 +53,7 @@ def lookup(
         return _join(facts, dimension, keys, how, condition)
 
     slices = _shuffle_partitions(facts)
+    # Both sides hash their keys in the probed types, so that they agree on which are hot.
     is_hot = F.xxhash64(*(F.col(key).try_cast(probed.schema[key].dataType) for key in keys)).isin(hot)
     # The input partition parts even identical rows and, unlike a random salt, is the same on a retry.
     salt = F.when(is_hot, F.spark_partition_id() % slices).otherwise(0)
@@ -72,12 +76,6 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key.key_hash for key in top[1:] if key.rows > max(top[0].rows / partitions / 2, 1)]
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of the files that ``frame`` reads, known from their listing. No job runs."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
-
-
 def _join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
     theirs = {key: f"_dimension_{key}" for key in keys}
     tests = [F.col(key) == F.col(other) for key, other in theirs.items()]
@@ -89,7 +87,7 @@ def _join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, con
 def _broadcast_limit(frame: DataFrame) -> int:
     setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
 def _shuffle_partitions(frame: DataFrame) -> int:

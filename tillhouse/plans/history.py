@@ -60,12 +60,15 @@ class StoredHistory:
 
     @property
     def applied_days(self) -> list[date]:
+        """The snapshots that the history holds, oldest first."""
         return sorted(map(date.fromisoformat, self.table.notes.get("snapshots", {})))
 
     def versions(self) -> DataFrame:
+        """Every version, with the bronze columns of the row that opened it."""
         return self.table.read()
 
     def current(self) -> DataFrame:
+        """The open versions. The files of superseded versions are not read."""
         return self.table.read([_LATEST]).where("is_current")
 
     def merge_log(self) -> DataFrame:
@@ -100,7 +103,10 @@ class StoredHistory:
 
         rewritten = [_LATEST, *map(str, undone)]
         stored = scd2.last_before(self.table.read(rewritten), start) if self.table.exists else None
-        offered = snapshots.where(scd2.taken_on(replayed))
+        return self._apply(snapshots.where(scd2.taken_on(replayed)), replayed, stored, rewritten)
+
+    def _apply(self, offered: DataFrame, days: list[date], stored: DataFrame | None, rewritten: list[str]) -> Table:
+        """Judge the snapshots of ``days`` against ``stored``, and publish that in place of ``rewritten``."""
         judged = scd2.judge(offered, self.dimension, stored)
         home = F.when(scd2.is_version(), F.coalesce(F.col("superseded_in").cast("string"), F.lit(_LATEST)))
         staged = self.table.stage(
@@ -109,11 +115,11 @@ class StoredHistory:
         rejected = scd2.rejected_rows(offered, self._lake.scan(staged, [_FINDINGS]), self.dimension)
         rejects = self.rejects.stage(rejected, partition=F.col("snapshot_date"))
 
-        counts = self._count_by_snapshot(offered, self._lake.scan(staged), self._lake.scan(rejects), replayed)
+        counts = self._count_by_snapshot(offered, self._lake.scan(staged), self._lake.scan(rejects), days)
         if any(entry["duplicate_current_keys"] for entry in counts.values()):
             raise BrokenHistory(f"{self.table} would have keys with several open versions")
         # The quarantine goes first: after a stop between the two, the retry replaces the same days in it.
-        self.rejects.publish(rejects, replacing=map(str, replayed))
+        self.rejects.publish(rejects, replacing=map(str, days))
         homes = {label: folders for label, folders in staged.partitions.items() if label != _FINDINGS}
         versions = replace(staged, schema=scd2.versions(judged).schema, partitions=homes)
         return self.table.publish(versions, replacing=rewritten, notes={"snapshots": counts})

@@ -123,8 +123,10 @@ def scd2_rejected_rows(spark: SparkSession, data_dir: str, output: str | None =
 
     def quarantine(table: SourceTable, dimension: Dimension) -> DataFrame:
         snapshots = retail.bronze(table)
-        rejected = scd2.rejected_rows(snapshots, scd2.judge(scd2.essentials(snapshots, dimension), dimension), dimension)
-        return lake.table("quarantine", f"{table.name}_rejected").overwrite(rejected).read().select(
+        judged = scd2.judge(scd2.essentials(snapshots, dimension), dimension)
+        rejected = scd2.rejected_rows(snapshots, judged, dimension)
+        stored = lake.table("quarantine", f"{table.name}_rejected").overwrite(rejected)
+        return stored.read().select(
             *labels(dimension=table.name),
             "row_id",
             "snapshot_date",

@@ -13,6 +13,7 @@ log = logging.getLogger(__name__)
 
 
 def now() -> datetime:
+    """The present moment in UTC."""
     return datetime.now(timezone.utc)
 
 
@@ -30,9 +31,11 @@ class Run:
 
     @property
     def notes(self) -> dict[str, str | None]:
+        """What a table notes when this run publishes it."""
         return {"run_time": self.time.isoformat(), "landing": self.landing}
 
     def has_published(self, table: Table) -> bool:
+        """Whether the table's rows come from this run."""
         return self.notes.items() <= table.notes.items()
 
     def overwrite(self, layer: str, name: str, rows: DataFrame, counts: Mapping[str, Column] | None = None) -> Table:

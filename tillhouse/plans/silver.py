@@ -55,6 +55,7 @@ def price_order_items(validated: DataFrame) -> DataFrame:
 
 
 def line_amounts() -> dict[str, Column]:
+    """A line's value before and after its discount. A null discount leaves the net amount unknown."""
     gross = F.col("quantity") * F.col("unit_price")
     return {"gross_amount": gross.cast(CENTS), "net_amount": (gross * (1 - F.col("discount"))).cast(NET)}
 

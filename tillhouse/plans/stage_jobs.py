@@ -69,8 +69,8 @@ def gold_aggregate_run(
     run, retail = Run(Lake(spark, output)), Retail(spark, data_dir)
     customers = retail.current(CUSTOMERS, "first_name", "last_name", "loyalty_tier")
     publish_silver(run, {t.name: retail.bronze(t) for t in SOURCE_TABLES}, customers, retail.keys(PRODUCTS))
-    lines, orders = gold.publish_gold(run)
-    audit = materialize(side_by_side(gold.published_invariants(run.lake), gold.line_balance(lines.read(), orders.read())))
+    lines, orders = (table.read() for table in gold.publish_gold(run))
+    audit = materialize(side_by_side(gold.published_invariants(run.lake), gold.line_balance(lines, orders)))
     gold.report_invariants(audit, strict)
     return audit.select(
         "line_rows",

@@ -45,6 +45,7 @@ def data_lines(uploads: DataFrame) -> DataFrame:
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
+    """The malformed ones among ``data_lines``, as they are quarantined."""
     return lines.where(F.isnotnull("reason")).select("file_id", "line_no", "file_name", "line", "reason")
 
 

@@ -10,7 +10,7 @@ from tillhouse.functions.money import or_zero, ratio, total
 from tillhouse.operators.frames import computed_once, labels, stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.retail import Retail, open_retail
-from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS, TRANSACTIONS
+from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS, TRANSACTIONS, SourceTable
 from tillhouse.sources.scratch import materialize
 
 
@@ -97,19 +97,7 @@ def dq_load_volumes(
 
 def dq_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and month, how long after the event its rows were loaded, and how many preceded their order."""
-    retail = open_retail(spark, data_dir)
-    orders = retail.bronze(ORDERS).withColumn("event_day", day_of("order_date"))
-    children = stack(
-        retail.bronze(table).select(*labels(table_name=table.name), "order_id", "load_date", day.alias("event_day"))
-        for table, day in ((PAYMENTS, day_of("payment_date")), (RETURNS, day_of("return_date")), (ORDER_ITEMS, F.lit(None)))
-    )
-    parents = orders.select("order_id", F.col("event_day").alias("order_day"), F.col("load_date").alias("order_loaded"))
-    is_line = F.col("table_name") == ORDER_ITEMS.name
-    placed = lookup(children, parents, "order_id").withColumn(
-        "event_day", F.when(is_line, F.col("order_day")).otherwise(F.col("event_day"))
-    )
-    arrivals = stack([placed, orders.select(*labels(table_name=ORDERS.name), "load_date", "event_day")])
-
+    arrivals = _arrivals(open_retail(spark, data_dir))
     # Lags are whole days, so a histogram gives the exact percentile without sorting any rows.
     lags = arrivals.groupBy(
         "table_name", month_of("load_date").alias("load_month"), F.datediff("load_date", "event_day").alias("lag")
@@ -126,6 +114,21 @@ def dq_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _arrivals(retail: Retail) -> DataFrame:
+    """Every transaction row with its ``event_day``, for a line that of its order, and when that order loaded."""
+
+    def rows_of(table: SourceTable) -> DataFrame:
+        event_day = day_of(table.date_columns[0]) if table.date_columns else F.lit(None)
+        rows = retail.bronze(table).withColumn("event_day", event_day)
+        return rows.select(*labels(table_name=table.name), "order_id", "load_date", "event_day")
+
+    orders = rows_of(ORDERS)
+    parents = orders.select("order_id", F.col("event_day").alias("order_day"), F.col("load_date").alias("order_loaded"))
+    children = lookup(stack(map(rows_of, (PAYMENTS, RETURNS, ORDER_ITEMS))), parents, "order_id")
+    event_day = F.when(F.col("table_name") == ORDER_ITEMS.name, F.col("order_day")).otherwise(F.col("event_day"))
+    return stack([children.withColumn("event_day", event_day), orders])
+
+
 def dq_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, payments, settlements and returns dated on a day before the event they must follow."""
     retail = open_retail(spark, data_dir)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio
 from tillhouse.operators.baskets import Baskets
-from tillhouse.operators.lookup import lookup
 from tillhouse.plans.retail import open_retail
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize
@@ -16,17 +15,10 @@ from tillhouse.sources.scratch import materialize
 def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
     """The pairs of products that are often bought together, with support, confidence and lift."""
     baskets = _baskets(spark, data_dir)
-    pairs = materialize(baskets.frequent_sets(min_baskets, max_size=2)).select(
-        F.col("items")[0].alias("product_a"),
-        F.col("items")[1].alias("product_b"),
-        F.col("basket_count").alias("pair_count"),
-    )
-    counted = pairs
-    for side in "ab":
-        alone = baskets.item_counts().toDF(f"product_{side}", f"baskets_{side}")
-        counted = lookup(counted, alone, f"product_{side}", keys_from=pairs)
-    return counted.select(
-        *pairs.columns,
+    return baskets.frequent_pairs(min_baskets).select(
+        F.col("item_a").alias("product_a"),
+        F.col("item_b").alias("product_b"),
+        "pair_count",
         ratio("pair_count", F.lit(baskets.count)).alias("support"),
         ratio("pair_count", "baskets_a").alias("confidence_a_to_b"),
         ratio("pair_count", "baskets_b").alias("confidence_b_to_a"),
@@ -45,7 +37,9 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, min_baskets: int =
     )
 
 
-def product_copurchase_rank(spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def product_copurchase_rank(
+    spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85
+) -> DataFrame:
     """How central each product is in the network of products bought together, by weighted PageRank."""
     baskets = _baskets(spark, data_dir)
     neighbours, scores = concurrently(

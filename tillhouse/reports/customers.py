@@ -91,15 +91,17 @@ def _quintile_scores(rows: DataFrame, merits: dict[str, Column]) -> dict[str, Co
 
     Only the four values at which a fifth is completed matter, so the rows themselves are not ranked.
     """
-    values = rows.select(*(merit.cast(NET).alias(name) for name, merit in merits.items())).unpivot(
-        [], list(merits), "merit", "value"
-    )
-    ranked = running_totals(values.groupBy("merit", "value").count(), ["merit"], ["value"], {"rows": F.col("count")})
+    wide = rows.select(*(merit.cast(NET).alias(name) for name, merit in merits.items()))
+    value_counts = materialize(wide.unpivot([], list(merits), "merit", "value").groupBy("merit", "value").count())
+    ranked = running_totals(value_counts, ["merit"], ["value"], {"rows_so_far": F.col("count")})
     row_count = rows.count()
-    limits = (F.min(F.when(F.col("rows") * _SCORES >= fifths * row_count, F.col("value"))) for fifths in range(1, _SCORES))
-    found = dict(ranked.groupBy("merit").agg(F.array(*limits)).collect())
+
+    def value_completing(fifths: int) -> Column:
+        return F.min(F.when(F.col("rows_so_far") * _SCORES >= fifths * row_count, F.col("value")))
+
+    limits = dict(ranked.groupBy("merit").agg(F.array(*map(value_completing, range(1, _SCORES)))).collect())
     return {
-        name: sum(((merit > limit).cast("int") for limit in found.get(name, ())), F.lit(1))
+        name: sum(((merit > limit).cast("int") for limit in limits.get(name, ())), F.lit(1))
         for name, merit in merits.items()
     }
 

@@ -1,34 +1,45 @@
-"""The few file operations that DataFrames lack, on whichever file system Spark can reach."""
+"""What the DataFrame API cannot tell or do about files. This is the only module that calls into the JVM."""
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files that ``frame`` reads, known from their listing. No job runs.
+
+    An input whose size Spark does not know counts as larger than any limit.
+    """
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
 
 
 class Folder:
-    """A folder on HDFS, an object store or a local disk. It need not exist yet."""
+    """A folder on HDFS, an object store or a local disk. It need not exist yet.
+
+    Names and patterns are relative to it and may reach into subfolders.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _child(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
-
     def holds(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._fs.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern, in ascending order."""
+        """The last parts of the paths that match a glob pattern, in ascending order."""
         return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern)) or ()]
 
     def last_name(self, pattern: str) -> str | None:
-        """The highest name that matches a glob pattern."""
+        """The last of ``names``, without fetching the others."""
         entries = self._fs.globStatus(self._child(pattern))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -37,7 +48,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole or not at all. An existing one is not replaced."""
-        draft = self._child(f".draft-{uuid.uuid4().hex}")
+        draft = self._child(f"{name}.draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
@@ -45,3 +56,6 @@ class Folder:
             stream.close()
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
+
+    def _child(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")

@@ -49,14 +49,16 @@ class Lake:
         self.spark = spark
         self.root = root or scratch_path(spark, "lake")
         self.gate = gate
+        self.folder = Folder(spark, self.root)
 
     def table(self, layer: str, name: str) -> Table:
+        """The table as it is now. It need not have been published yet."""
         return Table(self, layer, name)
 
     def tables(self) -> list[Table]:
         """Every published table."""
-        root = Folder(self.spark, self.root)
-        found = (self.table(layer, name) for layer in root.names("*") for name in root.names(f"{layer}/*"))
+        layers = self.folder.names("*")
+        found = (self.table(layer, name) for layer in layers for name in self.folder.names(f"{layer}/*"))
         return [table for table in found if table.exists]
 
     def create_views(self) -> None:
@@ -81,9 +83,9 @@ class Table:
 
     def __init__(self, lake: Lake, layer: str, name: str):
         self.lake, self.layer, self.name = lake, layer, name
-        self._versions = Folder(lake.spark, f"{lake.root}/{layer}/{name}/versions")
-        latest = self._versions.last_name("*.json")
-        saved = json.loads(self._versions.read_text(latest)) if latest else {}
+        self._versions = f"{layer}/{name}/versions"
+        latest = lake.folder.last_name(f"{self._versions}/*.json")
+        saved = json.loads(lake.folder.read_text(f"{self._versions}/{latest}")) if latest else {}
         self.version: int = saved.get("version", 0)
         self.notes: dict[str, Any] = saved.get("notes", {})
         self.contents = Contents(
@@ -97,10 +99,12 @@ class Table:
 
     @property
     def exists(self) -> bool:
+        """Whether the table has ever been published."""
         return self.version > 0
 
     @property
     def partitions(self) -> list[str]:
+        """The labels of the partitions that hold rows."""
         return sorted(self.contents.partitions)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -134,7 +138,7 @@ class Table:
         labelled = rows.withColumn(_PARTITION, partition)
         arranged = labelled.hint("rebalance", _PARTITION) if rebalance else labelled
         arranged.observe(seen, *aggregates).write.partitionBy(_PARTITION).parquet(path)
-        names = Folder(self.lake.spark, path).names(f"{_PARTITION}=*")
+        names = self.lake.folder.names(f"{folder}/{_PARTITION}=*")
         return Contents(rows.schema, {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}, seen.get)
 
     def publish(
@@ -160,7 +164,7 @@ class Table:
         }
         if self.lake.gate:
             self.lake.gate(str(self))
-        self._versions.create_text(f"{saved['version']:012d}.json", json.dumps(saved))
+        self.lake.folder.create_text(f"{self._versions}/{saved['version']:012d}.json", json.dumps(saved))
         self.version, self.notes = saved["version"], saved["notes"]
         self.contents = Contents(staged.schema, partitions, staged.counts)
         log.info("published %s version %d: %s", self, self.version, dict(staged.counts))

@@ -5,8 +5,9 @@ parallel, a lost task makes the same ones again, and the partitioning has no eff
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,24 @@ _LAST_NAMES = ("Abara", "Berg", "Costa", "Dubois", "Eze", "Fujii", "García", "H
 _CATEGORIES = ("clothing", "footwear", "gadgets", "games", "garden", "kitchen", "pantry", "skincare")
 _REGIONS = ("north", "east", "south", "west", "central")
 
+# The lowest and highest value of each made-up figure.
+_RANGES = {
+    "days since signup": (30, 900),
+    "days since order": (0, 180),
+    "days since payment": (0, 180),
+    "days since return": (0, 170),
+    "days to settle": (1, 5),
+    "days settled too early": (1, 3),
+    "quantity": (1, 5),
+    "percent off": (1, 30),
+    "list price": (3, 250),
+    "price charged": (3, 250),
+    "amount paid": (10, 800),
+    "amount refunded": (5, 400),
+}
+_PLACEHOLDER_ID = -1
+_HUNDREDTH = Decimal("0.01")
+
 
 @dataclass(frozen=True)
 class Sizes:
@@ -47,6 +66,24 @@ class Rates:
     orphaned_return: float = 0.03
 
 
+def generate_exports(
+    spark: SparkSession, sizes: Sizes = Sizes(), rates: Rates = Rates(), seed: int = 42, today: date = date(2026, 9, 1)
+) -> dict[str, DataFrame]:
+    """The seven source tables by name, stamped as one load and snapshot taken ``today``."""
+    dice = _Dice(seed, today)
+    values = _dimension_values(dice, rates) | _transaction_values(dice, sizes, rates)
+    row_counts = {**asdict(sizes), "payments": sizes.orders}
+    of_today = dict.fromkeys(("updated_at", "snapshot_date", "load_date"), F.lit(today))
+
+    def build(table: schemas.SourceTable) -> DataFrame:
+        columns = {table.key: F.col("id"), "row_id": F.col("id"), **of_today, **values[table.name]}
+        columns |= {name: dice.spell(f"{table.name} {name}", columns[name]) for name in table.date_columns}
+        ids = spark.range(1, row_counts[table.name] + 1)
+        return ids.select(*(columns[name].cast(kind).alias(name) for name, kind in table.stamped_columns.items()))
+
+    return {table.name: build(table) for table in schemas.SOURCE_TABLES}
+
+
 class _Dice:
     """Repeatable random expressions over the ``id`` column. Different labels give independent values."""
 
@@ -56,25 +93,29 @@ class _Dice:
     def integer(self, label: str, low: int, high: int) -> Column:
         return low + F.pmod(F.xxhash64(F.lit(f"{self._seed}/{label}"), "id"), max(high - low + 1, 1))
 
+    def figure(self, name: str) -> Column:
+        return self.integer(name, *_RANGES[name]).cast("int")
+
+    def money(self, name: str) -> Column:
+        low, high = _RANGES[name]
+        return self.integer(name, low * 100, high * 100).cast("decimal(12,0)") * _HUNDREDTH
+
+    def days_ago(self, name: str) -> Column:
+        return F.date_sub(F.lit(self._today), self.figure(name))
+
     def chance(self, label: str, rate: float) -> Column:
         return self.integer(label, 0, 10**9 - 1) < rate * 10**9
 
     def pick(self, label: str, values: Sequence[str]) -> Column:
         return F.lit(list(values))[self.integer(label, 0, len(values) - 1)]
 
-    def money(self, label: str, low: int, high: int) -> Column:
-        return self.integer(label, low * 100, high * 100).cast("decimal(12,0)") / 100
-
     def sign(self, label: str, negative_rate: float) -> Column:
         return F.when(self.chance(f"{label} sign", negative_rate), -1).otherwise(1)
 
     def parent(self, label: str, parents: int, orphan_rate: float = 0.0) -> Column:
-        """One of the parents' ids or, for an orphan, a placeholder just beyond them."""
-        return F.when(self.chance(f"{label} orphan", orphan_rate), parents + 1).otherwise(self.integer(label, 1, parents))
-
-    def day(self, label: str, newest: int, oldest: int) -> Column:
-        """A day between ``newest`` and ``oldest`` days ago."""
-        return F.date_sub(F.lit(self._today), self.integer(label, newest, oldest).cast("int"))
+        """One of the parents' ids or, for an orphan, a placeholder that none of them has."""
+        is_orphan = self.chance(f"{label} orphan", orphan_rate)
+        return F.when(is_orphan, _PLACEHOLDER_ID).otherwise(self.integer(label, 1, parents))
 
     def spell(self, label: str, day: Column) -> Column:
         """``day`` as text in any of the accepted formats."""
@@ -82,66 +123,59 @@ class _Dice:
         return F.elt(self.integer(f"{label} format", 1, len(spellings)).cast("int"), *spellings)
 
 
-def generate_exports(
-    spark: SparkSession, sizes: Sizes = Sizes(), rates: Rates = Rates(), seed: int = 42, today: date = date(2026, 9, 1)
-) -> dict[str, DataFrame]:
-    """The seven source tables by name, stamped as one load and snapshot taken ``today``."""
-    dice, row = _Dice(seed, today), F.col("id")
-    paid_on = dice.day("paid", 0, 180)
-    is_reversed = dice.chance("reversed", rates.settled_before_payment)
-    lag = F.when(is_reversed, dice.integer("lag", -3, -1)).otherwise(dice.integer("lag", 1, 5))
-    values = {
+def _dimension_values(dice: _Dice, rates: Rates) -> dict[str, dict[str, Column]]:
+    return {
         "customers": {
             "first_name": dice.pick("first name", _FIRST_NAMES),
             "last_name": dice.pick("last name", _LAST_NAMES),
-            "email": F.when(~dice.chance("no email", rates.null_email), F.format_string("c%d@shop.example", row)),
-            "signup_date": dice.day("signup", 30, 900),
+            "email": F.when(~dice.chance("no email", rates.null_email), F.format_string("c%d@shop.example", "id")),
+            "signup_date": dice.days_ago("days since signup"),
             "loyalty_tier": F.when(~dice.chance("no tier", rates.null_tier), dice.pick("tier", schemas.LOYALTY_TIERS)),
         },
         "products": {
-            "product_name": F.format_string("Product %d", row),
+            "product_name": F.format_string("Product %d", "id"),
             "category": dice.pick("category", _CATEGORIES),
-            "unit_price": dice.money("list price", 3, 250),
+            "unit_price": dice.money("list price"),
         },
         "stores": {
-            "store_name": F.format_string("Store %d", row),
+            "store_name": F.format_string("Store %d", "id"),
             "region": dice.pick("region", _REGIONS),
             "channel": dice.pick("store channel", schemas.CHANNELS),
         },
+    }
+
+
+def _transaction_values(dice: _Dice, sizes: Sizes, rates: Rates) -> dict[str, dict[str, Column]]:
+    is_on_offer = dice.chance("on offer", rates.discounted)
+    is_reversed = dice.chance("reversed", rates.settled_before_payment)
+    paid_on = dice.days_ago("days since payment")
+    lag = F.when(is_reversed, -dice.figure("days settled too early")).otherwise(dice.figure("days to settle"))
+    return {
         "orders": {
             "customer_id": dice.parent("buyer", sizes.customers),
             "store_id": dice.parent("store", sizes.stores),
-            "order_date": dice.day("ordered", 0, 180),
+            "order_date": dice.days_ago("days since order"),
             "status": dice.pick("status", schemas.ORDER_STATUSES),
             "channel": dice.pick("order channel", schemas.CHANNELS),
         },
         "order_items": {
             "order_id": dice.parent("order of line", sizes.orders),
             "product_id": dice.parent("product", sizes.products, rates.unknown_product),
-            "quantity": dice.integer("quantity", 1, 5) * dice.sign("quantity", rates.negative_quantity),
-            "unit_price": dice.money("price", 3, 250) * dice.sign("price", rates.negative_price),
-            "discount": F.when(dice.chance("offer", rates.discounted), dice.integer("discount", 1, 30) / 100).otherwise(0),
+            "quantity": dice.figure("quantity") * dice.sign("quantity", rates.negative_quantity),
+            "unit_price": dice.money("price charged") * dice.sign("price", rates.negative_price),
+            "discount": F.when(is_on_offer, dice.figure("percent off") * _HUNDREDTH).otherwise(0),
         },
         "payments": {
-            "order_id": row,
+            "order_id": F.col("id"),
             "payment_date": paid_on,
-            "settle_date": F.date_add(paid_on, lag.cast("int")),
-            "amount": dice.money("amount", 10, 800) * dice.sign("amount", rates.negative_payment),
+            "settle_date": F.date_add(paid_on, lag),
+            "amount": dice.money("amount paid") * dice.sign("amount", rates.negative_payment),
             "payment_method": dice.pick("method", schemas.PAYMENT_METHODS),
         },
         "returns": {
             "order_id": dice.parent("order of return", sizes.orders, rates.orphaned_return),
-            "return_date": dice.day("returned", 0, 170),
-            "refund_amount": dice.money("refund", 5, 400),
+            "return_date": dice.days_ago("days since return"),
+            "refund_amount": dice.money("amount refunded"),
             "reason": dice.pick("reason", schemas.RETURN_REASONS),
         },
     }
-
-    def build(table: schemas.SourceTable) -> DataFrame:
-        of_today = dict.fromkeys(("updated_at", "snapshot_date", "load_date"), F.lit(today))
-        columns = {table.key: row, "row_id": row, **of_today, **values[table.name]}
-        columns |= {name: dice.spell(f"{table.name} {name}", columns[name]) for name in table.date_columns}
-        ids = spark.range(1, getattr(sizes, table.name, sizes.orders) + 1)
-        return ids.select(*(columns[name].cast(kind).alias(name) for name, kind in table.stamped_columns.items()))
-
-    return {table.name: build(table) for table in schemas.SOURCE_TABLES}

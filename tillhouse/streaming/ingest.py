@@ -31,7 +31,8 @@ class UploadedOrders(StreamJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         outputs = load_uploads(rows, ORDERS, now())
-        concurrently(self.spark, (partial(batch.append, self.lake.table(*name), part) for name, part in outputs.items()))
+        appends = (partial(batch.append, self.lake.table(*name), part) for name, part in outputs.items())
+        concurrently(self.spark, appends)
 
     def result(self) -> DataFrame:
         return self.lake.table("bronze", "uploaded_orders").read()

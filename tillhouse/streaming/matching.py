@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 from datetime import date, timedelta
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_literal, month_label, month_of, parse_datetime
@@ -33,7 +34,8 @@ class OrderPaymentMatch(StreamJob):
     def rows(self) -> DataFrame:
         def feed(table: SourceTable, time: str, *more: str) -> DataFrame:
             identity = (F.lit(table is PAYMENTS).alias("is_payment"), F.col(table.key).alias("record_id"))
-            return self.feed(table.name).select(*identity, "order_id", F.col(time).alias("date_text"), "load_date", *more)
+            rows = self.feed(table.name).withColumnRenamed(time, "date_text")
+            return rows.select(*identity, "order_id", "date_text", "load_date", *more)
 
         both = stack([feed(ORDERS, "order_date"), feed(PAYMENTS, "payment_date", "amount")])
         return both.where(F.isnotnull("order_id"))
@@ -51,41 +53,45 @@ class OrderPaymentMatch(StreamJob):
         ).first()
         open_from = self._open_from(matches)
         still_open_from = max(open_from, _days_before(last_payment_load or date.min, self.MAX_LOAD_GAP))
-        self._settle(matches, batch.number, min(first_load or date.max, open_from), still_open_from, batch.notes)
+        recent = self._events_near(min(first_load or date.max, open_from), is_new=F.col("batch") == batch.number)
+        is_closed = F.col("load_date") < day_literal(still_open_from)
+        self._settle(matches, recent, is_closed, {**batch.notes, "open_from": still_open_from.isoformat()})
 
     def finish(self) -> None:
         """Declare that both feeds have ended: every order that still has no payment is unpaid."""
         matches = self._matches()
-        self._settle(matches, -1, self._open_from(matches), date.max, {})
+        undecided = self._events_near(self._open_from(matches), is_new=F.lit(False))
+        self._settle(matches, undecided, is_closed=F.lit(True), notes={"open_from": date.max.isoformat()})
 
     def result(self) -> DataFrame:
         return self._matches().read()
 
-    def _settle(
-        self, matches: Table, new_batch: int, first_load: date, still_open_from: date, notes: Mapping[str, int]
-    ) -> None:
-        """Append the matches that involve ``new_batch`` and the orders that are now known to be unpaid."""
+    def _events_near(self, first_load: date, is_new: Column) -> DataFrame:
+        """The orders and payments that could match one loaded from ``first_load`` on."""
         events, horizon = self._events(), _days_before(first_load, self.MAX_LOAD_GAP)
-        recent = events.read(month for month in events.partitions if month >= month_label(horizon))
-        recent = recent.where(F.col("load_date") >= day_literal(horizon)).withColumn("is_new", F.col("batch") == new_batch)
-        orders = recent.where(~F.col("is_payment")).select(
+        months = events.read(month for month in events.partitions if month >= month_label(horizon))
+        return months.where(F.col("load_date") >= day_literal(horizon)).withColumn("is_new", is_new)
+
+    def _settle(self, matches: Table, events: DataFrame, is_closed: Column, notes: Mapping[str, Any]) -> None:
+        """Append the matches that involve a new event, and the orders that close without any."""
+        was_open = F.col("is_new") | (F.col("load_date") >= day_literal(self._open_from(matches)))
+        orders = events.where(~F.col("is_payment")).select(
             "order_id",
             F.col("day").alias("order_day"),
             F.col("load_date").alias("order_loaded"),
             F.col("is_new").alias("order_is_new"),
+            (was_open & is_closed).alias("closes_now"),
         )
         days_to_pay = F.datediff("day", "order_day")
         loaded_together = F.abs(F.datediff("load_date", "order_loaded")) <= self.MAX_LOAD_GAP.days
         in_time = days_to_pay.between(0, self.DAYS_TO_PAY) & loaded_together
-        pairs = lookup(recent.where("is_payment"), orders, "order_id", "inner", condition=in_time)
+        pairs = lookup(events.where("is_payment"), orders, "order_id", "inner", condition=in_time)
 
         new_pairs = pairs.where(F.col("is_new") | F.col("order_is_new")).select(
             "order_id", F.col("record_id").alias("payment_id"), "order_day", "amount", days_to_pay.alias("days_to_pay")
         )
-        was_undecided = F.col("order_is_new") | (F.col("order_loaded") >= day_literal(self._open_from(matches)))
-        due = orders.where(was_undecided & (F.col("order_loaded") < day_literal(still_open_from)))
-        unpaid = due.join(pairs.select("order_id").distinct(), "order_id", "left_anti").select("order_id", "order_day")
-        matches.append(stack([new_pairs, unpaid]), notes={**notes, "open_from": still_open_from.isoformat()})
+        unpaid = orders.where("closes_now").join(pairs.select("order_id").distinct(), "order_id", "left_anti")
+        matches.append(stack([new_pairs, unpaid.select("order_id", "order_day")]), notes=notes)
 
     def _events(self) -> Table:
         return self.lake.table("silver", "order_payment_events")

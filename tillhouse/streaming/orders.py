@@ -34,7 +34,10 @@ class DailyStoreOrders(StreamJob):
     OPEN_DAYS = 7
 
     # The state is a few days of counts per store, reduced before the shuffle, and needs few partitions.
-    _COUNTING_SETTINGS = {"spark.sql.shuffle.partitions": "4", "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    _COUNTING_SETTINGS = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
 
     def rows(self) -> DataFrame:
         orders = to_bronze(self.feed(ORDERS.name), ORDERS).withColumn("order_day", day_of("order_date"))
@@ -45,10 +48,12 @@ class DailyStoreOrders(StreamJob):
         return computed_once(orders, "order_day").withColumn("reason", reason)
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
+        # A watermark starts at 1970 and would drop any earlier day, so those share its first window.
+        day_number = F.greatest(F.unix_date("order_day"), F.lit(0)).cast("bigint")
         counts = (
             self.rows()
             .where(F.isnull("reason"))
-            .withColumn("day_start", F.timestamp_seconds(F.unix_date("order_day").cast("bigint") * _SECONDS_PER_DAY))
+            .withColumn("day_start", F.timestamp_seconds(day_number * _SECONDS_PER_DAY))
             .withWatermark("day_start", f"{self.OPEN_DAYS} days")
             .groupBy(F.window("day_start", "1 day"), "order_day", "store_id")
             .agg(
