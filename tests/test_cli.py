@@ -34,6 +34,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == all_jobs().keys()
 
 
+def test_every_job_is_in_the_readme():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_generated_exports_pass_the_precheck_and_an_empty_folder_fails_it(tmp_path):
     assert main(["precheck", str(tmp_path)]) == 1
     assert main(["generate", str(tmp_path), "--orders", "50", "--order-items", "100"]) == 0

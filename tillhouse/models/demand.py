@@ -78,7 +78,11 @@ def forecast_total(history: Mapping[date, int], days: Sequence[date]) -> list[fl
 
 
 def discount_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category, the least-squares slope of log quantity on the log of the share of the price paid."""
+    """Per category, the least-squares slope of log quantity on the log of the share of the price paid.
+
+    A negative elasticity means that deeper discounts go with larger quantities. Lines with a null or
+    implausible discount are left out, and a category with one discount value has no slope.
+    """
     discount, quantity = F.col("discount"), F.col("quantity")
     lines = open_retail(spark, data_dir).lines("category").where((discount >= 0) & (discount < 1))
     x, y = F.log(1 - discount), F.log(quantity)

@@ -39,40 +39,63 @@ def build_history(lake: Lake, dimension: Dimension, snapshots: DataFrame) -> Sto
 
 
 def scd2_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store and return every version of each customer's name, e-mail and loyalty tier."""
+    """Store and return every version of each customer's name, e-mail and loyalty tier.
+
+    A version lasts from its row's ``updated_at`` to that of the next one, so that past orders can be read
+    against the customer as they were. A customer who drops out of the export stays open.
+    """
     history = build_history(Lake(spark, output), CUSTOMER_HISTORY, open_retail(spark, data_dir).bronze(CUSTOMERS))
     return history.versions().select(*CUSTOMER_VERSION_COLUMNS)
 
 
 def scd2_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store and return every version of each product's name, category and list price."""
+    """Store and return every version of each product's name, category and list price.
+
+    The rules are those of the customer history. A product that drops out of the export stays open, so its
+    old order lines remain valid.
+    """
     history = build_history(Lake(spark, output), PRODUCT_HISTORY, open_retail(spark, data_dir).bronze(PRODUCTS))
     return history.versions().select("product_id", "snapshot_date", *PRODUCT_HISTORY.tracked, "scd_hash", *_VALIDITY)
 
 
 def scd2_close_missing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a product history in which a product missing from a snapshot is closed until it comes back."""
+    """Store a product history in which a product missing from a snapshot is closed until it comes back.
+
+    The source gives no time for either event, so both take effect at the start of the snapshot's day, or at
+    the key's last step if that is later. ``closed_by`` tells a deletion from a change.
+    """
     dimension = replace(PRODUCT_HISTORY, name="listed_products", close_missing=True)
     history = build_history(Lake(spark, output), dimension, open_retail(spark, data_dir).bronze(PRODUCTS))
     return history.versions().select("product_id", "snapshot_date", *dimension.tracked, *_VALIDITY, "closed_by")
 
 
 def scd2_initial_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Start the customer history from the earliest snapshot, with every version open."""
+    """Start the customer history from the earliest snapshot, with every version open.
+
+    Each version is valid from the row's own edit time rather than from the day of the load.
+    """
     snapshots = open_retail(spark, data_dir).bronze(CUSTOMERS)
     table = StoredHistory(Lake(spark, output), CUSTOMER_HISTORY).merge(snapshots, scd2.snapshot_days(snapshots)[:1])
     return table.read().select(*CUSTOMER_VERSION_COLUMNS)
 
 
 def silver_scd2_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge all snapshots into both stored histories, and report what each snapshot did."""
+    """Merge all snapshots into both stored histories, and report what each snapshot did.
+
+    One row per dimension and snapshot: the rows read and rejected, the keys that were new, changed, stale
+    or unchanged, and the size of the history just after it.
+    """
     lake, retail = Lake(spark, output), open_retail(spark, data_dir)
     builds = (partial(build_history, lake, dimension, retail.bronze(table)) for table, dimension in HISTORIES)
     return stack(history.merge_log() for history in concurrently(spark, builds))
 
 
 def scd2_backfill_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Let the second latest customer snapshot arrive last, and list the versions that the repair affects."""
+    """Let the second latest customer snapshot arrive last, and list the versions that the repair affects.
+
+    A missed snapshot can add versions, move the end of others and make later ones redundant. The history is
+    wound back to its day and replayed, and readers see the repair as one change.
+    """
     snapshots = open_retail(spark, data_dir).bronze(CUSTOMERS)
     history, days = StoredHistory(Lake(spark, output), CUSTOMER_HISTORY), scd2.snapshot_days(snapshots)
     before = history.merge(snapshots, days[:-2] + days[-1:]).read()
@@ -102,7 +125,11 @@ def changed_versions(before: DataFrame, after: DataFrame, key: str) -> DataFrame
 
 
 def scd2_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview which customers the newest snapshot adds or changes, and in which tracked columns."""
+    """Preview which customers the newest snapshot adds or changes, and in which tracked columns.
+
+    One row per customer who gets a version. A look at this before a merge shows whether the source has,
+    say, blanked a whole column.
+    """
     retail = open_retail(spark, data_dir)
     newest = scd2.snapshot_days(retail.bronze(CUSTOMERS))[-1:]
     versions = scd2.with_previous(retail.history(CUSTOMERS), "customer_id", "valid_from", *CUSTOMER_HISTORY.tracked)
@@ -118,7 +145,11 @@ def scd2_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the snapshot rows that the two histories cannot use, each with its reason."""
+    """Quarantine the snapshot rows that the two histories cannot use, each with its reason.
+
+    In order of precedence, a row has a null_key or a bad_timestamp, is the duplicate_key that lost to
+    another row of its snapshot, or is stale: different from the open version but older.
+    """
     lake, retail = Lake(spark, output), open_retail(spark, data_dir)
 
     def quarantine(table: SourceTable, dimension: Dimension) -> DataFrame:

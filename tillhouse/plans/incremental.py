@@ -197,7 +197,11 @@ class DailySales:
 def fct_orders_incremental(
     spark: SparkSession, data_dir: str, output: str | None = None, monthly_from: date = date(2026, 7, 1)
 ) -> DataFrame:
-    """Build the order fact from the loads before a day, then upsert each later month's loads in turn."""
+    """Build the order fact from the loads before a day, then upsert each later month's loads in turn.
+
+    The result equals a full rebuild of ``fct_orders``, plus the last load that touched each order. The
+    dimensions are taken as complete from the start.
+    """
     retail = Retail(spark, data_dir)
     transactions = [retail.bronze(table) for table in TRANSACTIONS]
     is_later = F.col("load_date") >= monthly_from
@@ -221,7 +225,11 @@ def fct_orders_incremental(
 def orders_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, second_batch_from: date = date(2026, 6, 1)
 ) -> DataFrame:
-    """Store the orders, then merge the late, repeated and out-of-order corrections in two batches."""
+    """Store the orders, then merge the late, repeated and out-of-order corrections in two batches.
+
+    Each order ends up with the values of its highest ``change_id``, whenever that was loaded. A correction
+    for an order that was never exported inserts it.
+    """
     retail, orders = Retail(spark, data_dir), CorrectedOrders(Lake(spark, output))
     orders.load(retail.bronze(ORDERS))
     is_early = F.col("load_date") < second_batch_from
@@ -233,7 +241,11 @@ def orders_upsert(
 def daily_sales_late_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, late_from: date = date(2026, 8, 1)
 ) -> DataFrame:
-    """Build daily sales from the earlier loads, refresh them for the late ones, and show both figures."""
+    """Build daily sales from the earlier loads, refresh them for the late ones, and show both figures.
+
+    One row per day and store, over the dated orders. A day is refreshed if one of its orders, or any line
+    of one, was loaded from ``late_from`` on.
+    """
     retail = Retail(spark, data_dir)
     orders, lines, is_early = retail.bronze(ORDERS), retail.bronze(ORDER_ITEMS), F.col("load_date") < late_from
     sales = DailySales(Lake(spark, output), retail.keys(PRODUCTS))

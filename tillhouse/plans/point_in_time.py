@@ -28,12 +28,20 @@ def orders_with_tier_at_purchase(retail: Retail, *columns: str) -> DataFrame:
 
 
 def orders_asof_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with the loyalty tier that its customer held at the time, beside today's tier."""
+    """Each order with the loyalty tier that its customer held at the time, beside today's tier.
+
+    ``match_status`` says why an order has no such tier: an unknown customer, no date, or a date before the
+    first version. For the last kind, ``tier_or_earliest`` falls back on the first known tier.
+    """
     return orders_with_tier_at_purchase(open_retail(spark, data_dir))
 
 
 def items_asof_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid line with the category and list price of its day, and what it was sold above that price."""
+    """Each valid line with the category and list price of its day, and what it was sold above that price.
+
+    ``price_variance`` is taken before discount, so it shows mispricing at the till and not promotions.
+    Lines that are undated or older than the product's first version stay, with nulls.
+    """
     retail = open_retail(spark, data_dir)
     raw_lines = retail.bronze(ORDER_ITEMS)
     dated = lookup(retail.lines(), retail.orders("order_date"), "order_id", keys_from=raw_lines)

@@ -38,20 +38,30 @@ class Stopped(RuntimeError):
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the exports as CSV, run all four stages, and return the published order fact."""
+    """Land the exports as CSV, run all four stages, and return the published order fact.
+
+    This is the nightly job from end to end. Defects and broken invariants are logged and do not stop it.
+    """
     lake = Lake(spark, output)
     medallion.run_medallion(_land(spark, read_exports(spark, data_dir)), lake, now())
     return lake.table("gold", "fct_orders").read()
 
 
 def bronze_ingest_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Ingest the seven landed exports into bronze; per table, its rows, unreadable dates and null flags."""
+    """Ingest the seven landed exports into bronze; per table, its rows, unreadable dates and null flags.
+
+    The counts are taken while the tables are written. A date counts as unreadable only if it had a text.
+    """
     run = Run(Lake(spark, output), landing=_land(spark, read_exports(spark, data_dir)))
     return _written_counts(spark, medallion.ingest_stage(run), "row_count", "unparsed_dates", "null_flags")
 
 
 def silver_transform_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the five silver tables from bronze and the histories; per table, its rows and defects."""
+    """Publish the five silver tables from bronze and the histories; per table, its rows and defects.
+
+    ``flagged_rows`` are the invalid lines, reversed settlements or orphaned returns, and ``unknown_rows``
+    those whose flag could not be told. Both stay in their tables.
+    """
     run = Run(Lake(spark, output))
     publish_bronze(run, read_exports(spark, data_dir))
     merge_histories(run.lake)
@@ -89,7 +99,11 @@ def gold_aggregate_run(
 def medallion_next_run(
     spark: SparkSession, data_dir: str, output: str | None = None, first_run_through: date = date(2026, 6, 1)
 ) -> DataFrame:
-    """Run the job on what had arrived by a day, then on everything, and list the orders that changed."""
+    """Run the job on what had arrived by a day, then on everything, and list the orders that changed.
+
+    The second run extends the stored histories and replaces every other table. Late rows and new tiers thus
+    change orders that were reported before, and whoever relied on those needs the list.
+    """
     lake, exports = Lake(spark, output), read_exports(spark, data_dir)
     earlier = {name: _arrived_by(rows, first_run_through) for name, rows in exports.items()}
     facts = []

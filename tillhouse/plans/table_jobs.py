@@ -15,13 +15,19 @@ from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
 
 
 def bronze_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the orders with their dates parsed and the original text kept for audit."""
+    """Publish the orders with their dates parsed and the original text kept for audit.
+
+    An order whose date fits none of the accepted formats stays, with a null ``order_date``.
+    """
     table = bronze.publish_table(Run(Lake(spark, output)), ORDERS, Retail(spark, data_dir).raw(ORDERS))
     return table.read().drop("load_date", bronze.INGESTED_AT)
 
 
 def bronze_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish all customer snapshots with parsed dates and flags for a missing e-mail or tier."""
+    """Publish all customer snapshots with parsed dates and flags for a missing e-mail or tier.
+
+    Rows with a null or repeated key stay too; sorting them out is the business of the history.
+    """
     table = bronze.publish_table(Run(Lake(spark, output)), CUSTOMERS, Retail(spark, data_dir).raw(CUSTOMERS))
     rows = table.read()
     return rows.select(*CUSTOMERS.stamps, *rows.drop(*CUSTOMERS.stamps, bronze.INGESTED_AT).columns)
@@ -34,7 +40,10 @@ def peek_payments(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFra
 
 
 def order_items_validated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish every order line with flags for a bad quantity, a bad price and an unknown product."""
+    """Publish every order line with flags for a bad quantity, a bad price and an unknown product.
+
+    Zero counts as bad. ``is_valid`` is null where a missing quantity or price is the only doubt.
+    """
     return _publish_silver("order_items_validated", Retail(spark, data_dir).validated_lines(), output)
 
 
@@ -45,22 +54,36 @@ def order_items_priced(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def orders_enriched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish every order with its customer's current name and tier and its store's details."""
+    """Publish every order with its customer's current name and tier and its store's details.
+
+    An unknown customer or store leaves its columns null. For the tier at the time of the order, see
+    ``orders_asof_customer``.
+    """
     return _publish_silver("orders_enriched", Retail(spark, data_dir).orders(*silver.ENRICHED_COLUMNS[1:]), output)
 
 
 def payments_validated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish every payment with its settlement lag and a flag for settling before it was made."""
+    """Publish every payment with its settlement lag and a flag for settling before it was made.
+
+    The flag compares full times and the lag calendar days, so a settlement earlier on the day of its
+    payment is out of sequence with a lag of 0.
+    """
     return _publish_silver("payments_validated", Retail(spark, data_dir).validated_payments(), output)
 
 
 def returns_matched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish every return with a flag for belonging to no known order."""
+    """Publish every return with a flag for belonging to no known order.
+
+    Only the order's existence matters here, not its status or date.
+    """
     return _publish_silver("returns_matched", Retail(spark, data_dir).matched_returns(), output)
 
 
 def fct_order_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Price the valid lines into silver and promote them to the line-grain fact."""
+    """Price the valid lines into silver and promote them to the line-grain fact.
+
+    A discount is applied as it stands, however implausible. Lines of unknown orders stay in this fact.
+    """
     run = Run(Lake(spark, output))
     priced = silver.price_order_items(Retail(spark, data_dir).validated_lines())
     fact = gold.promote_lines(run, silver.publish_table(run, "order_items_priced", priced))
@@ -68,7 +91,11 @@ def fct_order_items(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def fct_orders(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Publish the order-grain fact: each order with its line totals, its payment and its returns."""
+    """Publish the order-grain fact: each order with its line totals, its payment and its returns.
+
+    Totals cover valid lines only, and of several payments the one with the lowest id is shown. The
+    invariants are then tested on the published table; with ``strict``, a broken one fails the job.
+    """
     retail = Retail(spark, data_dir)
     fact = Lake(spark, output).table("gold", "fct_orders").overwrite(retail.orders(*gold.ORDER_FACT_COLUMNS[1:])).read()
     gold.report_invariants(gold.order_invariants(fact, retail.raw(ORDERS), retail.raw(PAYMENTS)), strict)

@@ -74,7 +74,11 @@ def load_uploads(uploads: DataFrame, table: SourceTable, ingested_at: datetime)
 
 
 def landing_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each upload folder whether all seven files are there, filled and rightly headed."""
+    """Say for each upload folder whether all seven files are there, filled and rightly headed.
+
+    One row per folder and expected file, judged by its latest upload: missing, empty, bad_header, no_rows
+    or ok. A run should only start on a folder that is ``drop_ready``.
+    """
     content, file_name = F.col("content"), F.col("file_name")
     files = read_uploads(spark, data_dir).select(
         "drop_id",
@@ -104,13 +108,20 @@ def landing_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read every expected upload against the declared types, and set malformed lines aside with a reason."""
+    """Read every expected upload against the declared types, and set malformed lines aside with a reason.
+
+    A line is malformed by its quoting, its number of fields or a number that its type cannot hold. Odd
+    dates and negative amounts are well-formed, and are left to the later layers.
+    """
     uploads = read_uploads(spark, data_dir).where(F.col("file_name").isin(*EXPECTED_FILES))
     return Lake(spark, output).table("quarantine", "uploaded_lines").overwrite(bad_lines(data_lines(uploads))).read()
 
 
 def landing_customers_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load each folder's latest customer file into bronze, listing refused files and bad lines beside it."""
+    """Load each folder's latest customer file into bronze, listing refused files and bad lines beside it.
+
+    Each row keeps the file and line that it came from. An empty field is null, and nothing is trimmed.
+    """
     uploads = read_uploads(spark, data_dir).where(F.col("file_name") == CUSTOMERS.file_name)
     latest_ids = uploads.groupBy("drop_id").agg(F.max("file_id").alias("file_id"))
     lake = Lake(spark, output)
@@ -120,7 +131,11 @@ def landing_customers_ingest(spark: SparkSession, data_dir: str, output: str | N
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer every upload's column types from all its values, to show how names and types drift."""
+    """Infer every upload's column types from all its values, to show how names and types drift.
+
+    One row per file name, column name and narrowest fitting type, with the number of files and when they
+    landed. A column with several rows is one that an inferring reader would type unpredictably.
+    """
     lines = _split(read_uploads(spark, data_dir).where(F.col("file_name").isin(*EXPECTED_FILES)))
     # The header and malformed lines stay, without values, so that a column with no value is listed too.
     is_record = (F.col("line_no") > 1) & (F.size("fields") == F.size("names"))

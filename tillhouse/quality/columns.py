@@ -40,13 +40,19 @@ def null_rates(export: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def dq_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls and blanks of every source column. A required column passes only without nulls."""
+    """Rows, nulls and blanks of every source column. A required column passes only without nulls.
+
+    Values are judged as exported, so an unreadable date is not null. An empty table fails throughout.
+    """
     retail = open_retail(spark, data_dir)
     return stack(null_rates(retail.raw(table), table) for table in SOURCE_TABLES)
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of coded columns that are not on their list, with the code that was probably meant."""
+    """The values of coded columns that are not on their list, with the code that was probably meant.
+
+    Null never offends. A code is suggested where only case or outer spaces were wrong.
+    """
     retail = open_retail(spark, data_dir)
 
     def offenders(table: SourceTable, name: str, accepted: tuple[str, ...]) -> DataFrame:
@@ -63,7 +69,10 @@ def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_datetime_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every date text column, its mix of formats and failures, and the range of times in each."""
+    """For every date text column, its mix of formats and failures, and the range of times in each.
+
+    A new format at the source shows as a rise in unparseable, and dummy dates at the ends of a range.
+    """
     retail = open_retail(spark, data_dir)
     values = stack(
         retail.bronze(table).select(

@@ -51,13 +51,20 @@ def orphans(children: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:
 
 
 def dq_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test that each source table's key is filled and unique, and that no order is paid twice."""
+    """Test that each source table's key is filled and unique, and that no order is paid twice.
+
+    Identical copies of a row count as repeats. A customer or product need only be unique within a snapshot.
+    """
     retail = open_retail(spark, data_dir)
     return stack(uniqueness(retail.raw(table), table, key) for table, key in UNIQUE_KEYS)
 
 
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every foreign key between the source tables, and name the most common orphan of each."""
+    """Test every foreign key between the source tables, and name the most common orphan of each.
+
+    Null keys are counted apart and do not fail the test. One orphan key on many rows points to a
+    placeholder at the source, and many different ones to a missing load.
+    """
     retail = open_retail(spark, data_dir)
     return stack(
         orphans(retail.raw(child), retail.keys(parent), parent.key).select(
@@ -68,7 +75,10 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_orders_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders behind a failed invariant: a negative total, several payments, or repeated rows."""
+    """The orders behind a failed invariant: a negative total, several payments, or repeated rows.
+
+    One row per order and broken rule. Having no lines, payment or returns breaks none.
+    """
     retail = open_retail(spark, data_dir)
     copies = F.count("*").alias("copies")
     lines = (

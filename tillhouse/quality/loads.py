@@ -25,7 +25,10 @@ def _defect_checks(retail: Retail) -> dict[str, tuple[DataFrame, Column]]:
 
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline defect counts: invalid lines, reversed settlements, orphaned returns and undated orders."""
+    """The headline defect counts: invalid lines, reversed settlements, orphaned returns and undated orders.
+
+    Rows for which a check cannot tell are counted apart from the bad ones.
+    """
     counts = stack(
         rows.agg(
             *labels(check_name=name),
@@ -41,7 +44,11 @@ def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_daily_defect_alerts(
     spark: SparkSession, data_dir: str, baseline_days: int = 28, factor: int = 2, min_bad_rows: int = 5
 ) -> DataFrame:
-    """Defect rates per nightly load, with an alert where a load is far worse than the weeks before it."""
+    """Defect rates per nightly load, with an alert where a load is far worse than the weeks before it.
+
+    One row per check and load. It alerts if its rate is more than ``factor`` times that of all loads in the
+    preceding ``baseline_days``; ``min_bad_rows`` keeps small loads from doing so by chance.
+    """
     checked = stack(
         rows.select(*labels(check_name=name), "load_date", is_bad.alias("is_bad"))
         for name, (rows, is_bad) in _defect_checks(open_retail(spark, data_dir)).items()
@@ -96,7 +103,11 @@ def dq_load_volumes(
 
 
 def dq_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table and month, how long after the event its rows were loaded, and how many preceded their order."""
+    """Per table and month, how long after the event its rows were loaded, and how many preceded their order.
+
+    A row is late if it missed the load of the night after its event. The 99th percentile of the lag says
+    how long incremental jobs and watermarks have to wait.
+    """
     arrivals = _arrivals(open_retail(spark, data_dir))
     # Lags are whole days, so a histogram gives the exact percentile without sorting any rows.
     lags = arrivals.groupBy(
@@ -130,7 +141,11 @@ def _arrivals(retail: Retail) -> DataFrame:
 
 
 def dq_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders, payments, settlements and returns dated on a day before the event they must follow."""
+    """The orders, payments, settlements and returns dated on a day before the event they must follow.
+
+    An order follows its customer's signup, a payment or return its order, and a settlement its payment.
+    Many dates lack a time, so only days are compared. A repeated row is listed once.
+    """
     retail = open_retail(spark, data_dir)
     orders, payments, returns = (
         computed_once(retail.bronze(table), table.date_columns[0]) for table in (ORDERS, PAYMENTS, RETURNS)

@@ -13,7 +13,11 @@ from tillhouse.sources.scratch import materialize
 
 
 def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
-    """The pairs of products that are often bought together, with support, confidence and lift."""
+    """The pairs of products that are often bought together, with support, confidence and lift.
+
+    Support is the pair's share of all baskets, and confidence its share of those with one of the two. A
+    lift above 1 means that they meet more often than their popularity explains.
+    """
     baskets = _baskets(spark, data_dir)
     return baskets.frequent_pairs(min_baskets).select(
         F.col("item_a").alias("product_a"),
@@ -27,7 +31,11 @@ def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> Da
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_baskets: int = 20, max_size: int = 4) -> DataFrame:
-    """The bundles of two or more products that many orders contain."""
+    """The bundles of two or more products that many orders contain.
+
+    One row per set of up to ``max_size`` products that is in at least ``min_baskets`` baskets, with its ids
+    in ascending order. The counts are exact.
+    """
     baskets = _baskets(spark, data_dir)
     return baskets.frequent_sets(min_baskets, max_size).select(
         *(F.get("items", place).alias(f"product_{place + 1}") for place in range(max_size)),
@@ -40,7 +48,11 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, min_baskets: int =
 def product_copurchase_rank(
     spark: SparkSession, data_dir: str, iterations: int = 10, damping: float = 0.85
 ) -> DataFrame:
-    """How central each product is in the network of products bought together, by weighted PageRank."""
+    """How central each product is in the network of products bought together, by weighted PageRank.
+
+    Two products are linked as strongly as the number of baskets they share. The scores add up to 1, and a
+    high one marks a product that is bought with many other central ones.
+    """
     baskets = _baskets(spark, data_dir)
     neighbours, scores = concurrently(
         spark, [lambda: materialize(baskets.neighbour_counts()), partial(baskets.page_rank, iterations, damping)]

@@ -25,7 +25,11 @@ _SCORES = 5
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish one row per current customer with their order history, value after refunds and favourite store."""
+    """Publish one row per current customer with their order history, value after refunds and favourite store.
+
+    Customers without orders are included, with totals of 0. The favourite store is the one on most of their
+    orders, the lowest id on a tie.
+    """
     retail = open_retail(spark, data_dir)
     order_days = (
         retail.orders("customer_id", "order_date", "order_net_amount", "total_refund_amount")
@@ -69,7 +73,11 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str, output: str | No
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, scoring_day: date = LAST_DAY + timedelta(1)) -> DataFrame:
-    """Score every buying customer from 1 to 5 on recency, frequency and spend, by exact quintiles."""
+    """Score every buying customer from 1 to 5 on recency, frequency and spend, by exact quintiles.
+
+    Only completed orders of known customers before the scoring day count. 5 is best, and equal figures get
+    equal scores, so the five groups need not be of one size.
+    """
     retail = open_retail(spark, data_dir)
     customers = materialize(
         retail.orders("customer_id", "order_date", "status", "order_net_amount")
@@ -107,7 +115,11 @@ def _quintile_scores(rows: DataFrame, merits: dict[str, Column]) -> dict[str, Co
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers of each signup month order in each later month, and what they spend."""
+    """How many customers of each signup month order in each later month, and what they spend.
+
+    A cohort's size includes the customers who never ordered. Orders that are undated, or dated before the
+    month of signup, are left out.
+    """
     retail = open_retail(spark, data_dir)
     cohorts = retail.current(CUSTOMERS, "signup_date").withColumn("cohort_month", month_of("signup_date"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))

@@ -24,7 +24,11 @@ _LOTTERY_BUCKET_BITS = 12
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimated distinct buyers by region and month, with subtotals merged from stored HyperLogLog sketches."""
+    """Estimated distinct buyers by region and month, with subtotals merged from stored HyperLogLog sketches.
+
+    Distinct counts do not add up, but sketches do, so no subtotal reads the orders again. Orders without a
+    customer or a date are left out.
+    """
     sketches = (
         open_retail(spark, data_dir)
         .orders("customer_id", "region", "order_date")
@@ -43,7 +47,11 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str, output: str |
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
-    """The median and upper percentiles of order value by region and channel, within a rank error of 1 / accuracy."""
+    """The median and upper percentiles of order value by region and channel, within a rank error of 1 / accuracy.
+
+    Orders without a valid line have no value to speak of and are left out. Each estimate is the value of a
+    real order; the count and the extremes are exact.
+    """
     group, value = ["region", "order_channel"], F.col("order_net_amount")
     orders = open_retail(spark, data_dir).orders(*group, "valid_item_count", "order_net_amount")
     orders = orders.where(F.col("valid_item_count") > 0)

@@ -27,7 +27,11 @@ def paid_per_order(retail: Retail) -> DataFrame:
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, how many lines and how much face value the order totals leave out, and why."""
+    """Per month, how many lines and how much face value the order totals leave out, and why.
+
+    Every exported line falls in exactly one bucket: the first reason for which it adds nothing to an
+    order's net amount, or else counted. Face value is quantity times price, without its sign.
+    """
     retail = open_retail(spark, data_dir)
     orders = retail.orders("order_date").select(
         "order_id", month_of("order_date").alias("order_month"), F.lit(True).alias("has_order")
@@ -54,7 +58,11 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
-    """What each order is worth against what was paid, exposing unpaid, negative, excess and stray payments."""
+    """What each order is worth against what was paid, exposing unpaid, negative, excess and stray payments.
+
+    One row per order id that is known or has a payment. Unlike the order fact, this adds up all of an
+    order's payments, counting a repeated row once.
+    """
     retail = open_retail(spark, data_dir)
     paid = or_zero("paid_amount", CENTS)
     difference = (paid - F.col("order_net_amount")).cast(NET)
@@ -78,7 +86,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str, tolerance: Decima
 
 
 def report_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of settlement lag, and of sequence faults, for each payment method."""
+    """The distribution of settlement lag, and of sequence faults, for each payment method.
+
+    One row per method and lag. ``cumulative_share`` is the part of the method's payments with a known lag
+    that had settled by then.
+    """
     lags = (
         open_retail(spark, data_dir)
         .validated_payments()
@@ -99,7 +111,11 @@ def report_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_unsettled_balance(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY, overdue_after: int = 5
 ) -> DataFrame:
-    """The money paid but not yet settled at the end of each day, and how much of it is overdue."""
+    """The money paid but not yet settled at the end of each day, and how much of it is overdue.
+
+    One row per day and method with anything open. A payment is open from its own day until the day it
+    settles, and overdue once it is ``overdue_after`` days old. A repeated row counts once.
+    """
     payments = open_retail(spark, data_dir).bronze(PAYMENTS)
     each_once = payments.select(
         "payment_id",

@@ -17,7 +17,11 @@ from tillhouse.sources.schemas import CUSTOMERS
 
 
 def report_tier_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How sales move between tiers when credited to the tier at purchase instead of today's tier."""
+    """How sales move between tiers when credited to the tier at purchase instead of today's tier.
+
+    The order fact credits everything to today's tier, which flatters the tiers that customers have risen
+    to. ``is_misattributed`` marks the groups of orders for which the two tiers differ.
+    """
     orders = orders_with_tier_at_purchase(open_retail(spark, data_dir), "order_net_amount", "total_refund_amount")
     figures = orders.groupBy("match_status", "loyalty_tier_at_purchase", "current_loyalty_tier").agg(
         F.count("*").alias("order_count"),
@@ -30,7 +34,10 @@ def report_tier_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves between tiers per month, and how long customers had held the tier that they left."""
+    """Moves between tiers per month, and how long customers had held the tier that they left.
+
+    A stay lasts across versions that change only the name or e-mail. Null is a tier like any other.
+    """
     versions = with_previous(open_retail(spark, data_dir).history(CUSTOMERS), "customer_id", "loyalty_tier")
     stays = versions.where(~F.struct("loyalty_tier").eqNullSafe(F.col("previous")))
     moves = with_previous(stays, "customer_id", "loyalty_tier", "valid_from").where(F.isnotnull("previous"))
@@ -47,7 +54,10 @@ def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_members_daily(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """How many customers held each tier at the start of every day of the period."""
+    """How many customers held each tier at the start of every day of the period.
+
+    The counts are rebuilt from the history, so they exist for days on which no snapshot was taken.
+    """
     versions = open_retail(spark, data_dir).history(CUSTOMERS)
     memberships = versions.select(
         "loyalty_tier",

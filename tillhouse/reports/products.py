@@ -17,7 +17,11 @@ ABC_LIMITS = {"A": 80, "B": 95, "C": 100}
 
 
 def report_top_products(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The best-selling products of each category and month, with their share of the category."""
+    """The best-selling products of each category and month, with their share of the category.
+
+    Products rank by net sales, the lower id first on a tie, under their present category. Lines of unknown
+    or undated orders have no month and are left out.
+    """
     retail = open_retail(spark, data_dir)
     group = ["order_month", "category"]
     monthly = materialize(
@@ -42,7 +46,11 @@ def report_top_products(spark: SparkSession, data_dir: str, top: int = 10) -> Da
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the whole catalogue by net sales and class it by cumulative revenue; D sold nothing."""
+    """Rank the whole catalogue by net sales and class it by cumulative revenue; D sold nothing.
+
+    Classes A, B and C end at the shares of the revenue given in ``ABC_LIMITS``. The product that crosses a
+    limit still belongs to the better class.
+    """
     retail = open_retail(spark, data_dir)
     sold = retail.lines().groupBy("product_id").agg(F.sum("net_amount").alias("net_amount"))
     catalogue = materialize(
@@ -64,7 +72,11 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_change_impact(spark: SparkSession, data_dir: str, span_days: int = 28) -> DataFrame:
-    """Each product's sales in the weeks before and after every change of its list price."""
+    """Each product's sales in the weeks before and after every change of its list price.
+
+    The day of the change belongs to the span after it. Where changes follow closely, a sale counts for each
+    one that it is near.
+    """
     retail = open_retail(spark, data_dir)
     changes = (
         with_previous(retail.history(PRODUCTS), "product_id", "unit_price")

@@ -13,7 +13,11 @@ from tillhouse.sources.schemas import ORDER_ITEMS, ORDERS, RETURN_REASONS, RETUR
 
 
 def report_return_rate_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return and refund rates by current loyalty tier and order channel."""
+    """Return and refund rates by current loyalty tier and order channel.
+
+    The return rate is the share of orders with any return, and the refund rate the share of net sales paid
+    back. Orders of unknown customers fall under the null tier.
+    """
     groups = ("current_loyalty_tier", "order_channel")
     orders = open_retail(spark, data_dir).orders(*groups, "order_net_amount", "return_count", "total_refund_amount")
     figures = orders.groupBy(*groups).agg(
@@ -29,7 +33,11 @@ def report_return_rate_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why goods come back, what that costs and how soon after the order, by region and channel."""
+    """Why goods come back, what that costs and how soon after the order, by region and channel.
+
+    Reasons that are not on the code list, free text included, are grouped as other. Orphaned returns have
+    no region or channel and are left out.
+    """
     retail = open_retail(spark, data_dir)
     orders = retail.orders("region", "order_channel", "order_date")
     reason = F.col("reason")
@@ -47,7 +55,11 @@ def report_return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The returns at which an order's refunds so far exceed what was paid for it."""
+    """The returns at which an order's refunds so far exceed what was paid for it.
+
+    An order's returns are added up by date, undated ones last, and repeated rows count once. Any refund on
+    an unpaid order is an overrun.
+    """
     retail = open_retail(spark, data_dir)
     returns = retail.bronze(RETURNS).select("return_id", "order_id", "return_date", "refund_amount")
     # An order can only overrun if its positive refunds do, so only the returns of such orders are sorted.
@@ -77,7 +89,11 @@ def refund_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_refund_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread each order's refunds over its lines by net value, to show which products lose most to returns."""
+    """Spread each order's refunds over its lines by net value, to show which products lose most to returns.
+
+    Returns name only the order, so this is an estimate per product. Only lines with a positive net amount
+    take a share.
+    """
     retail = open_retail(spark, data_dir)
     eligible = retail.lines().where(F.col("net_amount") > 0)
     bought = eligible.groupBy("order_id", "product_id").agg(F.sum("net_amount").alias("net_amount"))

@@ -25,7 +25,11 @@ _LAST_YEAR_DAYS = 364
 
 
 def report_sales_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, sales and refunds by store region and month, with growth over the month before."""
+    """Orders, sales and refunds by store region and month, with growth over the month before.
+
+    Orders of every status count, and a refund falls in the month of its order. Orders without a region or
+    date form groups of their own, so that the report adds up to the fact.
+    """
     orders = open_retail(spark, data_dir).orders(
         "region", "order_date", "status", "order_gross_amount", "order_net_amount", "total_refund_amount"
     )
@@ -74,7 +78,11 @@ def report_sales_cube(spark: SparkSession, data_dir: str, output: str | None = N
 def report_store_daily_trend(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """Each store's sales on every day of the period, with moving totals and the same day last year."""
+    """Each store's sales on every day of the period, with moving totals and the same day last year.
+
+    Days without orders show 0, and the moving totals reach back before the period. Last year is 52 weeks
+    earlier, so that like weekdays are compared.
+    """
     retail = open_retail(spark, data_dir)
     sales = (
         retail.orders("store_id", "order_date", "order_net_amount")
@@ -103,7 +111,11 @@ def report_store_daily_trend(
 
 
 def report_discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, and money given away, by depth of discount in each product category."""
+    """Volume, and money given away, by depth of discount in each product category.
+
+    A band includes its limit in ``DISCOUNT_BANDS``. Negative and deeper discounts are out_of_range, and
+    null ones unknown.
+    """
     discount = F.col("discount")
     band = F.coalesce(
         F.when(discount.isNull(), "unknown"),

@@ -63,48 +63,75 @@ def replay(
 
 
 def stream_landing_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load each uploaded order file into bronze exactly once, as it lands."""
+    """Load each uploaded order file into bronze exactly once, as it lands.
+
+    Columns are found by their header names. Refused files and malformed lines go to quarantine.
+    """
     job = UploadedOrders(*_folders(spark, output))
     return replay(job, {"uploads": read_uploads(spark, data_dir)}, arrival="landed_at").drop(INGESTED_AT)
 
 
 def stream_scd2_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the customer history as snapshots arrive, with a restart before the last one."""
+    """Keep the customer history as snapshots arrive, with a restart before the last one.
+
+    The history is the same as that of ``scd2_customers``, however the snapshots fall into batches.
+    """
     job, feeds = CustomerSnapshots(*_folders(spark, output)), _feeds(spark, data_dir, CUSTOMERS)
     last_snapshot = max(snapshot_days(feeds[CUSTOMERS.name]), default=None)
     return replay(job, feeds, arrival="snapshot_date", restart_on=last_snapshot).select(*CUSTOMER_VERSION_COLUMNS)
 
 
 def stream_items_validated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate and price order lines as they arrive, with running totals per load."""
+    """Validate and price order lines as they arrive, with running totals per load.
+
+    Every flagged line goes to silver and every valid one to a line fact. The result has one row per load.
+    """
     job = ValidatedLines(*_folders(spark, output), _catalogue(spark, data_dir))
     return replay(job, _feeds(spark, data_dir, ORDER_ITEMS))
 
 
 def stream_payments_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate payments as they arrive and deliver each once, though the source repeats rows."""
+    """Validate payments as they arrive and deliver each once, though the source repeats rows.
+
+    A copy is recognised even if it comes in another batch or after a restart, and no payment is too late.
+    """
     payments = replay(UniquePayments(*_folders(spark, output)), _feeds(spark, data_dir, PAYMENTS))
     return payments.select(*payments.drop("payment_date_raw", "settle_date_raw", "load_date").columns, "load_date")
 
 
 def stream_daily_store_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count orders per store and day as they arrive, closing each day after a week."""
+    """Count orders per store and day as they arrive, closing each day after a week.
+
+    Undated orders, orders dated after their load and those that come too late go to a side table with their
+    reason.
+    """
     return replay(DailyStoreOrders(*_folders(spark, output)), _feeds(spark, data_dir, ORDERS))
 
 
 def stream_order_payment_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match the order and payment streams, and expose the orders left unpaid after three days."""
+    """Match the order and payment streams, and expose the orders left unpaid after three days.
+
+    One row per order and payment made within those days, provided the two were loaded at most two weeks
+    apart. An order without such a payment has one row with nulls.
+    """
     return replay(OrderPaymentMatch(*_folders(spark, output)), _feeds(spark, data_dir, ORDERS, PAYMENTS))
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each order's line and refund totals current from the line and return streams."""
+    """Keep each order's line and refund totals current from the line and return streams.
+
+    The totals are those of the order fact, but are kept for any order id, since its order may yet arrive.
+    """
     job = OrderTotals(*_folders(spark, output), _catalogue(spark, data_dir))
     return replay(job, _feeds(spark, data_dir, ORDER_ITEMS, RETURNS))
 
 
 def stream_order_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Track each order's latest status and its switches from the feed of corrections."""
+    """Track each order's latest status and its switches from the feed of corrections.
+
+    Corrections count in the order of ``change_id``, however they arrived. ``was_reopened`` marks the orders
+    that left the status cancelled again.
+    """
     return replay(OrderStatus(*_folders(spark, output)), _feeds(spark, data_dir, ORDER_CHANGES))
 
 
