@@ -19,7 +19,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         # The tests run many short jobs, for which the optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     # As on a cluster, a failed task is tried again.
     session = build_session("local[*,2]", settings)

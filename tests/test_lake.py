@@ -1,3 +1,6 @@
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -91,6 +94,21 @@ def test_compaction_keeps_rows_and_notes_in_fewer_files(spark, lake):
     assert [len(table.read([label]).inputFiles()) for label in table.partitions] == [1, 1]
 
 
+def test_deleting_the_unused_folders_leaves_exactly_the_files_of_the_tables(spark, lake):
+    whole = lake.table("silver", "whole").overwrite(spark.range(2))
+    lake.table("gold", "promoted").publish(whole.contents)
+    whole.overwrite(spark.range(3)).overwrite(spark.range(4))
+    parted = lake.table("gold", "parted").append(spark.range(4), partition=F.col("id") % 2)
+    parted.publish(parted.stage(spark.range(1), partition=F.col("id")), replacing=["0"])
+    lake.table("gold", "abandoned").stage(spark.range(1))
+
+    for folder in lake.unused_folders():
+        shutil.rmtree(folder)
+    needed = {file for table in lake.tables() for file in table.read().inputFiles()}
+    assert {f"file://{file}" for file in Path(lake.root).rglob("*.parquet")} == needed
+    assert [ids_in(table) for table in lake.tables()] == [[0, 1, 3], [0, 1], [0, 1, 2, 3]]
+
+
 def test_published_tables_are_open_to_sql(spark, lake):
     lake.table("silver", "few").overwrite(spark.range(2))
     lake.table("gold", "none").append(spark.range(0), partition=F.col("id"))

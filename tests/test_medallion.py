@@ -29,6 +29,8 @@ READERS = (
     "sales_star_schema",
     "report_sales_cube",
     "report_tier_attribution",
+    "daily_sales_late_refresh",
+    "stream_payments_dedup",
 )
 
 

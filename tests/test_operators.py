@@ -56,7 +56,7 @@ def test_daily_balances_sum_the_spans_that_cover_each_day(spark):
 def test_an_upsert_follows_its_rules_and_rewrites_only_the_partitions_it_touches(spark, lake):
     schema = "id bigint, home int, total int, version int, note string"
     rules = added("total") | replaced_if("old.version IS NULL OR new.version > old.version", "version", "note")
-    target = KeyedTable(lake.table("gold", "totals"), ["id"], F.col("home"), rules)
+    target = KeyedTable(lake.table("gold", "totals"), ["id"], F.col("home"), rules, nullable_keys=True)
     kept = [(2, 1, None, 5, "old"), (3, 1, 7, 5, "old"), (4, 3, 1, 5, "far")]
     stored = [(1, 1, 10, 5, "old"), (None, 2, 1, 5, ""), *kept]
     far_files = target.upsert(frame_of(spark, schema, stored)).read(["3"]).inputFiles()

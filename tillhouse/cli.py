@@ -64,7 +64,7 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _job(options: argparse.Namespace) -> None:
-    """Run one job over a published lake or a folder of Parquet exports."""
+    """Run one job over a folder of Parquet exports or, unless it needs the raw files, over a published lake."""
     settings = {parameter.name: getattr(options, parameter.name) for parameter in _settings_of(options.job)}
     _deliver(options.job(_session(options), options.data_dir, **settings), options)
 
@@ -82,6 +82,12 @@ def _compact(options: argparse.Namespace) -> None:
         table.compact()
 
 
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders of a lake that no table needs any more. Nothing is deleted."""
+    for folder in Lake(_session(options), options.lake).unused_folders():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local[*]")
@@ -118,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("lake")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'; by default stop when drained")
     command("compact", _compact, "lake")
+    command("unused", _unused, "lake")
     return parser
 
 

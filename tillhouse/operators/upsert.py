@@ -20,21 +20,6 @@ def replaced_if(condition: str, *columns: str) -> dict[str, str]:
     return {name: f"if({condition}, new.{name}, old.{name})" for name in columns}
 
 
-def merge_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
-    """One row per key of either frame, with the columns of ``changes``. A null key part equals itself.
-
-    Args:
-        stored, changes: Each has one row per key.
-        rules: As in the ``SET`` clause of a ``MERGE``, SQL for a column over the rows ``old`` and
-            ``new``, of which an absent one is all null. Other columns follow ``new`` if it is there.
-    """
-    values = replaced_if("new._is_present", *changes.columns) | dict(rules)
-    incoming = changes.withColumn("_is_present", F.lit(True))
-    same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
-    joined = stored.alias("old").join(incoming.alias("new"), same_key, "full")
-    return joined.selectExpr(*(f"CAST({values[name]} AS {data_type}) AS {name}" for name, data_type in changes.dtypes))
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, laid out by ``partition``, an expression over its columns.
@@ -43,13 +28,17 @@ class KeyedTable:
     and the rest of the table is neither shuffled in full nor written again.
 
     Attributes:
-        rules: How a stored and an incoming row combine; see ``merge_rows``.
+        rules: As in the ``SET`` clause of a ``MERGE``, SQL for a column over the rows ``old`` and
+            ``new``, of which an absent one is all null. Other columns follow ``new`` if it is there.
+        nullable_keys: Whether a key part may be null, and then equals itself. Otherwise the merge
+            can reuse the shuffle that reduced the changes to one row per key.
     """
 
     table: Table
     keys: Sequence[str]
     partition: Column
     rules: Mapping[str, str] = field(default_factory=dict)
+    nullable_keys: bool = False
 
     def partitions_holding(self, changes: DataFrame) -> list[str]:
         """The partitions in which a key of ``changes`` is stored, found from the key columns alone."""
@@ -70,6 +59,15 @@ class KeyedTable:
         """
         touched = self.partitions_holding(changes) if touched is None else touched
         touched = [label for label in touched if label in self.table.contents.partitions]
-        merged = merge_rows(self.table.read(touched), changes, self.keys, self.rules) if touched else changes
+        merged = self._merge(self.table.read(touched), changes) if touched else changes
         staged = self.table.stage(merged, partition=self.partition, rebalance=True)
         return self.table.publish(staged, replacing=touched, notes=notes)
+
+    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """One row per key of either frame, with the columns of ``changes``."""
+        equals = "<=>" if self.nullable_keys else "="
+        same_key = F.expr(" AND ".join(f"old.{key} {equals} new.{key}" for key in self.keys))
+        incoming = changes.withColumn("_is_present", F.lit(True))
+        joined = stored.alias("old").join(incoming.alias("new"), same_key, "full")
+        values = replaced_if("new._is_present", *changes.columns) | dict(self.rules)
+        return joined.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in changes.dtypes))

@@ -46,9 +46,9 @@ def payment_details() -> dict[str, Column]:
     return {name: F.min_by(source, "payment_id") for name, source in zip(PAYMENT_DETAILS, sources)}
 
 
-def return_totals() -> dict[str, Column]:
-    """The aggregates of an order's returns."""
-    return dict(zip(RETURN_TOTALS, (F.count("*"), F.sum("refund_amount").cast(CENTS))))
+def return_totals(counting: str = "*") -> dict[str, Column]:
+    """The aggregates of an order's returns. Among other rows, count a column that only returns fill."""
+    return dict(zip(RETURN_TOTALS, (F.count(counting), F.sum("refund_amount").cast(CENTS))))
 
 
 def roll_up_lines(priced: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tillhouse.operators.frames import computed_once, distinct_periods, join_on_
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.upsert import KeyedTable, added, replaced_if
 from tillhouse.plans import gold, silver
-from tillhouse.plans.retail import Retail
+from tillhouse.plans.retail import Retail, open_retail
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Contents, Lake
 from tillhouse.sources.schemas import CUSTOMERS, ORDER_CHANGES, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, TRANSACTIONS
@@ -40,9 +40,8 @@ class Increment:
     returns: DataFrame
 
     def order_ids(self) -> DataFrame:
-        """The orders that any of the rows names, each once."""
-        named_ids = stack(rows.select("order_id") for rows in (self.orders, self.lines, self.payments, self.returns))
-        return named_ids.where(F.isnotnull("order_id")).distinct()
+        """The order id of each of the rows."""
+        return stack(rows.select("order_id") for rows in (self.orders, self.lines, self.payments, self.returns))
 
 
 class IncrementalOrderFact:
@@ -90,19 +89,20 @@ class IncrementalOrderFact:
         # Invalid lines add nothing to the totals, but they do count for the last load date.
         amounts = {name: F.when(F.col("is_valid"), amount) for name, amount in silver.line_amounts().items()}
         lines = silver.validate_order_items(increment.lines, self._products).withColumns(amounts)
-        first_payment = gold.payment_details() | {"payment_id": F.min("payment_id")}
-        children = {
-            "line_load_date": (lines, gold.line_totals()),
-            "payment_load_date": (silver.validate_payments(increment.payments), first_payment),
-            "return_load_date": (increment.returns, gold.return_totals()),
-        }
-        rollups = (
-            rows.groupBy("order_id").agg(*named(figures), F.max("load_date").alias(last_load))
-            for last_load, (rows, figures) in children.items()
+        # One aggregation over all three kinds of rows: a chain of full outer joins would shuffle at each link.
+        children = stack([lines, silver.validate_payments(increment.payments), increment.returns])
+        figures = (
+            children.where(F.isnotnull("order_id"))
+            .groupBy("order_id")
+            .agg(
+                *named(gold.line_totals() | gold.payment_details() | gold.return_totals(counting="return_id")),
+                F.min("payment_id").alias("payment_id"),
+                F.max("load_date").alias("last_load_date"),
+            )
         )
-        own_rows = enriched.select(*silver.ENRICHED_COLUMNS, "order_load_date")
-        joined = gold.add_rollups(increment.order_ids(), own_rows, *rollups)
-        return joined.withColumn("last_load_date", F.greatest("order_load_date", *children)).drop(*children)
+        both = enriched.select(*silver.ENRICHED_COLUMNS, "order_load_date").join(figures, "order_id", "full")
+        last_load_date = F.greatest("order_load_date", "last_load_date")
+        return gold.fill_absent_totals(both).withColumn("last_load_date", last_load_date)
 
 
 class CorrectedOrders:
@@ -202,7 +202,7 @@ def fct_orders_incremental(
     The result equals a full rebuild of ``fct_orders``, plus the last load that touched each order. The
     dimensions are taken as complete from the start.
     """
-    retail = Retail(spark, data_dir)
+    retail = open_retail(spark, data_dir)
     transactions = [retail.bronze(table) for table in TRANSACTIONS]
     is_later = F.col("load_date") >= monthly_from
     later_loads = stack(rows.where(is_later).select("load_date") for rows in transactions)
@@ -246,7 +246,7 @@ def daily_sales_late_refresh(
     One row per day and store, over the dated orders. A day is refreshed if one of its orders, or any line
     of one, was loaded from ``late_from`` on.
     """
-    retail = Retail(spark, data_dir)
+    retail = open_retail(spark, data_dir)
     orders, lines, is_early = retail.bronze(ORDERS), retail.bronze(ORDER_ITEMS), F.col("load_date") < late_from
     sales = DailySales(Lake(spark, output), retail.keys(PRODUCTS))
     sales.build(orders.where(is_early), lines.where(is_early))

@@ -4,6 +4,8 @@ Over a published lake the frames are its tables. Over a folder of raw exports th
 demand, and only the joins behind the requested columns enter the plan.
 """
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import scd2
@@ -28,10 +30,12 @@ class Retail:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        # Listing a large table's files takes long, so each table is opened once.
+        self._export = cache(partial(read_export, spark, folder))
 
     def raw(self, table: SourceTable) -> DataFrame:
         """An export as it arrived."""
-        return read_export(self.spark, self.folder, table)
+        return self._export(table)
 
     def bronze(self, table: SourceTable) -> DataFrame:
         """An export with its dates parsed and its null flags."""
@@ -105,12 +109,13 @@ class PublishedRetail(Retail):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._lake = Lake(spark, folder)
+        self._read = cache(lambda layer, name: self._lake.table(layer, name).read())
 
     def raw(self, table: SourceTable) -> DataFrame:
         return to_export(self.bronze(table), table)
 
     def bronze(self, table: SourceTable) -> DataFrame:
-        return self._lake.table("bronze", table.name).read()
+        return self._read("bronze", table.name)
 
     def history(self, table: SourceTable) -> DataFrame:
         return StoredHistory(self._lake, _DIMENSION_OF[table.name]).versions()
@@ -122,20 +127,20 @@ class PublishedRetail(Retail):
         return self.current(table) if table.name in _DIMENSION_OF else super().keys(table)
 
     def validated_lines(self) -> DataFrame:
-        return self._lake.table("silver", "order_items_validated").read()
+        return self._read("silver", "order_items_validated")
 
     def validated_payments(self) -> DataFrame:
-        return self._lake.table("silver", "payments_validated").read()
+        return self._read("silver", "payments_validated")
 
     def matched_returns(self) -> DataFrame:
-        return self._lake.table("silver", "returns_matched").read()
+        return self._read("silver", "returns_matched")
 
     def lines(self, *product_details: str) -> DataFrame:
-        fact = self._lake.table("gold", "fct_order_items").read().select(*_LINE_COLUMNS)
+        fact = self._read("gold", "fct_order_items").select(*_LINE_COLUMNS)
         return lookup(fact, self.current(PRODUCTS, *product_details), "product_id") if product_details else fact
 
     def orders(self, *columns: str) -> DataFrame:
-        return self._lake.table("gold", "fct_orders").read().select("order_id", *columns)
+        return self._read("gold", "fct_orders").select("order_id", *columns)
 
 
 def open_retail(spark: SparkSession, folder: str) -> Retail:

@@ -29,14 +29,11 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._child(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last parts of the paths that match a glob pattern, in ascending order."""
-        return [entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern)) or ()]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        entries = self._fs.globStatus(self._child(pattern))
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+    def matching(self, pattern: str, last: int | None = None) -> list[str]:
+        """The names that match a glob pattern, in ascending order; with ``last``, only that many from the end."""
+        entries, depth = self._fs.globStatus(self._child(pattern)) or (), pattern.count("/") + 1
+        places = range(len(entries))[-last if last else 0 :]
+        return ["/".join(entries[place].getPath().toString().split("/")[-depth:]) for place in places]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -57,8 +57,7 @@ class Lake:
 
     def tables(self) -> list[Table]:
         """Every published table."""
-        layers = self.folder.names("*")
-        found = (self.table(layer, name) for layer in layers for name in self.folder.names(f"{layer}/*"))
+        found = (self.table(*versions.split("/")[:2]) for versions in self.folder.matching("*/*/versions"))
         return [table for table in found if table.exists]
 
     def create_views(self) -> None:
@@ -66,6 +65,15 @@ class Lake:
         for table in self.tables():
             table.read().createOrReplaceTempView(f"{table.layer}_{table.name}")
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table lists any more, for a retention job to delete while nothing writes."""
+        listed = {path for table in self.tables() for paths in table.contents.partitions.values() for path in paths}
+        unused = []
+        for write in self.folder.matching("*/*/data-*"):
+            parts = set(self.folder.matching(f"{write}/{_PARTITION}=*")) or {write}
+            unused += sorted(parts - listed) if parts & listed else [write]
+        return [f"{self.root}/{folder}" for folder in unused]
+
     def scan(self, contents: Contents, partitions: Iterable[str] | None = None) -> DataFrame:
         """Written rows, published or not; with ``partitions``, only those under these labels."""
         labels = contents.partitions if partitions is None else partitions
@@ -84,8 +92,8 @@ class Table:
     def __init__(self, lake: Lake, layer: str, name: str):
         self.lake, self.layer, self.name = lake, layer, name
         self._versions = f"{layer}/{name}/versions"
-        latest = lake.folder.last_name(f"{self._versions}/*.json")
-        saved = json.loads(lake.folder.read_text(f"{self._versions}/{latest}")) if latest else {}
+        latest = lake.folder.matching(f"{self._versions}/*.json", last=1)
+        saved = json.loads(lake.folder.read_text(latest[0])) if latest else {}
         self.version: int = saved.get("version", 0)
         self.notes: dict[str, Any] = saved.get("notes", {})
         self.contents = Contents(
@@ -138,8 +146,8 @@ class Table:
         labelled = rows.withColumn(_PARTITION, partition)
         arranged = labelled.hint("rebalance", _PARTITION) if rebalance else labelled
         arranged.observe(seen, *aggregates).write.partitionBy(_PARTITION).parquet(path)
-        names = self.lake.folder.names(f"{folder}/{_PARTITION}=*")
-        return Contents(rows.schema, {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}, seen.get)
+        parts = self.lake.folder.matching(f"{folder}/{_PARTITION}=*")
+        return Contents(rows.schema, {part.rpartition("=")[2]: [part] for part in parts}, seen.get)
 
     def publish(
         self, staged: Contents, *, replacing: Iterable[str] | None = None, notes: Mapping[str, Any] | None = None

@@ -13,7 +13,7 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class SourceTable:
     """The settings of one export.
 

@@ -71,7 +71,8 @@ class DailyStoreOrders(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         # Evaluating the batch is what commits the state, so it must happen, and only once.
         counts = materialize(rows)
-        target = KeyedTable(self.lake.table("gold", self.name), ["order_day", "store_id"], month_of("order_day"))
+        table = self.lake.table("gold", self.name)
+        target = KeyedTable(table, ["order_day", "store_id"], month_of("order_day"), nullable_keys=True)
         batch.upsert(target, counts, touched=[*map(month_label, distinct_periods(counts, target.partition))])
 
     def result(self) -> DataFrame:
@@ -97,7 +98,7 @@ class OrderTotals(CatalogueJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         # A return has no quantity or price, so its line amounts are null and add nothing.
         counted = silver.validate_order_items(rows, self.products).where(F.col("is_valid") | F.isnotnull("return_id"))
-        figures = gold.line_totals() | gold.return_totals() | {"return_count": F.count("return_id")}
+        figures = gold.line_totals() | gold.return_totals(counting="return_id")
         additions = (
             counted.withColumns(silver.line_amounts())
             .groupBy("order_id")

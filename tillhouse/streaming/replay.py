@@ -1,4 +1,4 @@
-"""Backfilling the streaming tables from a folder of raw exports.
+"""Backfilling the streaming tables from a folder of raw exports or from the bronze tables of a lake.
 
 The exports are delivered to a job's inbox in arrival order, in two parts. The job drains each
 part and stops, so it takes the second from its checkpoint as it would on any later night. Tables
@@ -17,9 +17,9 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.scd2 import snapshot_days
 from tillhouse.plans.bronze import INGESTED_AT
 from tillhouse.plans.history_jobs import CUSTOMER_VERSION_COLUMNS
-from tillhouse.plans.retail import Retail
+from tillhouse.plans.retail import open_retail
 from tillhouse.session import concurrently
-from tillhouse.sources.exports import read_export, read_uploads
+from tillhouse.sources.exports import read_uploads
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import (
     CUSTOMERS,
@@ -140,8 +140,9 @@ def _folders(spark: SparkSession, output: str | None) -> tuple[Lake, str]:
 
 
 def _feeds(spark: SparkSession, data_dir: str, *tables: SourceTable) -> dict[str, DataFrame]:
-    return {table.name: read_export(spark, data_dir, table) for table in tables}
+    retail = open_retail(spark, data_dir)
+    return {table.name: retail.raw(table) for table in tables}
 
 
 def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(Retail(spark, data_dir).keys(PRODUCTS))
+    return materialize(open_retail(spark, data_dir).keys(PRODUCTS))
