@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, rows_of, session_with
 from tillhouse.sources.exports import read_exports
 from tillhouse.sources.landing import MALFORMED, landing_status, read_landed, write_landing
 from tillhouse.sources.schemas import ORDER_ITEMS, SOURCE_TABLES, STORES
@@ -24,6 +24,15 @@ def test_every_value_survives_the_landing_files(request, spark, tmp_path, export
         assert_same_table(landed.drop_columns(MALFORMED), tables[table.name].toArrow())
 
 
+def test_one_large_file_of_order_lines_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "order_items").mkdir()
+    records = "".join(f"{number},2,3,4,5.50,0.00,2026-09-01\n" for number in range(1000))
+    (tmp_path / "order_items" / "all.csv").write_text(",".join(ORDER_ITEMS.stamped_columns) + "\n" + records)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "10k"})
+    rows_per_task = rows_of(read_landed(session, str(tmp_path), ORDER_ITEMS, TODAY).selectExpr("spark_partition_id()"))
+    assert len(rows_per_task) > 1 and rows_per_task.total() == 1000
+
+
 def test_a_plain_export_is_stamped_and_its_malformed_records_are_kept(spark, tmp_path):
     (tmp_path / "order_items.csv").write_text(LINES_HEADER + "1,2,3,-4,5.5,0.0\n2,2,3,many,5.5,\n")
     assert rows_of(read_landed(spark, str(tmp_path), ORDER_ITEMS, TODAY)).keys() == {

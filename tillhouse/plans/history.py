@@ -21,8 +21,7 @@ log = logging.getLogger(__name__)
 
 CUSTOMER_HISTORY = Dimension("customers", "customer_id", ("first_name", "last_name", "email", "loyalty_tier"))
 PRODUCT_HISTORY = Dimension("products", "product_id", ("product_name", "category", "unit_price"))
-DIMENSIONS = (CUSTOMER_HISTORY, PRODUCT_HISTORY)
-HISTORIES = ((CUSTOMERS, CUSTOMER_HISTORY), (PRODUCTS, PRODUCT_HISTORY))
+HISTORIES = {CUSTOMERS: CUSTOMER_HISTORY, PRODUCTS: PRODUCT_HISTORY}
 
 MERGE_COUNTS = (
     "rows_read",
@@ -165,4 +164,4 @@ def merge_histories(lake: Lake, resent: Mapping[str, date] | None = None) -> lis
         snapshots = lake.table("bronze", dimension.name).read()
         return StoredHistory(lake, dimension).merge(snapshots, resent=(resent or {}).get(dimension.name))
 
-    return concurrently(lake.spark, (partial(merge, dimension) for dimension in DIMENSIONS))
+    return concurrently(lake.spark, (partial(merge, dimension) for dimension in HISTORIES.values()))

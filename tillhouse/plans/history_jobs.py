@@ -86,7 +86,7 @@ def silver_scd2_run(spark: SparkSession, data_dir: str, output: str | None = Non
     or unchanged, and the size of the history just after it.
     """
     lake, retail = Lake(spark, output), open_retail(spark, data_dir)
-    builds = (partial(build_history, lake, dimension, retail.bronze(table)) for table, dimension in HISTORIES)
+    builds = (partial(build_history, lake, dimension, retail.bronze(table)) for table, dimension in HISTORIES.items())
     return stack(history.merge_log() for history in concurrently(spark, builds))
 
 
@@ -166,7 +166,7 @@ def scd2_rejected_rows(spark: SparkSession, data_dir: str, output: str | None =
             "reason",
         )
 
-    return stack(concurrently(spark, (partial(quarantine, *source) for source in HISTORIES)))
+    return stack(concurrently(spark, (partial(quarantine, *source) for source in HISTORIES.items())))
 
 
 def scd2_duplicate_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +181,7 @@ def scd2_duplicate_current(spark: SparkSession, data_dir: str) -> DataFrame:
         keys = states.groupBy(*labels(dimension=table.name), "snapshot_date", F.col(table.key).alias("key_value"))
         return keys.agg(F.sum("count").alias("open_rows"), F.count("*").alias("distinct_states"))
 
-    return stack(repeated_keys(*source) for source in HISTORIES).where(F.col("open_rows") > 1)
+    return stack(repeated_keys(*source) for source in HISTORIES.items()).where(F.col("open_rows") > 1)
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:

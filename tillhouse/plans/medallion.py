@@ -8,7 +8,7 @@ from typing import Any
 
 from tillhouse.plans.bronze import publish_bronze
 from tillhouse.plans.gold import publish_gold, published_invariants, report_invariants
-from tillhouse.plans.history import DIMENSIONS, StoredHistory, merge_histories
+from tillhouse.plans.history import HISTORIES, StoredHistory, merge_histories
 from tillhouse.plans.run import Run
 from tillhouse.plans.silver import publish_silver
 from tillhouse.sources.lake import Lake, Table
@@ -37,14 +37,14 @@ def ingest_stage(run: Run) -> list[Table]:
 def history_stage(run: Run) -> list[Table]:
     """Create or extend the customer and product histories from bronze."""
     # A plain export counts as the snapshot of the run's day, so a second one that day replaces the first.
-    plain = [d.name for d in DIMENSIONS if not is_stamped(run.lake.spark, run.landing, d.name)]
+    plain = [table.name for table in HISTORIES if not is_stamped(run.lake.spark, run.landing, table.name)]
     return merge_histories(run.lake, resent=dict.fromkeys(plain, run.time.date()))
 
 
 def transform_stage(run: Run) -> list[Table]:
     """Overwrite the other silver tables from bronze and the open versions."""
     bronze = {table.name: run.lake.table("bronze", table.name).read() for table in SOURCE_TABLES}
-    customers, products = (StoredHistory(run.lake, dimension).current() for dimension in DIMENSIONS)
+    customers, products = (StoredHistory(run.lake, dimension).current() for dimension in HISTORIES.values())
     return publish_silver(run, bronze, customers, products)
 
 

@@ -13,13 +13,12 @@ from tillhouse.operators.frames import computed_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import to_bronze, to_export
-from tillhouse.plans.history import DIMENSIONS, StoredHistory
+from tillhouse.plans.history import HISTORIES, StoredHistory
 from tillhouse.sources.exports import read_export
 from tillhouse.sources.files import Folder
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, STORES, SourceTable
 
-_DIMENSION_OF = {dimension.name: dimension for dimension in DIMENSIONS}
 _PRODUCT_DETAILS = ("product_name", "category")
 _LINE_COLUMNS = (*ORDER_ITEMS.stamped_columns, "gross_amount", "net_amount")
 
@@ -43,21 +42,21 @@ class Retail:
 
     def history(self, table: SourceTable) -> DataFrame:
         """All versions of the customers or products, with their tracked columns."""
-        dimension = _DIMENSION_OF[table.name]
+        dimension = HISTORIES[table]
         return scd2.versions(scd2.judge(scd2.essentials(self.bronze(table), dimension), dimension))
 
     def current(self, table: SourceTable, *columns: str) -> DataFrame:
         """The key and ``columns`` of each open customer or product version."""
-        dimension = _DIMENSION_OF[table.name]
+        dimension = HISTORIES[table]
         snapshots = scd2.essentials(self.bronze(table), dimension, *columns)
         return scd2.open_versions(snapshots, dimension).select(table.key, *columns)
 
     def keys(self, table: SourceTable) -> DataFrame:
         """The known customers, products, stores or orders, each once."""
-        if table.name not in _DIMENSION_OF:
+        if table not in HISTORIES:
             return self.bronze(table).select(table.key)
         # A key stays open from its first usable row on, so the history need not be worked out.
-        return self.bronze(table).where(scd2.is_usable(_DIMENSION_OF[table.name])).select(table.key).distinct()
+        return self.bronze(table).where(scd2.is_usable(HISTORIES[table])).select(table.key).distinct()
 
     def validated_lines(self) -> DataFrame:
         """Every order line with its validity flags."""
@@ -118,13 +117,13 @@ class PublishedRetail(Retail):
         return self._read("bronze", table.name)
 
     def history(self, table: SourceTable) -> DataFrame:
-        return StoredHistory(self._lake, _DIMENSION_OF[table.name]).versions()
+        return StoredHistory(self._lake, HISTORIES[table]).versions()
 
     def current(self, table: SourceTable, *columns: str) -> DataFrame:
-        return StoredHistory(self._lake, _DIMENSION_OF[table.name]).current().select(table.key, *columns)
+        return StoredHistory(self._lake, HISTORIES[table]).current().select(table.key, *columns)
 
     def keys(self, table: SourceTable) -> DataFrame:
-        return self.current(table) if table.name in _DIMENSION_OF else super().keys(table)
+        return self.current(table) if table in HISTORIES else super().keys(table)
 
     def validated_lines(self) -> DataFrame:
         return self._read("silver", "order_items_validated")

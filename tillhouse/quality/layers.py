@@ -44,7 +44,7 @@ def audit_history(history: DataFrame, dimension: Dimension) -> DataFrame:
 def dq_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test that both histories have one open version per key, and none that overlap or run backwards."""
     retail = open_retail(spark, data_dir)
-    return stack(audit_history(retail.history(table), dimension) for table, dimension in HISTORIES)
+    return stack(audit_history(retail.history(table), dimension) for table, dimension in HISTORIES.items())
 
 
 def dq_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

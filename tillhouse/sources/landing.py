@@ -2,8 +2,8 @@
 
 A table lands in one of two forms:
 
-* ``<table>/``, a folder of files with the source columns and the arrival stamps. Values may
-  span lines, so Spark spreads the work by file.
+* ``<table>/``, a folder of files with the source columns and the arrival stamps. Text may
+  span lines, so Spark spreads a table with text columns by file, and splits the others freely.
 * ``<table>.csv``, a plain export with only the source columns and one record per line. Spark
   splits it freely, and it is stamped as today's load or snapshot while it is read.
 """
@@ -78,7 +78,8 @@ def read_landed(spark: SparkSession, landing: str, table: SourceTable, today: da
     the declared types is kept, with null for what was unreadable and its text in ``MALFORMED``.
     """
     if is_stamped(spark, landing, table.name):
-        return _read_csv(spark, f"{landing}/{table.name}", table.stamped_columns, multi_line=True)
+        has_text = "string" in table.columns.values()
+        return _read_csv(spark, f"{landing}/{table.name}", table.stamped_columns, multi_line=has_text)
     plain = _read_csv(spark, f"{landing}/{table.file_name}", table.columns, multi_line=False)
     stamps = {"row_id": F.monotonically_increasing_id(), "snapshot_date": F.lit(today), "load_date": F.lit(today)}
     return plain.select(*table.columns, *(stamps[name].alias(name) for name in table.stamps), MALFORMED)
