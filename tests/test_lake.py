@@ -1,5 +1,6 @@
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_path
 
 
 def ids_in(table) -> list[int]:
@@ -120,3 +121,10 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(5)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "step")

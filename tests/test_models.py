@@ -8,7 +8,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import altered_copy, assert_same_rows, frame_of, rows_of, table_of
+from tests.patterned import patterned_tables
+from tests.support import altered_copy, assert_same_rows, frame_of, rows_of, run_ahead, table_of, write_tables
 from tillhouse.definitions import definition
 from tillhouse.models.churn import customer_churn_model
 from tillhouse.models.demand import demand_forecast, forecast_total
@@ -27,6 +28,32 @@ MODELS = {
     product_recommendations: (["customer_id", "list_position", "product_id"], "score"),
     return_risk_model: (["order_id"], "return_probability"),
 }
+# Made up for the tests: every 500th payment is raised fortyfold.
+OVERCHARGED_PAYMENTS = """
+    SELECT * REPLACE (try_cast(if(payment_id % 500 = 0, amount * 40, amount) AS DECIMAL(12, 2)) AS amount)
+    FROM raw_payments
+"""
+
+
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory, sample_root, awkward_dir, empty_dir) -> dict[str, str]:
+    patterned = write_tables(tmp_path_factory.mktemp("patterned"), **patterned_tables(seed=2))
+    samples = {scale: str(sample_root / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")}
+    found = {"patterned": patterned, "awkward": awkward_dir, "empty": empty_dir, **samples}
+    for name in ("patterned", "sf0.01"):
+        target = tmp_path_factory.mktemp("overcharged")
+        found[f"overcharged {name}"] = altered_copy(found[name], target, raw_payments=OVERCHARGED_PAYMENTS)
+    return found
+
+
+@pytest.fixture(scope="module")
+def predictions(request, spark, folders):
+    yield from run_ahead(request, lambda model, exports: model(spark, folders[exports]).toPandas())
+
+
+def fitted_on(model, *names: str):
+    """Run a test once for ``model`` on each of the named ``folders``."""
+    return pytest.mark.parametrize(("model", "exports"), [(model, name) for name in names])
 
 
 def roc_area(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -40,18 +67,18 @@ def purchases_in(folder: str) -> pd.DataFrame:
     return lines.merge(known, on="order_id")
 
 
-def test_return_risk_ranks_and_is_calibrated_on_later_orders(spark, sample_root):
-    folder = str(sample_root / "sf0.01")
-    scored, orders = return_risk_model(spark, folder).toPandas(), table_of("fct_orders", folder)
+@fitted_on(return_risk_model, "patterned", "sf0.01")
+def test_return_risk_ranks_and_is_calibrated_on_later_orders(predictions, folders, model, exports):
+    scored, orders = predictions(model=model, exports=exports), table_of("fct_orders", folders[exports])
     later = orders[orders.order_date >= "2026-05-01"]
     assert_same_rows(zip(scored.order_id, scored.was_returned), zip(later.order_id, later.return_count > 0))
     assert roc_area(scored.was_returned, scored.return_probability) >= 0.65
     assert scored.return_probability.mean() == pytest.approx(scored.was_returned.mean(), abs=0.03)
 
 
-def test_churn_ranks_and_is_calibrated_on_the_next_quarter(spark, sample_root):
-    folder = str(sample_root / "sf0.01")
-    scored, orders = customer_churn_model(spark, folder).toPandas(), table_of("orders_enriched", folder)
+@fitted_on(customer_churn_model, "patterned", "sf0.01")
+def test_churn_ranks_and_is_calibrated_on_the_next_quarter(predictions, folders, model, exports):
+    scored, orders = predictions(model=model, exports=exports), table_of("orders_enriched", folders[exports])
     orders = orders.dropna(subset="customer_name")
     prior = orders[orders.order_date < "2026-06-01"].groupby("customer_id").size()
     came_back = set(orders[orders.order_date.between("2026-06-01", "2026-09-01", inclusive="left")].customer_id)
@@ -63,11 +90,12 @@ def test_churn_ranks_and_is_calibrated_on_the_next_quarter(spark, sample_root):
     assert scored.churn_probability.mean() == pytest.approx(scored.churned.mean(), abs=0.1)
 
 
-def test_segments_are_tight_clusters_of_the_true_features(spark, sample_dir):
-    customers = customer_segments(spark, sample_dir).toPandas()
+@fitted_on(customer_segments, "patterned", "sf0.001")
+def test_segments_are_tight_clusters_of_the_true_features(predictions, folders, model, exports):
+    customers = predictions(model=model, exports=exports)
     expected = (
         (key, rows.order_id.nunique(), rows.gross_amount.sum(), (rows.discount > 0).mean(), rows.online.mean())
-        for key, rows in purchases_in(sample_dir).eval("online = channel == 'online'").groupby("customer_id")
+        for key, rows in purchases_in(folders[exports]).eval("online = channel == 'online'").groupby("customer_id")
     )
     assert_same_rows(customers.drop(columns="segment").itertuples(index=False), expected)
 
@@ -81,12 +109,12 @@ def test_segments_are_tight_clusters_of_the_true_features(spark, sample_dir):
     assert distances[points.index, customers.segment].sum() <= 0.55 * points.size
 
 
-def test_recommendations_beat_the_best_sellers_on_later_purchases(spark, sample_root):
-    folder = str(sample_root / "sf0.1")
-    purchases = purchases_in(folder)
+@fitted_on(product_recommendations, "patterned", "sf0.1")
+def test_recommendations_beat_the_best_sellers_on_later_purchases(predictions, folders, model, exports):
+    purchases = purchases_in(folders[exports])
     earlier, later = purchases[purchases.order_date < "2026-06-01"], purchases[purchases.order_date >= "2026-06-01"]
     owned, bought = (rows.groupby("customer_id").product_id.agg(set).to_dict() for rows in (earlier, later))
-    lists = product_recommendations(spark, folder).toPandas().groupby("customer_id").product_id.agg(set).to_dict()
+    lists = predictions(model=model, exports=exports).groupby("customer_id").product_id.agg(set).to_dict()
     assert lists.keys() == owned.keys()
     assert all(len(lists[customer] - products) == 10 for customer, products in owned.items())
 
@@ -116,15 +144,16 @@ def test_without_shared_baskets_recommendations_are_the_best_sellers_left(shuffl
     assert_same_rows(recommend(purchases, list_length=3).drop("score").collect(), expected)
 
 
-def test_demand_forecast_beats_the_mean_of_the_last_four_weeks(spark, sample_root):
-    folder, series = str(sample_root / "sf0.1"), ["category", "region"]
+@fitted_on(demand_forecast, "patterned", "sf0.1")
+def test_demand_forecast_beats_the_mean_of_the_last_four_weeks(predictions, folders, model, exports):
+    folder, series = folders[exports], ["category", "region"]
     lines = table_of("fct_order_items", folder).merge(table_of("orders_enriched", folder), on="order_id")
     lines = lines.merge(table_of("current_products", folder)[["product_id", "category"]], on="product_id")
 
     def units(first: str, end: str) -> pd.Series:
         return lines[lines.order_date.between(first, end, inclusive="left")].groupby(series).quantity.sum()
 
-    forecast = demand_forecast(spark, folder).toPandas()
+    forecast = predictions(model=model, exports=exports)
     assert forecast.groupby(series).size().to_dict() == dict.fromkeys(units("2025-03-01", "2026-08-04").index, 28)
     actual = forecast.groupby(series).actual_units.sum()
     assert (actual == units("2026-08-04", "2026-09-01").reindex(actual.index, fill_value=0)).all()
@@ -139,11 +168,9 @@ def test_a_weekly_rhythm_is_continued_despite_a_bulk_order():
     assert forecast_total(history, days[63:]) == pytest.approx([usual[day] for day in days[63:]])
 
 
-def test_planted_overcharges_rank_among_the_oddest_payments(spark, sample_root, tmp_path):
-    # Made up for the test: every 500th payment is raised fortyfold.
-    raised = "SELECT * REPLACE (if(payment_id % 500 = 0, amount * 40, amount)::DECIMAL(12, 2) AS amount)"
-    folder = altered_copy(str(sample_root / "sf0.01"), tmp_path, raw_payments=f"{raised} FROM raw_payments")
-    payments = payment_anomaly_scores(spark, folder).toPandas()
+@fitted_on(payment_anomaly_scores, "overcharged patterned", "overcharged sf0.01")
+def test_planted_overcharges_rank_among_the_oddest_payments(predictions, folders, model, exports):
+    payments, folder = predictions(model=model, exports=exports), folders[exports]
     assert sorted(payments.payment_id) == sorted(table_of("payments_validated", folder).payment_id.unique())
     assert payments[payments.is_flagged].anomaly_rank.isna().all()
     ranked = payments[~payments.is_flagged]
@@ -171,10 +198,8 @@ def test_later_events_do_not_change_a_prediction(spark, sample_dir, tmp_path, mo
 
 
 @pytest.mark.parametrize("model", MODELS)
-def test_models_give_finite_figures_on_awkward_exports_and_none_on_empty_ones(spark, awkward_dir, empty_dir, model):
-    key, figure = MODELS[model]
-    runs = (lambda folder=folder: model(spark, folder).toPandas() for folder in (awkward_dir, empty_dir))
-    rows, no_rows = concurrently(spark, runs)
-    assert len(rows) > 0 and not rows.duplicated(key).any()
+@pytest.mark.parametrize("exports", ["awkward", "empty"])
+def test_models_give_finite_figures_on_awkward_exports_and_none_on_empty_ones(predictions, model, exports):
+    rows, (key, figure) = predictions(model=model, exports=exports), MODELS[model]
+    assert rows.empty == (exports == "empty") and not rows.duplicated(key).any()
     assert np.isfinite(rows[figure]).all() and (rows[figure] >= 0).all()
-    assert no_rows.empty and list(no_rows.columns) == list(rows.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.models import churn, demand, payments, recommendations, return_risk, segments
 from tillhouse.plans import history_jobs, incremental, mart, point_in_time, stage_jobs, table_jobs, twin, uploads
-from tillhouse.quality import columns, keys, layers, loads
+from tillhouse.quality import columns, keys, layers, loads, rules
 from tillhouse.reports import baskets, customers, estimates, finance, loyalty, products, returns, sales
 from tillhouse.streaming import replay
 from tillhouse.streaming.ingest import CustomerSnapshots, UniquePayments, UploadedOrders, ValidatedLines
@@ -26,7 +26,7 @@ TOPICS = {
     "Dimension history": (history_jobs, point_in_time),
     "Late and corrected rows": (incremental,),
     "Uploads and test data": (uploads, twin),
-    "Data tests": (columns, keys, layers, loads),
+    "Data tests": (columns, keys, layers, loads, rules),
     "Reports": (sales, finance, returns, customers, loyalty, products, baskets, estimates),
     "Stream backfills": (replay,),
     "Models": (churn, demand, payments, recommendations, return_risk, segments),

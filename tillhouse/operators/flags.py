@@ -22,11 +22,18 @@ def flag_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({f"{name}_is_null": F.isnull(name) for name in columns})
 
 
-def flag_orphans(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_orphans(
+    rows: DataFrame, parents: DataFrame, key: str, flag: str, *, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add the parent's columns and ``flag``, true where ``key`` is null or unknown. Parent keys are unique."""
-    return lookup(rows, parents.withColumn(flag, F.lit(False)), key).fillna({flag: True})
+    return lookup(rows, parents.withColumn(flag, F.lit(False)), key, keys_from=keys_from).fillna({flag: True})
 
 
 def none_raised(*flags: str) -> Column:
     """False if any flag is true, otherwise null if any is unknown, otherwise true."""
     return ~reduce(operator.or_, map(F.col, flags))
+
+
+def each_raised(*flags: str) -> Column:
+    """A generator of one row for each flag that is true, holding the flag's name."""
+    return F.explode(F.array_remove(F.array(*(F.when(F.col(flag), flag).otherwise("") for flag in flags)), ""))

@@ -1,14 +1,17 @@
-"""Tests of keys: uniqueness, foreign keys, and what the order fact assumes of them.
+"""Tests of keys: uniqueness, foreign keys, turnover between snapshots, and what the order fact assumes of them.
 
 Every test counts rows per key first, so a placeholder on millions of rows is shuffled as one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import NET, or_zero, total
+from tillhouse.functions.money import NET, or_zero, ratio, total
+from tillhouse.operators.flags import each_raised
 from tillhouse.operators.frames import labels, stack
+from tillhouse.operators.scd2 import version_order
 from tillhouse.plans.gold import add_rollups
+from tillhouse.plans.history import HISTORIES
 from tillhouse.plans.retail import open_retail
 from tillhouse.sources.schemas import FOREIGN_KEYS, ORDERS, PAYMENTS, SOURCE_TABLES, SourceTable
 
@@ -74,6 +77,38 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dq_snapshot_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers and products each snapshot gained, lost and got back against the one before.
+
+    The histories keep a missing key open, so an export that was cut short passes them unnoticed.
+    Here it shows as a high ``missing_share``, followed by as many returning keys.
+    """
+    retail = open_retail(spark, data_dir)
+
+    def sightings(table: SourceTable) -> DataFrame:
+        """The number of keys by snapshot and by the one in which they were last seen before it."""
+        present = retail.raw(table).select(table.key, "snapshot_date").distinct()
+        dated = present.withColumn("last_seen", F.lag("snapshot_date").over(version_order(table.key)))
+        groups = dated.groupBy(*labels(dimension=table.name), "snapshot_date", "last_seen")
+        return groups.agg(F.count(table.key).alias("keys"))
+
+    in_order = Window.partitionBy("dimension").orderBy(F.unix_date("snapshot_date"))
+    snapshot_before = F.max("snapshot_date").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    snapshots = (
+        stack(map(sightings, HISTORIES))
+        .withColumn("was_away", F.col("last_seen") < snapshot_before)
+        .groupBy("dimension", "snapshot_date")
+        .agg(
+            total("keys").alias("key_count"),
+            total(F.when(F.isnull("last_seen"), F.col("keys"))).alias("new_keys"),
+            total(F.when(F.col("was_away"), F.col("keys"))).alias("returning_keys"),
+        )
+    )
+    keys_before = F.lag("key_count", default=0).over(in_order)
+    missing = keys_before - (F.col("key_count") - F.col("new_keys") - F.col("returning_keys"))
+    return snapshots.withColumns({"missing_keys": missing, "missing_share": ratio(missing, keys_before)})
+
+
 def fct_orders_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders behind a failed invariant: a negative total, several payments, or repeated rows.
 
@@ -104,10 +139,9 @@ def fct_orders_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     orders = add_rollups(retail.keys(ORDERS), lines, payments).withColumn("negative_net", F.col("order_net_amount") < 0)
-    rules = ("negative_net", "several_payments", "repeated_payment", "repeated_line")
     return orders.select(
         "order_id",
-        F.explode(F.array_compact(F.array(*(F.when(F.col(rule), rule) for rule in rules)))).alias("rule"),
+        each_raised("negative_net", "several_payments", "repeated_payment", "repeated_line").alias("rule"),
         "order_net_amount",
         "valid_item_count",
         or_zero("payment_rows").alias("payment_rows"),
