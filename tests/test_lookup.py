@@ -1,7 +1,10 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, plan_of, rows_of, session_with
+from tillhouse.operators.flags import flag_orphans
 from tillhouse.operators.lookup import hot_key_hashes, lookup
 
 ROWS = 12_000
@@ -47,3 +50,27 @@ def test_only_hot_keys_are_salted(wide_spark):
 def test_a_dimension_is_broadcast_only_within_the_threshold(spark, threshold, is_broadcast):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold})
     assert ("BroadcastHashJoin" in plan_of(lookup(*skewed(session), "key"))) == is_broadcast
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_facts_cut_a_large_dimension_down_before_it_is_shuffled(spark, how):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"})
+    facts, (_, dimension) = session.range(20).selectExpr("id", "nullif(id % 7, 0) AS key"), skewed(session)
+    joined = lookup(facts, dimension, "key", how)
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan_of(joined))
+    assert rows_of(joined) == rows_of(facts.join(dimension, "key", how), *joined.columns)
+
+
+def test_rows_are_not_shuffled_to_find_a_few_orphans_of_many_parents(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    facts, _ = skewed(session)
+    parents = session.range(30, ROWS).toDF("key")
+    flagged = flag_orphans(facts, parents, "key", "is_orphan")
+    assert "Exchange hashpartitioning" not in plan_of(flagged)
+    assert rows_of(flagged) == rows_of(facts.withColumn("is_orphan", F.expr("(key >= 30) IS NOT TRUE")))
+
+
+def test_orphans_too_many_to_broadcast_are_found_all_the_same(wide_spark):
+    facts, dimension = skewed(wide_spark)
+    flagged = flag_orphans(facts, dimension.select("key"), "key", "is_orphan")
+    assert rows_of(flagged) == rows_of(facts.withColumn("is_orphan", F.expr("(key % 2 = 1) IS NOT TRUE")))

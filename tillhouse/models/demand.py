@@ -32,12 +32,13 @@ def demand_forecast(
     """
     days = [train_from + timedelta(n) for n in range((forecast_from - train_from).days + horizon_days)]
     day, is_training = F.col("forecast_day"), F.col("forecast_day") < forecast_from
-    sold = materialize(
-        open_retail(spark, data_dir)
-        .sales(*_SERIES, "order_date")
+    retail = open_retail(spark, data_dir)
+    all_sales = (
+        retail.with_order(retail.lines("category"), "region", "order_date")
         .groupBy(*_SERIES, day_of("order_date").alias("forecast_day"))
         .agg(F.sum("quantity").alias("units"))
-    ).where(day.between(days[0], days[-1])).dropna()
+    )
+    sold = materialize(all_sales.where(day.between(days[0], days[-1])).dropna())
     chain_units = dict(sold.where(is_training).groupBy(day).agg(F.sum("units")).collect())
     chain_forecast = forecast_total({d: chain_units.get(d, 0) for d in days[:-horizon_days]}, days[-horizon_days:])
 

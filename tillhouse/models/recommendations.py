@@ -14,7 +14,7 @@ from tillhouse.operators.running import running_totals
 from tillhouse.plans.retail import open_retail
 from tillhouse.session import concurrently
 from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_all
 
 # A rule needs this many baskets, and must raise the chance of its product by this much.
 _MIN_BASKETS = 3
@@ -58,14 +58,15 @@ def recommend(purchases: DataFrame, list_length: int) -> DataFrame:
     return listed.where(F.col("list_position") <= list_length)
 
 
-def _ownership(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _ownership(purchases: DataFrame) -> list[DataFrame]:
     """Who has bought what, with their ``owned_count``, and each product's ``rank`` and ``share`` by buyers."""
     owned = materialize(purchases.select("customer_id", "product_id").distinct())
-    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned_count")))
-    buyers = materialize(owned.groupBy("product_id").count())
+    customers, buyers = materialize_all(
+        owned.groupBy("customer_id").agg(F.count("*").alias("owned_count")), owned.groupBy("product_id").count()
+    )
     ranked = running_totals(buyers, [], [F.desc("count"), "product_id"], {"rank": F.lit(1)})
     chart = ranked.select("product_id", "rank", ratio("count", F.lit(owned.count())).alias("share"))
-    return lookup(owned, customers, "customer_id"), materialize(chart)
+    return materialize_all(lookup(owned, customers, "customer_id"), chart)
 
 
 def _rules(purchases: DataFrame) -> DataFrame:
@@ -90,9 +91,8 @@ def _most_popular_left(owned: DataFrame, chart: DataFrame, list_length: int) ->
     rank = F.col("rank")
     top_of_chart = owned.select("customer_id", F.lit(0).alias("rank")).distinct()
     owned_near_top = lookup(owned, chart, "product_id").where(rank < F.col("owned_count") + list_length)
-    following = stack([top_of_chart, owned_near_top]).select(
-        "customer_id", F.explode(F.sequence(rank + 1, rank + list_length)).alias("rank")
-    )
+    anchors = materialize(top_of_chart.union(owned_near_top.select("customer_id", "rank")))
+    following = anchors.withColumn("rank", F.explode(F.sequence(rank + 1, rank + list_length)))
     return lookup(following, chart, "rank", "inner")
 
 

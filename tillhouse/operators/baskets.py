@@ -64,6 +64,8 @@ class Baskets:
         for size in range(2, max_size + 1):
             # Two frequent sets of a basket that differ only in their last item make a candidate.
             candidates = _partners(found_in, prefix).withColumnRenamed("lower_item", f"item_{size - 1}")
+            if size < max_size:
+                candidates = materialize(candidates)
             prefix = [*prefix, f"item_{size - 1}"]
             key = [*prefix, "item"]
             counted = candidates.groupBy(*key, "mask").agg((F.count("*") + F.bit_count("mask")).alias("basket_count"))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_datetime
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import is_small, lookup
+from tillhouse.sources.scratch import materialize
 
 
 def parse_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,8 +26,20 @@ def flag_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def flag_orphans(
     rows: DataFrame, parents: DataFrame, key: str, flag: str, *, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add the parent's columns and ``flag``, true where ``key`` is null or unknown. Parent keys are unique."""
-    return lookup(rows, parents.withColumn(flag, F.lit(False)), key, keys_from=keys_from).fillna({flag: True})
+    """Add the parent's columns and ``flag``, true where ``key`` is null or unknown. Parent keys are unique.
+
+    If both sides are large and only the existence of the parent matters, the unknown keys are
+    worked out first from the key column alone. They are usually few, and then the rows are flagged
+    where they lie: they are not shuffled, and keep whatever clustering a later rollup profits from.
+
+    Args:
+        keys_from: A frame that is cheaper to scan than ``rows`` and has all of their keys.
+    """
+    if parents.columns != [key] or is_small(parents) or is_small(rows):
+        return lookup(rows, parents.withColumn(flag, F.lit(False)), key, keys_from=keys_from).fillna({flag: True})
+    used_keys = (rows if keys_from is None else keys_from).select(key).distinct()
+    unknown_keys = materialize(used_keys.join(parents, key, "left_anti")).withColumn(flag, F.lit(True))
+    return lookup(rows, unknown_keys, key, keys_from=keys_from).withColumn(flag, F.isnull(key) | F.isnotnull(flag))
 
 
 def none_raised(*flags: str) -> Column:

@@ -13,12 +13,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.files import input_bytes
+from tillhouse.sources.files import estimated_bytes, input_bytes
 
 # A key outside the most common thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 # How much input to sample for each shuffle partition: some hundreds or thousands of rows.
 _PROBE_BYTES = 32 * 2**10
+# A dimension of this many times the size of the facts has mostly rows that they cannot need.
+_FAR_LARGER = 20
 _SALT = "_salt"
 
 
@@ -33,9 +35,12 @@ def lookup(
 ) -> DataFrame:
     """Equi-join ``facts`` to ``dimension`` so that no task receives the whole of a hot key.
 
-    A dimension whose input files are within Spark's broadcast threshold is broadcast. Beyond
-    that, this call runs a small job to find the hot keys, which are then salted while all others
-    shuffle as usual. The rows are the same either way.
+    The sizes decide how, and the rows are the same in every case:
+
+    * A small dimension is broadcast.
+    * Few facts, such as a micro-batch, first cut a far larger dimension down to their keys where it lies.
+    * Otherwise this call runs a short job to find the hot keys. They are salted, and all others
+      shuffle as usual.
 
     Args:
         dimension: Has few rows per key, and no more rows than its inputs.
@@ -44,22 +49,25 @@ def lookup(
         keys_from: A frame that is cheaper to scan than ``facts`` and has the same hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    limit = _broadcast_limit(facts)
-    if input_bytes(dimension) <= limit:
+    if is_small(dimension):
         return _join(facts, F.broadcast(dimension), keys, how, condition)
-    probed = facts if keys_from is None else keys_from
-    hot = hot_key_hashes(probed, keys) if input_bytes(probed) > limit else []
-    if not hot:
+    if (fact_bytes := input_bytes(facts)) <= _broadcast_limit(facts):
+        if input_bytes(dimension) > _FAR_LARGER * fact_bytes:
+            dimension = dimension.join(F.broadcast(facts.select(*keys).distinct()), keys, "left_semi")
         return _join(facts, dimension, keys, how, condition)
 
-    slices = _shuffle_partitions(facts)
+    probed = facts if keys_from is None else keys_from
+    if not (hot := hot_key_hashes(probed, keys)):
+        return _join(facts, dimension, keys, how, condition)
     # Both sides hash their keys in the probed types, so that they agree on which are hot.
     is_hot = F.xxhash64(*(F.col(key).try_cast(probed.schema[key].dataType) for key in keys)).isin(hot)
-    # The input partition parts even identical rows and, unlike a random salt, is the same on a retry.
-    salt = F.when(is_hot, F.spark_partition_id() % slices).otherwise(0)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, slices - 1).otherwise(0)))
-    salted_facts, copied_dimension = facts.withColumn(_SALT, salt), dimension.withColumn(_SALT, all_salts)
-    return _join(salted_facts, copied_dimension, [*keys, _SALT], how, condition).drop(_SALT)
+    return _join(*_salted(facts, dimension, is_hot), [*keys, _SALT], how, condition).drop(_SALT)
+
+
+def is_small(dimension: DataFrame) -> bool:
+    """Whether the files behind a frame, or the columns it reads of them, are within Spark's broadcast threshold."""
+    limit = _broadcast_limit(dimension)
+    return input_bytes(dimension) <= limit or estimated_bytes(dimension) <= limit
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -76,6 +84,15 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key.key_hash for key in top[1:] if key.rows > max(top[0].rows / partitions / 2, 1)]
 
 
+def _salted(facts: DataFrame, dimension: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """The facts of hot keys dealt over all salts, and their dimension rows copied to each."""
+    salts = _shuffle_partitions(facts)
+    # The input partition parts even identical rows and, unlike a random salt, is the same on a retry.
+    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return facts.withColumn(_SALT, one_salt), dimension.withColumn(_SALT, all_salts)
+
+
 def _join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
     theirs = {key: f"_dimension_{key}" for key in keys}
     tests = [F.col(key) == F.col(other) for key, other in theirs.items()]

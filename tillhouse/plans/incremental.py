@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of, is_one_of, month_label, month_of
 from tillhouse.functions.money import NET, total
 from tillhouse.operators.frames import computed_once, distinct_periods, join_on_groups, named, stack
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import is_small, lookup
 from tillhouse.operators.upsert import KeyedTable, added, replaced_if
 from tillhouse.plans import gold, silver
 from tillhouse.plans.retail import Retail, open_retail
@@ -175,7 +175,9 @@ class DailySales:
 
         is_due = is_one_of(day_of("order_date"), days)
         due_orders = materialize(orders.where(is_due).select("order_id", "order_date", "store_id"))
-        due_lines = lookup(lines, due_orders.select("order_id"), "order_id", "left_semi")
+        # Picking out the due lines pays only if it needs no shuffle; otherwise their rollup is the smaller one.
+        due_ids = due_orders.select("order_id")
+        due_lines = lookup(lines, due_ids, "order_id", "left_semi") if is_small(due_ids) else lines
         kept = self.table.read(months).where(~is_one_of(F.col("order_day"), days))
         self.table.publish(self._stage(kept.unionByName(self._sales(due_orders, due_lines))), replacing=months)
         return days

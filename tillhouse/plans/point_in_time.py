@@ -44,11 +44,11 @@ def items_asof_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     retail = open_retail(spark, data_dir)
     raw_lines = retail.bronze(ORDER_ITEMS)
-    dated = lookup(retail.lines(), retail.orders("order_date"), "order_id", keys_from=raw_lines)
+    dated = lookup(retail.lines_of_any_product(), retail.orders("order_date"), "order_id", keys_from=raw_lines)
     history = retail.history(PRODUCTS)
     joined = asof_join(dated, history, "product_id", "order_date", ["category", "unit_price"], keys_from=raw_lines)
     list_price = F.col("in_force.unit_price")
-    return joined.select(
+    return joined.where(F.col("match_status") != "unknown_key").select(
         "order_item_id",
         "order_id",
         "product_id",

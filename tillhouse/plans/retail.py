@@ -4,7 +4,7 @@ Over a published lake the frames are its tables. Over a folder of raw exports th
 demand, and only the joins behind the requested columns enter the plan.
 """
 
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,6 @@ from tillhouse.sources.files import Folder
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, RETURNS, STORES, SourceTable
 
-_PRODUCT_DETAILS = ("product_name", "category")
 _LINE_COLUMNS = (*ORDER_ITEMS.stamped_columns, "gross_amount", "net_amount")
 
 
@@ -29,12 +28,12 @@ class Retail:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        # Listing a large table's files takes long, so each table is opened once.
-        self._export = cache(partial(read_export, spark, folder))
+        # Listing a large table's files takes long, and so does finding its unknown keys. Each is done once.
+        self.raw, self.validated_lines = cache(self.raw), cache(self.validated_lines)
 
     def raw(self, table: SourceTable) -> DataFrame:
         """An export as it arrived."""
-        return self._export(table)
+        return read_export(self.spark, self.folder, table)
 
     def bronze(self, table: SourceTable) -> DataFrame:
         """An export with its dates parsed and its null flags."""
@@ -72,9 +71,15 @@ class Retail:
 
     def lines(self, *product_details: str) -> DataFrame:
         """The line fact, with the named details of each product's open version."""
-        products = self.current(PRODUCTS, *product_details) if product_details else self.keys(PRODUCTS)
-        priced = silver.price_order_items(silver.validate_order_items(self.bronze(ORDER_ITEMS), products))
-        return priced.select(*_LINE_COLUMNS, *product_details)
+        if product_details:
+            validated = silver.validate_order_items(self.bronze(ORDER_ITEMS), self.current(PRODUCTS, *product_details))
+        else:
+            validated = self.validated_lines()
+        return silver.price_order_items(validated).select(*_LINE_COLUMNS, *product_details)
+
+    def lines_of_any_product(self) -> DataFrame:
+        """The line fact, perhaps with lines of unknown products. It saves a join if the caller makes one anyway."""
+        return silver.price_any_product(self.bronze(ORDER_ITEMS)).select(*_LINE_COLUMNS)
 
     def orders(self, *columns: str) -> DataFrame:
         """``order_id`` and the named columns of the order fact."""
@@ -95,11 +100,9 @@ class Retail:
             rollups.append(gold.roll_up_returns(self.bronze(RETURNS)))
         return gold.add_rollups(orders, *rollups).select("order_id", *columns)
 
-    def sales(self, *columns: str) -> DataFrame:
-        """The fact lines of known orders, with the named product details and columns of their order."""
-        lines = self.lines(*(name for name in columns if name in _PRODUCT_DETAILS))
-        orders = self.orders(*(name for name in columns if name not in _PRODUCT_DETAILS))
-        return lookup(lines, orders, "order_id", "inner", keys_from=self.bronze(ORDER_ITEMS))
+    def with_order(self, lines: DataFrame, *columns: str) -> DataFrame:
+        """Those of ``lines`` whose order is known, with the named columns of that order."""
+        return lookup(lines, self.orders(*columns), "order_id", "inner", keys_from=self.bronze(ORDER_ITEMS))
 
 
 class PublishedRetail(Retail):
@@ -138,6 +141,9 @@ class PublishedRetail(Retail):
         fact = self._read("gold", "fct_order_items").select(*_LINE_COLUMNS)
         return lookup(fact, self.current(PRODUCTS, *product_details), "product_id") if product_details else fact
 
+    def lines_of_any_product(self) -> DataFrame:
+        return self.lines()
+
     def orders(self, *columns: str) -> DataFrame:
         return self._read("gold", "fct_orders").select("order_id", *columns)
 

@@ -41,12 +41,8 @@ def validate_order_items(items: DataFrame, products: DataFrame) -> DataFrame:
     A null quantity or price leaves its flag, and unless another fails also ``is_valid``, unknown.
     ``products`` has one row per product; any further columns of it are added to the lines.
     """
-    flagged = items.withColumns(
-        {"is_negative_quantity": F.col("quantity") <= 0, "is_negative_price": F.col("unit_price") <= 0}
-    )
-    return flag_orphans(flagged, products, "product_id", "is_orphaned_product").withColumn(
-        "is_valid", none_raised("is_negative_quantity", "is_negative_price", "is_orphaned_product")
-    )
+    flagged = flag_orphans(items.withColumns(_value_flags()), products, "product_id", "is_orphaned_product")
+    return flagged.withColumn("is_valid", none_raised(*_value_flags(), "is_orphaned_product"))
 
 
 def price_order_items(validated: DataFrame) -> DataFrame:
@@ -54,6 +50,12 @@ def price_order_items(validated: DataFrame) -> DataFrame:
     return validated.where("is_valid").withColumns(line_amounts())
 
 
+def price_any_product(items: DataFrame) -> DataFrame:
+    """The priced lines that are valid if their product is known, for callers who join the catalogue later."""
+    flags = _value_flags()
+    return items.withColumns(flags).where(none_raised(*flags)).withColumns(line_amounts())
+
+
 def line_amounts() -> dict[str, Column]:
     """A line's value before and after its discount. A null discount leaves the net amount unknown."""
     gross = F.col("quantity") * F.col("unit_price")
@@ -126,3 +128,7 @@ def publish_silver(run: Run, bronze: Mapping[str, DataFrame], customers: DataFra
         ],
     )
     return [table for group in groups for table in group]
+
+
+def _value_flags() -> dict[str, Column]:
+    return {"is_negative_quantity": F.col("quantity") <= 0, "is_negative_price": F.col("unit_price") <= 0}

@@ -6,14 +6,14 @@ Every test counts rows per key first, so a placeholder on millions of rows is sh
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import NET, or_zero, ratio, total
+from tillhouse.functions.money import or_zero, ratio, total
 from tillhouse.operators.flags import each_raised
 from tillhouse.operators.frames import labels, stack
 from tillhouse.operators.scd2 import version_order
 from tillhouse.plans.gold import add_rollups
 from tillhouse.plans.history import HISTORIES
 from tillhouse.plans.retail import open_retail
-from tillhouse.sources.schemas import FOREIGN_KEYS, ORDERS, PAYMENTS, SOURCE_TABLES, SourceTable
+from tillhouse.sources.schemas import FOREIGN_KEYS, PAYMENTS, SOURCE_TABLES, SourceTable
 
 UNIQUE_KEYS = (*((table, table.key) for table in SOURCE_TABLES), (PAYMENTS, "order_id"))
 
@@ -116,17 +116,8 @@ def fct_orders_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     retail = open_retail(spark, data_dir)
     copies = F.count("*").alias("copies")
-    lines = (
-        retail.lines()
-        .groupBy("order_id", "order_item_id")
-        .agg(copies, F.sum("net_amount").alias("net_amount"))
-        .groupBy("order_id")
-        .agg(
-            total("net_amount", NET).alias("order_net_amount"),
-            F.sum("copies").alias("valid_item_count"),
-            (F.max("copies") > 1).alias("repeated_line"),
-        )
-    )
+    repeated_lines = retail.lines().groupBy("order_id", "order_item_id").agg(copies).where(F.col("copies") > 1)
+    lines = repeated_lines.select("order_id").distinct().withColumn("repeated_line", F.lit(True))
     payments = (
         retail.raw(PAYMENTS)
         .groupBy("order_id", "payment_id")
@@ -138,7 +129,8 @@ def fct_orders_violations(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.max("copies") > 1).alias("repeated_payment"),
         )
     )
-    orders = add_rollups(retail.keys(ORDERS), lines, payments).withColumn("negative_net", F.col("order_net_amount") < 0)
+    totals = retail.orders("order_net_amount", "valid_item_count")
+    orders = add_rollups(totals, lines, payments).withColumn("negative_net", F.col("order_net_amount") < 0)
     return orders.select(
         "order_id",
         each_raised("negative_net", "several_payments", "repeated_payment", "repeated_line").alias("rule"),

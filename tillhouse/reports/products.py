@@ -1,4 +1,7 @@
-"""Products: the best sellers, the revenue classes, and what a price change did."""
+"""Products: the best sellers, the revenue classes, and what a price change did.
+
+Lines are added up per product before they meet the catalogue, so a best seller is one row in that join.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ def report_top_products(spark: SparkSession, data_dir: str, top: int = 10) -> Da
     retail = open_retail(spark, data_dir)
     group = ["order_month", "category"]
     monthly = materialize(
-        retail.sales("order_date")
+        retail.with_order(retail.lines_of_any_product(), "order_date")
         .groupBy("product_id", month_of("order_date").alias("order_month"))
         .agg(total("quantity").alias("units"), total("net_amount", NET).alias("net_amount"))
         .join(retail.current(PRODUCTS, "product_name", "category"), "product_id")
@@ -52,7 +55,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     limit still belongs to the better class.
     """
     retail = open_retail(spark, data_dir)
-    sold = retail.lines().groupBy("product_id").agg(F.sum("net_amount").alias("net_amount"))
+    sold = retail.lines_of_any_product().groupBy("product_id").agg(F.sum("net_amount").alias("net_amount"))
     catalogue = materialize(
         retail.current(PRODUCTS, "category")
         .join(sold, "product_id", "left")
@@ -91,7 +94,7 @@ def price_change_impact(spark: SparkSession, data_dir: str, span_days: int = 28)
     )
     # With one row per product and day, the range join is as light for the best seller as for any other.
     daily = (
-        retail.sales("order_date")
+        retail.with_order(retail.lines_of_any_product(), "order_date")
         .groupBy(F.col("product_id").alias("sold_id"), day_of("order_date").alias("sold_on"))
         .agg(F.sum("quantity").alias("units"), F.sum("net_amount").alias("net"))
     )

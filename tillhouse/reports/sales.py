@@ -15,7 +15,7 @@ from tillhouse.operators.frames import share_of
 from tillhouse.plans.retail import open_retail
 from tillhouse.reports.periods import FIRST_DAY, LAST_DAY
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.schemas import STORES
+from tillhouse.sources.schemas import PRODUCTS, STORES
 
 # The deepest discount of each band.
 DISCOUNT_BANDS = {"none": "0.00", "low": "0.10", "medium": "0.20", "high": "0.30"}
@@ -122,15 +122,17 @@ def report_discount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.when(discount.between(0, Decimal(deepest)), name) for name, deepest in DISCOUNT_BANDS.items()),
         F.lit("out_of_range"),
     )
+    retail = open_retail(spark, data_dir)
+    per_product = retail.lines_of_any_product().groupBy("product_id", band.alias("discount_band")).agg(
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("units"),
+        F.sum("gross_amount").alias("gross_amount"),
+        F.sum(F.col("gross_amount") - F.col("net_amount")).alias("discount_amount"),
+    )
+    measures = {"line_count": "bigint", "units": "bigint", "gross_amount": CENTS, "discount_amount": NET}
     bands = (
-        open_retail(spark, data_dir)
-        .lines("category")
-        .groupBy("category", band.alias("discount_band"))
-        .agg(
-            F.count("*").alias("line_count"),
-            total("quantity").alias("units"),
-            total("gross_amount", CENTS).alias("gross_amount"),
-            total(F.col("gross_amount") - F.col("net_amount"), NET).alias("discount_amount"),
-        )
+        per_product.join(retail.current(PRODUCTS, "category"), "product_id")
+        .groupBy("category", "discount_band")
+        .agg(*(total(name, data_type).alias(name) for name, data_type in measures.items()))
     )
     return bands.withColumn("gross_share", share_of("gross_amount", "category"))

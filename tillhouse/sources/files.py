@@ -14,6 +14,11 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size by which Spark itself decides whether to broadcast ``frame``. It allows for unread columns."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet.
 
