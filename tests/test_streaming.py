@@ -52,9 +52,11 @@ PARTS = 4
 
 
 def deliver(inbox: Path, feed: str, rows: pa.Table) -> None:
+    """Add a file to a feed. It is written under a hidden name first, so that a running job sees it whole."""
     folder = inbox / feed
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(rows, folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def part_of(folder: str, feed: str, part: int) -> pa.Table:
@@ -155,3 +157,22 @@ def test_loads_at_either_end_of_the_calendar_are_not_lost(lake, tmp_path, kind):
     job.run()
     job.finish()
     assert rows_of(job.result(), "order_day") == {(date.min,): 1, (date.max,): 1}
+
+
+def test_a_running_job_takes_files_as_they_appear_one_batch_each(lake, tmp_path):
+    def deliver_payments(*ids: int) -> None:
+        rows = [{"payment_id": payment_id, "load_date": date(2026, 1, 1)} for payment_id in ids]
+        deliver(tmp_path, PAYMENTS.name, arrow_table(PAYMENTS.schema, rows))
+
+    deliver_payments(1, 2)
+    deliver_payments(2, 3)
+    job = UniquePayments(lake, str(tmp_path), max_files_per_batch=1)
+    (query,) = job.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver_payments(1, 4)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "payment_id") == {(payment_id,): 1 for payment_id in (1, 2, 3, 4)}
+    assert lake.table("silver", "unique_payments").version == 3

@@ -45,8 +45,9 @@ def sales_star_schema(spark: SparkSession, data_dir: str, output: str | None = N
         *orders.columns, _nearest_version().alias("customer_version_key")
     )
     raw_lines = retail.bronze(ORDER_ITEMS)
-    lines = lookup(retail.lines(), orders, "order_id", "inner", keys_from=raw_lines)
-    sales = asof_join(lines, products, "product_id", "order_date", ["version_key"], keys_from=raw_lines).select(
+    lines = lookup(retail.lines_of_any_product(), orders, "order_id", "inner", keys_from=raw_lines)
+    placed = asof_join(lines, products, "product_id", "order_date", ["version_key"], keys_from=raw_lines)
+    sales = placed.where(F.col("match_status") != "unknown_key").select(
         "order_item_id",
         "order_id",
         day_of("order_date").alias("order_day"),

@@ -1,4 +1,4 @@
-"""The retail model as lazy frames: what checks, reports and models read.
+"""The retail model as DataFrames: what checks, reports and models read.
 
 Over a published lake the frames are its tables. Over a folder of raw exports they are derived on
 demand, and only the joins behind the requested columns enter the plan.
