@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, plan_of, rows_of, session_with
 from tillhouse.operators.flags import flag_orphans
-from tillhouse.operators.lookup import hot_key_hashes, lookup
+from tillhouse.operators.lookup import hot_keys, lookup
 
 ROWS = 12_000
 
@@ -17,10 +17,10 @@ def wide_spark(spark):
     return session_with(spark, {**NO_BROADCAST, **settings})
 
 
-def skewed(spark):
+def skewed(spark, partitions=16):
     """Facts of which a third have the key 7 and a third none, and a dimension that knows the odd keys."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
-    facts = spark.range(0, ROWS, numPartitions=16).withColumn("key", key)
+    facts = spark.range(0, ROWS, numPartitions=partitions).withColumn("key", key)
     return facts, spark.range(1, ROWS, 2).select(F.col("id").cast("int").alias("key"), F.hex("id").alias("name"))
 
 
@@ -31,19 +31,30 @@ def test_salting_gives_the_rows_of_a_plain_join(wide_spark, how):
     assert rows_of(joined) == rows_of(facts.join(dimension, "key", how), *joined.columns)
 
 
-def test_no_task_gets_the_whole_of_a_hot_key(wide_spark):
+@pytest.mark.parametrize("input_partitions", [1, 16])
+def test_no_task_gets_the_whole_of_a_hot_key(wide_spark, input_partitions):
     def largest_share(frame) -> float:
         return max(rows_of(frame.select(F.spark_partition_id())).values()) / ROWS
 
-    facts, dimension = skewed(wide_spark)
+    facts, dimension = skewed(wide_spark, input_partitions)
     assert largest_share(facts.join(dimension, "key", "left")) > 1 / 3
     assert largest_share(lookup(facts, dimension, "key")) < 1 / 6
 
 
 def test_only_hot_keys_are_salted(wide_spark):
     facts, dimension = skewed(wide_spark)
-    assert len(hot_key_hashes(facts, ["key"])) == 2
-    assert hot_key_hashes(dimension, ["key"]) == hot_key_hashes(facts.limit(0), ["key"]) == []
+    assert len(hot_keys(facts, ["key"])) == 2
+    assert hot_keys(dimension, ["key"]) == hot_keys(facts.limit(0), ["key"]) == {}
+
+
+def test_a_key_gets_salts_in_proportion_to_its_share(wide_spark):
+    key = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") % 16 == 1, -2).otherwise(F.col("id"))
+    assert sorted(hot_keys(wide_spark.range(ROWS).withColumn("key", key), ["key"]).values()) == [2, 16]
+
+
+def test_a_column_is_probed_once(wide_spark, tmp_path):
+    skewed(wide_spark)[0].write.parquet(path := str(tmp_path / "facts"))
+    assert hot_keys(wide_spark.read.parquet(path), ["key"]) is hot_keys(wide_spark.read.parquet(path), ["key"])
 
 
 @pytest.mark.parametrize(("threshold", "is_broadcast"), [("1m", True), ("1kb", False), ("-1", False)])

@@ -5,23 +5,25 @@ shuffle join sends those rows to one task, and adaptive execution cannot split t
 the other side comes straight out of an aggregation, as most dimensions here do.
 """
 
+import math
 import operator
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import estimated_bytes, input_bytes
 
-# A key outside the most common thousand holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
 # How much input to sample for each shuffle partition: some hundreds or thousands of rows.
 _PROBE_BYTES = 32 * 2**10
 # A dimension of this many times the size of the facts has mostly rows that they cannot need.
 _FAR_LARGER = 20
-_SALT = "_salt"
+SALT = "_salt"
 
 
 def lookup(
@@ -39,8 +41,8 @@ def lookup(
 
     * A small dimension is broadcast.
     * Few facts, such as a micro-batch, first cut a far larger dimension down to their keys where it lies.
-    * Otherwise this call runs a short job to find the hot keys. They are salted, and all others
-      shuffle as usual.
+    * Otherwise a short job finds the hot keys, once per table and column. They are salted, and all
+      others shuffle as usual.
 
     Args:
         dimension: Has few rows per key, and no more rows than its inputs.
@@ -57,11 +59,10 @@ def lookup(
         return _join(facts, dimension, keys, how, condition)
 
     probed = facts if keys_from is None else keys_from
-    if not (hot := hot_key_hashes(probed, keys)):
+    if not hot_keys(probed, keys):
         return _join(facts, dimension, keys, how, condition)
-    # Both sides hash their keys in the probed types, so that they agree on which are hot.
-    is_hot = F.xxhash64(*(F.col(key).try_cast(probed.schema[key].dataType) for key in keys)).isin(hot)
-    return _join(*_salted(facts, dimension, is_hot), [*keys, _SALT], how, condition).drop(_SALT)
+    salts = salt_count(probed, keys)
+    return _join(with_salt(facts, salts), with_all_salts(dimension, salts), [*keys, SALT], how, condition).drop(SALT)
 
 
 def is_small(dimension: DataFrame) -> bool:
@@ -70,27 +71,64 @@ def is_small(dimension: DataFrame) -> bool:
     return input_bytes(dimension) <= limit or estimated_bytes(dimension) <= limit
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, that would fill half a shuffle partition on their own.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Mapping[int, int]:
+    """The keys, null included, that would overfill half a shuffle partition: their hashes and the salts they need.
 
-    Large inputs are probed by a sample. It only steers the layout of a join, never its rows.
+    A key gets salts in proportion to its share of the rows, rounded up to a power of two, so all hot
+    keys together get at most four per partition. Large inputs are probed by a sample. It only steers
+    the layout of a join, never its rows.
     """
-    partitions = _shuffle_partitions(rows)
-    fraction = min(1.0, max(1e-4, partitions * _PROBE_BYTES / max(input_bytes(rows), 1)))
-    probe = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
-    # The grand total has a null hash and sorts first.
-    ranked = probe.rollup("key_hash").agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "key_hash")
-    top = ranked.take(MAX_HOT_KEYS + 1)
-    return [key.key_hash for key in top[1:] if key.rows > max(top[0].rows / partitions / 2, 1)]
+    columns = rows.select(*keys)
+    return _probe(_KeyColumns(columns, columns.semanticHash(), input_bytes(rows), shuffle_partitions(rows.sparkSession)))
 
 
-def _salted(facts: DataFrame, dimension: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    """The facts of hot keys dealt over all salts, and their dimension rows copied to each."""
-    salts = _shuffle_partitions(facts)
-    # The input partition parts even identical rows and, unlike a random salt, is the same on a retry.
-    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return facts.withColumn(_SALT, one_salt), dimension.withColumn(_SALT, all_salts)
+def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many salts to deal a key, going by its share of ``rows``. It is 1 for all but the hot keys."""
+    # Both sides of a join hash their keys in the probed types, so that they agree on which are hot.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot, count = hot_keys(rows, keys), F.lit(1)
+    for salts in sorted(set(hot.values())):
+        count = F.when(key_hash.isin([key for key, needed in hot.items() if needed == salts]), salts).otherwise(count)
+    return count
+
+
+def with_salt(facts: DataFrame, salts: Column) -> DataFrame:
+    """Each row with one of its key's salts, the same one on a retry.
+
+    The row's own ids spread a key that lies in one input partition, and the partition parts identical rows.
+    Other columns are hashed only where there is no second id, so that unused ones stay unread.
+    """
+    hashable = [column for column in facts.schema if "map<" not in column.dataType.simpleString()]
+    ids = [column for column in hashable if isinstance(column.dataType, IntegralType)]
+    parts = [facts["`" + column.name.replace("`", "``") + "`"] for column in (ids if len(ids) > 1 else hashable)]
+    salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *parts), salts)).otherwise(0)
+    return facts.withColumn(SALT, salt)
+
+
+def with_all_salts(dimension: DataFrame, salts: Column) -> DataFrame:
+    """Each row once for every salt of its key."""
+    return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+@dataclass(frozen=True)
+class _KeyColumns:
+    """Key columns of a table, equal to any others with the same plan over as many bytes."""
+
+    rows: DataFrame = field(compare=False)
+    plan: int
+    size: int
+    partitions: int
+
+
+@lru_cache(maxsize=128)
+def _probe(keys: _KeyColumns) -> Mapping[int, int]:
+    fraction = min(1.0, max(1e-4, keys.partitions * _PROBE_BYTES / max(keys.size, 1)))
+    hashes = keys.rows.sample(fraction, seed=0).select(F.xxhash64("*").alias("key_hash"))
+    # The grand total has a null hash and sorts first. No more keys than this can be hot.
+    ranked = hashes.rollup("key_hash").agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "key_hash")
+    top = ranked.take(2 * keys.partitions + 1)
+    room = max(top[0].rows / keys.partitions / 2, 1) if top else 1
+    return {key.key_hash: 2 ** math.ceil(math.log2(key.rows / room)) for key in top[1:] if key.rows > room}
 
 
 def _join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
@@ -105,9 +143,3 @@ def _broadcast_limit(frame: DataFrame) -> int:
     setting = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    settings = frame.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))
