@@ -172,7 +172,7 @@ class Table:
         }
         if self.lake.gate:
             self.lake.gate(str(self))
-        self.lake.folder.create_text(f"{self._versions}/{saved['version']:012d}.json", json.dumps(saved))
+        self.lake.folder.create(f"{self._versions}/{saved['version']:012d}.json", json.dumps(saved).encode())
         self.version, self.notes = saved["version"], saved["notes"]
         self.contents = Contents(staged.schema, partitions, staged.counts)
         log.info("published %s version %d: %s", self, self.version, dict(staged.counts))
