@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import whole_text
+from tillhouse.llm.shipping import ship_library
 
 UNDETERMINED = "und"
 _PASSAGE = r"\S.{0,199}"
+# A long text would soon be its own best dictionary. Compressed in blocks, its end counts as much as its start.
+_BLOCK_BYTES = 2048
 
 
 def fit_dictionaries(
@@ -55,6 +58,7 @@ def identify_language(
     language is ``und``. Ties go to the first language by name, with margin 0. A text that is null or
     has no letter is ``und`` in both columns, as is every text if there are no dictionaries.
     """
+    ship_library(docs.sparkSession)
     names = sorted(dictionaries)
     contents = docs.sparkSession.sparkContext.broadcast([dictionaries[name] for name in names])
 
@@ -66,8 +70,9 @@ def identify_language(
         for texts in batches:
             sizes = np.empty((len(texts), len(compressors)))
             for row, text in enumerate(texts):
-                data = text.as_py() or b""
-                sizes[row] = [len(compressor.compress(data)) for compressor in compressors]
+                data = text.as_py() or b" "
+                blocks = [data[start : start + _BLOCK_BYTES] for start in range(0, len(data), _BLOCK_BYTES)]
+                sizes[row] = [sum(map(len, map(compressor.compress, blocks))) for compressor in compressors]
             best, second = np.sort(sizes, axis=1)[:, :2].T
             fields = [labels.take(sizes[:, : len(labels)].argmin(axis=1)), pa.array(1 - best / second)]
             yield pa.StructArray.from_arrays(fields, ["nearest", "margin"], mask=texts.is_null())

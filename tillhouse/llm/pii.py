@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm.columns import whole_text
+from tillhouse.llm.shipping import ship_library
 from tillhouse.operators.frames import computed_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
@@ -109,6 +110,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     ordered by start. A null text comes back empty. Repeated rows count towards the probabilities, but
     only once towards ``min_support``.
     """
+    ship_library(docs.sparkSession)
     text = F.col("text")
     worth_a_search = F.when(text.rlike(f"[{_IN_EVERY_MATCH}]"), text).otherwise("")
     scanned = docs.select("doc_id", whole_text().alias("text"))
@@ -123,7 +125,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     return rewritten.select("doc_id", "result.*").unionByName(scanned.where(~is_exposed))
 
 
-def document_frequencies(docs: DataFrame) -> DataFrame:
+def _document_frequencies(docs: DataFrame) -> DataFrame:
     """Each ``term`` and stem of the corpus, with the number of documents ``with_term``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +154,7 @@ def _revealing_uses(docs: DataFrame, exposed: DataFrame, policy: DisclosurePolic
     # ordinary words before any term is paired with any entity.
     beside_any = uses.where("is_protected").groupBy("term").count().where(F.col("count") >= policy.min_support)
     least_share = (policy.min_support / total) ** (1 - policy.max_disclosure)
-    suspects = document_frequencies(docs).join(beside_any, "term")
+    suspects = _document_frequencies(docs).join(beside_any, "term")
     suspects = materialize(suspects.where(F.col("count") >= least_share * F.col("with_term")).drop("count"))
     suspect_uses = materialize(lookup(uses, suspects, "term", "inner"))
 

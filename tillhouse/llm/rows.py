@@ -26,7 +26,7 @@ def keep_one_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     columns decide, so the choice is repeatable. The texts are shuffled once.
     """
     key, place = unused_name(docs, "_key"), unused_name(docs, "_place")
-    rest = F.to_json(F.struct(*(docs[index] for index, name in enumerate(docs.columns) if name != "text")))
+    rest = F.to_json(F.struct("*").dropFields("text"))
     keyed = docs.withColumn(key, F.concat_ws(":", "doc_id", text_sha256()))
     # Spark applies the limit of one row per key before the shuffle too, so a much-repeated row burdens no task.
     single = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(rest))).where(F.col(place) == 1)

@@ -1,0 +1,27 @@
+"""Making the library importable in the executors' Python workers."""
+
+import io
+import zipfile
+from functools import lru_cache
+from importlib import resources
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from tillhouse.sources.files import Folder
+from tillhouse.sources.scratch import scratch_path
+
+
+@lru_cache(maxsize=16)
+def ship_library(spark: SparkSession) -> None:
+    """Send the library's source to the executors, unless it was itself submitted as an archive."""
+    root = resources.files("tillhouse")
+    if not isinstance(root, Path):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in root.rglob("*.py"):
+            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
+    folder, _, name = f"{scratch_path(spark, 'library')}.zip".rpartition("/")
+    Folder(spark, folder).create(name, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder}/{name}")

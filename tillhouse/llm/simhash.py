@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import bounded_slices, ranges
 from tillhouse.llm.columns import whole_text
 from tillhouse.llm.rows import keep_one_each, text_sha256
+from tillhouse.llm.shipping import ship_library
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
@@ -61,6 +62,7 @@ def fingerprints(text: Column, shingle_words: int = 3) -> Column:
 
 def near_links(prints: DataFrame, max_distance: int = 3, block_size: int = 512) -> DataFrame:
     """Links ``left``, ``right`` that connect the same values of ``fingerprint`` as all links within the distance do."""
+    ship_library(prints.sparkSession)
     segments = prints.select("fingerprint").distinct().select("*", F.inline(_segments(max_distance // 2 + 1)))
     segments = materialize(segments)
     values = segments.groupBy("mask", "value").agg(F.count("*").alias("members"))
@@ -83,6 +85,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3,
     are), ``component_size``, ``kept`` and ``text_sha256``. Texts without words have fingerprint 0 and link
     like any other. Exactly one row of each group is kept: that with the smallest id, then the smallest digest.
     """
+    ship_library(docs.sparkSession)
     rows = docs.select(
         "doc_id",
         F.monotonically_increasing_id().alias("row"),
