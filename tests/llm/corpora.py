@@ -27,7 +27,9 @@ def prose(seed: int, words: int = 120) -> str:
         return draw.choice(_COMMON) if draw.random() < 0.35 else "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4)))
 
     for start in range(0, words, 10):
-        sentences.append(" ".join(word() for _ in range(min(10, words - start))).capitalize() + draw.choice([". ", ".\n"]))
+        sentences.append(
+            " ".join(word() for _ in range(min(10, words - start))).capitalize() + draw.choice([". ", ".\n"])
+        )
     return "".join(sentences).strip()
 
 

@@ -33,17 +33,26 @@ PAGES = [
 ]
 
 
-def foreign_package(index_name: str = "indexes/index.cdxj", method: int = zipfile.ZIP_STORED, gzipped: bool = True) -> bytes:
+def foreign_package(
+    index_name: str = "indexes/index.cdxj", method: int = zipfile.ZIP_STORED, gzipped: bool = True
+) -> bytes:
     """Forty resources in a package as another tool might write it."""
     archive, lines = b"", [b"!meta 0 {}\n"]
     for number in range(40):
         record = f"WARC/1.0\r\nwarc-type: resource\r\ncontent-length: 7\r\n\r\npage {number:02}\r\n\r\n".encode()
         record = gzip.compress(record) if gzipped else record
-        entry = {"url": f"http://example/{number}", "filename": "ü.warc", "offset": str(len(archive)), "length": str(len(record))}
+        entry = {
+            "url": f"http://example/{number}",
+            "filename": "ü.warc",
+            "offset": str(len(archive)),
+            "length": str(len(record)),
+        }
         lines.append(f"example)/{number} 20260901120000 {json.dumps(entry)}\n".encode())
         archive += record
     with zipfile.ZipFile(content := io.BytesIO(), "w") as package:
-        package.writestr(index_name, b"".join(map(gzip.compress, lines) if index_name.endswith(".gz") else lines), method)
+        package.writestr(
+            index_name, b"".join(map(gzip.compress, lines) if index_name.endswith(".gz") else lines), method
+        )
         package.writestr("archive/ü.warc", archive)
         package.comment = b"PK\x05\x06 in a comment that is longer than an end record"
     return content.getvalue()
@@ -58,7 +67,9 @@ def test_the_records_read_back_match_their_sql(shuffling_spark, corpus_dir, tmp_
 
 def test_every_payload_round_trips_and_other_tools_can_open_the_packages(spark, tmp_path):
     rows = [*PAGES, PAGES[1], (None, None, "<p>same</p>"), (None, None, "no id"), (3, None, "a shared id")]
-    packages = write_packages(with_clashing_columns(frame_of(spark, SCHEMA, rows)), str(tmp_path), NOON, package_bytes=600)
+    packages = write_packages(
+        with_clashing_columns(frame_of(spark, SCHEMA, rows)), str(tmp_path), NOON, package_bytes=600
+    )
     records = resolve_revisits(read_records(index_entries(packages)))
     found = records.selectExpr("CAST(page AS BIGINT)", "CAST(coalesce(response.payload, payload) AS STRING)")
     assert rows_of(found) == Counter((page_id, html or "") for page_id, _, html in rows)
@@ -72,7 +83,9 @@ def test_every_payload_round_trips_and_other_tools_can_open_the_packages(spark,
 
 def test_small_payloads_are_not_worth_a_revisit(spark, tmp_path):
     packages = write_packages(frame_of(spark, SCHEMA, PAGES[:5]), str(tmp_path), NOON, min_revisit_bytes=1)
-    assert rows_of(read_records(index_entries(packages)).where("record_type = 'revisit'"), "page") == {("5",): 1, ("9",): 1}
+    assert rows_of(
+        read_records(index_entries(packages)).where("record_type = 'revisit'"), "page"
+    ) == {("5",): 1, ("9",): 1}
 
 
 def test_zip64_directories_and_all_kinds_of_index_are_read(spark, tmp_path, monkeypatch):
@@ -93,7 +106,9 @@ def test_a_damaged_record_is_flagged_and_the_others_are_read(spark, tmp_path):
     assert rows_of(records, "error") == {(None,): 39, ("not a WARC record",): 1}
 
 
-@pytest.mark.parametrize("damage", [lambda data: data[:-80], lambda data: b"", lambda data: data.replace(b"PK\1\2", b"????")])
+@pytest.mark.parametrize(
+    "damage", [lambda data: data[:-80], lambda data: b"", lambda data: data.replace(b"PK\1\2", b"????")]
+)
 def test_a_damaged_directory_is_refused(damage):
     with pytest.raises(ValueError):
         list(read_members(pa.BufferReader(damage(foreign_package()))))

@@ -20,12 +20,16 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     long = prose(0, words=3000)
     planted = {100: "too short", 101: prose(200).upper(), 102: prose(1), 103: long, 104: long + " End."}
     texts = {number: prose(number) for number in range(1, 81)} | planted
-    docs = documents(spark, [(number, text, "en", "small" if number % 8 == 3 else "large") for number, text in texts.items()])
+    docs = documents(
+        spark, [(number, text, "en", "small" if number % 8 == 3 else "large") for number, text in texts.items()]
+    )
     *tables, encoded = stage_results(docs)
     clean, distinct, apart, mixed = (Counter(row.doc_id for row in table.collect()) for table in tables)
     assert (texts.keys() - clean.keys(), set(clean - distinct), set(distinct - apart)) == ({100, 101}, {1}, {104})
     assert set(mixed) < set(apart) and {number % 8 for number, uses in mixed.items() if uses > 1} == {3}
-    assert rows_of(decode(encoded, default_model_file())) == {(number, texts[number]): uses for number, uses in mixed.items()}
+    assert rows_of(decode(encoded, default_model_file())) == {
+        (number, texts[number]): uses for number, uses in mixed.items()
+    }
 
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert Counter(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()) == mixed

@@ -42,7 +42,22 @@ def test_the_audit_columns_match_plain_patterns(spark, corpus_dir):
 
 
 def test_offsets_match_plain_patterns_on_random_fragments(shuffling_spark):
-    parts = ["token", "Secret", "API_KEY", "ſecret", "=", ": ", '"', " ", "😀", "\n", "AKIA", "Q7Z9W2", "0a1b2c3d4e5f6a7b", "abc"]
+    parts = [
+        "token",
+        "Secret",
+        "API_KEY",
+        "ſecret",
+        "=",
+        ": ",
+        '"',
+        " ",
+        "😀",
+        "\n",
+        "AKIA",
+        "Q7Z9W2",
+        "0a1b2c3d4e5f6a7b",
+        "abc",
+    ]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(400)]
     found = by_id(find_secrets(numbered(shuffling_spark, texts)))
@@ -54,8 +69,11 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     copied, own = "Zq8Lm3Rt7Vx1Kp5Nw9Bc2Hd", "Jf4Gs6Yu0Ea8Tn2Mo7Ci3Xb"
     rows = [(number, f"token={copied} and {copied[::-1]}", "en", f"owner {number % 3}") for number in range(6)]
     rows += [(number, f"use {own}", "en", "owner 0") for number in (6, 7, 7)]
-    rows += [(8, "password: changeme1", "en", None), (9, "secret=k3v9q1zt", "en", "a"), (10, "secret=k3v9q1zt", "en", None)]
-    found = {number: [(s.kind, s.owners, s.repositories, s.verdict) for s in row.secrets] for number, row in by_id(find_secrets(documents(spark, rows))).items()}
+    rows += [
+        (8, "password: changeme1", "en", None), (9, "secret=k3v9q1zt", "en", "a"), (10, "secret=k3v9q1zt", "en", None)
+    ]
+    scanned = by_id(find_secrets(documents(spark, rows)))
+    found = {number: [(secret.kind, *secret[-3:]) for secret in row.secrets] for number, row in scanned.items()}
     assert found[0] == [("assign", 3, 6, "example")]
     assert found[7] == [("opaque", 1, 2, "live")]
     assert found[8] == [("assign", 1, 1, "placeholder")]

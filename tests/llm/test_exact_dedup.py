@@ -21,7 +21,10 @@ def test_recipes_and_the_store_give_back_every_text(odd_docs):
 
 def test_an_insertion_leaves_the_other_chunks_as_they_were(spark):
     text = prose(1, words=5000)
-    before, after = (set(row[0]) for row in numbered(spark, [text, "New. " + text]).select(Chunking().chunks(F.col("text"))).collect())
+    before, after = (
+        set(row[0])
+        for row in numbered(spark, [text, "New. " + text]).select(Chunking().chunks(F.col("text"))).collect()
+    )
     assert len(before) > 15 and len(before - after) <= 1
 
 
@@ -45,7 +48,9 @@ def test_one_row_of_each_odd_text_stays_with_all_its_columns(odd_docs):
 
 def test_rows_that_differ_only_in_other_columns_are_chosen_repeatably(spark):
     rows = [(1, "same", "en", "b"), (1, "same", "en", "a")]
-    assert rows_of(drop_exact_copies(documents(spark, rows))) == rows_of(drop_exact_copies(documents(spark, rows[::-1])))
+    assert rows_of(drop_exact_copies(documents(spark, rows))) == rows_of(
+        drop_exact_copies(documents(spark, rows[::-1]))
+    )
 
 
 def test_an_empty_table_stays_empty_and_no_python_runs(no_docs, odd_docs):

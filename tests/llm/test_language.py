@@ -19,7 +19,10 @@ DICTIONARIES = {"plain": prose(1, 3000).lower().encode(), "shifted": shifted(pro
 
 def test_held_out_documents_are_identified(spark, corpus_dir):
     found, rows = by_id(document_languages(spark, corpus_dir)), sample_rows(corpus_dir)
-    assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) and 0 <= row.score <= 1 for doc_id, row in found.items())
+    assert all(
+        row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) and 0 <= row.score <= 1
+        for doc_id, row in found.items()
+    )
     right = [found[row["doc_id"]].lang_pred == row["lang"] for row in rows if found[row["doc_id"]].held_out]
     assert sum(right) >= 0.97 * len(right) > 100
 

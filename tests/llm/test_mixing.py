@@ -44,7 +44,9 @@ def test_each_source_spends_its_budget_evenly_over_its_documents(shuffling_spark
         uses = Counter(row.document.doc_id for row in own)
         counts = [uses[row[0]] for row in ROWS if row[3] == source]
         assert sum(row.n_tokens for row in own) == pytest.approx(own[0].weight * budget * total, abs=10)
-        assert sum(row.n_tokens for row in own if row.position < 0.5) == pytest.approx(own[0].weight * budget * total / 2, abs=10)
+        assert sum(row.n_tokens for row in own if row.position < 0.5) == pytest.approx(
+            own[0].weight * budget * total / 2, abs=10
+        )
         assert max(counts) - min(counts) <= 1 and max(counts) <= 4
 
 

@@ -45,7 +45,9 @@ def write_unigram_model(path, scores: dict[str, float]) -> str:
 
     pieces = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
     pieces += [piece(text, score, 1) for text, score in scores.items()]
-    unigram_with_byte_fallback, keeping_spaces = field(2, b"\x18\x01\x98\x02\x01"), field(3, field(1, b"identity") + b"\x20\x00")
+    unigram_with_byte_fallback, keeping_spaces = field(2, b"\x18\x01\x98\x02\x01"), field(
+        3, field(1, b"identity") + b"\x20\x00"
+    )
     path.write_bytes(b"".join([*pieces, unigram_with_byte_fallback, keeping_spaces]))
     return str(path)
 
@@ -73,7 +75,9 @@ def test_the_n_best_of_whole_texts_match_a_plain_table_of_scores(spark, model_fi
 
 
 def test_the_corpus_decodes_exactly_and_is_as_compact_as_by_merging(spark, corpus_dir, model_file):
-    encoded, texts = piece_segmentations(spark, corpus_dir), {row["doc_id"]: row["text"] for row in sample_rows(corpus_dir)}
+    encoded, texts = piece_segmentations(spark, corpus_dir), {
+        row["doc_id"]: row["text"] for row in sample_rows(corpus_dir)
+    }
     assert rows_of(decode(encoded, model_file)) == Counter(texts.items())
     found, merged = by_id(encoded).values(), SentencePieceProcessor(model_file).encode(list(texts.values()))
     assert all(row.lossless for row in found)
@@ -89,5 +93,7 @@ def test_odd_rows_round_trip(odd_docs, no_docs, model_file, n_best):
 
 
 def test_nulls_control_ids_and_stray_bytes_decode(spark, model_file):
-    encoded = spark.createDataFrame([(1, None), (2, [1, None, 2]), (3, [3 + 0xFF])], "doc_id long, token_ids array<long>")
+    encoded = spark.createDataFrame(
+        [(1, None), (2, [1, None, 2]), (3, [3 + 0xFF])], "doc_id long, token_ids array<long>"
+    )
     assert rows_of(decode(encoded, model_file)) == {(1, ""): 1, (2, ""): 1, (3, "�"): 1}

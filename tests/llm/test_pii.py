@@ -40,7 +40,9 @@ def plain_spans(text: str) -> list[tuple]:
 
 
 def test_spans_match_plain_patterns_on_random_fragments():
-    parts = ["a", "b.c", "@", "@d.e", ".", "_", "+", "+1", "-", " ", "(", "é", "12.", "007.", "256", "4111", "1111", "0"]
+    parts = [
+        "a", "b.c", "@", "@d.e", ".", "_", "+", "+1", "-", " ", "(", "é", "12.", "007.", "256", "4111", "1111", "0"
+    ]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=50)) for _ in range(5000)]
     assert list(map(personal_spans, texts)) == list(map(plain_spans, texts))
@@ -77,7 +79,9 @@ def test_hidden_terms_match_mutual_information_by_plain_loops(shuffling_spark, p
     draw, docs = random.Random(2), []
     for _ in range(300):
         people = draw.sample(range(25), draw.choice([0, 0, 1, 2]))
-        terms = {f"w{draw.randrange(150)}" for _ in range(3)} | {f"w{3 * person + draw.randrange(3)}" for person in people}
+        terms = {f"w{draw.randrange(150)}" for _ in range(3)} | {
+            f"w{3 * person + draw.randrange(3)}" for person in people
+        }
         docs.append((terms, {f"p{person}@mail.example" for person in people}))
     alone = Counter(item for terms, entities in docs for item in terms | entities)
     together = Counter((term, entity) for terms, entities in docs for term in terms for entity in entities)

@@ -41,21 +41,37 @@ def test_overlapping_and_distant_repeats_are_counted_exactly(spark):
     draw = random.Random(1)
     texts = ["".join(draw.choices(["a ", "b ", "b\n", "\n"], k=draw.randint(0, 90))) for _ in range(200)]
     texts += ["a " * count for count in (7, 8, 9)]
-    assert rows_of(quality_verdicts(numbered(spark, texts)), *MEASURES) == Counter(map(plain_measures, range(203), texts))
+    assert rows_of(quality_verdicts(numbered(spark, texts)), *MEASURES) == Counter(
+        map(plain_measures, range(203), texts)
+    )
 
 
 @pytest.mark.parametrize(
     ("counts", "reference", "distance"),
-    [([1, 3], [2, 6], 0), ([5, 0], [0, 2], 1), ([1, 0], [1, 1], math.sqrt(1.5 - 0.75 * math.log2(3))), ([0, 0], [1, 1], None)],
+    [
+        ([1, 3], [2, 6], 0),
+        ([5, 0], [0, 2], 1),
+        ([1, 0], [1, 1], math.sqrt(1.5 - 0.75 * math.log2(3))),
+        ([0, 0], [1, 1], None),
+    ],
 )
 def test_distances_worked_by_hand(spark, counts, reference, distance):
-    assert spark.range(1).select(jensen_shannon_distance(F.lit(counts), F.lit(reference))).first()[0] == pytest.approx(distance)
+    assert spark.range(1).select(
+        jensen_shannon_distance(F.lit(counts), F.lit(reference))
+    ).first()[0] == pytest.approx(distance)
 
 
 def test_junk_diverges_unless_a_guard_skips_the_test(spark):
     words = prose(100, words=200).split()
     menu = " | ".join(word for word in words if len(word) > 4)
-    cases = [(prose(100), "en"), (prose(101).upper(), "en"), (menu, "en"), (menu, None), (menu, "rare"), (prose(102, 30), "en")]
+    cases = [
+        (prose(100), "en"),
+        (prose(101).upper(), "en"),
+        (menu, "en"),
+        (menu, None),
+        (menu, "rare"),
+        (prose(102, 30), "en"),
+    ]
     rows = [(number, *case) for number, case in enumerate([*cases, *((prose(seed), "en") for seed in range(60))])]
     verdicts = by_id(quality_verdicts(documents(spark, rows)))
     assert [number for number, row in sorted(verdicts.items()) if not row.kept] == [1, 2]

@@ -14,7 +14,9 @@ from tillhouse.llm.simhash import drop_near_copies, near_copies, near_links
 
 
 def plain_fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    words = re.findall(
+        r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    )
     shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
     hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
@@ -29,7 +31,9 @@ def groups_of(nodes, links) -> dict:
 
 
 def plain_groups(prints, distance: int = 3) -> dict:
-    return groups_of(prints, ((a, b) for a, b in combinations(set(prints), 2) if ((a ^ b) % 2**64).bit_count() <= distance))
+    return groups_of(
+        prints, ((a, b) for a, b in combinations(set(prints), 2) if ((a ^ b) % 2**64).bit_count() <= distance)
+    )
 
 
 def test_groups_match_a_comparison_of_all_pairs(spark, corpus_dir, tmp_path):

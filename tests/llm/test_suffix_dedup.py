@@ -34,7 +34,9 @@ def plain_results(rows: list[tuple], window: int = 50) -> Counter:
 
 
 def results_of(frame) -> Counter:
-    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in frame.collect())
+    return Counter(
+        (row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in frame.collect()
+    )
 
 
 @settings(deadline=None, max_examples=300, database=None)
@@ -49,7 +51,9 @@ def test_suffix_arrays_and_common_prefixes_match_sorting(text):
 def test_the_audit_columns_match_a_dictionary_of_all_windows(spark, corpus_dir):
     expected = Counter(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in plain_results([(row["doc_id"], row["text"]) for row in sample_rows(corpus_dir)])
+        for doc_id, size, spans, kept in plain_results(
+            [(row["doc_id"], row["text"]) for row in sample_rows(corpus_dir)]
+        )
     )
     assert rows_of(repeated_passages(spark, corpus_dir)) == expected
 

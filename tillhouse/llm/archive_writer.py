@@ -53,7 +53,8 @@ def write_packages(
     records = pages.select("page_id", "url", whole_text("html").cast("binary").alias("payload"))
     records = records.withColumns({"record_id": record_id, "sha256": F.sha2("payload", 256)})
 
-    digests = materialize(records.where(F.length("payload") >= min_revisit_bytes).select("sha256", "page_id", "record_id"))
+    large = records.where(F.length("payload") >= min_revisit_bytes)
+    digests = materialize(large.select("sha256", "page_id", "record_id"))
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id")).record_id
     groups = digests.groupBy("sha256").agg(first.alias("response_id"), F.count("*").alias("pages"))
     repeated = materialize(groups.where(F.col("pages") > 1).drop("pages"))
@@ -73,8 +74,9 @@ def _write_partition(
         name = f"{uuid.uuid4().hex}.wacz"
         store, inner = locate(folder)
         store.create_dir(inner)
-        with store.open_output_stream(f"{inner}/{name}", buffer_size=2**20) as stream, zipfile.ZipFile(stream, "w") as package:
-            _fill(package, chain([first], pages), time, package_bytes, level)
+        with store.open_output_stream(f"{inner}/{name}", buffer_size=2**20) as stream:
+            with zipfile.ZipFile(stream, "w") as package:
+                _fill(package, chain([first], pages), time, package_bytes, level)
         yield pa.record_batch({"package": [f"{folder}/{name}"]})
 
 

@@ -26,7 +26,12 @@ class Detector:
 
 
 BASE_DETECTORS = (
-    Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
+    Detector(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=8,
+        value_group=2,
+    ),
     Detector("access", r"AKIA[A-Z0-9]{12,}"),
     Detector("hex", r"[0-9a-f]{32,}"),
 )
@@ -80,16 +85,19 @@ def find_secrets(
     judged = lookup(candidates, ownership(candidates), "value_sha256", "inner").withColumn("verdict", verdict)
     reported = judged.where((F.col("kind") != _OPAQUE.kind) | (F.col("verdict") == "live"))
     secret = F.struct("kind", "start", "end", "value_sha256", "owners", "repositories", "verdict").alias("secret")
-    listed = reported.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "order", secret))).alias("found"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "order", secret)))
+    listed = reported.groupBy("row").agg(in_order.alias("found"))
     secrets = F.coalesce(F.col("found.secret"), F.array())
     return scanned.join(listed, "row", "left").select("doc_id", secrets.alias("secrets"))
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """Per ``value_sha256``, its distinct ``owners`` and ``repositories``. Each step pre-aggregates, so no value is hot."""
+    """Per ``value_sha256``, its distinct ``owners`` and ``repositories``. Every step pre-aggregates."""
     places = candidates.select("value_sha256", "owner", "repository").distinct()
     per_owner = places.groupBy("value_sha256", "owner").agg(F.count("*").alias("repositories"))
-    return per_owner.groupBy("value_sha256").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    return per_owner.groupBy("value_sha256").agg(
+        F.count("*").alias("owners"), F.sum("repositories").alias("repositories")
+    )
 
 
 def _matches(text: Column, order: int, detector: Detector) -> Column:

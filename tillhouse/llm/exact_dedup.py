@@ -88,9 +88,10 @@ def exact_copies(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """
     recipe = verified(docs, chunking).recipe(whole_text())
     # The row numbers are written down with the recipes, so a later retry cannot change them.
-    row = F.monotonically_increasing_id()
-    recipes = materialize(docs.select("doc_id", row.alias("row"), text_sha256().alias("text_sha256"), recipe.alias("recipe")))
-    groups = recipes.groupBy("recipe").agg(F.max(F.struct("doc_id", "row")).alias("keeper"), F.count("*").alias("group_size"))
+    identity = "doc_id", F.monotonically_increasing_id().alias("row"), text_sha256().alias("text_sha256")
+    recipes = materialize(docs.select(*identity, recipe.alias("recipe")))
+    keeper = F.max(F.struct("doc_id", "row"))
+    groups = recipes.groupBy("recipe").agg(keeper.alias("keeper"), F.count("*").alias("group_size"))
     return lookup(recipes, groups, "recipe", "inner").select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),

@@ -56,7 +56,10 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its secrets, and how many look live or are examples. Sources stand for owners, documents for repositories."""
+    """Per document, its secrets and how many of them look live or are examples.
+
+    Sources stand for owners, and documents for repositories.
+    """
 
     def judged(verdict: str) -> Column:
         return F.size(F.filter("secrets", lambda secret: secret.verdict == verdict)).cast("long").alias(f"n_{verdict}")

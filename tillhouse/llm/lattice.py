@@ -86,7 +86,8 @@ class Lattice:
             slots = slots - self._last_length[slots]
             slots = slots[self._symbols[slots] != _SEPARATOR]
         ends = np.flatnonzero(ends_piece)
-        return pa.ListArray.from_arrays(np.searchsorted(ends, self._origins), self._pieces[self._last_length[ends] - 1, ends])
+        ids = self._pieces[self._last_length[ends] - 1, ends]
+        return pa.ListArray.from_arrays(np.searchsorted(ends, self._origins), ids)
 
     def n_best(self, first: int, stop: int, paths: int) -> Iterator[tuple[int, list[list[int]]]]:
         """The best paths through a run of strings, in order: the score below the best, and the ids per string.
@@ -113,7 +114,7 @@ class Lattice:
             del agenda[paths:]
 
     def _viterbi(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per slot the scores of the two best paths from its string's start, and the length of the best one's last piece."""
+        """Per slot the scores of the two best paths to it, and the length of the best one's last piece."""
         best, second = np.zeros(len(self._symbols), np.int64), np.full(len(self._symbols), _IMPOSSIBLE)
         last_length = np.zeros(len(self._symbols), np.int64)
         all_lengths, slots = np.arange(1, len(self._pieces) + 1)[:, None], self._origins[:-1] + 1
@@ -144,7 +145,7 @@ def _scores(stored: np.ndarray, pieces: list[int]) -> np.ndarray:
 
 
 def _matches(vocabulary: Vocabulary, symbols: np.ndarray) -> np.ndarray:
-    """At ``[n - 1, slot]`` the piece of ``n`` bytes that ends in the slot, found by walking the trie from all slots at once."""
+    """At ``[n - 1, slot]`` the piece of ``n`` bytes that ends there. The trie is walked from all slots at once."""
     rows, spelt = [], symbols == _SEPARATOR
     slots, nodes = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
     while len(slots):

@@ -29,7 +29,13 @@ _IDS = pa.list_(pa.int32())
 _EDITS = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "token_ids": _IDS}))
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": _EDITS}))
 _ENCODED = pa.schema(
-    {"doc_id": pa.int64(), "token_ids": _IDS, "score": pa.float64(), "alternatives": _ALTERNATIVES, "lossless": pa.bool_()}
+    {
+        "doc_id": pa.int64(),
+        "token_ids": _IDS,
+        "score": pa.float64(),
+        "alternatives": _ALTERNATIVES,
+        "lossless": pa.bool_(),
+    }
 )
 
 
@@ -116,7 +122,8 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array, n_best: int) -> list[pa.Arr
     lattice = Lattice(vocabulary, *unpack_binary(units.take(codes[chosen])))
     chosen_bounds = np.searchsorted(chosen, text_bounds)
     text_starts = np.repeat(token_ids.offsets.to_numpy()[:-1], np.diff(chosen_bounds))
-    usual = list(zip((in_order.offsets.to_numpy()[chosen] - text_starts).tolist(), paths.take(codes[chosen]).to_pylist()))
+    first_tokens = in_order.offsets.to_numpy()[chosen] - text_starts
+    usual = list(zip(first_tokens.tolist(), paths.take(codes[chosen]).to_pylist()))
 
     def alternatives(total: int, first: int, stop: int) -> list[tuple]:
         found = []

@@ -158,8 +158,11 @@ def _revealing_uses(docs: DataFrame, exposed: DataFrame, policy: DisclosurePolic
     suspects = materialize(suspects.where(F.col("count") >= least_share * F.col("with_term")).drop("count"))
     suspect_uses = materialize(lookup(uses, suspects, "term", "inner"))
 
-    meetings = suspect_uses.join(_mentions(exposed, policy), "row").groupBy("entity", "with_entity", "term", "with_term")
-    meetings = meetings.agg(F.count("*").alias("with_both"), F.count_distinct("text_hash").alias("support"))
+    meetings = (
+        suspect_uses.join(_mentions(exposed, policy), "row")
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.count("*").alias("with_both"), F.count_distinct("text_hash").alias("support"))
+    )
     information = F.log(total / F.col("with_entity"))
     mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
     reveals = (information > 0) & (mutual_information >= policy.max_disclosure * information)
@@ -175,7 +178,8 @@ def _mentions(exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     value = F.explode(_per_row(_entities, _STRINGS, F.col("text"))).alias("value")
     found = exposed.select("row", F.xxhash64("text").alias("text_hash"), value)
     found = materialize(found.withColumn("value", F.sha2("value", 256)))
-    entities = found.groupBy("value").agg(F.bit_xor(F.xxhash64("row")).alias("entity"), F.count("*").alias("with_entity"))
+    same_rows = F.bit_xor(F.xxhash64("row"))
+    entities = found.groupBy("value").agg(same_rows.alias("entity"), F.count("*").alias("with_entity"))
     frequent = entities.where(F.col("with_entity") >= policy.min_support)
     return lookup(found, frequent, "value", "inner").drop("value").distinct()
 

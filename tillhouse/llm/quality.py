@@ -55,7 +55,7 @@ class QualityRules:
 
 
 def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
-    """The distance between two histograms over the same bins: 0 if proportional, 1 if disjoint, null if one is empty."""
+    """The distance between two histograms: 0 if proportional, 1 if disjoint, and null if one is empty."""
 
     def shares(histogram: Column) -> Column:
         return let(_sum(histogram), lambda total: F.transform(histogram, lambda count: F.try_divide(count, total)))
@@ -208,7 +208,8 @@ def _with_repeat_words(rows: DataFrame) -> DataFrame:
         return (F.get(windows, index - 1).hash == window.hash) | (F.get(windows, index + 1).hash == window.hash)
 
     def words_covered(starts: Column) -> Column:
-        return _sum(F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(_WINDOW_WORDS))))
+        gaps = F.transform(starts, lambda start, index: F.get(starts, index + 1) - start)
+        return _sum(F.transform(gaps, lambda gap: F.least(gap, F.lit(_WINDOW_WORDS))))
 
     count = let(F.sort_array(F.filter(windows, has_twin).start), words_covered)
     return rows.withColumn("n_repeat_words", F.coalesce(count, F.lit(0)).cast("long")).drop("windows")

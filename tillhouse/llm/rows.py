@@ -29,6 +29,7 @@ def keep_one_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     rest = F.to_json(F.struct("*").dropFields("text"))
     keyed = docs.withColumn(key, F.concat_ws(":", "doc_id", text_sha256()))
     # Spark applies the limit of one row per key before the shuffle too, so a much-repeated row burdens no task.
-    single = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(rest))).where(F.col(place) == 1)
+    number = F.row_number().over(Window.partitionBy(key).orderBy(rest))
+    single = keyed.withColumn(place, number).where(F.col(place) == 1)
     wanted = chosen.select(F.concat_ws(":", "doc_id", "text_sha256").alias(key))
     return single.join(wanted, key, "left_semi").drop(key, place)

@@ -122,7 +122,8 @@ def _segments(count: int) -> Column:
     """Each segment of ``fingerprint``: the ``mask`` of its bits, and its ``value`` left in place."""
     cuts = [_BITS * index // count for index in range(count + 1)]
     masks = [_signed(2**stop - 2**start) for start, stop in pairwise(cuts)]
-    return F.array(*(F.struct(mask.alias("mask"), mask.bitwiseAND(F.col("fingerprint")).alias("value")) for mask in masks))
+    bits = F.col("fingerprint")
+    return F.array(*(F.struct(mask.alias("mask"), mask.bitwiseAND(bits).alias("value")) for mask in masks))
 
 
 def _block(value: str, number: Column) -> Column:
@@ -150,12 +151,15 @@ def _block_pairs(value_pairs: DataFrame) -> DataFrame:
     rows = value_pairs.withColumn("left_number", F.explode(F.sequence(F.lit(0), F.col("left_blocks") - 1)))
     first = F.when(F.col("left_value") == F.col("right_value"), F.col("left_number")).otherwise(0)
     rows = rows.withColumn("right_number", F.explode(F.sequence(first, F.col("right_blocks") - 1)))
-    return rows.select(*(_block(f"{side}_value", F.col(f"{side}_number")).alias(f"{side}_block") for side in ("left", "right")))
+    return rows.select(
+        *(_block(f"{side}_value", F.col(f"{side}_number")).alias(f"{side}_block") for side in ("left", "right"))
+    )
 
 
 def _verified_forest(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        (left, left_bounds), (right, right_bounds) = ((side.values.to_numpy(), side.offsets.to_numpy()) for side in batch.columns)
+        left, right = (side.values.to_numpy() for side in batch.columns)
+        left_bounds, right_bounds = (side.offsets.to_numpy() for side in batch.columns)
         left_sizes, right_sizes = np.diff(left_bounds), np.diff(right_bounds)
         for part in bounded_slices(left_sizes * right_sizes, _COMPARISONS_AT_ONCE):
             partners = np.repeat(right_sizes[part], left_sizes[part])

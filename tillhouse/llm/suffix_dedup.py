@@ -170,7 +170,8 @@ class _Fragments:
         pieces = np.where(sharing == _UNIQUE, 0, -(-slab.windows // limits))
         runs = np.repeat(np.arange(len(pieces)), pieces)
         skipped = ranges(np.zeros_like(pieces), pieces) * limits[runs]
-        self._starts, self._windows = slab.starts[runs] + skipped, np.minimum(slab.windows[runs] - skipped, limits[runs])
+        self._starts = slab.starts[runs] + skipped
+        self._windows = np.minimum(slab.windows[runs] - skipped, limits[runs])
         documents = np.searchsorted(slab.bounds, self._starts, side="right") - 1
         self._owners = slab.ids.fill_null(_NO_OWNER).to_numpy()[documents]
 
@@ -280,12 +281,14 @@ def _answered(messages: DataFrame, topic: str, record: np.dtype, answer: Callabl
 
 def _received(answers: pa.Table, topic: str) -> np.ndarray:
     """The bytes of a slab's answers on a topic, in the order of its questions."""
-    return np.frombuffer(b"".join(_unpacked(answers.filter(pc.equal(answers["topic"], topic)).sort_by("bucket"))), np.uint8)
+    messages = answers.filter(pc.equal(answers["topic"], topic)).sort_by("bucket")
+    return np.frombuffer(b"".join(_unpacked(messages)), np.uint8)
 
 
 def _packed(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
     compressor = zstandard.ZstdCompressor(level=1)
-    return pa.array([compressor.compress(records[start:stop].tobytes()) for start, stop in pairwise(bounds)], pa.binary())
+    parts = (records[start:stop].tobytes() for start, stop in pairwise(bounds))
+    return pa.array(map(compressor.compress, parts), pa.binary())
 
 
 def _unpacked(messages: pa.Table) -> list[bytes]:

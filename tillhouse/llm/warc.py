@@ -36,9 +36,10 @@ def payload_digest(payload: bytes) -> str:
 
 def format_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """A record as a gzip member of its own, so that it can be read alone. Null fields are left out."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
     packer = zlib.compressobj(level, wbits=GZIP_WINDOW)
-    return packer.compress("\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE) + packer.flush()
+    return packer.compress(head + _BLANK_LINE + block + _BLANK_LINE) + packer.flush()
 
 
 def parse_record(data: bytes) -> Record:

@@ -42,7 +42,8 @@ def read_members(file: pa.NativeFile) -> Iterator[Member]:
         name = directory[name_start:extra_start].decode("utf-8" if flags & _UTF8_NAME else "cp437")
         if flags & _ENCRYPTED:
             raise ValueError(f"the ZIP member {name} is encrypted")
-        _, stored_size, header = _widened([full_size, stored_size, header], directory[extra_start : extra_start + lengths[1]])
+        extra = directory[extra_start : extra_start + lengths[1]]
+        _, stored_size, header = _widened([full_size, stored_size, header], extra)
         # The data follows the local header, whose extra field may differ in length from the central one.
         local_lengths = _unpack(_LOCAL_HEADER, file.read_at(_LOCAL_HEADER[1].size, header))
         yield Member(name, method, header + _LOCAL_HEADER[1].size + sum(local_lengths), stored_size)
