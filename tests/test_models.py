@@ -67,12 +67,12 @@ def purchases_in(folder: str) -> pd.DataFrame:
     return lines.merge(known, on="order_id")
 
 
-@fitted_on(return_risk_model, "patterned", "sf0.01")
+@fitted_on(return_risk_model, "patterned", "sf0.01", "sf0.1")
 def test_return_risk_ranks_and_is_calibrated_on_later_orders(predictions, folders, model, exports):
     scored, orders = predictions(model=model, exports=exports), table_of("fct_orders", folders[exports])
     later = orders[orders.order_date >= "2026-05-01"]
     assert_same_rows(zip(scored.order_id, scored.was_returned), zip(later.order_id, later.return_count > 0))
-    assert roc_area(scored.was_returned, scored.return_probability) >= 0.65
+    assert roc_area(scored.was_returned, scored.return_probability) >= (0.70 if exports == "sf0.1" else 0.65)
     assert scored.return_probability.mean() == pytest.approx(scored.was_returned.mean(), abs=0.03)
 
 

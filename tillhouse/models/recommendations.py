@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import or_zero, ratio
-from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.running import running_totals
@@ -16,34 +15,43 @@ from tillhouse.session import concurrently
 from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.sources.scratch import materialize, materialize_all
 
-# A rule needs this many baskets, and must raise the chance of its product by this much.
-_MIN_BASKETS = 3
-_MIN_GAIN = 0.02
 # Added to the counts behind a rule and behind a customer's taste, so that thin evidence weighs little.
 _SHRINKAGE = 5
+# A larger basket is dealt into several rows of about this length, so that no task sorts all of it.
+_ROW_LENGTH = 1000
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, train_before: date = date(2026, 6, 1), list_length: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    train_before: date = date(2026, 6, 1),
+    list_length: int = 10,
+    reach: int = 3,
+    rules_per_product: int = 3,
 ) -> DataFrame:
     """Recommend to each customer products that they have not bought, learned from all earlier purchases."""
     retail = open_retail(spark, data_dir)
     earlier = retail.orders("customer_id", "order_date").where(day_of("order_date") < train_before)
     orders = lookup(earlier, retail.keys(CUSTOMERS), "customer_id", "left_semi", keys_from=retail.bronze(ORDERS))
     purchases = lookup(retail.lines(), orders, "order_id", "inner", keys_from=retail.bronze(ORDER_ITEMS))
-    return recommend(materialize(purchases.select("customer_id", "order_id", "product_id")), list_length)
+    purchases = materialize(purchases.select("customer_id", "order_id", "product_id"))
+    return recommend(purchases, list_length, reach, rules_per_product)
 
 
-def recommend(purchases: DataFrame, list_length: int) -> DataFrame:
+def recommend(purchases: DataFrame, list_length: int, reach: int = 3, rules_per_product: int = 3) -> DataFrame:
     """Each customer's best-scoring products among those that they have not bought.
 
     A product's score is its share of all purchases, plus the mean gain of the rules that lead to
     it from the customer's own products. A product that no rule leads to can only make the list
     by being among the most popular ones left, so the exact best are found without scoring every
-    product for every customer.
+    product for every customer. All work is in proportion to the purchases, however large a basket is.
+
+    Args:
+        reach: A basket is laid out in a random order, and each product learns from this many on either side.
+        rules_per_product: The size of the model: how many of a product's strongest rules it holds.
     """
     (owned, chart), rules = concurrently(
-        purchases.sparkSession, [lambda: _ownership(purchases), lambda: _rules(purchases)]
+        purchases.sparkSession, [lambda: _ownership(purchases), lambda: _rules(purchases, reach, rules_per_product)]
     )
     owned_marks = owned.select("customer_id", "product_id", F.lit(True).alias("is_owned"))
     candidates = (
@@ -69,18 +77,26 @@ def _ownership(purchases: DataFrame) -> list[DataFrame]:
     return materialize_all(lookup(owned, customers, "customer_id"), chart)
 
 
-def _rules(purchases: DataFrame) -> DataFrame:
-    """By how much (``gain``) having ``product_id`` in a basket raises the chance of ``leads_to``."""
-    baskets = Baskets(purchases, "order_id", "product_id")
-
-    def rule(source: str, target: str) -> Column:
-        confidence = F.col("pair_count") / (F.col(f"baskets_{source}") + _SHRINKAGE)
-        gain = confidence - ratio(f"baskets_{target}", F.lit(baskets.count))
-        ends = F.col(f"item_{source}").alias("product_id"), F.col(f"item_{target}").alias("leads_to")
-        return F.struct(*ends, gain.alias("gain"))
-
-    both_ways = baskets.frequent_pairs(_MIN_BASKETS).select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-    return materialize(both_ways.where(F.col("gain") >= _MIN_GAIN))
+def _rules(purchases: DataFrame, reach: int, per_product: int) -> DataFrame:
+    """By how much (``gain``) having ``product_id`` in a basket raises the chance of ``leads_to`` beside it."""
+    members = materialize(purchases.select("order_id", "product_id").distinct())
+    sizes, popularity = materialize_all(*(members.groupBy(key).count() for key in ("order_id", "product_id")))
+    draw = F.xxhash64("order_id", "product_id")
+    row = Window.partitionBy("order_id", F.pmod(draw, F.ceil(F.col("count") / _ROW_LENGTH))).orderBy(draw)
+    context = F.array(*(F.lag("product_id", step).over(row) for step in range(-reach, reach + 1) if step))
+    beside = lookup(members, sizes, "order_id").withColumn("context", context)
+    companions = beside.select("product_id", F.explode(F.array_compact("context")).alias("leads_to"))
+    seen = materialize(companions.groupBy("product_id", "leads_to").count())
+
+    with_source = lookup(seen, popularity.toDF("product_id", "source_baskets"), "product_id")
+    with_both = lookup(with_source, popularity.toDF("leads_to", "target_baskets"), "leads_to", keys_from=seen)
+    # Any two products may meet once by chance, so the first meeting is no evidence.
+    confidence = (F.col("count") - 1) / (F.col("source_baskets") + _SHRINKAGE)
+    gain = confidence - ratio("target_baskets", F.lit(sizes.count()))
+    gains = with_both.select("product_id", "leads_to", gain.alias("gain"))
+    strength = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("gain"), "leads_to"))
+    strongest = gains.where(F.col("gain") > 0).withColumn("place", strength).where(F.col("place") <= per_product)
+    return materialize(strongest.drop("place"))
 
 
 def _most_popular_left(owned: DataFrame, chart: DataFrame, list_length: int) -> DataFrame:

@@ -8,6 +8,7 @@ the catalogue. So the work is arranged as follows, with no effect on any count:
 * The largest baskets are never expanded. Each item carries one bit per such basket, and a set
   is in as many of them as its items have bits in common. Fewer are set aside than a set needs
   to be frequent, so every frequent set still turns up in some other basket.
+* To count neighbours, items that are in the very same baskets are expanded as one.
 * Other large baskets are cut into tiles of bounded size, which spread over the cluster.
 * PageRank passes scores through the baskets themselves and forms no pairs at all.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.operators.frames import stack
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, repeated_lookups
 from tillhouse.sources.scratch import materialize, materialize_all
 
 _MASK_BITS = 63
@@ -79,16 +80,20 @@ class Baskets:
     def neighbour_counts(self, set_aside: int = 8) -> DataFrame:
         """``item`` and ``neighbour_count``, the number of other items with which it shares a basket."""
         items, members = self._set_aside_largest(set_aside)
-        marked = lookup(members, items.select("item", "mask"), "item", "inner", keys_from=self._members)
-        only_elsewhere = _partners(marked, []).where(F.col("mask") == 0).select("lower_item", "item").distinct()
-        listed = only_elsewhere.select(F.explode(F.array("lower_item", "item")).alias("item")).groupBy("item").count()
+        kinds = materialize(items.groupBy("kind", "mask").agg(F.min("item").alias("item"), F.count("*").alias("alike")))
+        marked = lookup(members, kinds.select("item", "mask", "alike"), "item", "inner", keys_from=self._members)
+        only_elsewhere = _partners(marked, [], "alike").where(F.col("mask") == 0).drop("basket", "slots").distinct()
+        both_ways = only_elsewhere.selectExpr("stack(2, item, lower_alike, lower_item, alike) AS (item, count)")
+        listed = both_ways.groupBy("item").agg(F.sum("count").alias("count"))
+        per_kind = kinds.join(listed, "item", "left").select("kind", "alike", "count")
 
         # Items with equal bits have the same neighbours in the baskets set aside: 2 ** set_aside cases at most.
         classes = dict(items.where(F.col("mask") != 0).groupBy("mask").count().collect())
         reach = {mask: sum(n for other, n in classes.items() if other & mask) - 1 for mask in classes}
         reached = F.create_map(*(F.lit(n).cast("bigint") for entry in {0: 0, **reach}.items() for n in entry))
-        neighbours = or_zero("count") + reached[F.col("mask")]
-        return items.join(listed, "item", "left").select("item", neighbours.alias("neighbour_count"))
+        of_own_kind = F.when(F.col("mask") == 0, F.col("alike") - 1).otherwise(0)
+        neighbours = or_zero("count") + reached[F.col("mask")] + of_own_kind
+        return lookup(items, per_kind, "kind").select("item", neighbours.alias("neighbour_count"))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """``item``, ``strength`` and ``score`` in the graph whose weights are the baskets two items share.
@@ -105,34 +110,40 @@ class Baskets:
         floor = 1 / max(node_count, 1)
         scores = nodes.withColumn("score", F.lit(floor))
         sent = ratio("score", "strength")
-        for _ in range(iterations):
-            floor = (1 - damping + damping * idle_count * floor) / max(node_count, 1)
-            given = lookup(shared, scores.select("item", sent.alias("sent")), "item", "inner")
-            pools = given.groupBy("basket").agg(F.sum("sent").alias("pool"))
-            drawn = lookup(shared, pools, "basket", "inner").groupBy("item").agg(F.sum("pool").alias("drawn"))
-            inflow = or_zero(F.col("drawn") - F.col("baskets") * sent, "double")
-            scores = materialize(
-                scores.join(drawn, "item", "left").withColumn("score", floor + damping * inflow).drop("drawn")
-            )
+        with repeated_lookups(shared, "item") as by_item, repeated_lookups(shared, "basket") as by_basket:
+            for _ in range(iterations):
+                floor = (1 - damping + damping * idle_count * floor) / max(node_count, 1)
+                given = by_item(scores.select("item", sent.alias("sent")))
+                pools = given.groupBy("basket").agg(F.sum("sent").alias("pool"))
+                drawn = by_basket(pools).groupBy("item").agg(F.sum("pool").alias("drawn"))
+                inflow = or_zero(F.col("drawn") - F.col("baskets") * sent, "double")
+                scores = materialize(
+                    scores.join(drawn, "item", "left").withColumn("score", floor + damping * inflow).drop("drawn")
+                )
         return scores.select("item", "strength", "score")
 
     def _set_aside_largest(self, at_most: int) -> tuple[DataFrame, DataFrame]:
-        """Each item's ``basket_count`` and ``mask``, and the other baskets' members with their ``slots``."""
+        """Each item's ``basket_count``, ``mask`` and ``kind``, and the other baskets' members with their ``slots``.
+
+        Items are of one kind, a 128-bit hash, if they are in the very same baskets.
+        """
         large = self._sizes.where(F.col("size") > self._tile_size)
         largest = [row.basket for row in large.orderBy(F.desc("size"), "basket").take(at_most)]
         bit = F.coalesce(*(F.when(F.col("basket") == basket, 1 << i) for i, basket in enumerate(largest)), F.lit(0))
+        kind = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (0, 1)))
         items = self._members.groupBy("item").agg(
-            F.count("*").alias("basket_count"), F.bit_or(bit.cast("bigint")).alias("mask")
+            F.count("*").alias("basket_count"), F.bit_or(bit.cast("bigint")).alias("mask"), kind.alias("kind")
         )
         slots = large.select("basket", F.ceil(F.col("size") / self._tile_size).cast("int").alias("slots"))
         items, slots = materialize_all(items, slots)
         return items, lookup(self._members.where(~F.col("basket").isin(largest)), slots, "basket").fillna({"slots": 1})
 
 
-def _partners(members: DataFrame, prefix: Sequence[str]) -> DataFrame:
+def _partners(members: DataFrame, prefix: Sequence[str], *carried: str) -> DataFrame:
     """Each ``lower_item`` and ``item`` that share a basket and a prefix, with the bits they have in common.
 
-    A basket's items are hashed into its slots, and each two slots meet in one tile.
+    A basket's items are hashed into its slots, and each two slots meet in one tile. The ``carried``
+    columns of both items come along, those of the lower one as ``lower_<name>``.
     """
     own_slot = F.pmod(F.xxhash64("item"), "slots").cast("int")
     each_slot = F.explode(F.sequence(F.lit(0), F.col("slots") - 1))
@@ -141,10 +152,10 @@ def _partners(members: DataFrame, prefix: Sequence[str]) -> DataFrame:
         *prefix,
         own_slot.alias("row"),
         each_slot.alias("column"),
-        F.col("item").alias("lower_item"),
-        F.col("mask").alias("lower_mask"),
+        *(F.col(name).alias(f"lower_{name}") for name in ("item", "mask", *carried)),
     )
     upper = members.select("*", each_slot.alias("row"), own_slot.alias("column"))
     met = lower.join(upper, ["basket", *prefix, "row", "column"]).where(F.col("lower_item") < F.col("item"))
     common_bits = F.col("lower_mask").bitwiseAND(F.col("mask"))
-    return met.select("basket", "slots", *prefix, "lower_item", "item", common_bits.alias("mask"))
+    both = [f"{side}{name}" for name in ("item", *carried) for side in ("lower_", "")]
+    return met.select("basket", "slots", *prefix, *both, common_bits.alias("mask"))

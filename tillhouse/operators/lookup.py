@@ -8,7 +8,8 @@ the other side comes straight out of an aggregation, as most dimensions here do.
 import math
 import operator
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
 
@@ -23,7 +24,7 @@ from tillhouse.sources.files import estimated_bytes, input_bytes
 _PROBE_BYTES = 32 * 2**10
 # A dimension of this many times the size of the facts has mostly rows that they cannot need.
 _FAR_LARGER = 20
-SALT = "_salt"
+_SALT = "_salt"
 
 
 def lookup(
@@ -52,17 +53,34 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(dimension):
-        return _join(facts, F.broadcast(dimension), keys, how, condition)
+        return plain_join(facts, F.broadcast(dimension), keys, how, condition)
     if (fact_bytes := input_bytes(facts)) <= _broadcast_limit(facts):
         if input_bytes(dimension) > _FAR_LARGER * fact_bytes:
             dimension = dimension.join(F.broadcast(facts.select(*keys).distinct()), keys, "left_semi")
-        return _join(facts, dimension, keys, how, condition)
+        return plain_join(facts, dimension, keys, how, condition)
 
     probed = facts if keys_from is None else keys_from
     if not hot_keys(probed, keys):
-        return _join(facts, dimension, keys, how, condition)
-    salts = salt_count(probed, keys)
-    return _join(with_salt(facts, salts), with_all_salts(dimension, salts), [*keys, SALT], how, condition).drop(SALT)
+        return plain_join(facts, dimension, keys, how, condition)
+    salts = _salt_count(probed, keys)
+    salted = _with_salt(facts, salts), _with_all_salts(dimension, salts)
+    return plain_join(*salted, [*keys, _SALT], how, condition).drop(_SALT)
+
+
+@contextmanager
+def repeated_lookups(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins ``facts`` to a dimension, for loops that do so with one dimension after another.
+
+    The facts are salted, shuffled and sorted once, and cached for the length of the block. What a lost
+    executor held of them is simply worked out again.
+    """
+    salts, keys = _salt_count(facts, [key]), [key, _SALT]
+    arranged = _with_salt(facts, salts).repartition(shuffle_partitions(facts.sparkSession), *keys)
+    cached = arranged.sortWithinPartitions(*keys).persist()
+    try:
+        yield lambda dimension: cached.join(_with_all_salts(dimension, salts), keys).drop(_SALT)
+    finally:
+        cached.unpersist()
 
 
 def is_small(dimension: DataFrame) -> bool:
@@ -78,11 +96,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Mapping[int, int]:
     keys together get at most four per partition. Large inputs are probed by a sample. It only steers
     the layout of a join, never its rows.
     """
-    columns = rows.select(*keys)
-    return _probe(_KeyColumns(columns, columns.semanticHash(), input_bytes(rows), shuffle_partitions(rows.sparkSession)))
+    columns, partitions = rows.select(*keys), shuffle_partitions(rows.sparkSession)
+    return _probe(_KeyColumns(columns, columns.semanticHash(), input_bytes(rows), partitions))
 
 
-def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Over how many salts to deal a key, going by its share of ``rows``. It is 1 for all but the hot keys."""
     # Both sides of a join hash their keys in the probed types, so that they agree on which are hot.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
@@ -92,7 +110,7 @@ def salt_count(rows: DataFrame, keys: Sequence[str]) -> Column:
     return count
 
 
-def with_salt(facts: DataFrame, salts: Column) -> DataFrame:
+def _with_salt(facts: DataFrame, salts: Column) -> DataFrame:
     """Each row with one of its key's salts, the same one on a retry.
 
     The row's own ids spread a key that lies in one input partition, and the partition parts identical rows.
@@ -102,12 +120,12 @@ def with_salt(facts: DataFrame, salts: Column) -> DataFrame:
     ids = [column for column in hashable if isinstance(column.dataType, IntegralType)]
     parts = [facts["`" + column.name.replace("`", "``") + "`"] for column in (ids if len(ids) > 1 else hashable)]
     salt = F.when(salts > 1, F.pmod(F.hash(F.spark_partition_id(), *parts), salts)).otherwise(0)
-    return facts.withColumn(SALT, salt)
+    return facts.withColumn(_SALT, salt)
 
 
-def with_all_salts(dimension: DataFrame, salts: Column) -> DataFrame:
+def _with_all_salts(dimension: DataFrame, salts: Column) -> DataFrame:
     """Each row once for every salt of its key."""
-    return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 @dataclass(frozen=True)
@@ -131,7 +149,10 @@ def _probe(keys: _KeyColumns) -> Mapping[int, int]:
     return {key.key_hash: 2 ** math.ceil(math.log2(key.rows / room)) for key in top[1:] if key.rows > room}
 
 
-def _join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, condition: Column | None) -> DataFrame:
+def plain_join(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, condition: Column | None
+) -> DataFrame:
+    """The rows of ``lookup``, for callers who know that no key is hot."""
     theirs = {key: f"_dimension_{key}" for key in keys}
     tests = [F.col(key) == F.col(other) for key, other in theirs.items()]
     if condition is not None:
