@@ -3,17 +3,19 @@
 import random
 from collections import namedtuple
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from hashlib import sha256
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame_of
+from tests.support import assert_same_rows, frame_of, rows_of
 from tillhouse.operators import scd2
 from tillhouse.operators.asof import asof_join
 from tillhouse.plans.history import StoredHistory
 from tillhouse.quality.layers import audit_history
+from tillhouse.sources.lake import Lake
 
 PEOPLE = scd2.Dimension("people", "id", ("first", "last"))
 SCHEMA = "row_id bigint, id bigint, snapshot_date date, updated_at timestamp_ntz, first string, last string"
@@ -193,3 +195,48 @@ def test_each_event_meets_the_version_in_force(shuffling_spark):
     joined = asof_join(events, history, "id", "time", ["first"])
     shown = joined.select("id", "time", "match_status", "in_force.first", "earliest.first", "current.first")
     assert_same_rows(shown.collect(), expected)
+
+
+def test_a_year_of_nightly_snapshots_and_the_events_between_them(shuffling_spark, tmp_path):
+    pick, nights = random.Random(3).choice, [datetime(2025, 1, 1) + timedelta(days) for days in range(365)]
+    rows = [
+        Record(
+            number,
+            key,
+            night.date(),
+            night - timedelta(hours=pick([1, 1, 1, 60])),
+            pick("ab"[: 1 + key % 2]),
+            pick("cccd"),
+        )
+        for number, (night, key) in enumerate(product(nights, range(6)))
+    ]
+    snapshots, history = frame_of(shuffling_spark, SCHEMA, rows), StoredHistory(
+        Lake(shuffling_spark, str(tmp_path)), PEOPLE
+    )
+    history.merge(snapshots, [night.date() for night in nights[:-1]])
+    assert history.merge(snapshots).contents.counts["row_count"] <= 12
+    assert_equals_walk(history, rows)
+    assert rows_of(history.merge_log(), "rows_read", "current_rows", "duplicate_current_keys") == {(6, 6, 0): 365}
+
+    versions = Walk(rows, close_missing=False).versions
+    expected = [
+        (key, time, [v.opener.row_id for v in versions if v.opener.id == key and v.valid_from <= time][-1])
+        for key, time in product(range(6), nights[::7])
+    ]
+    events = frame_of(shuffling_spark, "id bigint, time timestamp_ntz", expected)
+    joined = asof_join(events, history.versions(), "id", "time", ["row_id"])
+    assert_same_rows(joined.select("id", "time", "in_force.row_id").collect(), expected)
+
+
+def test_a_key_that_floods_a_snapshot_keeps_one_row(shuffling_spark, tmp_path):
+    rows = records([(1, 10, 1, "a", "b")] * 12_000 + [(None, 10, 1, "a", "b"), (2, 10, 1, "a", "b")])
+    history = StoredHistory(Lake(shuffling_spark, str(tmp_path)), PEOPLE)
+    history.merge(frame_of(shuffling_spark, SCHEMA, rows))
+    assert_equals_walk(history, rows)
+
+
+def test_steps_count_a_key_while_it_has_two_open_versions(spark):
+    versions = [(1, date(2026, 1, 1), date(2026, 1, 3), "new"), (1, date(2026, 1, 2), None, "changed")]
+    judged = frame_of(spark, "id bigint, snapshot_date date, closed_in date, verdict string", versions)
+    steps = scd2.version_steps(judged, "id").orderBy("snapshot_date")
+    assert [(row.current_rows, row.duplicate_current_keys) for row in steps.collect()] == [(1, 0), (1, 1), (-1, -1)]

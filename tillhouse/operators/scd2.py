@@ -9,7 +9,7 @@ one expression. Any number of snapshots so costs two shuffles, and unchanged row
 Snapshot frames carry ``snapshot_date`` and ``row_id``, the arrival number within the snapshot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_literal, is_one_of
 from tillhouse.functions.text import row_hash
-from tillhouse.operators.frames import distinct_periods, stack
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.frames import distinct_periods, labels, stack
+from tillhouse.operators.lookup import lookup, plain_join
 
 # What a history adds to the snapshot's columns. ``closed_in`` is the snapshot that closed a
 # version and ``superseded_in`` the one that opened the next; they differ only after a deletion.
@@ -53,7 +53,12 @@ def snapshot_days(snapshots: DataFrame) -> list[date]:
     return distinct_periods(snapshots, F.col("snapshot_date"))
 
 
-def taken_on(days: Sequence[date]) -> Column:
+def snapshot_sizes(snapshots: DataFrame) -> dict[date, int]:
+    """The number of rows in each snapshot, oldest first."""
+    return dict(sorted(snapshots.where(F.isnotnull("snapshot_date")).groupBy("snapshot_date").count().collect()))
+
+
+def taken_on(days: Iterable[date]) -> Column:
     """Whether a row belongs to the snapshot of one of ``days``."""
     return is_one_of(F.col("snapshot_date"), days)
 
@@ -78,7 +83,7 @@ def judge(snapshots: DataFrame, dimension: Dimension, stored: DataFrame | None =
         stored: The ``last_before`` these snapshots, if a history exists.
 
     Returns:
-        One row per finding, with the winner's columns and a ``verdict``:
+        One row per finding, with the winner's columns, the number of ``usable_rows`` it won among, and a ``verdict``:
 
         * new, changed, reopened, stored: a version, with its ``VERSION_COLUMNS``.
         * deleted: the snapshot lacks the key, and the dimension closes such keys.
@@ -109,7 +114,7 @@ def is_version() -> Column:
 
 def versions(judged: DataFrame) -> DataFrame:
     """The history in a ``judge`` result."""
-    return judged.where(is_version()).drop("verdict")
+    return judged.where(is_version()).drop("verdict", "usable_rows")
 
 
 def open_versions(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
@@ -118,18 +123,27 @@ def open_versions(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     return versions(_unpack(_timelines(snapshots, dimension, stored=None), dimension, latest)).drop("scd_hash")
 
 
-def rejected_rows(snapshots: DataFrame, judged: DataFrame, dimension: Dimension) -> DataFrame:
-    """The snapshot rows that the history could not use, each with its ``reason``."""
+def rejected_rows(
+    snapshots: DataFrame, judged: DataFrame, dimension: Dimension, may_be_skewed: bool = True
+) -> DataFrame:
+    """The snapshot rows that the history could not use, each with its ``reason``.
+
+    Args:
+        may_be_skewed: Pass false if no key is repeated often within a snapshot, to save the search for such keys.
+    """
     identity = [dimension.key, "snapshot_date"]
     findings = judged.where(F.col("verdict").isin(*_REJECTING_VERDICTS))
-    findings = findings.select(*identity, F.col("row_id").alias("winner_id"), "verdict")
+    findings = findings.select(*identity, F.col("row_id").alias("winner_id"), "verdict").withColumn("spread", F.lit(0))
+    # Rows without a key match nothing, and would all meet in one task if they were not told apart.
+    rows = snapshots.withColumn("spread", F.when(F.isnull(dimension.key), F.hash("row_id")).otherwise(0))
     applies = (F.col("row_id") == F.col("winner_id")) == (F.col("verdict") == "stale")
     reason = (
         F.when(F.isnull(dimension.key), "null_key")
         .when(F.isnull(dimension.time_column), "bad_timestamp")
         .otherwise(F.col("verdict"))
     )
-    explained = lookup(snapshots, findings, identity, condition=applies)
+    join = lookup if may_be_skewed else plain_join
+    explained = join(rows, findings, [*identity, "spread"], "left", condition=applies)
     return explained.select(*snapshots.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 
@@ -150,16 +164,19 @@ def version_order(key: str) -> WindowSpec:
     return Window.partitionBy(key).orderBy("snapshot_date")
 
 
-def open_counts(history: DataFrame, key: str, days: Sequence[date]) -> DataFrame:
-    """Per snapshot in ``days``, the versions it left open and the keys with more than one of them."""
-    day = F.col("day")
-    is_open = (F.col("snapshot_date") <= day) & (F.isnull("closed_in") | (day < F.col("closed_in")))
-    # Shuffling before the versions are spread over the days moves each of them only once.
-    by_day = history.select(key, "snapshot_date", "closed_in").repartition(key)
-    per_key = by_day.withColumn("day", F.explode(_calendar(days))).where(is_open).groupBy(key, day).count()
-    return per_key.groupBy(day.alias("snapshot_date")).agg(
-        F.sum("count").alias("current_rows"), F.count_if(F.col("count") > 1).alias("duplicate_current_keys")
-    )
+def version_steps(judged: DataFrame, key: str) -> DataFrame:
+    """A row for each opening and closing of a version, by the ``snapshot_date`` that brought it.
+
+    An opening has its ``verdict``. ``current_rows`` and ``duplicate_current_keys`` say by how much the step
+    changes the number of open versions, and of keys that have several.
+    """
+    opening = F.struct("snapshot_date", F.lit(1).alias("current_rows"), "verdict")
+    closing = F.struct(F.col("closed_in").alias("snapshot_date"), *labels(current_rows=-1, verdict=None))
+    steps = judged.where(is_version()).select(key, F.inline(F.array(opening, closing))).dropna(subset="snapshot_date")
+    in_order = Window.partitionBy(key).orderBy("snapshot_date", "current_rows")
+    open_after = F.sum("current_rows").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    doubling = (open_after > 1).cast("int") - (open_after - F.col("current_rows") > 1).cast("int")
+    return steps.withColumn("duplicate_current_keys", doubling).drop(key)
 
 
 def _calendar(days: Sequence[date]) -> Column:
@@ -220,7 +237,9 @@ def _steps(dimension: Dimension) -> Column:
     Those that only reject rows have no time and go to the back.
     """
     latest, edited_at = "get(steps, 0)", f"event.row.{dimension.time_column}"
-    noticed_at = f"greatest(CAST(event.snapshot_date AS TIMESTAMP_NTZ), {latest}.at)"
+    # Only deletions need a snapshot to be a day. Otherwise any ascending number will do.
+    day_start = "CAST(event.snapshot_date AS TIMESTAMP_NTZ)" if dimension.close_missing else "NULL"
+    noticed_at = f"greatest({day_start}, {latest}.at)"
     is_unchanged = " AND ".join(f"event.row.{name} <=> {latest}.event.row.{name}" for name in dimension.tracked)
 
     def step(verdict: str, at: str = "CAST(NULL AS TIMESTAMP_NTZ)") -> str:
@@ -250,5 +269,11 @@ def _steps(dimension: Dimension) -> Column:
 
 def _unpack(timelines: DataFrame, dimension: Dimension, steps: Column) -> DataFrame:
     return timelines.select(dimension.key, F.inline(steps)).selectExpr(
-        dimension.key, "event.snapshot_date", "event.row.*", "event.scd_hash", "verdict", "at AS valid_from"
+        dimension.key,
+        "event.snapshot_date",
+        "event.row.*",
+        "event.scd_hash",
+        "event.usable_rows",
+        "verdict",
+        "at AS valid_from",
     )

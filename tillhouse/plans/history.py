@@ -1,12 +1,14 @@
 """The stored type 2 histories of customers and products."""
 
 import logging
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
@@ -34,6 +36,9 @@ MERGE_COUNTS = (
     "total_versions",
     "duplicate_current_keys",
 )
+_STANDING_COUNTS = ("current_rows", "duplicate_current_keys")
+# More rows than this of one key in one snapshot are too many for one task.
+_FLOOD = 10_000
 _LATEST = "latest"
 # Written along with the versions, in the same pass, but never published.
 _FINDINGS = "findings"
@@ -43,6 +48,11 @@ class BrokenHistory(RuntimeError):
     """A merge would have left a key with several open versions, and was not published."""
 
 
+def version_partition() -> Column:
+    """The partition of a history in which a version lies."""
+    return F.coalesce(F.col("superseded_in").cast("string"), F.lit(_LATEST))
+
+
 class StoredHistory:
     """The table ``silver.<dimension>_scd2`` and its quarantine of unusable rows.
 
@@ -77,7 +87,14 @@ class StoredHistory:
         columns = {"dimension": "string", "snapshot_date": "date", **dict.fromkeys(MERGE_COUNTS, "bigint")}
         return summary_frame(self._lake.spark, rows, columns)
 
-    def merge(self, snapshots: DataFrame, days: list[date] | None = None, *, resent: date | None = None) -> Table:
+    def merge(
+        self,
+        snapshots: DataFrame,
+        days: list[date] | None = None,
+        *,
+        resent: date | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> Table:
         """Apply the snapshots that are not applied yet, closing and adding in one visible change.
 
         With no history stored this is the initial load. If a snapshot is older than an applied
@@ -87,81 +104,90 @@ class StoredHistory:
         Args:
             days: The snapshots to consider; by default all in ``snapshots``.
             resent: A day whose snapshot replaces the one applied under that date.
+            notes: Published along with the versions.
         """
-        days = scd2.snapshot_days(snapshots) if days is None else days
+        days = scd2.snapshot_sizes(snapshots if days is None else snapshots.where(scd2.taken_on(days)))
         applied = self.applied_days
         pending = [day for day in days if day not in applied or day == resent]
         if not pending and set(self.dimension.tracked) <= set(self.table.contents.schema.names):
             log.info("%s already holds every offered snapshot", self.table)
             return self.table
         start = min(pending, default=date.max)
-        replayed = [day for day in days if day >= start]
+        replayed = {day: rows for day, rows in days.items() if day >= start}
         undone = [day for day in applied if day >= start]
         if lacking := sorted(set(undone) - set(replayed)):
             raise ValueError(f"to fit in the snapshot of {start}, {self.table} needs the later ones again: {lacking}")
 
         rewritten = [_LATEST, *map(str, undone)]
         stored = scd2.last_before(self.table.read(rewritten), start) if self.table.exists else None
-        return self._apply(snapshots.where(scd2.taken_on(replayed)), replayed, stored, rewritten)
-
-    def _apply(self, offered: DataFrame, days: list[date], stored: DataFrame | None, rewritten: list[str]) -> Table:
-        """Judge the snapshots of ``days`` against ``stored``, and publish that in place of ``rewritten``."""
+        return self._apply(snapshots.where(scd2.taken_on(replayed)), replayed, stored, rewritten, notes or {})
+
+    def _apply(
+        self,
+        offered: DataFrame,
+        sizes: Mapping[date, int],
+        stored: DataFrame | None,
+        rewritten: list[str],
+        notes: Mapping[str, Any],
+    ) -> Table:
+        """Judge the offered snapshots against ``stored``, and publish that in place of ``rewritten``."""
         judged = scd2.judge(offered, self.dimension, stored)
-        home = F.when(scd2.is_version(), F.coalesce(F.col("superseded_in").cast("string"), F.lit(_LATEST)))
-        staged = self.table.stage(
-            judged, partition=home.otherwise(_FINDINGS), counts={"row_count": F.count_if(scd2.is_version())}
-        )
-        rejected = scd2.rejected_rows(offered, self._lake.scan(staged, [_FINDINGS]), self.dimension)
-        rejects = self.rejects.stage(rejected, partition=F.col("snapshot_date"))
-
-        counts = self._count_by_snapshot(offered, self._lake.scan(staged), self._lake.scan(rejects), days)
+        home = F.when(scd2.is_version(), version_partition())
+        figures = {"row_count": F.count_if(scd2.is_version()), "floods": F.count_if(F.col("usable_rows") > _FLOOD)}
+        staged = self.table.stage(judged, partition=home.otherwise(_FINDINGS), counts=figures)
+        findings = self._lake.scan(staged, [_FINDINGS])
+        rejected = scd2.rejected_rows(offered, findings, self.dimension, may_be_skewed=staged.counts["floods"] > 0)
+        # The quarantine keeps a column that the export has lost again.
+        known_columns = self._lake.scan(self.rejects.contents, partitions=())
+        rejects = self.rejects.stage(stack([rejected, known_columns]), partition=F.col("snapshot_date"))
+
+        counts = self._count_by_snapshot(self._lake.scan(staged), self._lake.scan(rejects), sizes)
         if any(entry["duplicate_current_keys"] for entry in counts.values()):
             raise BrokenHistory(f"{self.table} would have keys with several open versions")
         # The quarantine goes first: after a stop between the two, the retry replaces the same days in it.
-        self.rejects.publish(rejects, replacing=map(str, days))
+        self.rejects.publish(rejects, replacing=map(str, sizes))
         homes = {label: folders for label, folders in staged.partitions.items() if label != _FINDINGS}
         versions = replace(staged, schema=scd2.versions(judged).schema, partitions=homes)
-        return self.table.publish(versions, replacing=rewritten, notes={"snapshots": counts})
+        return self.table.publish(versions, replacing=rewritten, notes={**notes, "snapshots": counts})
 
     def _count_by_snapshot(
-        self, offered: DataFrame, judged: DataFrame, rejected: DataFrame, days: list[date]
+        self, judged: DataFrame, rejected: DataFrame, sizes: Mapping[date, int]
     ) -> dict[str, dict[str, int]]:
-        """``MERGE_COUNTS`` of every snapshot: as noted for the earlier ones, measured for ``days``."""
-        opened = judged.where(scd2.is_version() & scd2.taken_on(days))
-        fates = stack(
-            [
-                offered.select("snapshot_date", F.lit(True).alias("was_read")),
-                opened.select("snapshot_date", F.col("verdict").alias("fate")),
-                rejected.select("snapshot_date", F.col("reason").alias("fate")),
-                scd2.open_counts(scd2.versions(judged), self.dimension.key, days),
-            ]
-        )
-        fate = F.col("fate")
+        """``MERGE_COUNTS`` of every snapshot: as noted for the earlier ones, measured for those in ``sizes``."""
+        verdict = F.col("verdict")
+        set_aside = rejected.select("snapshot_date", F.col("reason").alias("verdict"))
         measures = {
-            "rows_read": F.count("was_read"),
-            "rows_rejected": F.count_if(fate.isin("null_key", "bad_timestamp")),
-            "new_keys": F.count_if(fate == "new"),
-            "changed_keys": F.count_if(fate.isin("changed", "reopened")),
-            "stale_keys": F.count_if(fate == "stale"),
-            # A row that neither opened a version nor was set aside has won and changed nothing.
-            "unchanged_keys": F.count("was_read") - F.count(fate),
-            "current_rows": total("current_rows"),
-            "duplicate_current_keys": total("duplicate_current_keys"),
+            "rows_rejected": F.count_if(verdict.isin("null_key", "bad_timestamp")),
+            "new_keys": F.count_if(verdict == "new"),
+            "changed_keys": F.count_if(verdict.isin("changed", "reopened")),
+            "stale_keys": F.count_if(verdict == "stale"),
+            "with_verdict": F.count(verdict),
+            **{name: total(name) for name in _STANDING_COUNTS},
         }
+        steps = stack([scd2.version_steps(judged, self.dimension.key), set_aside])
+        measured = dict(steps.groupBy("snapshot_date").agg(F.struct(*named(measures))).collect())
+
         noted = self.table.notes.get("snapshots", {})
-        entries = {str(day): noted[str(day)] for day in self.applied_days if day not in days}
-        total_versions = entries[max(entries)]["total_versions"] if entries else 0
-        for day, counts in sorted(fates.groupBy("snapshot_date").agg(F.struct(*named(measures))).collect()):
-            total_versions += counts.new_keys + counts.changed_keys
-            entries[str(day)] = {**counts.asDict(), "total_versions": total_versions}
+        entries = {str(day): noted[str(day)] for day in self.applied_days if day not in sizes}
+        standing = Counter(total_versions=entries[max(entries)]["total_versions"] if entries else 0)
+        for day in sorted({*measured, *sizes}):
+            counts = measured[day].asDict() if day in measured else dict.fromkeys(measures, 0)
+            standing.update({name: counts[name] for name in _STANDING_COUNTS})
+            if day in sizes:
+                standing["total_versions"] += counts["new_keys"] + counts["changed_keys"]
+                # A row that neither opened a version nor was set aside has won and changed nothing.
+                unchanged = sizes[day] - counts.pop("with_verdict")
+                entries[str(day)] = {**counts, **standing, "rows_read": sizes[day], "unchanged_keys": unchanged}
         return entries
 
 
-def merge_histories(lake: Lake, resent: Mapping[str, date] | None = None) -> list[Table]:
+def merge_histories(
+    lake: Lake, resent: Mapping[str, date] | None = None, dimensions: Sequence[Dimension] = tuple(HISTORIES.values())
+) -> list[Table]:
     """Create or extend both histories from bronze. ``resent`` names, by dimension, a day to apply anew."""
 
     def merge(dimension: Dimension) -> Table:
         snapshots = lake.table("bronze", dimension.name).read()
         return StoredHistory(lake, dimension).merge(snapshots, resent=(resent or {}).get(dimension.name))
 
-    return concurrently(lake.spark, (partial(merge, dimension) for dimension in HISTORIES.values()))
+    return concurrently(lake.spark, (partial(merge, dimension) for dimension in dimensions))

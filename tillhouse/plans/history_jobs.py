@@ -4,6 +4,7 @@ A job that stores a history does so under ``output``, by default a new folder in
 """
 
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tillhouse.plans.retail import open_retail
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import CUSTOMERS, PRODUCTS, SourceTable
+from tillhouse.sources.scratch import materialize, partition_values
 
 _VALIDITY = ("valid_from", "valid_to", "is_current")
 CUSTOMER_VERSION_COLUMNS = (
@@ -31,10 +33,11 @@ CUSTOMER_VERSION_COLUMNS = (
 
 def build_history(lake: Lake, dimension: Dimension, snapshots: DataFrame) -> StoredHistory:
     """Load the earliest snapshot if no history is stored, then merge the others into the stored one."""
-    history, days = StoredHistory(lake, dimension), scd2.snapshot_days(snapshots)
+    # The dates are parsed once, and each merge then reads only its own snapshots.
+    history, snapshots = StoredHistory(lake, dimension), materialize(snapshots, "snapshot_date")
     if not history.table.exists:
-        history.merge(snapshots, days[:1])
-    history.merge(snapshots, days)
+        history.merge(snapshots, [*map(date.fromisoformat, partition_values(snapshots)[:1])])
+    history.merge(snapshots)
     return history
 
 

@@ -28,16 +28,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` once and continue from the written copy.
 
     Like ``checkpoint()`` this cuts the lineage and survives lost executors. Being Parquet, the
-    copy also lets later steps skip columns, and tells later joins its real size.
+    copy also lets later steps skip columns and partitions, and tells later joins its real size.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
+    copy = spark.read.schema(frame.schema).parquet(path)
+    return copy.select(*frame.columns) if partition_by else copy
+
+
+def partition_values(copy: DataFrame) -> list[str]:
+    """The values by which a materialized frame is partitioned, ascending as text, from its file names alone."""
+    values = {file.split("/")[-2].partition("=")[2] for file in copy.inputFiles()}
+    return sorted(values - {"__HIVE_DEFAULT_PARTITION__"})
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
