@@ -2,6 +2,8 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -53,3 +55,26 @@ def test_a_late_line_refreshes_only_the_day_of_its_order(spark, lake, tmp_path):
     assert sales.refresh(orders, lines, late) == [date(2026, 2, 10)]
     assert {str(row.order_day): row.net_amount for row in sales.table.read().collect()} == dict(zip(days, (0, 8, 0)))
     assert sales.table.read(["2026-01-01"]).inputFiles() == january_files
+
+
+def test_correcting_one_order_reads_and_rewrites_only_a_small_part_of_its_month(spark, lake):
+    def with_status(rows, status: str):
+        return rows.selectExpr(
+            "id AS order_id", "id AS change_id", "1L AS customer_id", "1L AS store_id", "localtimestamp() AS order_date"
+        ).withColumns({"status": F.lit(status), "channel": F.lit("online")})
+
+    orders = CorrectedOrders(lake)
+    orders.load(with_status(spark.range(20_000), "pending"))
+    home = max((label for label in orders.table.partitions if int(label) <= 12_345), key=int)
+    others = [
+        Path(urlparse(file).path) for file in orders.table.read(set(orders.table.partitions) - {home}).inputFiles()
+    ]
+    contents = {file: file.read_bytes() for file in others}
+    # The other files are deliberately corrupted for a while, so that reading any of them would fail.
+    for file in others:
+        file.write_bytes(b"unreadable")
+    orders.correct(with_status(spark.range(12_345, 12_346), "cancelled"))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert orders.table.contents.counts["row_count"] < 2000
+    assert rows_of(orders.read(), "status") == {("pending",): 19_999, ("cancelled",): 1}

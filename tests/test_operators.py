@@ -53,19 +53,25 @@ def test_daily_balances_sum_the_spans_that_cover_each_day(spark):
     assert_same_rows(balances.collect(), ((*key, value) for key, value in expected.items()))
 
 
-def test_an_upsert_follows_its_rules_and_rewrites_only_the_partitions_it_touches(spark, lake):
+def test_an_upsert_follows_its_rules_and_rewrites_only_the_ranges_it_touches(spark, lake):
     schema = "id bigint, home int, total int, version int, note string"
     rules = added("total") | replaced_if("old.version IS NULL OR new.version > old.version", "version", "note")
-    target = KeyedTable(lake.table("gold", "totals"), ["id"], F.col("home"), rules, nullable_keys=True)
-    kept = [(2, 1, None, 5, "old"), (3, 1, 7, 5, "old"), (4, 3, 1, 5, "far")]
+    target = KeyedTable(lake.table("gold", "totals"), ["id"], rules, nullable_keys=True)
+    kept = [
+        (2, 1, None, 5, "old"), (3, 1, 7, 5, "old"), *((key, 3, 1, 5, "far") for key in (*range(10, 2000), 2**63 - 1))
+    ]
     stored = [(1, 1, 10, 5, "old"), (None, 2, 1, 5, ""), *kept]
-    far_files = target.upsert(frame_of(spark, schema, stored)).read(["3"]).inputFiles()
+    target.upsert(frame_of(spark, schema, stored))
+    far_files = target.stored_near(frame_of(spark, schema, kept[-1:])).inputFiles()
     changes = [(1, 4, 5, 6, None), (2, 1, None, 4, "late"), (None, 2, 1, 6, "new"), (5, 1, 2, 1, "new")]
     merged = target.upsert(frame_of(spark, schema, changes)).read()
     assert_same_rows(merged.collect(), [(1, 4, 15, 6, None), (None, 2, 2, 6, "new"), (5, 1, 2, 1, "new"), *kept])
     assert far_files and set(far_files) < set(merged.inputFiles())
 
 
+ALWAYS_TOGETHER = [[1, 30, 31, 32], [2, 30, 31, 32], [*range(40, 60)], [3, 40, 41]]
+
+
 class TestBaskets:
     """With tiles of three items, many baskets are tiled and the largest are set aside."""
 
@@ -74,7 +80,7 @@ class TestBaskets:
     def contents() -> list[list[int]]:
         dice = random.Random(0)
         sizes = [16, 15, 14, *(dice.choice([1, 2, 2, 3, 5, 8]) for _ in range(50))]
-        return [*(sorted(dice.sample(range(24), size)) for size in sizes), [98], [99], [99]]
+        return [*(sorted(dice.sample(range(24), size)) for size in sizes), [98], [99], [99], *ALWAYS_TOGETHER]
 
     @pytest.fixture(scope="class")
     @staticmethod

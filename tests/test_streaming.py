@@ -2,22 +2,23 @@
 
 from contextlib import suppress
 from datetime import date
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_table, rows_of, run_ahead, run_sql
+from tests.support import arrow_table, assert_same_table, frame_of, rows_of, run_ahead, run_sql
 from tillhouse.definitions import definition
+from tillhouse.plans.bronze import to_bronze
+from tillhouse.plans.history import PRODUCT_HISTORY, StoredHistory
 from tillhouse.plans.retail import Retail
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.schemas import ORDERS, PAYMENTS, PRODUCTS
+from tillhouse.sources.schemas import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from tillhouse.streaming.ingest import CustomerSnapshots, UniquePayments, UploadedOrders, ValidatedLines
-from tillhouse.streaming.job import CatalogueJob, RowsDropped
+from tillhouse.streaming.job import CatalogueJob
 from tillhouse.streaming.matching import OrderPaymentMatch
 from tillhouse.streaming.orders import DailyStoreOrders, OrderStatus, OrderTotals
 
@@ -49,6 +50,8 @@ SIDE_TABLES = {
     "stream_order_status": {"quarantine.streamed_order_changes": "FROM raw_order_changes WHERE order_id IS NULL"},
 }
 PARTS = 4
+ARRIVALS = {"in_order": (0, 1, 2, 3), "one_delayed": (0, 2, 3, 1)}
+ORDER_SENSITIVE = ("stream_scd2_customers", "stream_daily_store_orders", "stream_order_payment_match")
 
 
 def deliver(inbox: Path, feed: str, rows: pa.Table) -> None:
@@ -60,16 +63,10 @@ def deliver(inbox: Path, feed: str, rows: pa.Table) -> None:
 
 
 def part_of(folder: str, feed: str, part: int) -> pa.Table:
-    """A feed in arrival order, cut anywhere, even between copies of a row. Only snapshots stay whole."""
+    """A feed in arrival order, cut anywhere, even between copies of a row or within a snapshot."""
     rows = pq.read_table(Path(folder, "landing_files.parquet" if feed == "uploads" else f"raw_{feed}.parquet"))
-    if "snapshot_date" in rows.column_names:
-        days = rows["snapshot_date"].unique().sort()
-        return rows.filter(pc.field("snapshot_date").isin(share(days, part)))
-    return share(rows.sort_by([("landed_at" if feed == "uploads" else "load_date", "ascending")]), part)
-
-
-def share(rows, part: int):
-    return rows[len(rows) * part // PARTS : len(rows) * (part + 1) // PARTS]
+    (arrival,) = {"landed_at", "snapshot_date", "load_date"}.intersection(rows.column_names)
+    return rows.sort_by(arrival)[len(rows) * part // PARTS : len(rows) * (part + 1) // PARTS]
 
 
 def crash_at_second_change():
@@ -94,16 +91,16 @@ def forget_last_commits(lake: Lake) -> None:
 def battered_job(request, spark, awkward_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
 
-    def run(name: str):
-        kind, session, inbox = STREAMS[name], spark.newSession(), root / name / "inbox"
+    def run(name: str, order: str):
+        kind, session, inbox = STREAMS[name], spark.newSession(), root / name / order / "inbox"
         catalogue = [Retail(session, awkward_dir).keys(PRODUCTS)] if issubclass(kind, CatalogueJob) else []
 
         def new_job(gate=None):
-            return kind(Lake(session, str(root / name / "lake"), gate), str(inbox), *catalogue)
+            return kind(Lake(session, str(root / name / order / "lake"), gate), str(inbox), *catalogue)
 
         for part in range(PARTS):
             for feed in kind.feeds:
-                deliver(inbox, feed, part_of(awkward_dir, feed, part))
+                deliver(inbox, feed, part_of(awkward_dir, feed, ARRIVALS[order][part]))
             if part == 1:
                 with suppress(StreamingQueryException):
                     new_job(crash_at_second_change()).run()
@@ -117,9 +114,11 @@ def battered_job(request, spark, awkward_dir, tmp_path_factory):
     yield from run_ahead(request, run)
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_crashes_and_repeated_batches_lose_and_double_nothing(battered_job, awkward_dir, name):
-    job, expected = battered_job(name=name), run_sql(definition(name), awkward_dir)
+@pytest.mark.parametrize(
+    ("name", "order"), [*product(STREAMS, ["in_order"]), *product(ORDER_SENSITIVE, ["one_delayed"])]
+)
+def test_crashes_delays_and_repeated_batches_lose_and_double_nothing(battered_job, awkward_dir, name, order):
+    job, expected = battered_job(name=name, order=order), run_sql(definition(name), awkward_dir)
     assert_same_table(job.result().select(*expected.column_names).toArrow(), expected)
     for table, statement in SIDE_TABLES.get(name, {}).items():
         assert job.lake.table(*table.split(".")).read().count() == len(run_sql(statement, awkward_dir)) > 0
@@ -129,24 +128,56 @@ def order_on(order_id: int, day: date) -> dict:
     return {"order_id": order_id, "order_date": str(day), "load_date": day}
 
 
-def test_an_order_is_declared_unpaid_as_soon_as_no_payment_can_come(lake, tmp_path):
-    orders = [order_on(1, date(2026, 1, 1)), order_on(2, date(2026, 1, 2))]
+def test_an_order_is_unpaid_once_no_payment_is_due_and_until_a_delayed_one_comes(lake, tmp_path):
+    day = date(2026, 1, 1)
+    orders = [order_on(1, day), order_on(2, date(2026, 1, 2)), order_on(3, day)]
     payments = [{"payment_id": 1, "order_id": 9, "load_date": date(2026, 1, 16)}]
     deliver(tmp_path, ORDERS.name, arrow_table(ORDERS.schema, orders))
     deliver(tmp_path, PAYMENTS.name, arrow_table(PAYMENTS.schema, payments))
     job = OrderPaymentMatch(lake, str(tmp_path))
     job.run()
-    assert rows_of(job.result(), "order_id", "payment_id") == {(1, None): 1}
+    assert rows_of(job.result(), "order_id", "payment_id") == {(1, None): 1, (3, None): 1}
 
+    delayed = {"payment_id": 2, "order_id": 1, "payment_date": str(day), "load_date": day}
+    deliver(tmp_path, PAYMENTS.name, arrow_table(PAYMENTS.schema, [delayed]))
+    job.run()
+    assert rows_of(job.result(), "order_id", "payment_id") == {(1, 2): 1, (3, None): 1}
 
-def test_a_load_behind_the_watermark_fails_loudly(lake, tmp_path):
+
+def test_a_load_delayed_by_months_is_still_counted(lake, tmp_path):
     job = DailyStoreOrders(lake, str(tmp_path))
-    for order_id in (1, 2):
-        deliver(tmp_path, ORDERS.name, arrow_table(ORDERS.schema, [order_on(order_id, date(2026, 3, 1))]))
-        job.run()
-    deliver(tmp_path, ORDERS.name, arrow_table(ORDERS.schema, [order_on(3, date(2026, 1, 1))]))
-    with pytest.raises(RowsDropped):
+    for order_id, day in enumerate([date(2026, 3, 1), date(2026, 3, 1), date(2026, 1, 1)]):
+        deliver(tmp_path, ORDERS.name, arrow_table(ORDERS.schema, [order_on(order_id, day)]))
         job.run()
+    assert rows_of(job.result(), "order_day", "order_count") == {(date(2026, 3, 1), 2): 1, (date(2026, 1, 1), 1): 1}
+
+
+def test_a_running_job_sees_a_product_that_is_listed_after_its_start(spark, lake, tmp_path):
+    def list_product(product_id: int) -> None:
+        row = {
+            "product_id": product_id,
+            "row_id": product_id,
+            "updated_at": "2026-01-01",
+            "snapshot_date": date(2026, 1, product_id),
+        }
+        StoredHistory(lake, PRODUCT_HISTORY).merge(to_bronze(frame_of(spark, PRODUCTS.schema, [row]), PRODUCTS))
+
+    def sell(product_id: int) -> None:
+        line = {"order_item_id": product_id, "product_id": product_id, "load_date": date(2026, 1, 5)}
+        deliver(tmp_path, ORDER_ITEMS.name, arrow_table(ORDER_ITEMS.schema, [line]))
+
+    list_product(1)
+    sell(1)
+    job = ValidatedLines(lake, str(tmp_path))
+    query = job.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        list_product(2)
+        sell(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "line_count", "orphaned_lines") == {(2, 0): 1}
 
 
 @pytest.mark.parametrize("kind", [DailyStoreOrders, OrderPaymentMatch])
@@ -167,7 +198,7 @@ def test_a_running_job_takes_files_as_they_appear_one_batch_each(lake, tmp_path)
     deliver_payments(1, 2)
     deliver_payments(2, 3)
     job = UniquePayments(lake, str(tmp_path), max_files_per_batch=1)
-    (query,) = job.start(every="100 milliseconds")
+    query = job.start(every="100 milliseconds")
     try:
         query.processAllAvailable()
         deliver_payments(1, 4)

@@ -1,6 +1,12 @@
-"""Keyed upserts into a published table that rewrite only the partitions holding a changed key."""
+"""Keyed upserts into a published table, at a cost that follows the change and not the table.
 
-from collections.abc import Mapping, Sequence
+The table is partitioned into ranges of its first key, and a partition's label is where its range starts.
+So a batch alone tells which partitions it touches, and no others are read. New ranges start at rows
+picked by their hash, which needs no look at the stored rows either.
+"""
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -8,6 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.lake import Table
+from tillhouse.sources.scratch import materialize
+
+_LOWEST = -(2**63)
+# A new range has about this share of the rows merged so far, within these limits.
+_RANGE_SHARE = 1 / 64
+_MIN_RANGE_ROWS, _MAX_RANGE_ROWS = 200, 1_000_000
 
 
 def added(*columns: str) -> dict[str, str]:
@@ -22,46 +34,43 @@ def replaced_if(condition: str, *columns: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, laid out by ``partition``, an expression over its columns.
-
-    With a partition such as the month of first arrival, late rows touch a few recent partitions
-    and the rest of the table is neither shuffled in full nor written again.
+    """A table with one row per key. The first key is an integer or a date, and should grow with time.
 
     Attributes:
         rules: As in the ``SET`` clause of a ``MERGE``, SQL for a column over the rows ``old`` and
             ``new``, of which an absent one is all null. Other columns follow ``new`` if it is there.
-        nullable_keys: Whether a key part may be null, and then equals itself. Otherwise the merge
-            can reuse the shuffle that reduced the changes to one row per key.
+        nullable_keys: Whether a key part may be null, and then equals itself.
     """
 
     table: Table
     keys: Sequence[str]
-    partition: Column
     rules: Mapping[str, str] = field(default_factory=dict)
     nullable_keys: bool = False
 
-    def partitions_holding(self, changes: DataFrame) -> list[str]:
-        """The partitions in which a key of ``changes`` is stored, found from the key columns alone."""
-        if len(self.table.partitions) <= 1:
-            return self.table.partitions
-        key_hash = F.xxhash64(*self.keys).alias("key_hash")
-        stored = self.table.read().select(key_hash, self.partition.cast("string").alias("label"))
-        holding = stored.join(changes.select(key_hash).distinct(), "key_hash", "left_semi")
-        return [row.label for row in holding.select("label").distinct().collect()]
-
-    def upsert(
-        self, changes: DataFrame, *, touched: Sequence[str] | None = None, notes: Mapping[str, Any] | None = None
-    ) -> Table:
-        """Merge ``changes``, one row per key, in one visible change.
-
-        Args:
-            touched: The partitions that may hold the changed keys, if the caller knows them.
-        """
-        touched = self.partitions_holding(changes) if touched is None else touched
-        touched = [label for label in touched if label in self.table.contents.partitions]
+    def stored_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the ranges in which the first keys of ``rows`` lie."""
+        ranges = rows.select(_range_of(self._position(rows), self.table.partitions)).distinct().collect()
+        return self.table.read(str(start) for (start,) in ranges)
+
+    def upsert(self, changes: DataFrame, *, notes: Mapping[str, Any] | None = None) -> Table:
+        """Merge ``changes``, one row per key, in one visible change."""
+        changes = materialize(changes)
+        rows_merged = self.table.notes.get("rows_merged", 0) + changes.count()
+        range_rows = min(max(int(rows_merged * _RANGE_SHARE), _MIN_RANGE_ROWS), _MAX_RANGE_ROWS)
+        position = self._position(changes)
+        new_start = F.when(F.xxhash64(*self.keys) < _LOWEST + 2**64 // range_rows, position)
+        found = changes.select(_range_of(position, self.table.partitions), new_start).distinct().collect()
+
+        touched = {str(start) for start, _ in found}.intersection(self.table.partitions)
         merged = self._merge(self.table.read(touched), changes) if touched else changes
-        staged = self.table.stage(merged, partition=self.partition, rebalance=True)
-        return self.table.publish(staged, replacing=touched, notes=notes)
+        starts = (start for pair in found for start in pair if start is not None)
+        staged = self.table.stage(merged, partition=_range_of(position, starts), rebalance=True)
+        return self.table.publish(staged, replacing=touched, notes={**(notes or {}), "rows_merged": rows_merged})
+
+    def _position(self, rows: DataFrame) -> Column:
+        """The first key as a number, with null as the lowest."""
+        key = self.keys[0]
+        return F.coalesce(F.unix_date(key) if (key, "date") in rows.dtypes else F.col(key), F.lit(_LOWEST))
 
     def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """One row per key of either frame, with the columns of ``changes``."""
@@ -71,3 +80,15 @@ class KeyedTable:
         joined = stored.alias("old").join(incoming.alias("new"), same_key, "full")
         values = replaced_if("new._is_present", *changes.columns) | dict(self.rules)
         return joined.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in changes.dtypes))
+
+
+def _range_of(position: Column, starts: Iterable[int | str]) -> Column:
+    """The greatest of ``starts`` that is not above ``position``, by binary search."""
+    ascending = sorted({_LOWEST, *map(int, starts)})
+    listed = F.from_json(F.lit(json.dumps(ascending)), "array<bigint>")
+
+    def advance(index: Column, step: Column) -> Column:
+        return F.when(F.get(listed, index + step) <= position, index + step).otherwise(index)
+
+    steps = [2**power for power in reversed(range(len(ascending).bit_length()))]
+    return F.get(listed, F.aggregate(F.lit(steps), F.lit(0), advance))

@@ -26,8 +26,6 @@ from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_WAITING = "waiting"
-
 
 @dataclass(frozen=True)
 class Increment:
@@ -39,16 +37,12 @@ class Increment:
     payments: DataFrame
     returns: DataFrame
 
-    def order_ids(self) -> DataFrame:
-        """The order id of each of the rows."""
-        return stack(rows.select("order_id") for rows in (self.orders, self.lines, self.payments, self.returns))
-
 
 class IncrementalOrderFact:
     """An order fact that takes increments without reading any earlier load again.
 
     Every figure in it can be merged: totals add up, and the payment with the lowest id wins.
-    What arrives ahead of its order is rolled up all the same and waits in a partition of its own.
+    What arrives ahead of its order is rolled up all the same and waits, unseen, under its order id.
     Fact rows, waiting rows and the list of applied increments change together.
 
     Args:
@@ -68,7 +62,7 @@ class IncrementalOrderFact:
 
     def read(self) -> DataFrame:
         """The fact rows of the orders that have arrived, each with the last load that touched it."""
-        arrived = self.table.read(label for label in self.table.partitions if label != _WAITING)
+        arrived = self.table.read().where(F.isnotnull("order_load_date"))
         return arrived.select(*gold.ORDER_FACT_COLUMNS, "last_load_date")
 
     def apply(self, increment: Increment) -> None:
@@ -77,10 +71,8 @@ class IncrementalOrderFact:
         if increment.name in applied:
             log.info("%s already holds increment %s", self.table, increment.name)
             return
-        home = F.coalesce(month_of("order_load_date").cast("string"), F.lit(_WAITING))
-        target = KeyedTable(self.table, ["order_id"], home, self._MERGE_RULES)
-        notes = {"increments": [*applied, increment.name]}
-        target.upsert(self._roll_up(increment), touched=target.partitions_holding(increment.order_ids()), notes=notes)
+        target = KeyedTable(self.table, ["order_id"], self._MERGE_RULES)
+        target.upsert(self._roll_up(increment), notes={"increments": [*applied, increment.name]})
 
     def _roll_up(self, increment: Increment) -> DataFrame:
         """What the increment says about each order that it names."""
@@ -116,13 +108,12 @@ class CorrectedOrders:
     _MERGE_RULES = {
         **replaced_if("old.order_id IS NULL OR NOT greatest(old.change_id, new.change_id) <=> old.change_id", *_VALUES),
         "was_exported": "greatest(old.was_exported, new.was_exported)",
-        "first_load_date": "least(old.first_load_date, new.first_load_date)",
     }
 
     def __init__(self, lake: Lake):
         self.table = lake.table("silver", "orders_corrected")
         self.rejects = lake.table("quarantine", "order_changes")
-        self._target = KeyedTable(self.table, ["order_id"], month_of("first_load_date"), self._MERGE_RULES)
+        self._target = KeyedTable(self.table, ["order_id"], self._MERGE_RULES)
 
     def read(self) -> DataFrame:
         """The orders as they stand; ``action`` says whether corrections inserted, updated or kept each."""
@@ -135,21 +126,19 @@ class CorrectedOrders:
 
     def correct(self, changes: DataFrame) -> None:
         """Merge a batch of bronze corrections, and quarantine those that name no order."""
-        newest = changes.where(F.isnotnull("order_id")).groupBy("order_id").agg(
-            F.max_by(F.struct(*self._VALUES), "change_id").alias("newest"), F.min("load_date").alias("load_date")
-        )
-        quarantine = KeyedTable(self.rejects, ["change_id"], F.year("load_date"))
+        values = F.max_by(F.struct(*self._VALUES), "change_id").alias("newest")
+        newest = changes.where(F.isnotnull("order_id")).groupBy("order_id").agg(values)
+        quarantine = KeyedTable(self.rejects, ["change_id"])
         concurrently(
             self.table.lake.spark,
             [
-                partial(self._upsert, newest.select("order_id", "newest.*", "load_date"), was_exported=False),
+                partial(self._upsert, newest.select("order_id", "newest.*"), was_exported=False),
                 partial(quarantine.upsert, changes.where(F.isnull("order_id")).distinct()),
             ],
         )
 
     def _upsert(self, rows: DataFrame, was_exported: bool) -> None:
-        origin = (F.lit(was_exported).alias("was_exported"), F.col("load_date").alias("first_load_date"))
-        self._target.upsert(rows.select("order_id", *self._VALUES, *origin))
+        self._target.upsert(rows.select("order_id", *self._VALUES, F.lit(was_exported).alias("was_exported")))
 
 
 class DailySales:

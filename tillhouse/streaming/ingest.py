@@ -1,5 +1,6 @@
 """Streams that feed bronze and silver: uploaded orders, customer snapshots, order lines and payments."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import CENTS, NET, total
 from tillhouse.operators.frames import named
+from tillhouse.operators.scd2 import snapshot_days
 from tillhouse.operators.upsert import KeyedTable, added
 from tillhouse.plans import silver
 from tillhouse.plans.bronze import to_bronze
@@ -15,7 +17,7 @@ from tillhouse.plans.history import CUSTOMER_HISTORY, StoredHistory
 from tillhouse.plans.run import now
 from tillhouse.plans.uploads import load_uploads
 from tillhouse.session import concurrently
-from tillhouse.sources.lake import Lake, Table
+from tillhouse.sources.lake import Table
 from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, UPLOADS_SCHEMA
 from tillhouse.streaming.job import Batch, CatalogueJob, StreamJob, not_yet_stored
 
@@ -39,19 +41,23 @@ class UploadedOrders(StreamJob):
 
 
 class CustomerSnapshots(StreamJob):
-    """Merges customer snapshots into the history. A snapshot must arrive whole within one batch.
+    """Merges customer snapshots into the history, however their files fall into batches.
 
-    The history knows its applied snapshots, which makes a repeated batch harmless.
+    Arriving rows are kept in bronze by snapshot. If a batch brings more of a snapshot that is applied
+    already, or a missed one, the history is wound back to that day and replayed from there.
     """
 
     name = "customer_snapshots"
     feeds = {CUSTOMERS.name: CUSTOMERS.schema}
 
-    def __init__(self, lake: Lake, inbox: str):
-        super().__init__(lake, inbox)
-
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        StoredHistory(self.lake, CUSTOMER_HISTORY).merge(to_bronze(rows, CUSTOMERS, now()))
+        history, bronze = StoredHistory(self.lake, CUSTOMER_HISTORY), self.lake.table("bronze", "streamed_customers")
+        if batch.is_in(history.table):
+            return
+        arrived = batch.append(bronze, to_bronze(rows, CUSTOMERS, now()), partition=F.col("snapshot_date"))
+        first = min(snapshot_days(arrived), default=date.max)
+        from_then_on = bronze.read(day for day in bronze.partitions if day >= str(first))
+        history.merge(from_then_on, resent=first, notes=batch.notes)
 
     def result(self) -> DataFrame:
         return StoredHistory(self.lake, CUSTOMER_HISTORY).versions()
@@ -65,17 +71,17 @@ class ValidatedLines(CatalogueJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         lines = self.lake.table("silver", "streamed_order_items")
-        validated = batch.append(lines, silver.validate_order_items(rows, self.products))
+        validated = batch.append(lines, silver.validate_order_items(rows, self.catalogue()))
 
         figures = self._figures()
         per_load = validated.groupBy("load_date").agg(*named(figures))
-        totals = KeyedTable(self._totals(), ["load_date"], F.year("load_date"), added(*figures))
+        totals = KeyedTable(self._totals(), ["load_date"], added(*figures))
         fact = self.lake.table("gold", "streamed_fct_order_items")
         concurrently(
             self.spark,
             [
                 partial(batch.append, fact, silver.price_order_items(validated)),
-                partial(batch.upsert, totals, per_load, touched=totals.table.partitions),
+                partial(batch.upsert, totals, per_load),
             ],
         )
 

@@ -1,7 +1,7 @@
 """What all streaming jobs share: file inboxes, checkpoints, and writing each micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -12,14 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import is_one_of, month_label
 from tillhouse.operators.frames import distinct_periods
 from tillhouse.operators.upsert import KeyedTable
+from tillhouse.plans.history import PRODUCT_HISTORY, StoredHistory
 from tillhouse.sources.files import Folder
 from tillhouse.sources.lake import Lake, Table
 
 
-class RowsDropped(RuntimeError):
-    """Rows arrived behind a watermark and are missing from the job's tables."""
-
-
 @dataclass(frozen=True)
 class Batch:
     """The writes of one micro-batch.
@@ -47,10 +44,10 @@ class Batch:
             table.publish(staged, replacing=(), notes=self.notes)
         return table.lake.scan(staged)
 
-    def upsert(self, target: KeyedTable, changes: DataFrame, touched: Sequence[str] | None = None) -> None:
+    def upsert(self, target: KeyedTable, changes: DataFrame) -> None:
         """Merge ``changes`` into the target, once."""
         if not self.is_in(target.table):
-            target.upsert(changes, touched=touched, notes=self.notes)
+            target.upsert(changes, notes=self.notes)
 
 
 class StreamJob(ABC):
@@ -98,51 +95,42 @@ class StreamJob(ABC):
         """Whether the job has ever run in this lake."""
         return Folder(self.spark, self.lake.root).holds(f"checkpoints/{self.name}")
 
-    def start(self, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, every: str | None = None) -> StreamingQuery:
         """Start following the inbox at an interval such as ``"5 minutes"``, or only until it is drained."""
-        return [self._start_query(self.name, self.rows(), self.process, every)]
-
-    def run(self, every: str | None = None) -> None:
-        """``start`` the job and wait until it has drained the inbox or, with an interval, until it fails.
-
-        Raises:
-            RowsDropped: A watermark has discarded rows, which only happens if loads come out of order.
-        """
-        queries = self.start(every)
-        try:
-            ended = False
-            while not ended:
-                # Each query is asked in every pass, so that the failure of any of them is raised.
-                ended = all([query.awaitTermination(timeout=1) for query in queries])
-                if any(map(_has_dropped_rows, queries)):
-                    raise RowsDropped(f"{self.name} got a load after closing its days; replay the feed to count it")
-        finally:
-            for query in queries:
-                query.stop()
-
-    def _start_query(
-        self,
-        name: str,
-        stream: DataFrame,
-        process: Callable[[DataFrame, Batch], None],
-        every: str | None,
-        mode: str = "append",
-    ) -> StreamingQuery:
         return (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{self.lake.root}/checkpoints/{name}")
+            self.rows()
+            .writeStream.option("checkpointLocation", f"{self.lake.root}/checkpoints/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(lambda rows, number: process(rows, Batch(name, number)))
+            .foreachBatch(lambda rows, number: self.process(rows, Batch(self.name, number)))
             .start()
         )
 
+    def run(self, every: str | None = None) -> None:
+        """``start`` the job and wait until it has drained the inbox or, with an interval, until it fails."""
+        query = self.start(every)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
 
 class CatalogueJob(StreamJob):
-    """A job that validates order lines against ``products``, the open product versions at its start."""
+    """A job that validates order lines against a catalogue.
+
+    Args:
+        products: A fixed catalogue. Without it, each batch sees the product versions then open in the lake.
+    """
 
-    def __init__(self, lake: Lake, inbox: str, products: DataFrame, max_files_per_batch: int | None = None):
+    def __init__(
+        self, lake: Lake, inbox: str, products: DataFrame | None = None, max_files_per_batch: int | None = None
+    ):
         super().__init__(lake, inbox, max_files_per_batch)
-        self.products = products.select("product_id")
+        self._products = products
+
+    def catalogue(self) -> DataFrame:
+        """The ``product_id`` of each product known now."""
+        products = StoredHistory(self.lake, PRODUCT_HISTORY).current() if self._products is None else self._products
+        return products.select("product_id")
 
 
 def not_yet_stored(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
@@ -157,7 +145,3 @@ def not_yet_stored(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFr
     loads = distinct_periods(rows, F.col("load_date"))
     stored = table.read({month_label(day) for day in loads}).where(is_one_of(F.col("load_date"), loads))
     return rows.distinct().join(stored, list(keys), "left_anti")
-
-
-def _has_dropped_rows(query: StreamingQuery) -> bool:
-    return any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

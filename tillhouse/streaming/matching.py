@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_literal, month_label, month_of, parse_datetime
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import distinct_periods, stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.lake import Table
 from tillhouse.sources.schemas import ORDERS, PAYMENTS, SourceTable
+from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.job import Batch, StreamJob, not_yet_stored
 
 
@@ -20,6 +21,7 @@ class OrderPaymentMatch(StreamJob):
 
     A match is written as soon as both sides are there. An order is written as unpaid once the
     payment feed has moved beyond the last load that could bring its payment, or at ``finish``.
+    Should a delayed load bring its payment after all, the match replaces that row in one change.
 
     Both feeds are kept in a table from which a batch reads only the loads near its own. Spark's
     stream-stream join would hold all payments of a placeholder order id in one state partition,
@@ -64,7 +66,7 @@ class OrderPaymentMatch(StreamJob):
         self._settle(matches, undecided, is_closed=F.lit(True), notes={"open_from": date.max.isoformat()})
 
     def result(self) -> DataFrame:
-        return self._matches().read()
+        return self._matches().read().drop("order_loaded")
 
     def _events_near(self, first_load: date, is_new: Column) -> DataFrame:
         """The orders and payments that could match one loaded from ``first_load`` on."""
@@ -73,7 +75,7 @@ class OrderPaymentMatch(StreamJob):
         return months.where(F.col("load_date") >= day_literal(horizon)).withColumn("is_new", is_new)
 
     def _settle(self, matches: Table, events: DataFrame, is_closed: Column, notes: Mapping[str, Any]) -> None:
-        """Append the matches that involve a new event, and the orders that close without any."""
+        """Add the new matches and the orders that close without any, and withdraw unpaid rows now matched."""
         was_open = F.col("is_new") | (F.col("load_date") >= day_literal(self._open_from(matches)))
         orders = events.where(~F.col("is_payment")).select(
             "order_id",
@@ -87,11 +89,19 @@ class OrderPaymentMatch(StreamJob):
         in_time = days_to_pay.between(0, self.DAYS_TO_PAY) & loaded_together
         pairs = lookup(events.where("is_payment"), orders, "order_id", "inner", condition=in_time)
 
-        new_pairs = pairs.where(F.col("is_new") | F.col("order_is_new")).select(
-            "order_id", F.col("record_id").alias("payment_id"), "order_day", "amount", days_to_pay.alias("days_to_pay")
-        )
+        shown = F.col("record_id").alias("payment_id"), "order_day", "amount", days_to_pay.alias("days_to_pay")
+        new_pairs = pairs.where(F.col("is_new") | F.col("order_is_new")).select("order_id", *shown, "order_loaded")
+        new_pairs = materialize(new_pairs)
         unpaid = orders.where("closes_now").join(pairs.select("order_id").distinct(), "order_id", "left_anti")
-        matches.append(stack([new_pairs, unpaid.select("order_id", "order_day")]), notes=notes)
+        rows = [new_pairs, unpaid.select("order_id", "order_day", "order_loaded")]
+
+        # Unpaid orders lie apart, by the month of their load, so that withdrawing one rewrites few rows.
+        paid_late = new_pairs.where(F.col("order_loaded") < day_literal(self._open_from(matches)))
+        months = [month_label(month) for month in distinct_periods(paid_late, month_of("order_loaded"))]
+        if months:
+            rows.append(matches.read(months).join(paid_late.select("order_id").distinct(), "order_id", "left_anti"))
+        home = F.when(F.isnull("payment_id"), month_of("order_loaded").cast("string")).otherwise("paid")
+        matches.publish(matches.stage(stack(rows), partition=home), replacing=months, notes=notes)
 
     def _events(self) -> Table:
         return self.lake.table("silver", "order_payment_events")

@@ -4,41 +4,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import day_of, month_label, month_of
-from tillhouse.operators.frames import computed_once, distinct_periods, named, stack
+from tillhouse.functions.dates import day_of
+from tillhouse.operators.frames import computed_once, named, stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.upsert import KeyedTable, added
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import to_bronze
-from tillhouse.session import concurrently, overridden
+from tillhouse.session import concurrently
 from tillhouse.sources.schemas import ORDER_CHANGES, ORDER_ITEMS, ORDERS, RETURNS
-from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.job import Batch, CatalogueJob, StreamJob
 
-_SECONDS_PER_DAY = 86400
 _CHANGE_BLOCK_BITS = 16
 
 
 class DailyStoreOrders(StreamJob):
     """Counts orders per store and day. A day closes after ``OPEN_DAYS``; later arrivals are diverted.
 
-    Whether an order is accepted follows from its own two dates. Only accepted orders move the
-    watermark, so a dummy date closes no day, and with loads in order the watermark drops nothing:
-    it only frees the state of the closed days.
+    Whether an order is accepted follows from its own two dates, and each batch's counts are added to the
+    stored ones. So a dummy date closes no day, and a delayed load is counted whenever it comes.
     """
 
     name = "daily_store_orders"
     feeds = {ORDERS.name: ORDERS.schema}
     OPEN_DAYS = 7
 
-    # The state is a few days of counts per store, reduced before the shuffle, and needs few partitions.
-    _COUNTING_SETTINGS = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-
     def rows(self) -> DataFrame:
         orders = to_bronze(self.feed(ORDERS.name), ORDERS).withColumn("order_day", day_of("order_date"))
         delay = F.datediff("load_date", "order_day")
@@ -47,40 +37,24 @@ class DailyStoreOrders(StreamJob):
         )
         return computed_once(orders, "order_day").withColumn("reason", reason)
 
-    def start(self, every: str | None = None) -> list[StreamingQuery]:
-        # A watermark starts at 1970 and would drop any earlier day, so those share its first window.
-        day_number = F.greatest(F.unix_date("order_day"), F.lit(0)).cast("bigint")
-        counts = (
-            self.rows()
-            .where(F.isnull("reason"))
-            .withColumn("day_start", F.timestamp_seconds(day_number * _SECONDS_PER_DAY))
-            .withWatermark("day_start", f"{self.OPEN_DAYS} days")
-            .groupBy(F.window("day_start", "1 day"), "order_day", "store_id")
-            .agg(
-                F.count("*").alias("order_count"),
-                F.count_if(F.col("status") == "cancelled").alias("cancelled_orders"),
-                F.count_if(F.col("channel") == "online").alias("online_orders"),
-            )
-            .drop("window")
-        )
-        with overridden(self.spark, self._COUNTING_SETTINGS):
-            counting = self._start_query(self.name, counts, self.process, every, mode="update")
-        diverted = self.rows().where(F.isnotnull("reason"))
-        return [counting, self._start_query("diverted_orders", diverted, self._divert, every)]
-
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        # Evaluating the batch is what commits the state, so it must happen, and only once.
-        counts = materialize(rows)
-        table = self.lake.table("gold", self.name)
-        target = KeyedTable(table, ["order_day", "store_id"], month_of("order_day"), nullable_keys=True)
-        batch.upsert(target, counts, touched=[*map(month_label, distinct_periods(counts, target.partition))])
+        figures = {
+            "order_count": F.count("*"),
+            "cancelled_orders": F.count_if(F.col("status") == "cancelled"),
+            "online_orders": F.count_if(F.col("channel") == "online"),
+        }
+        keys = ["order_day", "store_id"]
+        counts = rows.where(F.isnull("reason")).groupBy(*keys).agg(*named(figures))
+        target = KeyedTable(self.lake.table("gold", self.name), keys, added(*figures), nullable_keys=True)
+        diverted = self.lake.table("quarantine", "diverted_orders")
+        concurrently(
+            self.spark,
+            [partial(batch.upsert, target, counts), partial(batch.append, diverted, rows.where(F.isnotnull("reason")))],
+        )
 
     def result(self) -> DataFrame:
         return self.lake.table("gold", self.name).read()
 
-    def _divert(self, rows: DataFrame, batch: Batch) -> None:
-        batch.append(self.lake.table("quarantine", "diverted_orders"), rows)
-
 
 class OrderTotals(CatalogueJob):
     """Adds arriving lines and returns to their order's totals, however late they come.
@@ -92,25 +66,19 @@ class OrderTotals(CatalogueJob):
     feeds = {ORDER_ITEMS.name: ORDER_ITEMS.schema, RETURNS.name: RETURNS.schema}
 
     def rows(self) -> DataFrame:
-        returns = self.feed(RETURNS.name).select("return_id", "order_id", "refund_amount", "load_date")
+        returns = self.feed(RETURNS.name).select("return_id", "order_id", "refund_amount")
         return stack([self.feed(ORDER_ITEMS.name).drop("order_item_id"), returns]).where(F.isnotnull("order_id"))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         # A return has no quantity or price, so its line amounts are null and add nothing.
-        counted = silver.validate_order_items(rows, self.products).where(F.col("is_valid") | F.isnotnull("return_id"))
+        validated = silver.validate_order_items(rows, self.catalogue())
+        counted = validated.where(F.col("is_valid") | F.isnotnull("return_id")).withColumns(silver.line_amounts())
         figures = gold.line_totals() | gold.return_totals(counting="return_id")
-        additions = (
-            counted.withColumns(silver.line_amounts())
-            .groupBy("order_id")
-            .agg(*named(figures), F.min("load_date").alias("first_load_date"))
-        )
-        rules = added(*gold.LINE_TOTALS, *gold.RETURN_TOTALS)
-        rules["first_load_date"] = "least(old.first_load_date, new.first_load_date)"
-        target = KeyedTable(self.lake.table("gold", self.name), ["order_id"], month_of("first_load_date"), rules)
-        batch.upsert(target, gold.fill_absent_totals(additions), target.partitions_holding(rows))
+        target = KeyedTable(self.lake.table("gold", self.name), ["order_id"], added(*figures))
+        batch.upsert(target, gold.fill_absent_totals(counted.groupBy("order_id").agg(*named(figures))))
 
     def result(self) -> DataFrame:
-        return self.lake.table("gold", self.name).read().drop("first_load_date")
+        return self.lake.table("gold", self.name).read()
 
 
 class OrderStatus(StreamJob):
@@ -124,25 +92,21 @@ class OrderStatus(StreamJob):
     feeds = {ORDER_CHANGES.name: ORDER_CHANGES.schema}
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        log = self.lake.table("silver", "order_status_log")
-        target = KeyedTable(self.lake.table("gold", self.name), ["order_id"], month_of("first_load_date"))
-        arrived = rows.where(F.isnotnull("order_id")).select("order_id", "change_id", "status", "load_date")
-        known = arrived
-        if touched := target.partitions_holding(arrived):
-            recent_log = log.read(month for month in log.partitions if month >= min(touched))
-            known = stack([arrived, lookup(recent_log, arrived.select("order_id").distinct(), "order_id", "left_semi")])
+        log = KeyedTable(self.lake.table("silver", "order_status_log"), ["order_id", "change_id"])
+        arrived = rows.where(F.isnotnull("order_id")).select("order_id", "change_id", "status")
         rejects = self.lake.table("quarantine", "streamed_order_changes")
         concurrently(
             self.spark,
             [
-                partial(batch.upsert, target, summarise_statuses(known), touched=touched),
-                partial(batch.append, log, arrived, month_of("load_date")),
+                partial(batch.upsert, log, arrived.distinct()),
                 partial(batch.append, rejects, rows.where(F.isnull("order_id"))),
             ],
         )
+        known = lookup(log.stored_near(arrived), arrived.select("order_id").distinct(), "order_id", "left_semi")
+        batch.upsert(KeyedTable(self.lake.table("gold", self.name), ["order_id"]), summarise_statuses(known))
 
     def result(self) -> DataFrame:
-        return self.lake.table("gold", self.name).read().drop("first_load_date")
+        return self.lake.table("gold", self.name).read()
 
 
 def summarise_statuses(changes: DataFrame) -> DataFrame:
@@ -160,7 +124,6 @@ def summarise_statuses(changes: DataFrame) -> DataFrame:
         F.col("status").alias("latest_status"),
         F.lit(0).alias("status_switches"),
         F.lit(False).alias("was_reopened"),
-        F.col("load_date").alias("first_load_date"),
     )
     return _join_runs(_join_runs(single_changes, "order_id", "block"), "order_id")
 
@@ -177,5 +140,4 @@ def _join_runs(runs: DataFrame, *group: str) -> DataFrame:
         F.max_by("latest_status", "latest_change_id").alias("latest_status"),
         (F.sum("status_switches") + F.count_if("switches")).alias("status_switches"),
         F.bool_or(F.col("was_reopened") | F.col("reopens")).alias("was_reopened"),
-        F.min("first_load_date").alias("first_load_date"),
     )
