@@ -1,5 +1,6 @@
 """The CSV records here are made up for the tests, some of them deliberately broken."""
 
+import gzip
 from datetime import date
 from decimal import Decimal
 
@@ -7,8 +8,8 @@ import pytest
 
 from tests.support import assert_same_table, rows_of, session_with
 from tillhouse.sources.exports import read_exports
-from tillhouse.sources.landing import MALFORMED, landing_status, read_landed, write_landing
-from tillhouse.sources.schemas import ORDER_ITEMS, SOURCE_TABLES, STORES
+from tillhouse.sources.landing import MALFORMED, BadLanding, LandedTable, landing_status, write_landing
+from tillhouse.sources.schemas import ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS, SOURCE_TABLES, STORES
 
 TODAY = date(2026, 9, 1)
 LINES_HEADER = "order_item_id,order_id,product_id,quantity,unit_price,discount\n"
@@ -19,32 +20,62 @@ def test_every_value_survives_the_landing_files(request, spark, tmp_path, export
     tables = read_exports(spark, request.getfixturevalue(exports))
     landing = write_landing(spark, tables, str(tmp_path))
     for table in SOURCE_TABLES:
-        landed = read_landed(spark, landing, table, TODAY).toArrow()
+        landed = LandedTable(spark, landing, table).read(TODAY).toArrow()
         assert landed[MALFORMED].null_count == len(landed)
         assert_same_table(landed.drop_columns(MALFORMED), tables[table.name].toArrow())
 
 
-def test_one_large_file_of_order_lines_is_read_by_several_tasks(spark, tmp_path):
-    (tmp_path / "order_items").mkdir()
-    records = "".join(f"{number},2,3,4,5.50,0.00,2026-09-01\n" for number in range(1000))
-    (tmp_path / "order_items" / "all.csv").write_text(",".join(ORDER_ITEMS.stamped_columns) + "\n" + records)
+@pytest.mark.parametrize(
+    ("table", "values"),
+    [(ORDER_ITEMS, "2,3,4,5.50,0.00"), (ORDERS, "2,3,01/09/2026,pending,online"), (PAYMENTS, '2,,,5.50,"a,b"')],
+)
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, table, values):
+    (tmp_path / table.name).mkdir()
+    records = "".join(f"{number},{values},2026-09-01\n" for number in range(1000))
+    (tmp_path / table.name / "all.csv").write_text(",".join(table.stamped_columns) + "\n" + records)
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "10k"})
-    rows_per_task = rows_of(read_landed(session, str(tmp_path), ORDER_ITEMS, TODAY).selectExpr("spark_partition_id()"))
+    landed = LandedTable(session, str(tmp_path), table).read(TODAY)
+    rows_per_task = rows_of(landed.selectExpr("spark_partition_id()"))
     assert len(rows_per_task) > 1 and rows_per_task.total() == 1000
 
 
+def test_a_quoted_line_break_survives_where_the_table_or_the_delivery_allows_it(spark, tmp_path):
+    (tmp_path / "returns.csv").write_text(",".join(RETURNS.columns) + '\n1,2,,5.00,"too small\nand torn"\n')
+    (tmp_path / "orders.csv").write_text(",".join(ORDERS.columns) + '\n1,2,3,,"on\nhold",online\n')
+    (tmp_path / "orders.multi_line").touch()
+    returns, orders = (LandedTable(spark, str(tmp_path), table).read(TODAY) for table in (RETURNS, ORDERS))
+    assert rows_of(returns, "reason", MALFORMED) == {("too small\nand torn", None): 1}
+    assert rows_of(orders, "status", MALFORMED) == {("on\nhold", None): 1}
+
+
 def test_a_plain_export_is_stamped_and_its_malformed_records_are_kept(spark, tmp_path):
     (tmp_path / "order_items.csv").write_text(LINES_HEADER + "1,2,3,-4,5.5,0.0\n2,2,3,many,5.5,\n")
-    assert rows_of(read_landed(spark, str(tmp_path), ORDER_ITEMS, TODAY)).keys() == {
+    assert rows_of(LandedTable(spark, str(tmp_path), ORDER_ITEMS).read(TODAY)).keys() == {
         (1, 2, 3, -4, Decimal("5.50"), Decimal("0.00"), TODAY, None),
         (2, 2, 3, None, Decimal("5.50"), None, TODAY, "2,2,3,many,5.5,"),
     }
 
 
-def test_swapped_columns_fail_the_read_instead_of_swapping_values(spark, tmp_path):
-    (tmp_path / "stores.csv").write_text("store_id,region,store_name,channel\n1,north,Harbour,online\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_landed(spark, str(tmp_path), STORES, TODAY).collect()
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (folder := tmp_path / "stores").mkdir()
+    (folder / "a.csv").write_text("store_id,region,store_name,channel\n1,north,Harbour,online\n")
+    (folder / "b.csv.gz").write_bytes(
+        gzip.compress(b'"floor area",channel,region,store_name,store_id\n90,,south,Mill,2\n')
+    )
+    landed = LandedTable(spark, str(tmp_path), STORES).read(TODAY).drop(MALFORMED)
+    assert landed.columns == [*STORES.columns, "floor area"]
+    assert rows_of(landed).keys() == {(1, "Harbour", "north", "online", None), (2, "Mill", "south", None, "90")}
+
+
+@pytest.mark.parametrize(
+    "header", ["store_id,store_name,region", "store_id,store_name,region,channel,Region", "1,a,b,c"]
+)
+def test_one_wrongly_headed_file_refuses_its_table(spark, tmp_path, header):
+    (folder := tmp_path / "stores").mkdir()
+    (folder / "a.csv").write_text(",".join(STORES.columns))
+    (folder / "b.csv").write_text(header)
+    with pytest.raises(BadLanding, match="stores: bad_header"):
+        LandedTable(spark, str(tmp_path), STORES).read(TODAY)
 
 
 def test_landing_status_names_what_is_wrong_with_each_table(spark, tmp_path):

@@ -11,14 +11,12 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import STREAMS, TOPICS, Job, all_jobs, jobs_in
-from tillhouse.plans.history import PRODUCT_HISTORY, StoredHistory
 from tillhouse.plans.medallion import STAGES, run_medallion
 from tillhouse.plans.run import now
 from tillhouse.session import build_session
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import landing_status, write_landing
 from tillhouse.sources.synthetic import Sizes, generate_exports
-from tillhouse.streaming.job import CatalogueJob
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -46,7 +44,8 @@ def _precheck(options: argparse.Namespace) -> int:
 def _run(options: argparse.Namespace) -> None:
     """Take landed CSV files through bronze, history and silver to gold, and print what was written."""
     lake = Lake(_session(options), options.lake)
-    report = run_medallion(options.landing, lake, options.run_time, stages=options.stages, strict=options.strict)
+    settings = {name: getattr(options, name) for name in ("stages", "strict", "catalog_prefix")}
+    report = run_medallion(options.landing, lake, options.run_time, **settings)
     print(json.dumps({"run_time": options.run_time.isoformat(), **dataclasses.asdict(report)}, indent=2, default=str))
 
 
@@ -71,9 +70,7 @@ def _job(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep a lake's tables current from Parquet files as they appear in an inbox."""
-    lake, kind = Lake(_session(options), options.lake), STREAMS[options.name]
-    catalogue = [StoredHistory(lake, PRODUCT_HISTORY).current()] if issubclass(kind, CatalogueJob) else []
-    kind(lake, options.inbox, *catalogue).run(options.every)
+    STREAMS[options.name](Lake(_session(options), options.lake), options.inbox).run(options.every)
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -111,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-time", type=_utc_time, default=now(), help="give that of a stopped run to continue it")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=list(STAGES), help="by default all")
     run.add_argument("--strict", action="store_true", help="fail if the order fact breaks an invariant")
+    run.add_argument("--catalog-prefix", default="", help="put before the namespaces bronze, silver and gold")
 
     _add_delivery(command("sql", _sql, "lake", "statement"))
     command("list", _list)

@@ -1,6 +1,6 @@
 """Bronze: the exports as they came, typed, with parsed dates and null flags. No row is dropped."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -40,9 +40,11 @@ def publish_table(run: Run, table: SourceTable, export: DataFrame) -> Table:
     return run.overwrite("bronze", table.name, to_bronze(export, table, run.time), counts)
 
 
-def publish_bronze(run: Run, exports: Mapping[str, DataFrame]) -> list[Table]:
+def publish_bronze(
+    run: Run, exports: Mapping[str, DataFrame], tables: Sequence[SourceTable] = SOURCE_TABLES
+) -> list[Table]:
     """Overwrite the seven bronze tables."""
-    return concurrently(run.lake.spark, (partial(publish_table, run, t, exports[t.name]) for t in SOURCE_TABLES))
+    return concurrently(run.lake.spark, (partial(publish_table, run, t, exports[t.name]) for t in tables))
 
 
 def _count_all(tests: list[Column]) -> Column:

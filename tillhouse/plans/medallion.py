@@ -1,19 +1,21 @@
 """The chained job: landed CSV files to bronze, dimension history, silver and gold."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
+from tillhouse.operators.scd2 import Dimension
 from tillhouse.plans.bronze import publish_bronze
 from tillhouse.plans.gold import publish_gold, published_invariants, report_invariants
 from tillhouse.plans.history import HISTORIES, StoredHistory, merge_histories
 from tillhouse.plans.run import Run
 from tillhouse.plans.silver import publish_silver
+from tillhouse.sources.catalog import register
 from tillhouse.sources.lake import Lake, Table
-from tillhouse.sources.landing import is_stamped, missing_tables, read_landed
-from tillhouse.sources.schemas import SOURCE_TABLES
+from tillhouse.sources.landing import is_stamped, open_landing, require_loadable
+from tillhouse.sources.schemas import SOURCE_TABLES, SourceTable
 
 log = logging.getLogger(__name__)
 
@@ -26,25 +28,32 @@ class RunReport:
     invariants: dict[str, Any]
 
 
-def ingest_stage(run: Run) -> list[Table]:
-    """Overwrite bronze from the landing folder. If a table has not landed, nothing is written."""
-    spark = run.lake.spark
-    if missing := missing_tables(spark, run.landing):
-        raise FileNotFoundError(f"{run.landing} lacks {', '.join(missing)}")
-    return publish_bronze(run, {t.name: read_landed(spark, run.landing, t, run.time.date()) for t in SOURCE_TABLES})
+@dataclass(frozen=True)
+class NightlyRun(Run):
+    """A run with the settings of the seven exports and of the customer and product histories."""
+
+    sources: Sequence[SourceTable] = SOURCE_TABLES
+    dimensions: Sequence[Dimension] = tuple(HISTORIES.values())
+
+
+def ingest_stage(run: NightlyRun) -> list[Table]:
+    """Overwrite bronze from the landing folder. If a table is missing, empty or wrongly headed, nothing is written."""
+    tables = open_landing(run.lake.spark, run.landing, run.sources)
+    require_loadable(tables)
+    return publish_bronze(run, {landed.table.name: landed.read(run.time.date()) for landed in tables}, run.sources)
 
 
-def history_stage(run: Run) -> list[Table]:
+def history_stage(run: NightlyRun) -> list[Table]:
     """Create or extend the customer and product histories from bronze."""
     # A plain export counts as the snapshot of the run's day, so a second one that day replaces the first.
-    plain = [table.name for table in HISTORIES if not is_stamped(run.lake.spark, run.landing, table.name)]
-    return merge_histories(run.lake, resent=dict.fromkeys(plain, run.time.date()))
+    plain = [each.name for each in run.dimensions if not is_stamped(run.lake.spark, run.landing, each.name)]
+    return merge_histories(run.lake, dict.fromkeys(plain, run.time.date()), run.dimensions)
 
 
-def transform_stage(run: Run) -> list[Table]:
+def transform_stage(run: NightlyRun) -> list[Table]:
     """Overwrite the other silver tables from bronze and the open versions."""
-    bronze = {table.name: run.lake.table("bronze", table.name).read() for table in SOURCE_TABLES}
-    customers, products = (StoredHistory(run.lake, dimension).current() for dimension in HISTORIES.values())
+    bronze = {table.name: run.lake.table("bronze", table.name).read() for table in run.sources}
+    customers, products = (StoredHistory(run.lake, dimension).current() for dimension in run.dimensions)
     return publish_silver(run, bronze, customers, products)
 
 
@@ -52,7 +61,15 @@ STAGES = {"bronze": ingest_stage, "history": history_stage, "silver": transform_
 
 
 def run_medallion(
-    landing: str, lake: Lake, run_time: datetime, *, stages: Collection[str] = tuple(STAGES), strict: bool = False
+    landing: str,
+    lake: Lake,
+    run_time: datetime,
+    *,
+    stages: Collection[str] = tuple(STAGES),
+    strict: bool = False,
+    catalog_prefix: str | None = "",
+    sources: Sequence[SourceTable] = NightlyRun.sources,
+    dimensions: Sequence[Dimension] = NightlyRun.dimensions,
 ) -> RunReport:
     """Run the four stages in order, each reading what the ones before it published.
 
@@ -64,13 +81,19 @@ def run_medallion(
         run_time: Becomes ``_ingested_at`` of every bronze row.
         stages: Only these of ``STAGES``, for an orchestrator that makes a task of each.
         strict: Raise ``BrokenInvariant`` if the published order fact breaks an invariant.
+        catalog_prefix: Each stage's tables get names such as ``gold.fct_orders`` in Spark's catalog, with this
+            in front to keep several lakes apart. With ``None`` they get no names.
+        sources, dimensions: Other settings, for instance to type or track a column that an export has gained.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages: {sorted(unknown)}")
-    run, tables = Run(lake, run_time, landing), []
+    run, tables = NightlyRun(lake, run_time, landing, sources, dimensions), []
     for name, stage in STAGES.items():
         if name in stages:
             log.info("stage %s of the run of %s", name, run_time.isoformat())
-            tables += stage(run)
+            published = stage(run)
+            if catalog_prefix is not None:
+                register(lake, published, catalog_prefix)
+            tables += published
     invariants = report_invariants(published_invariants(lake), strict) if "gold" in stages else {}
     return RunReport({str(table): dict(table.contents.counts) for table in tables}, invariants)

@@ -3,7 +3,7 @@
 Every job here publishes under ``output``, by default a new folder in ``spark.checkpoint.dir``.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import suppress
 from datetime import date
 from functools import partial
@@ -11,13 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import NET, total
 from tillhouse.operators.frames import labels, side_by_side, stack, summary_frame
 from tillhouse.plans import gold, medallion
 from tillhouse.plans.bronze import publish_bronze
 from tillhouse.plans.history import merge_histories
+from tillhouse.plans.medallion import NightlyRun
 from tillhouse.plans.retail import Retail
 from tillhouse.plans.run import Run, now
 from tillhouse.plans.silver import publish_silver
+from tillhouse.session import concurrently
 from tillhouse.sources.exports import read_exports
 from tillhouse.sources.lake import Lake, Table
 from tillhouse.sources.landing import write_landing
@@ -31,6 +34,10 @@ _RESTATED = {
     "payment_amount": "payment_amount",
     "total_refund_amount": "refund_amount",
 }
+# The amount that stands for a table: the first of these that it has.
+_MAIN_AMOUNTS = ("order_net_amount", "net_amount", "unit_price", "amount", "refund_amount")
+# A rehearsal must not point the catalog's names at its own lake.
+_run_unnamed = partial(medallion.run_medallion, catalog_prefix=None)
 
 
 class Stopped(RuntimeError):
@@ -43,7 +50,7 @@ def medallion_full_run(spark: SparkSession, data_dir: str, output: str | None =
     This is the nightly job from end to end. Defects and broken invariants are logged and do not stop it.
     """
     lake = Lake(spark, output)
-    medallion.run_medallion(_land(spark, read_exports(spark, data_dir)), lake, now())
+    _run_unnamed(_land(spark, read_exports(spark, data_dir)), lake, now())
     return lake.table("gold", "fct_orders").read()
 
 
@@ -52,7 +59,7 @@ def bronze_ingest_run(spark: SparkSession, data_dir: str, output: str | None = N
 
     The counts are taken while the tables are written. A date counts as unreadable only if it had a text.
     """
-    run = Run(Lake(spark, output), landing=_land(spark, read_exports(spark, data_dir)))
+    run = NightlyRun(Lake(spark, output), landing=_land(spark, read_exports(spark, data_dir)))
     return _written_counts(spark, medallion.ingest_stage(run), "row_count", "unparsed_dates", "null_flags")
 
 
@@ -62,7 +69,7 @@ def silver_transform_run(spark: SparkSession, data_dir: str, output: str | None
     ``flagged_rows`` are the invalid lines, reversed settlements or orphaned returns, and ``unknown_rows``
     those whose flag could not be told. Both stay in their tables.
     """
-    run = Run(Lake(spark, output))
+    run = NightlyRun(Lake(spark, output))
     publish_bronze(run, read_exports(spark, data_dir))
     merge_histories(run.lake)
     return _written_counts(spark, medallion.transform_stage(run), "row_count", "flagged_rows", "unknown_rows")
@@ -104,15 +111,36 @@ def medallion_next_run(
     The second run extends the stored histories and replaces every other table. Late rows and new tiers thus
     change orders that were reported before, and whoever relied on those needs the list.
     """
-    lake, exports = Lake(spark, output), read_exports(spark, data_dir)
-    earlier = {name: _arrived_by(rows, first_run_through) for name, rows in exports.items()}
-    facts = []
-    for delivery in (earlier, exports):
-        medallion.run_medallion(_land(spark, delivery), lake, now())
+    lake, facts = Lake(spark, output), []
+    for landing in _two_landings(spark, data_dir, first_run_through):
+        _run_unnamed(landing, lake, now())
         facts.append(lake.table("gold", "fct_orders").read())
     return restated_orders(*facts)
 
 
+def medallion_catalog_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_run_through: date = date(2026, 6, 1),
+    catalog_prefix: str = "",
+) -> DataFrame:
+    """Run the job twice under catalog names, and list what plain SQL finds in each table after each run.
+
+    The reader is a session of its own that shares nothing but the catalog. Per run and table it gives the
+    rows and the total of the table's main amount.
+    """
+    lake, reader, readings = Lake(spark, output), spark.newSession(), []
+    for number, landing in enumerate(_two_landings(spark, data_dir, first_run_through), start=1):
+        report = medallion.run_medallion(landing, lake, now(), catalog_prefix=catalog_prefix)
+        totals = (partial(_control_total, reader, catalog_prefix, *name.split(".")) for name in report.tables)
+        readings += [{"run_number": number, **figures} for figures in concurrently(spark, totals)]
+    columns = {
+        "run_number": "int", "layer": "string", "table_name": "string", "row_count": "bigint", "amount_total": NET
+    }
+    return summary_frame(spark, readings, columns)
+
+
 def medallion_restart(
     spark: SparkSession,
     data_dir: str,
@@ -126,8 +154,9 @@ def medallion_restart(
     lake, landing, run_time = Lake(spark, output), _land(spark, read_exports(spark, data_dir)), now()
     for name in stop_before:
         with suppress(Stopped):
-            medallion.run_medallion(landing, Lake(spark, lake.root, gate=partial(_stop_at, name)), run_time)
-    report = medallion.run_medallion(landing, lake, run_time)
+            _run_unnamed(landing, Lake(spark, lake.root, gate=partial(_stop_at, name)), run_time)
+            raise ValueError(f"the run could not be stopped before {name}, which it did not have to publish")
+    report = _run_unnamed(landing, lake, run_time)
     return stack(_inventory(lake.table(*name.split("."))) for name in report.tables)
 
 
@@ -145,13 +174,28 @@ def restated_orders(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
     )
 
 
+def arrived_by(export: DataFrame, day: date) -> DataFrame:
+    """The rows of an export that had arrived by the end of a day; all of one without arrival stamps."""
+    stamps = [name for name in ("load_date", "snapshot_date") if name in export.columns]
+    return export.where(F.col(stamps[0]) <= day) if stamps else export
+
+
 def _land(spark: SparkSession, exports: Mapping[str, DataFrame]) -> str:
     return write_landing(spark, exports, scratch_path(spark, "landing"))
 
 
-def _arrived_by(export: DataFrame, day: date) -> DataFrame:
-    stamps = [name for name in ("load_date", "snapshot_date") if name in export.columns]
-    return export.where(F.col(stamps[0]) <= day) if stamps else export
+def _two_landings(spark: SparkSession, data_dir: str, first_through: date) -> Iterator[str]:
+    """A landing of what had arrived by a day, then one of everything."""
+    exports = read_exports(spark, data_dir)
+    yield _land(spark, {name: arrived_by(rows, first_through) for name, rows in exports.items()})
+    yield _land(spark, exports)
+
+
+def _control_total(reader: SparkSession, prefix: str, layer: str, name: str) -> dict:
+    rows = reader.table(f"{prefix}{layer}.{name}")
+    amounts = [total(column, NET) for column in _MAIN_AMOUNTS if column in rows.columns] or [F.lit(None)]
+    count, amount = rows.agg(F.count("*"), amounts[0].cast("string")).first()
+    return {"layer": layer, "table_name": name, "row_count": count, "amount_total": amount}
 
 
 def _stop_at(stop: str, table: str) -> None:

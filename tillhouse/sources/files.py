@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MAX_LINE_BYTES = 2**16
+
 
 def input_bytes(frame: DataFrame) -> int:
     """The size of the files that ``frame`` reads, known from their listing. No job runs.
@@ -27,9 +29,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._hadoop_path = self._hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def absolute_path(self) -> str:
+        """The path with its scheme, which means the same to any reader."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def holds(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._child(name))
@@ -48,6 +55,18 @@ class Folder:
         finally:
             stream.close()
 
+    def first_line(self, name: str) -> str:
+        """The first line of a text file, compressed or not, without a byte order mark. It is empty if the file is."""
+        path, line = self._child(name), self._hadoop.io.Text()
+        codec = self._hadoop.io.compress.CompressionCodecFactory(self._fs.getConf()).getCodec(path)
+        stream = self._fs.open(path)
+        try:
+            reader = self._hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream)
+            reader.readLine(line, _MAX_LINE_BYTES, _MAX_LINE_BYTES)
+        finally:
+            stream.close()
+        return line.toString().removeprefix("\ufeff")
+
     def create(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. An existing one is not replaced."""
         draft = self._child(f"{name}.draft-{uuid.uuid4().hex}")

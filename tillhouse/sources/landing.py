@@ -1,21 +1,27 @@
-"""The landing folder: header CSV files, read with declared types.
+"""The landing folder: header CSV files, read by header name with declared types.
 
 A table lands in one of two forms:
 
-* ``<table>/``, a folder of files with the source columns and the arrival stamps. Text may
-  span lines, so Spark spreads a table with text columns by file, and splits the others freely.
-* ``<table>.csv``, a plain export with only the source columns and one record per line. Spark
-  splits it freely, and it is stamped as today's load or snapshot while it is read.
+* ``<table>/``, a folder of files with the source columns and the arrival stamps.
+* ``<table>.csv``, a plain export with only the source columns. It is stamped as today's load or
+  snapshot while it is read.
+
+Spark can split a file over tasks only if each record is one line. Whether text may span lines is a
+setting of the table. A delivery overrides it with an empty file ``<table>.single_line`` or ``<table>.multi_line``.
 """
 
+import csv
+import re
 import uuid
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import stack
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Folder
 from tillhouse.sources.schemas import SOURCE_TABLES, SourceTable, ddl
@@ -23,47 +29,111 @@ from tillhouse.sources.schemas import SOURCE_TABLES, SourceTable, ddl
 MALFORMED = "_malformed_record"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_COLUMN_NAME = re.compile(r"[A-Za-z][\w -]*")
+
+
+class BadLanding(ValueError):
+    """A landed table is empty or wrongly headed. Nothing was read from it."""
 
 
 def write_landing(spark: SparkSession, exports: Mapping[str, DataFrame], landing: str) -> str:
-    """Land the seven stamped tables in a new folder and return it.
+    """Land stamped tables, given by name, in a new folder and return it.
 
-    Null is written as nothing and empty text as ``""``, so every value reads back unchanged.
+    Null is written as nothing and empty text as ``""``, and each table is marked as spanning lines or
+    not by what it really holds. So every value reads back unchanged.
     """
 
-    def write(table: SourceTable) -> None:
-        exports[table.name].select(*table.stamped_columns).write.csv(f"{landing}/{table.name}", **_DIALECT)
+    def write(name: str, rows: DataFrame) -> None:
+        seen, text = Observation(), F.concat_ws("", *(column for column, kind in rows.dtypes if kind == "string"))
+        breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks")
+        rows.observe(seen, breaks).write.csv(f"{landing}/{name}", **_DIALECT)
+        Folder(spark, landing).create(f"{name}.{'multi' if seen.get['breaks'] else 'single'}_line", b"")
 
-    concurrently(spark, (partial(write, table) for table in SOURCE_TABLES))
+    concurrently(spark, (partial(write, name, rows) for name, rows in exports.items()))
     return landing
 
 
-def missing_tables(spark: SparkSession, landing: str) -> list[str]:
-    """The source tables that have landed in neither form."""
-    folder = Folder(spark, landing)
-    return [t.name for t in SOURCE_TABLES if not (folder.holds(t.name) or folder.holds(t.file_name))]
+class LandedTable:
+    """One table of a landing folder. Making this reads the header of each of its files, and nothing else."""
 
+    def __init__(self, spark: SparkSession, landing: str, table: SourceTable):
+        self._spark, self._folder, self.table = spark, Folder(spark, landing), table
+        self._is_stamped = is_stamped(spark, landing, table.name)
+        self._declared = table.stamped_columns if self._is_stamped else table.columns
+        files = self._folder.matching(f"{table.name}/[^_.]*" if self._is_stamped else table.file_name)
+        self._files_by_header = defaultdict(list)
+        for file, header in zip(files, concurrently(spark, (partial(self._folder.first_line, f) for f in files))):
+            self._files_by_header[header].append(f"{landing}/{file}")
 
-def landing_status(spark: SparkSession, landing: str) -> dict[str, str]:
-    """For each source table: missing, empty, bad_header, no_rows or ok. Only the start of a table is read.
-
-    Of a folder of files only one header is seen here; the others are checked when they are ingested.
-    """
-    missing = missing_tables(spark, landing)
+    @property
+    def fault(self) -> str | None:
+        """Why the table cannot be loaded, if so: it is missing, or a file is empty or has a bad_header.
 
-    def status(table: SourceTable) -> str:
-        if table.name in missing:
+        A good header names every declared column, in any order and among others, and none twice.
+        """
+        if not self._files_by_header:
             return "missing"
-        stamped = is_stamped(spark, landing, table.name)
-        header = ",".join(table.stamped_columns if stamped else table.columns)
-        lines = spark.read.text(f"{landing}/{table.name if stamped else table.file_name}").where(F.col("value") != "")
-        if (first := lines.first()) is None:
+        if "" in self._files_by_header:
             return "empty"
-        if first.value != header:
-            return "bad_header"
-        return "no_rows" if lines.where(F.col("value") != header).isEmpty() else "ok"
+        return None if all(self._fits(_names(header)) for header in self._files_by_header) else "bad_header"
+
+    def status(self) -> str:
+        """The ``fault``, or else no_rows or ok. Only the start of the table is read."""
+        records = (
+            self._spark.read.text(files).where(~F.col("value").isin("", header))
+            for header, files in self._files_by_header.items()
+        )
+        return self.fault or ("no_rows" if all(lines.isEmpty() for lines in records) else "ok")
+
+    def read(self, today: date) -> DataFrame:
+        """The table with its arrival stamps, then any undeclared columns as text, then ``MALFORMED``.
+
+        A record that does not fit the declared types is kept, with null for what was unreadable and
+        its text in ``MALFORMED``. A column that only some files have is null in the others.
+        """
+        require_loadable([self])
+        rows = stack(self._read_files(_names(header), files) for header, files in self._files_by_header.items())
+        if not self._is_stamped:
+            day = F.lit(today)
+            stamps = {"row_id": F.monotonically_increasing_id(), "snapshot_date": day, "load_date": day}
+            rows = rows.withColumns({name: stamps[name] for name in self.table.stamps})
+        gained = sorted(set(rows.columns) - {*self.table.stamped_columns, MALFORMED})
+        return rows.select(*self.table.stamped_columns, *gained, MALFORMED)
+
+    def _fits(self, names: Sequence[str]) -> bool:
+        claimed = [name.lower() for name in (*names, *(() if self._is_stamped else self.table.stamps))]
+        is_unambiguous = len(set(claimed)) == len(claimed) and all(map(_COLUMN_NAME.fullmatch, names))
+        return is_unambiguous and set(self._declared) <= set(names)
+
+    def _read_files(self, names: Sequence[str], files: list[str]) -> DataFrame:
+        says_multi, says_single = (self._folder.holds(f"{self.table.name}.{kind}_line") for kind in ("multi", "single"))
+        return self._spark.read.csv(
+            files,
+            schema=ddl({f"`{name}`": self._declared.get(name, "string") for name in (*names, MALFORMED)}),
+            multiLine=says_multi or (self.table.multi_line and not says_single),
+            columnNameOfCorruptRecord=MALFORMED,
+            # An unquoted empty field is null regardless. A marker that no file holds keeps "" from becoming null too.
+            nullValue=uuid.uuid4().hex,
+            **_DIALECT,
+        )
+
+
+def open_landing(spark: SparkSession, landing: str, tables: Iterable[SourceTable] = SOURCE_TABLES) -> list[LandedTable]:
+    """The given tables of a landing folder."""
+    return concurrently(spark, (partial(LandedTable, spark, landing, table) for table in tables))
+
+
+def require_loadable(tables: Sequence[LandedTable]) -> None:
+    """Raise ``FileNotFoundError`` for tables that have not landed, and ``BadLanding`` for any other fault."""
+    if missing := [landed.table.name for landed in tables if landed.fault == "missing"]:
+        raise FileNotFoundError(f"the landing folder lacks {', '.join(missing)}")
+    if faults := [f"{landed.table.name}: {landed.fault}" for landed in tables if landed.fault]:
+        raise BadLanding(", ".join(faults))
+
 
-    return {table.name: status(table) for table in SOURCE_TABLES}
+def landing_status(spark: SparkSession, landing: str) -> dict[str, str]:
+    """For each source table: missing, empty, bad_header, no_rows or ok."""
+    return {landed.table.name: landed.status() for landed in open_landing(spark, landing)}
 
 
 def is_stamped(spark: SparkSession, landing: str, name: str) -> bool:
@@ -71,28 +141,5 @@ def is_stamped(spark: SparkSession, landing: str, name: str) -> bool:
     return Folder(spark, landing).holds(name)
 
 
-def read_landed(spark: SparkSession, landing: str, table: SourceTable, today: date) -> DataFrame:
-    """One landed table with its arrival stamps.
-
-    A header that differs from the declared columns fails the read. A record that does not fit
-    the declared types is kept, with null for what was unreadable and its text in ``MALFORMED``.
-    """
-    if is_stamped(spark, landing, table.name):
-        has_text = "string" in table.columns.values()
-        return _read_csv(spark, f"{landing}/{table.name}", table.stamped_columns, multi_line=has_text)
-    plain = _read_csv(spark, f"{landing}/{table.file_name}", table.columns, multi_line=False)
-    stamps = {"row_id": F.monotonically_increasing_id(), "snapshot_date": F.lit(today), "load_date": F.lit(today)}
-    return plain.select(*table.columns, *(stamps[name].alias(name) for name in table.stamps), MALFORMED)
-
-
-def _read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], multi_line: bool) -> DataFrame:
-    return spark.read.csv(
-        path,
-        schema=ddl({**columns, MALFORMED: "string"}),
-        multiLine=multi_line,
-        enforceSchema=False,
-        columnNameOfCorruptRecord=MALFORMED,
-        # An unquoted empty field is null regardless. A marker that no file holds keeps "" from becoming null too.
-        nullValue=uuid.uuid4().hex,
-        **_DIALECT,
-    )
+def _names(header: str) -> list[str]:
+    return next(csv.reader([header]))

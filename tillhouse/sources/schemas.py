@@ -23,6 +23,7 @@ class SourceTable:
         stamps: Columns added when the export arrives.
         date_columns: Text columns that hold a time in one of the accepted formats.
         optional_columns: Columns that may be null; bronze gives each a null flag.
+        multi_line: Whether the export has free text, which may span lines. Each of its files is then read by one task.
     """
 
     name: str
@@ -30,6 +31,7 @@ class SourceTable:
     stamps: Mapping[str, str]
     date_columns: tuple[str, ...] = ()
     optional_columns: tuple[str, ...] = ()
+    multi_line: bool = False
 
     @property
     def key(self) -> str:
@@ -62,6 +64,7 @@ CUSTOMERS = SourceTable(
     SNAPSHOT_STAMPS,
     date_columns=("signup_date", "updated_at"),
     optional_columns=("email", "loyalty_tier"),
+    multi_line=True,
 )
 PRODUCTS = SourceTable(
     "products",
@@ -74,11 +77,13 @@ PRODUCTS = SourceTable(
     },
     SNAPSHOT_STAMPS,
     date_columns=("updated_at",),
+    multi_line=True,
 )
 STORES = SourceTable(
     "stores",
     {"store_id": "bigint", "store_name": "string", "region": "string", "channel": "string"},
     stamps={},
+    multi_line=True,
 )
 ORDERS = SourceTable(
     "orders",
@@ -129,6 +134,7 @@ RETURNS = SourceTable(
     },
     LOAD_STAMPS,
     date_columns=("return_date",),
+    multi_line=True,
 )
 
 TRANSACTIONS = (ORDERS, ORDER_ITEMS, PAYMENTS, RETURNS)
