@@ -54,25 +54,26 @@ def test_order_value_quantiles_are_real_values_of_nearly_the_right_rank(spark, f
             assert bisect_right(values, row[name]) >= (quantile - 0.002) * len(values) - 1
 
 
-def assert_finds_heavy_keys(spark, folder: str) -> None:
-    found = estimates.approx_heavy_keys(spark, folder).collect()
+def assert_finds_heavy_keys(spark, folder: str, share: float = 0.01) -> None:
+    found = estimates.approx_heavy_keys(spark, folder, share).collect()
     for child, parent in FOREIGN_KEYS:
         keys = run_sql(f"SELECT {parent.key} FROM raw_{child.name}", folder)[0].drop_null().to_pylist()
         counts, listed = Counter(keys), {row.key_value: row for row in found if row[:2] == (child.name, parent.key)}
-        assert {key for key, count in counts.items() if count >= 0.01 * len(keys)} <= listed.keys()
+        assert {key for key, count in counts.items() if count >= share * len(keys)} <= listed.keys()
         for key, row in listed.items():
-            assert row.filled_rows == len(keys) and counts[key] >= 0.005 * len(keys)
-            assert row.approx_rows == pytest.approx(counts[key], abs=0.005 * len(keys))
+            assert row.filled_rows == len(keys) and counts[key] >= share / 2 * len(keys)
+            assert row.approx_rows == pytest.approx(counts[key], abs=share / 2 * len(keys))
 
 
 def test_heavy_keys(spark, folder):
     assert_finds_heavy_keys(spark, folder)
 
 
-def test_heavy_keys_near_the_limits_among_far_more_keys_than_counters(spark, tmp_path):
-    order_ids = [-1 if n % 100 == 0 else -2 if n % 201 == 1 else n for n in range(60_000)]
+@pytest.mark.parametrize("one_in", [100, 2000])
+def test_heavy_keys_near_the_limits_among_far_more_keys_than_counters(spark, tmp_path, one_in):
+    order_ids = [-1 if n % one_in == 0 else -2 if n % (2 * one_in + 1) == 1 else n for n in range(200_000)]
     lines = [{"order_item_id": n, "order_id": order_id} for n, order_id in enumerate(order_ids)]
-    assert_finds_heavy_keys(spark, write_tables(tmp_path, order_items=lines))
+    assert_finds_heavy_keys(spark, write_tables(tmp_path, order_items=lines), 1 / one_in)
 
 
 def test_audit_sample_draws_a_twentieth_of_each_stratum_evenly(spark, folder):

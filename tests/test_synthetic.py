@@ -47,8 +47,9 @@ def test_rows_follow_the_seed_and_not_the_partitioning(spark):
 
 
 @pytest.mark.parametrize("exports", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_a_twin_is_as_dirty_as_its_original(request, spark, exports):
+def test_a_twin_has_the_lines_returns_and_flag_rates_of_its_original(request, spark, exports):
     traits = synthetic_twin(spark, request.getfixturevalue(exports)).collect()
     assert {row.trait for row in traits} == asdict(Rates()).keys()
+    assert all(row.twin_rows == row.real_rows for row in traits if row.trait in ("negative_price", "orphaned_return"))
     for row in traits:
         assert row.twin_rate == pytest.approx(row.real_rate, abs=noise(row.real_rate, row.twin_rows)), row.trait

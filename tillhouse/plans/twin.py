@@ -1,4 +1,4 @@
-"""A synthetic twin of the real exports: as large and as dirty, but without anybody's data in it."""
+"""A stand-in for the real exports that trips the same flags as often, without anybody's data in it."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -51,7 +51,11 @@ def measure_rates(retail: Retail) -> DataFrame:
 
 
 def synthetic_twin(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 42) -> DataFrame:
-    """Write made-up exports with the sizes and defect rates of the real ones, and compare the two.
+    """Write made-up exports that raise each silver flag as often as the real ones do, and compare the rates.
+
+    The twin is for load and alert tests of the flags. It has as many customers, products, stores, orders,
+    lines and returns as the original, but one snapshot, one payment per order, no repeated rows and no
+    unreadable dates, so it does not stand in for the histories.
 
     ``output`` must be a new folder; by default it is one in ``spark.checkpoint.dir``.
     """

@@ -18,7 +18,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _SKETCH_BITS = 14
 # Spark's quantile summary works in doubles, which hold an amount with four decimals exactly up to here.
 _EXACT_IN_DOUBLE = 10**11
-_HEAVY_KEY_COUNTERS = 2000
+# A summary with this many counters per possible heavy key miscounts by under 15 % of the share.
+_COUNTERS_PER_HEAVY_KEY = 20
+_MAX_COUNTERS = 1_000_000
 _SUMMARY_SHARDS = 64
 _LOTTERY_BUCKET_BITS = 12
 
@@ -51,6 +53,9 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str, accuracy: i
 
     Orders without a valid line have no value to speak of and are left out. Each estimate is the value of a
     real order; the count and the extremes are exact.
+
+    Spark's summary works in doubles, which drop digits of amounts from 10 ** 11 on. If any estimate is that
+    large, a second pass restores each to the order value that it stands for. The ranks stay the same.
     """
     group, value = ["region", "order_channel"], F.col("order_net_amount")
     orders = open_retail(spark, data_dir).orders(*group, "valid_item_count", "order_net_amount")
@@ -76,10 +81,13 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str, accuracy: i
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The customers, stores, products and placeholder ids that dominate each foreign key column.
 
-    Each shard of a column keeps a fixed number of counters, however many keys there are, and
-    miscounts by under 0.15 % of its rows. Listing from three quarters of ``share`` therefore
-    finds every key at or above the default share, and none below half of it.
+    Each shard of a column keeps a number of counters that follows from ``share``, however many keys
+    there are. Listing from three quarters of ``share`` then finds every key at or above it, and none
+    below half of it. A share too small for Spark's largest summary is refused.
     """
+    if not _COUNTERS_PER_HEAVY_KEY / _MAX_COUNTERS <= share <= 1:
+        raise ValueError(f"share must lie between {_COUNTERS_PER_HEAVY_KEY / _MAX_COUNTERS} and 1")
+    counters = round(_COUNTERS_PER_HEAVY_KEY / share)
     retail = open_retail(spark, data_dir)
     column = ["table_name", "column_name"]
     keys = stack(
@@ -91,7 +99,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -
         .groupBy(*column, "shard")
         .agg(
             F.count("*").alias("rows"),
-            F.expr(f"approx_top_k(key, {_HEAVY_KEY_COUNTERS}, {_HEAVY_KEY_COUNTERS})").alias("counters"),
+            F.expr(f"approx_top_k(key, {counters}, {counters})").alias("counters"),
         )
     )
     return (
