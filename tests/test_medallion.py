@@ -1,18 +1,21 @@
 """The chained job: what it publishes, how it recovers, and that the other jobs can read its lake."""
 
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_table, rows_of, run_ahead, run_sql
+from tests.support import altered_copy, assert_same_table, rows_of, run_ahead, run_sql
 from tillhouse.definitions import definition
 from tillhouse.jobs import all_jobs
 from tillhouse.plans.bronze import INGESTED_AT
+from tillhouse.plans.erasure import ErasureIncomplete, erase_customers, verify_erasure
 from tillhouse.plans.gold import BrokenInvariant
 from tillhouse.plans.medallion import run_medallion
 from tillhouse.sources.exports import read_exports
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.landing import write_landing
+from tillhouse.sources.landing import BadLanding, write_landing
+from tillhouse.sources.schemas import CUSTOMERS, ORDERS, SOURCE_TABLES
 
 RUN_TIME = datetime(2026, 9, 1, 3, tzinfo=timezone.utc)
 
@@ -103,6 +106,65 @@ def test_nothing_is_published_if_a_table_has_not_landed(lake, tmp_path):
     assert lake.tables() == []
 
 
+def land_plain(folder: Path, **texts: str) -> str:
+    """Plain exports with the given whole texts. The others have only their header."""
+    for table in SOURCE_TABLES:
+        (folder / table.file_name).write_text(texts.get(table.name, ",".join(table.columns)))
+    return str(folder)
+
+
+@pytest.mark.parametrize(("text", "fault"), [("", "empty"), ("order_id;customer_id\n1;2\n", "bad_header")])
+def test_an_empty_or_wrongly_headed_file_stops_the_run_before_any_table_changes(unbroken, tmp_path, text, fault):
+    before = versions_in(unbroken)
+    with pytest.raises(BadLanding, match=f"orders: {fault}"):
+        run_medallion(land_plain(tmp_path, orders=text), unbroken, RUN_TIME + timedelta(days=1))
+    assert versions_in(unbroken) == before
+
+
+def test_names_in_the_catalog_follow_each_run_as_a_column_comes_and_goes(spark, lake, tmp_path):
+    reader, header = spark.newSession(), ",".join(CUSTOMERS.columns)
+    nights = [(header, "silver,2026-01-01"), (f"{header},phone", "gold,2026-01-02,555"), (header, "bronze,2026-01-03")]
+    for night, (names, values) in enumerate(nights):
+        orders = f"{','.join(ORDERS.columns)}\n{night},1,,,,\n"
+        landing = land_plain(tmp_path, customers=f"{names}\n1,,,,,{values}\n,,,,,{values}\n", orders=orders)
+        run_medallion(landing, lake, RUN_TIME + timedelta(days=night))
+        assert rows_of(reader.table("gold.fct_orders"), "order_id") == {(night,): 1}
+        if night:
+            assert rows_of(reader.table("silver.customers_scd2"), "phone") == {(None,): night, ("555",): 1}
+    for table in lake.tables():
+        if table.layer != "quarantine":
+            assert_same_table(reader.table(str(table)).toArrow(), table.read().toArrow())
+
+
+def test_a_reader_of_the_catalog_sees_each_run_alone(spark, awkward_dir, tmp_path):
+    stamps = {table.name: list(table.stamps)[-1] for table in SOURCE_TABLES if table.stamps}
+    earlier = {f"raw_{name}": f"FROM raw_{name} WHERE {stamp} <= DATE '2026-06-01'" for name, stamp in stamps.items()}
+    readings = all_jobs()["medallion_catalog_run"](spark, awkward_dir, catalog_prefix="second_")
+    for number, folder in enumerate([altered_copy(awkward_dir, tmp_path, **earlier), awkward_dir], start=1):
+        seen = readings.where(f"run_number = {number}").drop("run_number")
+        assert_same_table(seen.toArrow(), run_sql(definition("published_totals"), folder))
+
+
+def test_erasure_blanks_only_personal_values_and_a_return_of_them_is_noticed(spark, landing, lake, unbroken):
+    run_medallion(landing, lake, RUN_TIME, catalog_prefix=None)
+    everyone = lake.table("bronze", "customers").read()
+    for customers in (everyone, everyone.limit(0)):
+        for table in erase_customers(lake, customers):
+            personal = {"first_name", "last_name", "email", "customer_name", "scd_hash"} & set(table.read().columns)
+            before = unbroken.table(table.layer, table.name)
+            assert table.partitions == before.partitions
+            assert_same_table(*(each.read().drop(*personal).toArrow() for each in (table, before)))
+            assert table.read().where("customer_id IS NOT NULL").dropna("all", subset=list(personal)).isEmpty()
+    run_medallion(landing, lake, RUN_TIME + timedelta(days=1), stages=["bronze"], catalog_prefix=None)
+    with pytest.raises(ErasureIncomplete):
+        verify_erasure(lake)
+
+
+def test_a_rehearsal_fails_if_its_stop_never_comes(spark, empty_dir):
+    with pytest.raises(ValueError, match="could not be stopped"):
+        all_jobs()["medallion_restart"](spark, empty_dir, stop_before=["gold.unknown"])
+
+
 @pytest.fixture(scope="module")
 def read_from_lake(request, spark, unbroken):
     yield from run_ahead(request, lambda name: all_jobs()[name](spark, unbroken.root).toArrow())

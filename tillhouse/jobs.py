@@ -11,7 +11,18 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tillhouse.models import churn, demand, payments, recommendations, return_risk, segments
-from tillhouse.plans import history_jobs, incremental, mart, point_in_time, stage_jobs, table_jobs, twin, uploads
+from tillhouse.plans import (
+    erasure,
+    history_jobs,
+    incremental,
+    mart,
+    point_in_time,
+    stage_jobs,
+    table_jobs,
+    twin,
+    uploads,
+    uploads_to_gold,
+)
 from tillhouse.quality import columns, keys, layers, loads, rules
 from tillhouse.reports import baskets, customers, estimates, finance, loyalty, products, returns, sales
 from tillhouse.streaming import replay
@@ -22,10 +33,10 @@ from tillhouse.streaming.orders import DailyStoreOrders, OrderStatus, OrderTotal
 Job = Callable[..., DataFrame]
 
 TOPICS = {
-    "Medallion stages and tables": (stage_jobs, table_jobs, mart),
+    "Medallion stages and tables": (stage_jobs, table_jobs, mart, erasure),
     "Dimension history": (history_jobs, point_in_time),
     "Late and corrected rows": (incremental,),
-    "Uploads and test data": (uploads, twin),
+    "Uploads and test data": (uploads, uploads_to_gold, twin),
     "Data tests": (columns, keys, layers, loads, rules),
     "Reports": (sales, finance, returns, customers, loyalty, products, baskets, estimates),
     "Stream backfills": (replay,),

@@ -140,10 +140,11 @@ def promote_lines(run: Run, priced: Table) -> Table:
     return fact if run.has_published(fact) else fact.publish(priced.contents, notes=run.notes)
 
 
-def publish_gold(run: Run) -> list[Table]:
-    """Overwrite both facts from the published silver tables."""
+def publish_gold(run: Run, *per_order: DataFrame) -> list[Table]:
+    """Overwrite both facts from the published silver tables. ``per_order`` adds columns to the order fact."""
     lines = promote_lines(run, run.lake.table("silver", "order_items_priced"))
     enriched, payments, returns = (
         run.lake.table("silver", name).read() for name in ("orders_enriched", "payments_validated", "returns_matched")
     )
-    return [lines, run.overwrite("gold", "fct_orders", build_order_fact(enriched, lines.read(), payments, returns))]
+    fact = add_rollups(build_order_fact(enriched, lines.read(), payments, returns), *per_order)
+    return [lines, run.overwrite("gold", "fct_orders", fact)]

@@ -49,22 +49,31 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("reason")).select("file_id", "line_no", "file_name", "line", "reason")
 
 
-def load_uploads(uploads: DataFrame, table: SourceTable, ingested_at: datetime) -> dict[tuple[str, str], DataFrame]:
+def has_columns_of(table: SourceTable) -> Column:
+    """Whether an upload's header names each of the table's columns exactly once."""
+    named_columns = F.filter(F.split(header_of(F.col("content")), ","), lambda name: name.isin(*table.columns))
+    return F.sort_array(named_columns).eqNullSafe(F.lit(sorted(table.columns)))
+
+
+def load_uploads(
+    uploads: DataFrame,
+    table: SourceTable,
+    ingested_at: datetime,
+    origin: Iterable[str] = ("file_id", "line_no", "landed_at"),
+) -> dict[tuple[str, str], DataFrame]:
     """Sort uploads of one table into bronze rows, bad lines and refused files, by layer and table name.
 
     Values go by header name, so columns may come in any order and among others. A file whose
-    header lacks or repeats a source column is refused whole.
+    header lacks or repeats a source column is refused whole. Each row keeps its ``origin``.
     """
-    header = header_of(F.col("content"))
-    named_columns = F.filter(F.split(header, ","), lambda name: name.isin(*table.columns))
-    is_accepted = F.sort_array(named_columns).eqNullSafe(F.lit(sorted(table.columns)))
+    header, is_accepted = header_of(F.col("content")), has_columns_of(table)
     lines = data_lines(uploads.where(is_accepted))
 
     def value(name: str) -> Column:
         text = F.try_element_at("fields", F.array_position("names", name).cast("int"))
         return F.nullif(text, F.lit("")).try_cast(table.columns[name]).alias(name)
 
-    records = lines.where(F.isnull("reason")).select("file_id", "line_no", "landed_at", *map(value, table.columns))
+    records = lines.where(F.isnull("reason")).select(*origin, *map(value, table.columns))
     refused = uploads.where(~is_accepted).select(*_FILE_COLUMNS, "drop_id", header.alias("header"))
     return {
         ("bronze", f"uploaded_{table.name}"): to_bronze(records, table, ingested_at),
@@ -163,7 +172,8 @@ def _split(uploads: DataFrame) -> DataFrame:
         "types", F.transform("names", lambda name: F.when(name.endswith("_id"), "bigint").otherwise(declared[name]))
     )
     lines = (
-        files.select(*_FILE_COLUMNS, "names", "types", F.posexplode(lines_of(content)).alias("index", "line"))
+        files.select("*", F.posexplode(lines_of(content)).alias("index", "line"))
+        .drop("content")
         .where(F.col("line") != "")
         .withColumns({"line_no": F.col("index").cast("bigint") + 1, "fields": fields_of(F.col("line"))})
     )
