@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize, scratch_path
+from tillhouse.sources.scratch import iterations, materialize, scratch_path
 
 
 def ids_in(table) -> list[int]:
@@ -123,6 +123,13 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    states = iterations(spark.range(3), lambda state: state.selectExpr("2 * id AS id"))
+    first_files, second = next(states).inputFiles(), next(states)
+    assert sorted(row.id for row in second.collect()) == [0, 2, 4]
+    assert first_files and not any(Path(file.removeprefix("file://")).exists() for file in first_files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -15,6 +15,7 @@ the catalogue. So the work is arranged as follows, with no effect on any count:
 
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero, ratio
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup, repeated_lookups
-from tillhouse.sources.scratch import materialize, materialize_all
+from tillhouse.sources.scratch import iterations, materialize, materialize_all
 
 _MASK_BITS = 63
 
@@ -95,7 +96,7 @@ class Baskets:
         neighbours = or_zero("count") + reached[F.col("mask")] + of_own_kind
         return lookup(items, per_kind, "kind").select("item", neighbours.alias("neighbour_count"))
 
-    def page_rank(self, iterations: int, damping: float) -> DataFrame:
+    def page_rank(self, steps: int, damping: float) -> DataFrame:
         """``item``, ``strength`` and ``score`` in the graph whose weights are the baskets two items share.
 
         An item sends the same amount to every other member of each of its baskets. What it
@@ -108,18 +109,19 @@ class Baskets:
 
         # The score of an item without inflow. Items without neighbours all have it, so their sum needs no job.
         floor = 1 / max(node_count, 1)
-        scores = nodes.withColumn("score", F.lit(floor))
         sent = ratio("score", "strength")
+
+        def step(scores: DataFrame) -> DataFrame:
+            nonlocal floor
+            floor = (1 - damping + damping * idle_count * floor) / max(node_count, 1)
+            given = by_item(scores.select("item", sent.alias("sent")))
+            pools = given.groupBy("basket").agg(F.sum("sent").alias("pool"))
+            drawn = by_basket(pools).groupBy("item").agg(F.sum("pool").alias("drawn"))
+            inflow = or_zero(F.col("drawn") - F.col("baskets") * sent, "double")
+            return scores.join(drawn, "item", "left").withColumn("score", floor + damping * inflow).drop("drawn")
+
         with repeated_lookups(shared, "item") as by_item, repeated_lookups(shared, "basket") as by_basket:
-            for _ in range(iterations):
-                floor = (1 - damping + damping * idle_count * floor) / max(node_count, 1)
-                given = by_item(scores.select("item", sent.alias("sent")))
-                pools = given.groupBy("basket").agg(F.sum("sent").alias("pool"))
-                drawn = by_basket(pools).groupBy("item").agg(F.sum("pool").alias("drawn"))
-                inflow = or_zero(F.col("drawn") - F.col("baskets") * sent, "double")
-                scores = materialize(
-                    scores.join(drawn, "item", "left").withColumn("score", floor + damping * inflow).drop("drawn")
-                )
+            scores = next(islice(iterations(nodes.withColumn("score", F.lit(floor)), step), steps, None))
         return scores.select("item", "strength", "score")
 
     def _set_aside_largest(self, at_most: int) -> tuple[DataFrame, DataFrame]:

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import iterations
 
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``root``, the lowest node of its component, for every linked node but the roots."""
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    edges = edges.where(F.col("high") != F.col("low")).distinct()
+    stars = next(filter(_are_stars, iterations(edges, lambda last: _small_star(_large_star(last)))))
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

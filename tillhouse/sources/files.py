@@ -78,5 +78,9 @@ class Folder:
         if self.holds(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def delete(self, name: str) -> None:
+        """Remove a subfolder that the caller has made itself."""
+        self._fs.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

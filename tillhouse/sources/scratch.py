@@ -3,11 +3,14 @@
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import concurrently
+from tillhouse.sources.files import Folder
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -34,11 +37,19 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     Like ``checkpoint()`` this cuts the lineage and survives lost executors. Being Parquet, the
     copy also lets later steps skip columns and partitions, and tells later joins its real size.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, "step")
-    frame.write.partitionBy(*partition_by).parquet(path)
-    copy = spark.read.schema(frame.schema).parquet(path)
-    return copy.select(*frame.columns) if partition_by else copy
+    return _written(frame, scratch_path(frame.sparkSession, "step"), *partition_by)
+
+
+def iterations(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """``state`` and each further ``step`` from it, materialized. Each is deleted once the next is written."""
+    spark = state.sparkSession
+    folder = Folder(spark, scratch_path(spark, "loop"))
+    for number in count():
+        state = _written(state, f"{folder.path}/{number}")
+        if number:
+            folder.delete(str(number - 1))
+        yield state
+        state = step(state)
 
 
 def partition_values(copy: DataFrame) -> list[str]:
@@ -50,3 +61,9 @@ def partition_values(copy: DataFrame) -> list[str]:
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent frames side by side."""
     return concurrently(frames[0].sparkSession, (partial(materialize, frame) for frame in frames))
+
+
+def _written(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    frame.write.partitionBy(*partition_by).parquet(path)
+    copy = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return copy.select(*frame.columns) if partition_by else copy
