@@ -20,18 +20,16 @@ its questions in a fixed order and can always work that order out again.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounded_slices, bounds_of, pack_binary, ranges, run_heads, unpack_binary
 from tillhouse.llm.columns import whole_text
+from tillhouse.llm.messages import MESSAGES, answered, questions, received
 from tillhouse.llm.shipping import ship_library
 from tillhouse.llm.suffix_array import WindowIndex
 
@@ -44,7 +42,6 @@ _NO_OWNER = np.iinfo(np.int64).max
 
 _UNIQUE, _SHARED, _CROWDED = 0, 1, 2
 _ANCHOR = np.dtype([("key", "<u4"), ("count", "<u2")])
-_MESSAGES = "slab long, bucket long, message binary"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -96,17 +93,17 @@ def remove_repeats(
         return _Slab(rows, layout).anchor_messages()
 
     def ask_fragments(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Fragments(_Slab(rows, layout), _received(answers, "anchors")).messages()
+        return _Fragments(_Slab(rows, layout), received(answers, "anchors")).messages()
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
         slab = _Slab(rows, layout)
-        fragments = _Fragments(slab, _received(answers, "anchors"))
-        return slab.without(fragments.repeated_windows(_received(answers, "fragments")))
+        fragments = _Fragments(slab, received(answers, "anchors"))
+        return slab.without(fragments.repeated_windows(received(answers, "fragments")))
 
-    anchors = slabs().applyInArrow(ask_anchors, _MESSAGES)
-    sharing = _answered(anchors, "anchors", _ANCHOR, lambda counts: _sharing(counts, layout))
-    fragments = slabs().cogroup(sharing.groupBy("slab")).applyInArrow(ask_fragments, _MESSAGES)
-    earlier = _answered(fragments, "fragments", layout.fragment, lambda bodies: _seen_earlier(bodies, layout))
+    anchors = slabs().applyInArrow(ask_anchors, MESSAGES)
+    sharing = answered(anchors, "anchors", _ANCHOR, lambda counts: _sharing(counts, layout))
+    fragments = slabs().cogroup(sharing.groupBy("slab")).applyInArrow(ask_fragments, MESSAGES)
+    earlier = answered(fragments, "fragments", layout.fragment, lambda bodies: _seen_earlier(bodies, layout))
     return slabs().cogroup(sharing.unionByName(earlier).groupBy("slab")).applyInArrow(cut, _RESULT)
 
 
@@ -124,7 +121,7 @@ class _Slab:
         anchors, counts = np.unique(self.anchors, return_counts=True)
         records = np.empty(len(anchors), _ANCHOR)
         records["key"], records["count"] = anchors, np.minimum(counts, np.iinfo(np.uint16).max)
-        return _sent(self.number, anchors >> 32, records)
+        return questions(self.number, anchors >> 32, records)
 
     def without(self, repeated: np.ndarray) -> pa.Table:
         """The result rows, given for each byte whether a repeated window starts there."""
@@ -190,7 +187,7 @@ class _Fragments:
         self._order = np.argsort(self._buckets, kind="stable")
 
     def messages(self) -> pa.Table:
-        return _sent(self._slab.number, self._buckets[self._order], self._distinct[self._order])
+        return questions(self._slab.number, self._buckets[self._order], self._distinct[self._order])
 
     def repeated_windows(self, answers: np.ndarray) -> np.ndarray:
         """For each byte of the slab, whether a window starts there that an earlier document has."""
@@ -258,38 +255,3 @@ def _addresses(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """For each hash its bucket in the upper 32 bits, and a key within that bucket in the lower."""
     mixed = (hashes ^ hashes >> 32) * _MULTIPLIER
     return ((mixed >> 32) % buckets << 32 | mixed & 0xFFFFFFFF).view(np.int64)
-
-
-def _sent(slab: int, buckets: np.ndarray, records: np.ndarray) -> pa.Table:
-    """One message per bucket, from records that are sorted by bucket."""
-    heads = np.flatnonzero(run_heads(buckets))
-    messages = _packed(records, np.append(heads, len(records)))
-    return pa.table({"slab": np.full(len(heads), slab), "bucket": buckets[heads], "message": messages})
-
-
-def _answered(messages: DataFrame, topic: str, record: np.dtype, answer: Callable) -> DataFrame:
-    """Apply ``answer`` to all records of each bucket, and return each message's part of the result to its slab."""
-
-    def respond(asked: pa.Table) -> pa.Table:
-        parts = _unpacked(asked)
-        answers = answer(np.frombuffer(b"".join(parts), record))
-        bounds = bounds_of(np.array([len(part) // record.itemsize for part in parts]))
-        return pa.table({"slab": asked["slab"], "bucket": asked["bucket"], "message": _packed(answers, bounds)})
-
-    return messages.groupBy("bucket").applyInArrow(respond, _MESSAGES).withColumn("topic", F.lit(topic))
-
-
-def _received(answers: pa.Table, topic: str) -> np.ndarray:
-    """The bytes of a slab's answers on a topic, in the order of its questions."""
-    messages = answers.filter(pc.equal(answers["topic"], topic)).sort_by("bucket")
-    return np.frombuffer(b"".join(_unpacked(messages)), np.uint8)
-
-
-def _packed(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    compressor = zstandard.ZstdCompressor(level=1)
-    parts = (records[start:stop].tobytes() for start, stop in pairwise(bounds))
-    return pa.array(map(compressor.compress, parts), pa.binary())
-
-
-def _unpacked(messages: pa.Table) -> list[bytes]:
-    return list(map(zstandard.ZstdDecompressor().decompress, messages["message"].to_pylist()))
