@@ -55,7 +55,7 @@ class DisclosurePolicy:
     """
 
     max_disclosure: float = 0.95
-    min_support: int = 3
+    min_support: int = 2
     everywhere: bool = False
 
 
@@ -113,7 +113,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     ship_library(docs.sparkSession)
     text = F.col("text")
     worth_a_search = F.when(text.rlike(f"[{_IN_EVERY_MATCH}]"), text).otherwise("")
-    scanned = docs.select("doc_id", whole_text().alias("text"))
+    scanned = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     scanned = computed_once(scanned.withColumn("spans", _per_row(personal_spans, _SPANS, worth_a_search)), "spans")
     is_exposed = F.lit(policy.everywhere) | (F.size("spans") > 0)
     # The row numbers are written down with the texts, so a later retry cannot change them.
@@ -140,7 +140,8 @@ def _document_frequencies(docs: DataFrame) -> DataFrame:
                 return
             yield pa.record_batch({"term": list(counts), "documents": list(counts.values())})
 
-    partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count, "term string, documents long")
+    texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
+    partial_counts = texts.mapInArrow(count, "term string, documents long")
     return partial_counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
