@@ -134,8 +134,8 @@ def rejected_rows(
     identity = [dimension.key, "snapshot_date"]
     findings = judged.where(F.col("verdict").isin(*_REJECTING_VERDICTS))
     findings = findings.select(*identity, F.col("row_id").alias("winner_id"), "verdict").withColumn("spread", F.lit(0))
-    # Rows without a key match nothing, and would all meet in one task if they were not told apart.
-    rows = snapshots.withColumn("spread", F.when(F.isnull(dimension.key), F.hash("row_id")).otherwise(0))
+    # Unusable rows need no match, and might all meet in one task if they were not told apart.
+    rows = snapshots.withColumn("spread", F.when(is_usable(dimension), 0).otherwise(F.hash("row_id")))
     applies = (F.col("row_id") == F.col("winner_id")) == (F.col("verdict") == "stale")
     reason = (
         F.when(F.isnull(dimension.key), "null_key")
