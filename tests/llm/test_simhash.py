@@ -1,3 +1,4 @@
+import math
 import random
 import re
 import string
@@ -50,20 +51,22 @@ def test_groups_match_a_comparison_of_all_pairs(spark, corpus_dir, tmp_path):
     assert rows_of(near_duplicates(spark, str(tmp_path)), "doc_id", "fingerprint", "component_id") == Counter(expected)
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(1, 512), (3, 512), (3, 8), (4, 16)])
-def test_no_link_is_lost_in_chains_or_crowded_segments(shuffling_spark, distance, block_size):
+@pytest.mark.parametrize(("distance", "crowd"), [(0, 512), (1, 512), (2, 8), (3, 512), (3, 8), (4, 100)])
+def test_no_link_is_lost_in_chains_or_crowded_segments(shuffling_spark, distance, crowd):
     draw, prints = random.Random(distance), [0, 2**64 - 1, 0x0123456789ABCDEF]
     for number in range(600):
         bits = draw.sample(range(64 if number % 2 else 20), draw.randint(1, distance + 1))
         prints.append(draw.choice(prints) ^ sum(1 << bit for bit in bits))
     signed = [value - (value >> 63 << 64) for value in prints]
-    links = near_links(frame_of(shuffling_spark, "fingerprint bigint", zip(signed)), distance, block_size).collect()
+    links = near_links(frame_of(shuffling_spark, "fingerprint bigint", zip(signed)), distance, crowd).collect()
     assert groups_of(signed, links) == plain_groups(signed, distance)
 
 
-def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
-    links = near_links(spark.range(2**11).toDF("fingerprint"))
-    assert links.count() < 10 * 2**11
+def test_a_dense_group_is_connected_by_far_fewer_links_than_it_has(spark):
+    size, neighbours = 2**11, sum(math.comb(11, bits) for bits in (1, 2, 3))
+    links = near_links(spark.range(size).toDF("fingerprint")).distinct().collect()
+    assert len(set(groups_of(range(size), links).values())) == 1
+    assert len(links) < 10 * size < size * neighbours / 20
 
 
 def test_odd_rows_are_fingerprinted_and_one_of_each_group_stays(odd_docs):

@@ -6,11 +6,12 @@ replaced by a wildcard, an equality join on the variants pairs up the values tha
 and the fingerprints behind equal or paired values are verified.
 
 No step depends on the size of a group of copies. Equal fingerprints are one node, a variant is shared
-by at most two values, the fingerprints of a crowded value are verified in blocks that are spread
-over the tasks, and a task passes on a spanning forest of its links instead of all of them.
+by at most two values, and a task passes on a spanning forest of its links instead of all of them.
+Where many fingerprints crowd behind one value, the segment is widened instead of comparing them all:
+if the other bits are cut into ``d`` parts, the segment together with one of them still differs in at most one bit.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise, repeat
 
@@ -25,11 +26,15 @@ from tillhouse.llm.columns import whole_text
 from tillhouse.llm.rows import keep_one_each, text_sha256
 from tillhouse.llm.shipping import ship_library
 from tillhouse.operators.components import component_roots
+from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
 _BITS = 64
+_ALL_BITS = 2**_BITS - 1
 _SEED = 42
+# A segment is known by the mask of its bits, and its value is left in place.
+_SEGMENT = ("mask", "value")
 _SHINGLES_AT_ONCE = 2**15
 _COMPARISONS_AT_ONCE = 2**20
 
@@ -60,25 +65,35 @@ def fingerprints(text: Column, shingle_words: int = 3) -> Column:
     return simhash(text.cast("binary"))
 
 
-def near_links(prints: DataFrame, max_distance: int = 3, block_size: int = 512) -> DataFrame:
-    """Links ``left``, ``right`` that connect the same values of ``fingerprint`` as all links within the distance do."""
-    ship_library(prints.sparkSession)
-    segments = prints.select("fingerprint").distinct().select("*", F.inline(_segments(max_distance // 2 + 1)))
-    segments = materialize(segments)
-    values = segments.groupBy("mask", "value").agg(F.count("*").alias("members"))
-    values = materialize(values.withColumn("blocks", F.ceil(F.col("members") / block_size).cast("int")))
-
-    number = F.pmod(F.hash("fingerprint"), F.col("blocks"))
-    members = lookup(segments, values, ["mask", "value"], "inner")
-    blocks = members.groupBy(_block("value", number).alias("block")).agg(F.collect_list("fingerprint").alias("prints"))
-    candidates = _block_pairs(_value_pairs(values))
-    for side in ("left", "right"):
-        candidates = candidates.join(blocks.toDF(f"{side}_block", side), f"{side}_block")
-    verify = partial(_verified_forest, max_distance=max_distance)
-    return candidates.select("left", "right").mapInArrow(verify, "left long, right long")
+def near_links(prints: DataFrame, max_distance: int = 3, crowd: int = 1024) -> DataFrame:
+    """Links ``left``, ``right`` that connect the same values of ``fingerprint`` as all links within the distance do.
 
-
-def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, block_size: int = 512) -> DataFrame:
+    Args:
+        crowd: How many fingerprints may lie behind a segment value before the segment is widened.
+    """
+    ship_library(prints.sparkSession)
+    masks, crowd = _parts(_ALL_BITS, max_distance // 2 + 1), max(crowd, 2**max_distance)
+    entries = prints.select("fingerprint").distinct().withColumn("mask", F.explode(_array_of(masks)))
+    candidates = []
+    while True:
+        entries = materialize(entries.withColumn("value", F.col("mask").bitwiseAND(F.col("fingerprint"))))
+        values = materialize(entries.groupBy(*_SEGMENT).agg(F.count("*").alias("members")))
+        pairs, is_crowded = materialize(_value_pairs(values)), F.greatest("left_members", "right_members") > crowd
+        uncrowded = lookup(entries, values.where(F.col("members") <= crowd), _SEGMENT, "left_semi")
+        candidates.append(_with_members(pairs.where(~is_crowded), uncrowded))
+
+        unsettled = pairs.where(is_crowded).selectExpr("mask", "explode(array(left_value, right_value)) AS value")
+        if unsettled.isEmpty():
+            verify = partial(_verified_forest, max_distance=max_distance)
+            return stack(candidates).mapInArrow(verify, "left long, right long")
+        wider = {mask: [mask | part for part in _parts(_ALL_BITS ^ mask, max_distance)] for mask in masks}
+        successors = F.coalesce(*(F.when(F.col("mask") == _signed(mask), _array_of(wider[mask])) for mask in masks))
+        remaining = lookup(entries, unsettled.distinct(), _SEGMENT, "left_semi")
+        entries = remaining.select("fingerprint", F.explode(successors).alias("mask")).distinct()
+        masks = set().union(*wider.values())
+
+
+def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """For every row, the group of rows that chains of close fingerprints connect it to.
 
     Returns ``doc_id``, ``fingerprint``, ``component_id`` (the group's smallest id, null only if all
@@ -93,7 +108,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3,
         fingerprints(whole_text(), shingle_words).alias("fingerprint"),
     )
     rows = materialize(rows)
-    roots = component_roots(near_links(rows, max_distance, block_size), "left", "right")
+    roots = component_roots(near_links(rows, max_distance), "left", "right")
     rooted = lookup(rows, roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
@@ -118,27 +133,26 @@ def _signed(bits: int) -> Column:
     return F.lit(bits - (bits >> (_BITS - 1) << _BITS)).cast("long")
 
 
-def _segments(count: int) -> Column:
-    """Each segment of ``fingerprint``: the ``mask`` of its bits, and its ``value`` left in place."""
-    cuts = [_BITS * index // count for index in range(count + 1)]
-    masks = [_signed(2**stop - 2**start) for start, stop in pairwise(cuts)]
-    bits = F.col("fingerprint")
-    return F.array(*(F.struct(mask.alias("mask"), mask.bitwiseAND(bits).alias("value")) for mask in masks))
+def _array_of(bit_sets: Iterable[int]) -> Column:
+    return F.array(*map(_signed, bit_sets))
 
 
-def _block(value: str, number: Column) -> Column:
-    return F.struct("mask", F.col(value).alias("value"), number.alias("number"))
+def _parts(mask: int, count: int) -> list[int]:
+    """The bits of a mask, cut into runs of about equal length."""
+    bits = [1 << place for place in range(_BITS) if mask >> place & 1]
+    cuts = [len(bits) * index // count for index in range(count + 1)]
+    return [sum(bits[start:stop]) for start, stop in pairwise(cuts)]
 
 
 def _value_pairs(values: DataFrame) -> DataFrame:
     """Each pair of segment values that are one bit apart, and each value of several fingerprints with itself."""
     wildcard, value = F.col("wildcard"), F.col("value")
-    variants = values.withColumn("wildcard", F.explode(F.array(*(_signed(1 << bit) for bit in range(_BITS)))))
+    variants = values.withColumn("wildcard", F.explode(_array_of(1 << place for place in range(_BITS))))
     variants = variants.where(wildcard.bitwiseAND(F.col("mask")) != 0).withColumn("variant", value.bitwiseOR(wildcard))
     signature = ["mask", "wildcard", "variant"]
 
     def as_side(side: str) -> list[Column]:
-        return [value.alias(f"{side}_value"), F.col("blocks").alias(f"{side}_blocks")]
+        return [value.alias(f"{side}_value"), F.col("members").alias(f"{side}_members")]
 
     bit_clear = variants.where(value != F.col("variant")).select(*signature, *as_side("left"))
     bit_set = variants.where(value == F.col("variant")).select(*signature, *as_side("right"))
@@ -146,14 +160,12 @@ def _value_pairs(values: DataFrame) -> DataFrame:
     return bit_clear.join(bit_set, signature).drop("wildcard", "variant").unionByName(equal)
 
 
-def _block_pairs(value_pairs: DataFrame) -> DataFrame:
-    """``left_block`` and ``right_block`` for the blocks of each pair of values, each pair of blocks once."""
-    rows = value_pairs.withColumn("left_number", F.explode(F.sequence(F.lit(0), F.col("left_blocks") - 1)))
-    first = F.when(F.col("left_value") == F.col("right_value"), F.col("left_number")).otherwise(0)
-    rows = rows.withColumn("right_number", F.explode(F.sequence(first, F.col("right_blocks") - 1)))
-    return rows.select(
-        *(_block(f"{side}_value", F.col(f"{side}_number")).alias(f"{side}_block") for side in ("left", "right"))
-    )
+def _with_members(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each pair of values, the lists of their fingerprints as ``left`` and ``right``."""
+    lists = entries.groupBy(*_SEGMENT).agg(F.collect_list("fingerprint"))
+    for side in ("left", "right"):
+        pairs = pairs.join(lists.toDF("mask", f"{side}_value", side), ["mask", f"{side}_value"])
+    return pairs.select("left", "right")
 
 
 def _verified_forest(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
