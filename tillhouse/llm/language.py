@@ -20,6 +20,8 @@ UNDETERMINED = "und"
 _PASSAGE = r"\S.{0,199}"
 # A long text would soon be its own best dictionary. Compressed in blocks, its end counts as much as its start.
 _BLOCK_BYTES = 2048
+# Room for the copies and the texts without letters among those drawn for a sample.
+_OVERSAMPLING = 2
 
 
 def fit_dictionaries(
@@ -27,7 +29,7 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, made of passages of its ``text``.
 
-    The sample is bounded and repeatable: per language the ``sample_documents`` texts with the lowest
+    The sample is bounded and repeatable: per language at most ``sample_documents`` texts, those with the lowest
     hashes, and of those ``passages`` different passages of up to 200 characters. Rows without a
     language or a letter teach nothing. More than ``max_languages`` labels are refused, which bounds
     the size of the result.
@@ -37,15 +39,19 @@ def fit_dictionaries(
         place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(column)))
         return rows.withColumn("place", place).where(F.col("place") <= count)
 
-    usable = labelled.select("lang", "text").where(F.isnotnull("lang") & _has_letter(F.col("text")))
+    sizes = labelled.where(F.isnotnull("lang")).groupBy("lang").count().take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages")
+    # Only texts whose hash can be among the lowest are shuffled, so a large language burdens no task.
+    shares = (F.when(F.col("lang") == lang, _OVERSAMPLING * sample_documents / size) for lang, size in sizes)
+    has_low_hash = F.xxhash64("text") / 2.0**64 + 0.5 <= F.coalesce(*shares, F.lit(None))
+    drawn = labelled.select("lang", "text").where(has_low_hash & _has_letter(F.col("text"))).distinct()
+
     passage = F.explode(F.regexp_extract_all(_letters_only(F.col("text")), F.lit(_PASSAGE), 0))
-    cut = lowest_hashes(usable, "text", sample_documents).select("lang", passage.alias("passage")).distinct()
+    cut = lowest_hashes(drawn, "text", sample_documents).select("lang", passage.alias("passage")).distinct()
     content = F.array_join(F.sort_array(F.collect_list(F.struct("place", "passage"))).passage, " ")
     dictionaries = lowest_hashes(cut, "passage", passages).groupBy("lang").agg(content)
-    rows = dictionaries.orderBy("lang").take(max_languages + 1)
-    if len(rows) > max_languages:
-        raise ValueError(f"the labels name more than {max_languages} languages")
-    return {lang: text.encode() for lang, text in rows}
+    return {lang: text.encode() for lang, text in dictionaries.collect()}
 
 
 def identify_language(
