@@ -15,7 +15,9 @@ def whole_text(name: str = "text") -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    for blank in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -6,9 +6,9 @@ language's by Jensen-Shannon distance, after plain rules on length and repetitio
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,10 +18,10 @@ from tillhouse.operators.frames import computed_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
-SYMBOLS = r"[#*$%&|<>]"
+SYMBOLS = r"[#*$%&|<>]+"
 # The classes of the characters within words: small or caseless letters, capitals, digits, sentence
 # punctuation and markup symbols. White space and all other characters are two more.
-_CHARACTER_CLASSES = (r"[\p{Ll}\p{Lo}\p{M}]", r"\p{L}", r"\p{N}", r"""[.,;:!?'"()\-]""", SYMBOLS)
+_CHARACTER_CLASSES = (r"\p{Ll}+|[\p{Lo}\p{M}]+", r"\p{L}+", r"\p{N}+", r"""[.,;:!?'"()\-]+""", SYMBOLS)
 _SYMBOL_BIN = _CHARACTER_CLASSES.index(SYMBOLS)
 _WINDOW_WORDS = 8
 
@@ -163,13 +163,16 @@ def _sum(values: Column) -> Column:
 def _class_counts(characters: Column) -> Column:
     """How many characters are in each class, and how many in none. Each pass sees only what the last one left."""
 
-    def counts(after_first: Column) -> Column:
-        remains = [characters, after_first]
-        for pattern in _CHARACTER_CLASSES[1:]:
-            remains.append(F.regexp_replace(remains[-1], f"{pattern}+", ""))
-        return F.array(*(F.length(before) - F.length(after) for before, after in pairwise([*remains, F.lit("")])))
+    def lengths_left(text: Column, classes: Sequence[str]) -> Column:
+        length = F.array(F.length(text))
+        if not classes:
+            return length
+        return F.concat(length, let(F.regexp_replace(text, classes[0], ""), partial(lengths_left, classes=classes[1:])))
 
-    return let(F.regexp_replace(characters, f"{_CHARACTER_CLASSES[0]}+", ""), counts)
+    def differences(lengths: Column) -> Column:
+        return F.transform(lengths, lambda length, index: length - F.coalesce(F.get(lengths, index + 1), F.lit(0)))
+
+    return let(let(characters, partial(lengths_left, classes=_CHARACTER_CLASSES)), differences)
 
 
 def _common_word_counts(words: Column, common: Column) -> Column:
@@ -179,7 +182,7 @@ def _common_word_counts(words: Column, common: Column) -> Column:
         each = F.transform(one_to(F.size(common)), lambda rank: F.size(ranks) - F.size(F.array_remove(ranks, rank)))
         return F.array_append(each, F.size(words) - F.size(ranks))
 
-    ranks = F.transform(words, lambda word: F.array_position(common, word).cast("int"))
+    ranks = let(F.concat_ws(",", common), lambda listed: F.transform(words, lambda word: F.find_in_set(word, listed)))
     return F.when(common.isNotNull(), let(F.array_remove(ranks, 0), counts))
 
 
