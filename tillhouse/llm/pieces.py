@@ -23,7 +23,7 @@ from tillhouse.llm.arrays import bounded_slices, bounds_of, pack_binary, unpack_
 from tillhouse.llm.lattice import SCORE_UNIT, Lattice, Vocabulary
 from tillhouse.llm.shipping import ship_library
 
-_TEXT_BYTES_AT_ONCE = 8 * 2**20
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 _LATTICE_BYTES = 2**17
 _IDS = pa.list_(pa.int32())
 _EDITS = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "token_ids": _IDS}))
@@ -65,6 +65,8 @@ def encode(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFrame:
             for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
                 columns = _encode(vocabulary.value, batch["text"][part], n_best)
                 yield pa.record_batch([batch["doc_id"][part], *columns], schema=_ENCODED)
+        # The worker is kept for later tasks, and would otherwise sit idle on this memory.
+        pa.default_memory_pool().release_unused()
 
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
     texts = docs.select(F.col("doc_id").cast("long"), spaced.cast("binary").alias("text"))
