@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import pack_binary, run_heads, unpack_binary
 
 MESSAGES = "slab long, bucket long, message binary, is_compressed boolean"
-_WORTH_COMPRESSING = 1024
+_WORTH_COMPRESSING = 256
 
 
 def questions(slab: int, buckets: np.ndarray, records: np.ndarray) -> pa.Table:

@@ -34,7 +34,7 @@ from tillhouse.llm.shipping import ship_library
 from tillhouse.llm.suffix_array import WindowIndex
 
 # How many substrings of a window compete to be its anchor, and so how many windows a fragment holds.
-_REACH = 19
+_REACH = 23
 _BUCKETS_PER_SLAB = 2
 _WINDOWS_AT_ONCE = 2**15
 _MULTIPLIER = 0x9E3779B97F4A7C15
