@@ -14,7 +14,7 @@ from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 from tests.support import rows_of
 from tillhouse.llm.jobs import repeated_passages
 from tillhouse.llm.suffix_array import common_prefixes, suffix_array
-from tillhouse.llm.suffix_dedup import remove_repeats
+from tillhouse.llm.suffix_dedup import Sharding, remove_repeats
 
 
 def plain_results(rows: list[tuple], window: int = 50) -> Counter:
@@ -58,8 +58,8 @@ def test_the_audit_columns_match_a_dictionary_of_all_windows(spark, corpus_dir):
     assert rows_of(repeated_passages(spark, corpus_dir)) == expected
 
 
-@pytest.mark.parametrize(("window", "crowd"), [(50, 20_000), (50, 3), (7, 5), (2, 20_000)])
-def test_many_slabs_shards_and_crowded_anchors_change_nothing(shuffling_spark, window, crowd):
+@pytest.mark.parametrize(("window", "crowd", "per_relay"), [(50, 20_000, 99), (50, 3, 2), (7, 5, 99), (2, 20_000, 1)])
+def test_many_slabs_shards_relays_and_crowded_anchors_change_nothing(shuffling_spark, window, crowd, per_relay):
     draw, source = random.Random(window), prose(1, 300) + "ab" * 60 + "\0" * 70
 
     def patchwork() -> str:
@@ -67,7 +67,8 @@ def test_many_slabs_shards_and_crowded_anchors_change_nothing(shuffling_spark, w
         return "".join(source[start : start + draw.randint(window - 2, 2 * window + 20)] for start in starts)
 
     rows = [(draw.randrange(-50, 100), patchwork()) for _ in range(150)]
-    found = remove_repeats(documents(shuffling_spark, rows), window, slab_bytes=6000, shard_bytes=500, crowd=crowd)
+    sharding = Sharding(slab_bytes=6000, shard_bytes=500, crowd=crowd, slabs_per_relay=per_relay)
+    found = remove_repeats(documents(shuffling_spark, rows), window, sharding)
     assert results_of(found) == plain_results(rows, window)
 
 

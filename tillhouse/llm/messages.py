@@ -3,15 +3,19 @@
 A slab sends one message to each bucket for which it has records, and gets one answer per record back in
 the same order. On a small corpus the messages are long and are compressed here. On a huge one they shrink
 to single records, which are packed without a Python call each and left to Spark's own compression.
+
+A record that every slab has would reach its bucket once per slab. So beyond some number of slabs, groups
+of them first merge their records at a relay, which asks the bucket in their place.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import pack_binary, run_heads, unpack_binary
@@ -20,6 +24,25 @@ MESSAGES = "slab long, bucket long, message binary, is_compressed boolean"
 _WORTH_COMPRESSING = 256
 
 
+class Topic(ABC):
+    """A kind of question, in which equal records can be asked about as one."""
+
+    name: str
+    record: np.dtype
+
+    @abstractmethod
+    def merge(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One record for each set of equal ones, and for each given record the place of its set."""
+
+    @abstractmethod
+    def answer(self, merged: np.ndarray) -> np.ndarray:
+        """The answers to all merged records of a bucket."""
+
+    def share(self, answers: np.ndarray, records: np.ndarray, merged: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The answers to ``records``, from those to what ``merge`` made of them."""
+        return answers[places]
+
+
 def questions(slab: int, buckets: np.ndarray, records: np.ndarray) -> pa.Table:
     """The messages for a slab's records, which are sorted by their buckets."""
     heads = np.flatnonzero(run_heads(buckets))
@@ -27,20 +50,39 @@ def questions(slab: int, buckets: np.ndarray, records: np.ndarray) -> pa.Table:
     return pa.table({"slab": np.full(len(heads), slab), "bucket": buckets[heads], **messages})
 
 
-def answered(messages: DataFrame, topic: str, record: np.dtype, answer: Callable) -> DataFrame:
-    """Apply ``answer`` to all records of each bucket, and address each message's part of the result to its slab."""
+def answered(messages: DataFrame, topic: Topic, relays: int) -> DataFrame:
+    """The answer to each message, addressed to its slab."""
 
-    def respond(asked: pa.Table) -> pa.Table:
+    def respond(asked: pa.Table, answer: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+        asked = asked.sort_by("slab")
         data, bounds = _unpacked(asked)
-        answers = _packed(answer(data.view(record)), bounds // record.itemsize)
-        return pa.table({"slab": asked["slab"], "bucket": asked["bucket"], **answers})
+        merged, places = topic.merge(records := data.view(topic.record))
+        answers = topic.share(answer(merged).reshape(len(merged), -1), records, merged, places)
+        replies = _packed(answers, bounds // records.itemsize)
+        return pa.table({"slab": asked["slab"], "bucket": asked["bucket"], **replies})
+
+    def forward(asked: pa.Table) -> pa.Table:
+        merged, _ = topic.merge(_unpacked(asked.sort_by("slab"))[0].view(topic.record))
+        return questions(asked["relay"][0].as_py(), np.full(len(merged), asked["bucket"][0].as_py()), merged)
+
+    def pass_back(asked: pa.Table, reply: pa.Table) -> pa.Table:
+        return respond(asked, lambda merged: _unpacked(reply)[0])
+
+    def by_buckets(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("bucket").applyInArrow(lambda asked: respond(asked, topic.answer), MESSAGES)
+
+    def at_relays() -> GroupedData:
+        return messages.withColumn("relay", F.col("slab") % relays).groupBy("bucket", "relay")
 
-    return messages.groupBy("bucket").applyInArrow(respond, MESSAGES).withColumn("topic", F.lit(topic))
+    if relays == 1:
+        return by_buckets(messages).withColumn("topic", F.lit(topic.name))
+    replies = by_buckets(at_relays().applyInArrow(forward, MESSAGES)).groupBy("bucket", "slab")
+    return at_relays().cogroup(replies).applyInArrow(pass_back, MESSAGES).withColumn("topic", F.lit(topic.name))
 
 
-def received(answers: pa.Table, topic: str) -> np.ndarray:
+def received(answers: pa.Table, topic: Topic) -> np.ndarray:
     """The bytes of a slab's answers on a topic, in the order of its questions."""
-    return _unpacked(answers.filter(pc.equal(answers["topic"], topic)).sort_by("bucket"))[0]
+    return _unpacked(answers.filter(pc.equal(answers["topic"], topic.name)).sort_by("bucket"))[0]
 
 
 def _packed(records: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:

@@ -24,12 +24,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounded_slices, bounds_of, pack_binary, ranges, run_heads, unpack_binary
 from tillhouse.llm.columns import whole_text
-from tillhouse.llm.messages import MESSAGES, answered, questions, received
+from tillhouse.llm.messages import MESSAGES, Topic, answered, questions, received
 from tillhouse.llm.shipping import ship_library
 from tillhouse.llm.suffix_array import WindowIndex
 
@@ -41,70 +41,138 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _NO_OWNER = np.iinfo(np.int64).max
 
 _UNIQUE, _SHARED, _CROWDED = 0, 1, 2
-_ANCHOR = np.dtype([("key", "<u4"), ("count", "<u2")])
+_MAX_COUNT = np.iinfo(np.uint16).max
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
+@dataclass(frozen=True)
+class Sharding:
+    """How the work is divided. None of this changes a result.
+
+    Attributes:
+        slab_bytes: About how much text a task holds at a time.
+        shard_bytes: How much text goes into one suffix array.
+        crowd: From how many fragments on an anchor's windows are dealt out singly.
+        slabs_per_relay: How many slabs may send their records to one task.
+    """
+
+    slab_bytes: int = 4 * 2**20
+    shard_bytes: int = 2**18
+    crowd: int = 20_000
+    slabs_per_relay: int = 250_000
+
+
 @dataclass(frozen=True)
 class _Layout:
     window: int
     buckets: int
-    shard_bytes: int
-    crowd: int
+    sharding: Sharding
 
     @property
     def reach(self) -> int:
         return min(_REACH, (self.window + 1) // 2)
 
-    @property
-    def fragment(self) -> np.dtype:
-        """A fragment's number of windows followed by its zero-padded bytes, and the lowest document that has it."""
-        return np.dtype([("body", np.uint8, self.window + self.reach), ("owner", "<i8")])
-
 
-def remove_repeats(
-    docs: DataFrame, window: int = 50, slab_bytes: int = 4 * 2**20, shard_bytes: int = 2**18, crowd: int = 20_000
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
     """Cut from each text every byte within ``window`` consecutive bytes that a document with a smaller id has too.
 
     Returns for every row ``doc_id``, ``n_bytes``, the maximal ``removed`` runs as byte offsets with the end
     excluded, and the ``kept`` bytes, which may break off within a character. Texts are compared in UTF-8
     and as they came in. A null text is empty. Rows with one id do not cut each other, and a null id
     comes after all others.
-
-    Args:
-        slab_bytes: About how much text a task holds at a time.
-        shard_bytes: How much text goes into one suffix array.
-        crowd: From how many fragments on an anchor's windows are dealt out singly.
     """
     if window < 2:
         raise ValueError("a window has at least two bytes")
     ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     (total,) = texts.agg(F.sum(F.length("text") + window)).first()
-    count = max(math.ceil((total or 0) / slab_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    layout = _Layout(window, _BUCKETS_PER_SLAB * count, shard_bytes, crowd)
+    count = max(math.ceil((total or 0) / sharding.slab_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    layout, relays = _Layout(window, _BUCKETS_PER_SLAB * count, sharding), math.ceil(count / sharding.slabs_per_relay)
+    is_shared, is_repeat = _IsShared(layout), _IsRepeat(layout)
     texts = texts.withColumn("slab", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).repartition("slab")
 
-    def slabs():
+    def slabs() -> GroupedData:
         return texts.toDF(*texts.columns).groupBy("slab")
 
     def ask_anchors(rows: pa.Table) -> pa.Table:
         return _Slab(rows, layout).anchor_messages()
 
     def ask_fragments(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Fragments(_Slab(rows, layout), received(answers, "anchors")).messages()
+        return _Fragments(_Slab(rows, layout), received(answers, is_shared)).messages()
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
         slab = _Slab(rows, layout)
-        fragments = _Fragments(slab, received(answers, "anchors"))
-        return slab.without(fragments.repeated_windows(received(answers, "fragments")))
+        fragments = _Fragments(slab, received(answers, is_shared))
+        return slab.without(fragments.repeated_windows(received(answers, is_repeat)))
 
-    anchors = slabs().applyInArrow(ask_anchors, MESSAGES)
-    sharing = answered(anchors, "anchors", _ANCHOR, lambda counts: _sharing(counts, layout))
+    sharing = answered(slabs().applyInArrow(ask_anchors, MESSAGES), is_shared, relays)
     fragments = slabs().cogroup(sharing.groupBy("slab")).applyInArrow(ask_fragments, MESSAGES)
-    earlier = answered(fragments, "fragments", layout.fragment, lambda bodies: _seen_earlier(bodies, layout))
-    return slabs().cogroup(sharing.unionByName(earlier).groupBy("slab")).applyInArrow(cut, _RESULT)
+    answers = sharing.unionByName(answered(fragments, is_repeat, relays))
+    return slabs().cogroup(answers.groupBy("slab")).applyInArrow(cut, _RESULT)
+
+
+class _IsShared(Topic):
+    """Whether an anchor is unique, shared or crowded in the corpus."""
+
+    name = "anchors"
+    record = np.dtype([("key", "<u4"), ("count", "<u2")])
+
+    def __init__(self, layout: _Layout):
+        self._crowd = min(layout.sharding.crowd, _MAX_COUNT)
+
+    @classmethod
+    def records(cls, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        records = np.empty(len(keys), cls.record)
+        records["key"], records["count"] = keys, np.minimum(counts, _MAX_COUNT)
+        return records
+
+    def merge(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, places = np.unique(records["key"], return_inverse=True)
+        return self.records(keys, np.bincount(places, records["count"])), places
+
+    def answer(self, merged: np.ndarray) -> np.ndarray:
+        counts = merged["count"]
+        return np.select([counts == 1, counts < self._crowd], [_UNIQUE, _SHARED], _CROWDED).astype(np.uint8)
+
+
+class _IsRepeat(Topic):
+    """For each window of a fragment one bit: whether a document before the fragment's owner has those bytes.
+
+    A fragment's ``body`` is its number of windows followed by its zero-padded bytes.
+    """
+
+    name = "fragments"
+
+    def __init__(self, layout: _Layout):
+        self._layout, self._width = layout, layout.window + layout.reach
+        self.record = np.dtype([("body", np.uint8, self._width), ("owner", "<i8")])
+
+    def records(self, bodies: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        records = np.empty(len(owners), self.record)
+        records["body"], records["owner"] = bodies.reshape(-1, self._width), owners
+        return records
+
+    def merge(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        encoded = pack_binary(records["body"].ravel(), np.arange(len(records) + 1) * self._width).dictionary_encode()
+        owners, places = np.full(len(encoded.dictionary), _NO_OWNER), encoded.indices.to_numpy()
+        np.minimum.at(owners, places, np.ascontiguousarray(records["owner"]))
+        return self.records(unpack_binary(encoded.dictionary)[0], owners), places
+
+    def answer(self, merged: np.ndarray) -> np.ndarray:
+        window, reach, counts = self._layout.window, self._layout.reach, merged["body"][:, 0].astype(np.int64)
+        sizes, by_owner = counts + window - 1, np.argsort(merged["owner"])
+        lowest, index = np.full((len(merged), reach), _NO_OWNER), WindowIndex(window)
+        for part in bounded_slices(sizes[by_owner], self._layout.sharding.shard_bytes):
+            shard = by_owner[part]
+            data = merged["body"][shard, 1:][np.arange(self._width - 1) < sizes[shard, None]]
+            starts = ranges(bounds_of(sizes[shard])[:-1], counts[shard])
+            owners = np.repeat(merged["owner"][shard], counts[shard])
+            lowest.ravel()[ranges(shard * reach, counts[shard])] = index.merge(data, starts, owners)
+        return np.packbits(lowest < merged["owner"][:, None], axis=1)
+
+    def share(self, answers: np.ndarray, records: np.ndarray, merged: np.ndarray, places: np.ndarray) -> np.ndarray:
+        follows_a_twin = records["owner"] > merged["owner"][places]
+        return np.where(follows_a_twin[:, None], np.uint8(0xFF), answers[places])
 
 
 class _Slab:
@@ -119,9 +187,7 @@ class _Slab:
 
     def anchor_messages(self) -> pa.Table:
         anchors, counts = np.unique(self.anchors, return_counts=True)
-        records = np.empty(len(anchors), _ANCHOR)
-        records["key"], records["count"] = anchors, np.minimum(counts, np.iinfo(np.uint16).max)
-        return questions(self.number, anchors >> 32, records)
+        return questions(self.number, anchors >> 32, _IsShared.records(anchors, counts))
 
     def without(self, repeated: np.ndarray) -> pa.Table:
         """The result rows, given for each byte whether a repeated window starts there."""
@@ -170,13 +236,15 @@ class _Fragments:
         self._starts = slab.starts[runs] + skipped
         self._windows = np.minimum(slab.windows[runs] - skipped, limits[runs])
         documents = np.searchsorted(slab.bounds, self._starts, side="right") - 1
-        self._owners = slab.ids.fill_null(_NO_OWNER).to_numpy()[documents]
+        owners = slab.ids.fill_null(_NO_OWNER).to_numpy()[documents]
 
         width = layout.window + layout.reach
         bodies = sliding_window_view(np.pad(slab.data, (1, width)), width)[self._starts]
         bodies[:, layout.window :] *= np.arange(layout.reach) < self._windows[:, None]
         bodies[:, 0] = self._windows
-        self._distinct, self._codes = _collapsed(bodies, self._owners, layout)
+        self._topic = _IsRepeat(layout)
+        self._records = self._topic.records(bodies, owners)
+        self._distinct, self._codes = self._topic.merge(self._records)
 
         addresses, alone = slab.anchors[runs], np.flatnonzero(sharing[runs] == _CROWDED)
         for part in np.array_split(alone, len(alone) // _WINDOWS_AT_ONCE + 1):
@@ -192,50 +260,15 @@ class _Fragments:
     def repeated_windows(self, answers: np.ndarray) -> np.ndarray:
         """For each byte of the slab, whether a window starts there that an earlier document has."""
         reach = self._slab.layout.reach
-        seen = np.empty((len(self._order), reach), bool)
-        seen[self._order] = np.unpackbits(answers.reshape(-1, math.ceil(reach / 8)), axis=1, count=reach)
-        follows_in_slab = self._owners > self._distinct["owner"][self._codes]
-        hits = (seen[self._codes] | follows_in_slab[:, None]) & (np.arange(reach) < self._windows[:, None])
+        in_order = answers.reshape(-1, math.ceil(reach / 8))[np.argsort(self._order)]
+        bits = self._topic.share(in_order, self._records, self._distinct, self._codes)
+        hits = np.unpackbits(bits, axis=1, count=reach).view(bool) & (np.arange(reach) < self._windows[:, None])
         repeated = np.zeros(len(self._slab.data), bool)
         for offset in range(reach):
             repeated[self._starts[hits[:, offset]] + offset] = True
         return repeated
 
 
-def _sharing(anchors: np.ndarray, layout: _Layout) -> np.ndarray:
-    """For each anchor that a slab has counted, whether it is unique, shared or crowded in the corpus."""
-    codes = np.unique(anchors["key"], return_inverse=True)[1]
-    totals = np.bincount(codes, anchors["count"])
-    return np.select([totals == 1, totals < layout.crowd], [_UNIQUE, _SHARED], _CROWDED).astype(np.uint8)[codes]
-
-
-def _seen_earlier(fragments: np.ndarray, layout: _Layout) -> np.ndarray:
-    """For each fragment of a bucket, one bit per window: whether a document before its owner has those bytes."""
-    distinct, codes = _collapsed(fragments["body"], fragments["owner"], layout)
-    windows = distinct["body"][:, 0].astype(np.int64)
-    sizes, by_owner = windows + layout.window - 1, np.argsort(distinct["owner"])
-    lowest, index = np.full((len(distinct), layout.reach), _NO_OWNER), WindowIndex(layout.window)
-    for part in bounded_slices(sizes[by_owner], layout.shard_bytes):
-        shard = by_owner[part]
-        padded = distinct["body"][shard, 1:]
-        data = padded[np.arange(padded.shape[1]) < sizes[shard, None]]
-        starts = ranges(bounds_of(sizes[shard])[:-1], windows[shard])
-        owners = np.repeat(distinct["owner"][shard], windows[shard])
-        lowest.ravel()[ranges(shard * layout.reach, windows[shard])] = index.merge(data, starts, owners)
-    return np.packbits(lowest[codes] < fragments["owner"][:, None], axis=1)
-
-
-def _collapsed(bodies: np.ndarray, owners: np.ndarray, layout: _Layout) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct fragments with their lowest owners, in order of appearance, and which of them each given one is."""
-    count, width = bodies.shape
-    encoded = pack_binary(bodies.ravel(), np.arange(count + 1) * width).dictionary_encode()
-    distinct, codes = np.empty(len(encoded.dictionary), layout.fragment), encoded.indices.to_numpy()
-    lowest = np.full(len(distinct), _NO_OWNER)
-    np.minimum.at(lowest, codes, np.ascontiguousarray(owners))
-    distinct["body"], distinct["owner"] = unpack_binary(encoded.dictionary)[0].reshape(-1, width), lowest
-    return distinct, codes
-
-
 def _sliding(values: np.ndarray, length: int, combine: Callable) -> np.ndarray:
     """Fold every ``length`` consecutive values, by doubling the length that is covered."""
     covered = 1
