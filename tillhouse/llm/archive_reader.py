@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm.shipping import ship_library
 from tillhouse.llm.warc import GZIP_WINDOW, locate, parse_record
+from tillhouse.llm.workers import prepare_workers
 from tillhouse.llm.zip_directory import DEFLATED, STORED, Member, read_members
 from tillhouse.operators.lookup import lookup
 from tillhouse.session import shuffle_partitions
@@ -57,7 +57,7 @@ def index_entries(packages: DataFrame, slice_bytes: int = 16 * 2**20) -> DataFra
     as a stream. A package that is no ZIP file, has no index, or has compressed its archives so that they
     cannot be read by range, fails the job.
     """
-    ship_library(packages.sparkSession)
+    prepare_workers(packages.sparkSession)
     tasks = shuffle_partitions(packages.sparkSession)
     paths = packages.select("package").where(F.isnotnull("package")).repartition(tasks, "package")
     slices = paths.mapInArrow(partial(_index_slices, size=slice_bytes), "package string, index string, start long")
@@ -71,7 +71,7 @@ def read_records(entries: DataFrame) -> DataFrame:
     Neighbouring records are fetched in one read. A damaged record gives a row with its ``error``.
     A revisit has an empty payload; see ``resolve_revisits``.
     """
-    ship_library(entries.sparkSession)
+    prepare_workers(entries.sparkSession)
     stretches = entries.select("package", "offset", "length", F.floor(F.col("offset") / _READ_BYTES).alias("stretch"))
     spread = stretches.repartition(shuffle_partitions(entries.sparkSession), "package", "stretch")
     return spread.sortWithinPartitions("package", "offset").mapInArrow(_read_ranges, from_arrow_schema(_RECORDS))

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import whole_text
-from tillhouse.llm.shipping import ship_library
 from tillhouse.llm.warc import format_record, locate, payload_digest
+from tillhouse.llm.workers import prepare_workers
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def write_packages(
         folder: A folder that all executors share, in a store that pyarrow can reach.
         captured_at: The time of the records, in UTC.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     name = F.md5(F.to_json(F.struct("page_id", "url", F.sha2("payload", 256))))
     record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
     records = pages.select("page_id", "url", whole_text("html").cast("binary").alias("payload"))

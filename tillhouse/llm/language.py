@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import whole_text
-from tillhouse.llm.shipping import ship_library
+from tillhouse.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 _PASSAGE = r"\S.{0,199}"
@@ -64,7 +64,7 @@ def identify_language(
     language is ``und``. Ties go to the first language by name, with margin 0. A text that is null or
     has no letter is ``und`` in both columns, as is every text if there are no dictionaries.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     names = sorted(dictionaries)
     contents = docs.sparkSession.sparkContext.broadcast([dictionaries[name] for name in names])
 

@@ -21,9 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.arrays import bounded_slices, bounds_of, pack_binary, unpack_binary
 from tillhouse.llm.lattice import SCORE_UNIT, Lattice, Vocabulary
-from tillhouse.llm.shipping import ship_library
+from tillhouse.llm.workers import prepare_workers
 
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_TEXT_BYTES_AT_ONCE = 5 * 2**20
 _LATTICE_BYTES = 2**17
 _IDS = pa.list_(pa.int32())
 _EDITS = pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "token_ids": _IDS}))
@@ -57,7 +57,7 @@ def encode(docs: DataFrame, model_file: str, n_best: int = 4) -> DataFrame:
     """
     if n_best < 1:
         raise ValueError("n_best is at least 1")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +90,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     Null lists are empty, and null and control ids spell nothing. Bytes that are not UTF-8 become
     replacement characters. An id outside the vocabulary fails the job.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     spellings = encoded.sparkSession.sparkContext.broadcast(Vocabulary(model_file).spellings)
 
     @F.arrow_udf("binary")

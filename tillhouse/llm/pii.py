@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm.columns import whole_text
-from tillhouse.llm.shipping import ship_library
+from tillhouse.llm.workers import prepare_workers
 from tillhouse.operators.frames import computed_once
 from tillhouse.operators.lookup import lookup
 from tillhouse.sources.scratch import materialize
@@ -110,7 +110,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     ordered by start. A null text comes back empty. Repeated rows count towards the probabilities, but
     only once towards ``min_support``.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     text = F.col("text")
     worth_a_search = F.when(text.rlike(f"[{_IN_EVERY_MATCH}]"), text).otherwise("")
     scanned = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))

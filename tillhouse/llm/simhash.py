@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import bounded_slices, ranges
 from tillhouse.llm.columns import whole_text
 from tillhouse.llm.rows import keep_one_each, text_sha256
-from tillhouse.llm.shipping import ship_library
+from tillhouse.llm.workers import prepare_workers
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
@@ -71,7 +71,7 @@ def near_links(prints: DataFrame, max_distance: int = 3, crowd: int = 1024) -> D
     Args:
         crowd: How many fingerprints may lie behind a segment value before the segment is widened.
     """
-    ship_library(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     masks, crowd = _parts(_ALL_BITS, max_distance // 2 + 1), max(crowd, 2**max_distance)
     entries = prints.select("fingerprint").distinct().withColumn("mask", F.explode(_array_of(masks)))
     candidates = []
@@ -100,7 +100,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3)
     are), ``component_size``, ``kept`` and ``text_sha256``. Texts without words have fingerprint 0 and link
     like any other. Exactly one row of each group is kept: that with the smallest id, then the smallest digest.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.select(
         "doc_id",
         F.monotonically_increasing_id().alias("row"),

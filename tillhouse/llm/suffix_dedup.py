@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import bounded_slices, bounds_of, pack_binary, ranges, run_heads, unpack_binary
 from tillhouse.llm.columns import whole_text
 from tillhouse.llm.messages import MESSAGES, Topic, answered, questions, received
-from tillhouse.llm.shipping import ship_library
 from tillhouse.llm.suffix_array import WindowIndex
+from tillhouse.llm.workers import prepare_workers
 
 # How many substrings of a window compete to be its anchor, and so how many windows a fragment holds.
 _REACH = 23
@@ -83,7 +83,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Shard
     """
     if window < 2:
         raise ValueError("a window has at least two bytes")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
     (total,) = texts.agg(F.sum(F.length("text") + window)).first()
     count = max(math.ceil((total or 0) / sharding.slab_bytes), docs.sparkSession.sparkContext.defaultParallelism)

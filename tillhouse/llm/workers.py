@@ -1,4 +1,4 @@
-"""Making the library importable in the executors' Python workers."""
+"""Setting a session up for the operators that run Python on the executors."""
 
 import io
 import zipfile
@@ -11,9 +11,21 @@ from pyspark.sql import SparkSession
 from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import scratch_path
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @lru_cache(maxsize=16)
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable in the Python workers and, unless a size is configured, keep their batches small.
+
+    A batch of documents is held several times over outside the heap, on both sides of a worker's socket.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, unless it was itself submitted as an archive."""
     root = resources.files("tillhouse")
     if not isinstance(root, Path):
