@@ -37,6 +37,7 @@ def departed_customers(snapshots: DataFrame, absent_from: int = 2) -> DataFrame:
 def erase_customers(lake: Lake, customers: DataFrame) -> list[Table]:
     """Add ``customers`` to ``silver.erased_customers``, and blank the personal values of all who are listed there.
 
+    This covers the tables of the nightly job, and must follow every run whose export still has these customers.
     Each table changes in one step, and erasing again changes nothing. Two things are left to the caller:
     to ``register`` the returned tables if they have catalog names, and to delete the superseded files,
     which ``Lake.unused_folders`` lists and which still hold the values.
