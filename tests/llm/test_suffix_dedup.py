@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from tillhouse.llm.jobs import repeated_passages
 from tillhouse.llm.suffix_array import common_prefixes, suffix_array
 from tillhouse.llm.suffix_dedup import Sharding, remove_repeats
@@ -78,6 +78,15 @@ def test_a_window_neither_spans_documents_nor_counts_within_one(spark):
     assert {row[0]: row[2] for row in results_of(remove_repeats(documents(spark, rows))) if row[2]} == {5: ((2, 52),)}
 
 
+def test_a_flood_of_one_row_is_cut_once_and_comes_back_whole(shuffling_spark):
+    flood = prose(1, 20) + prose(2, 20)
+    rows = [(1, prose(1, 20)), *[(2, flood)] * 513, (2, prose(3, 20)), (3, prose(2, 20)), *[(None, flood)] * 256]
+    found = remove_repeats(documents(shuffling_spark, rows), sharding=Sharding(slab_bytes=50_000))
+    assert found.columns == ["doc_id", "n_bytes", "removed", "kept"]
+    assert results_of(found) == plain_results(rows)
+    assert "partial_count" in plan_of(found)
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert results_of(remove_repeats(odd_docs)) == plain_results(odd_rows())
     assert results_of(remove_repeats(odd_docs.where("text IS NULL"))) == {(1, 0, (), b""): 1, (None, 0, (), b""): 1}

@@ -37,12 +37,13 @@ from tillhouse.llm.workers import prepare_workers
 _REACH = 23
 _BUCKETS_PER_SLAB = 2
 _WINDOWS_AT_ONCE = 2**15
+_COPIES_AT_ONCE = 256
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _NO_OWNER = np.iinfo(np.int64).max
 
 _UNIQUE, _SHARED, _CROWDED = 0, 1, 2
 _MAX_COUNT = np.iinfo(np.uint16).max
-_RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+_RESULT = "doc_id long, copies long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
 @dataclass(frozen=True)
@@ -79,14 +80,31 @@ def remove_repeats(docs: DataFrame, window: int = 50, sharding: Sharding = Shard
     Returns for every row ``doc_id``, ``n_bytes``, the maximal ``removed`` runs as byte offsets with the end
     excluded, and the ``kept`` bytes, which may break off within a character. Texts are compared in UTF-8
     and as they came in. A null text is empty. Rows with one id do not cut each other, and a null id
-    comes after all others.
+    comes after all others. Repeated rows get the same result; if they would overfill a slab, one is cut for all.
     """
     if window < 2:
         raise ValueError("a window has at least two bytes")
     prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    (total,) = texts.agg(F.sum(F.length("text") + window)).first()
+    per_id = texts.groupBy("doc_id").agg(F.sum(F.length("text") + window).alias("bytes"), F.count("*").alias("rows"))
+    total, under_one_id = per_id.agg(F.sum("bytes"), F.max(F.when(F.col("rows") > 1, F.col("bytes")))).first()
     count = max(math.ceil((total or 0) / sharding.slab_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    if (under_one_id or 0) <= sharding.slab_bytes:
+        return _cut_in_slabs(texts.withColumn("copies", F.lit(1).cast("long")), count, window, sharding).drop("copies")
+    distinct = texts.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    return _each_copy(_cut_in_slabs(distinct, count, window, sharding))
+
+
+def _each_copy(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` says. The copies of one row are made by many tasks."""
+    copies, done = F.col("copies"), F.col("done")
+    lots = rows.withColumn("done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_AT_ONCE))))
+    copy = F.explode(F.sequence(done + 1, F.least(done + _COPIES_AT_ONCE, copies)))
+    return lots.repartition("doc_id", "n_bytes", "done").withColumn("copy", copy).drop("copies", "done", "copy")
+
+
+def _cut_in_slabs(texts: DataFrame, count: int, window: int, sharding: Sharding) -> DataFrame:
+    """The result for each row of ``doc_id``, ``text`` and ``copies``, worked out in ``count`` slabs."""
     layout, relays = _Layout(window, _BUCKETS_PER_SLAB * count, sharding), math.ceil(count / sharding.slabs_per_relay)
     is_shared, is_repeat = _IsShared(layout), _IsRepeat(layout)
     texts = texts.withColumn("slab", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).repartition("slab")
@@ -181,6 +199,7 @@ class _Slab:
     def __init__(self, rows: pa.Table, layout: _Layout):
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.layout, self.number, self.ids = layout, rows["slab"][0].as_py(), rows["doc_id"].combine_chunks()
+        self._copies = rows["copies"]
         self.data, self.bounds = unpack_binary(rows["text"].combine_chunks())
         self.starts, self.windows, hashes = self._anchor_runs()
         self.anchors = _addresses(hashes, layout.buckets)
@@ -203,7 +222,8 @@ class _Slab:
         stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         kept = pack_binary(self.data[stays], self.bounds - bounds_of(ends - starts)[span_bounds]).cast(pa.binary())
         removed = pa.ListArray.from_arrays(span_bounds, spans)
-        return pa.table({"doc_id": self.ids, "n_bytes": np.diff(self.bounds), "removed": removed, "kept": kept})
+        labels = {"doc_id": self.ids, "copies": self._copies}
+        return pa.table({**labels, "n_bytes": np.diff(self.bounds), "removed": removed, "kept": kept})
 
     def _anchor_runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first window, number of windows and anchor hash of each run."""
