@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -62,6 +63,18 @@ def test_the_seed_alone_chooses_the_mixture_and_each_epoch_has_its_own_order(spa
     assert one != other and sorted(one) == sorted(other) == list(range(300))
 
 
+def test_a_flood_of_one_row_is_dealt_over_the_blocks_repeatably(shuffling_spark):
+    def in_order(docs) -> list[tuple]:
+        mixture = mix_sources(docs, MixTarget(entropy=0, block_tokens=200))
+        return [tuple(row.document) for row in mixture.orderBy("position").collect()]
+
+    rows = [*ROWS[:400], *[(-1, "again and again", lang, "huge") for lang in ("en", "de")] * 100]
+    docs = documents(shuffling_spark, rows)
+    mixed = in_order(docs)
+    assert Counter(mixed) == Counter(rows) and mixed == in_order(docs.repartition(5))
+    assert max(len(list(run)) for _, run in groupby(row[0] for row in mixed)) < 20
+
+
 def test_odd_rows_pass_through_an_untempered_mixture_once(odd_docs):
     assert rows_of(mix_sources(odd_docs, MixTarget(entropy=0)).select("document.*")) == rows_of(odd_docs)
 

@@ -96,7 +96,7 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column
     A source misses its budget by at most half a document, and its documents occur equally often, give
     or take one. Null is a source like any other. A document without tokens costs nothing and goes
     where its block goes, and a source without any tokens is left out. Repeated rows are separate
-    documents of one block.
+    documents, and are dealt over the blocks like any others.
 
     Args:
         tokens: The length of a document, with null as 0. By default its words are counted.
@@ -109,6 +109,12 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column
         tokens.cast("long").alias("n_tokens"),
     )
     lengths = materialize(rows.drop("document"))
+    tied = materialize(lengths.groupBy("draw").count().where("count > 1").select("draw"))
+    if not tied.isEmpty():
+        rows = lookup(rows, tied, "draw", "left_anti", keys_from=lengths).unionByName(
+            _drawn_anew(lookup(rows, tied, "draw", "left_semi", keys_from=lengths))
+        )
+        lengths = materialize(rows.drop("document"))
     sizes = lengths.groupBy("origin").agg(F.sum("n_tokens").alias("source_tokens"), F.count("*").alias("documents"))
     # A document weighs at least one token here, so that a flood of empty ones is split too.
     blocks = F.ceil((F.col("source_tokens") + F.col("documents")) / target.block_tokens)
@@ -130,6 +136,15 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column
     return chosen.select("document", "n_tokens", "epoch", "weight", "exponent", position.alias("position"))
 
 
+def _drawn_anew(tied: DataFrame) -> DataFrame:
+    """Rows that share a ``draw``, each with a draw of its own that does not depend on how they are partitioned."""
+    details = F.xxhash64(F.to_json(F.col("document").dropFields("text")))
+    # The row numbers only order identical rows. They are written down, so a later retry cannot change them.
+    numbered = materialize(tied.withColumns({"details": details, "row": F.monotonically_increasing_id()}))
+    ranked = running_totals(numbered, ["draw"], ["details", "row"], {"copy": F.lit(1)})
+    return ranked.withColumn("draw", F.xxhash64("draw", "copy")).select(*tied.columns)
+
+
 def _block_visits(blocks: DataFrame, seed: int) -> DataFrame:
     """Each block once per epoch of its source, with the tokens that the source has spent before it."""
     epochs = F.ceil(F.col("token_budget") / F.col("source_tokens")).cast("int")
