@@ -18,6 +18,7 @@ from tillhouse.definitions import definition
 from tillhouse.llm.archive_reader import index_entries, list_packages, read_records, resolve_revisits
 from tillhouse.llm.archive_writer import write_packages
 from tillhouse.llm.jobs import archived_pages
+from tillhouse.llm.warc import format_record
 from tillhouse.llm.zip_directory import read_members
 
 SCHEMA = "page_id bigint, url string, html string"
@@ -58,6 +59,20 @@ def foreign_package(
     return content.getvalue()
 
 
+def crawled_package(captures: list[tuple[str, str, bytes]], more_lines: bytes = b"") -> bytes:
+    """A package with a deflated index, of HTTP messages given with their record type and payload digest."""
+    archive, index = b"", more_lines
+    for kind, digest, message in captures:
+        fields = {"WARC-Type": kind, "WARC-Payload-Digest": digest, "Content-Type": "application/http"}
+        record = format_record(fields, message, level=1)
+        entry = {"filename": "a.warc.gz", "offset": len(archive), "length": len(record)}
+        archive, index = archive + record, index + f"example)/ 20260901120000 {json.dumps(entry)}\n".encode()
+    with zipfile.ZipFile(content := io.BytesIO(), "w") as package:
+        package.writestr("archive/a.warc.gz", archive)
+        package.writestr("indexes/index.cdxj", index, zipfile.ZIP_DEFLATED)
+    return content.getvalue()
+
+
 @pytest.mark.parametrize("pages", [None, PAGES, []], ids=["sample", "odd", "empty"])
 def test_the_records_read_back_match_their_sql(shuffling_spark, corpus_dir, tmp_path, pages):
     pq.write_table(arrow_table(SCHEMA, pages or []), tmp_path / "pages.parquet")
@@ -106,6 +121,31 @@ def test_a_damaged_record_is_flagged_and_the_others_are_read(spark, tmp_path):
     assert rows_of(records, "error") == {(None,): 39, ("not a WARC record",): 1}
 
 
+def test_chunked_bodies_are_joined_and_revisits_are_found_by_digest(spark, tmp_path):
+    head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    captures = [
+        ("response", "sha1:A", head + b"4\r\nab\r\n\r\nA;note=1\r\n0123456789\r\n0\r\nExpires: never\r\n\r\n"),
+        ("response", "sha1:B", head + b"face\r\nalready joined"),
+        ("revisit", "sha1:A", head),
+        ("revisit", "sha1:C", head),
+    ]
+    (tmp_path / "crawl.wacz").write_bytes(crawled_package(captures))
+    records = resolve_revisits(read_records(index_entries(list_packages(spark, str(tmp_path)))), by_digest=True)
+    joined = b"ab\r\n0123456789"
+    expected = [(joined, None), (b"face\r\nalready joined", None), (b"", joined), (b"", None)]
+    assert rows_of(records, "payload", "response.payload") == Counter(expected)
+
+
+def test_damaged_and_null_index_entries_are_flagged_and_the_others_are_read(spark, tmp_path):
+    outside = b'a 1 {"filename": "a.warc.gz", "offset": 9999, "length": 5}'
+    damaged = b"\n".join([b"torn", b"a 1 {}", b"a 1 []", b"\xff 1 {", outside, b" " * 3_000_000, b""])
+    (tmp_path / "crawl.wacz").write_bytes(crawled_package([("response", "sha1:A", b"\r\n\r\nfine")], damaged))
+    entries = index_entries(list_packages(spark, str(tmp_path))).select("package", "offset", "length")
+    nulls = frame_of(spark, "package string, offset bigint, length bigint", [(None, 0, 5), ("gone.wacz", 0, None)])
+    found = rows_of(read_records(entries.union(nulls)), "payload", "error")
+    assert found == {(b"fine", None): 1, (None, "damaged index entry"): 7}
+
+
 @pytest.mark.parametrize(
     "damage", [lambda data: data[:-80], lambda data: b"", lambda data: data.replace(b"PK\1\2", b"????")]
 )

@@ -9,7 +9,7 @@ import json
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -25,6 +25,7 @@ from tillhouse.session import shuffle_partitions
 
 _INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _READ_BYTES = 2**20
+_ROWS_AT_ONCE = 10_000
 _ENTRIES = pa.schema(
     {"package": pa.string(), "url": pa.string(), "timestamp": pa.string(), "offset": pa.int64(), "length": pa.int64()}
 )
@@ -54,8 +55,9 @@ def index_entries(packages: DataFrame, slice_bytes: int = 16 * 2**20) -> DataFra
     """``package``, ``url``, ``timestamp``, and the ``offset`` and ``length`` in the package, of every indexed record.
 
     Indexes are CDXJ. A plain stored one is read in slices of ``slice_bytes``, a gzipped or deflated one
-    as a stream. A package that is no ZIP file, has no index, or has compressed its archives so that they
-    cannot be read by range, fails the job.
+    as a stream. A line that is damaged, or points outside its archive, gives an entry with only its package.
+    Null paths are skipped. A package that is no ZIP file, has no index, or has compressed its archives so
+    that they cannot be read by range, fails the job.
     """
     prepare_workers(packages.sparkSession)
     tasks = shuffle_partitions(packages.sparkSession)
@@ -68,21 +70,29 @@ def index_entries(packages: DataFrame, slice_bytes: int = 16 * 2**20) -> DataFra
 def read_records(entries: DataFrame) -> DataFrame:
     """The record of each index entry: its place, main WARC fields, ``http_head`` and ``payload``.
 
-    Neighbouring records are fetched in one read. A damaged record gives a row with its ``error``.
-    A revisit has an empty payload; see ``resolve_revisits``.
+    Neighbouring records are fetched in one read. A damaged record, and an entry with a null package, offset
+    or length, give a row with its ``error``. A revisit has an empty payload; see ``resolve_revisits``.
     """
     prepare_workers(entries.sparkSession)
-    stretches = entries.select("package", "offset", "length", F.floor(F.col("offset") / _READ_BYTES).alias("stretch"))
+    is_placed = F.isnotnull("package") & (F.col("offset") >= 0) & (F.col("length") >= 0)
+    stretch = F.when(is_placed, F.floor(F.col("offset") / _READ_BYTES))
+    stretches = entries.select("package", "offset", "length", stretch.alias("stretch"))
     spread = stretches.repartition(shuffle_partitions(entries.sparkSession), "package", "stretch")
     return spread.sortWithinPartitions("package", "offset").mapInArrow(_read_ranges, from_arrow_schema(_RECORDS))
 
 
-def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
-    """Add ``response``: the given columns of the record that a revisit refers to, else null."""
-    responses = records.where(F.col("record_type") == "response").groupBy(F.col("record_id").alias("refers_to"))
+def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",), by_digest: bool = False) -> DataFrame:
+    """Add ``response``: the given columns of the record that a revisit refers to, else null.
+
+    Args:
+        by_digest: Find the response by its payload digest, for crawlers that do not write its record id.
+    """
+    reference, target = ("payload_digest", "payload_digest") if by_digest else ("refers_to", "record_id")
+    responses = records.where(F.col("record_type") == "response").groupBy(F.col(target).alias(reference))
     targets = responses.agg(F.min(F.struct(*columns)).alias("response"))
-    revisits = lookup(records.where(F.isnotnull("refers_to")), targets, "refers_to")
-    return revisits.unionByName(records.where(F.isnull("refers_to")), allowMissingColumns=True)
+    refers = F.col("record_type").eqNullSafe("revisit") & F.isnotnull(reference)
+    revisits = lookup(records.where(refers), targets, reference)
+    return revisits.unionByName(records.where(~refers), allowMissingColumns=True)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -108,6 +118,8 @@ def _index_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
         if not indexes:
             raise ValueError(f"{row['package']} has no index")
         for index in indexes:
+            if index.method not in (STORED, DEFLATED):
+                raise ValueError(f"{row['package']} holds {index.name} neither stored nor deflated")
             starts = range(0, index.stored_size + 1, size) if _is_plain(index) else [0]
             yield pa.RecordBatch.from_pylist([{**row, "index": index.name, "start": start} for start in starts])
 
@@ -123,12 +135,18 @@ def _read_entries(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.R
 
 
 def _entry(line: bytes, package: str, members: dict[str, Member]) -> dict:
-    _, timestamp, text = line.decode().split(" ", 2)
-    entry = json.loads(text)
-    archive = members.get(f"archive/{entry['filename']}") or members.get(entry["filename"])
+    try:
+        _, timestamp, text = line.decode().split(" ", 2)
+        entry = json.loads(text)
+        name, offset, length = str(entry["filename"]), int(entry["offset"]), int(entry["length"])
+    except (ValueError, KeyError, TypeError):
+        return {"package": package}
+    archive = members.get(f"archive/{name}") or members.get(name)
     if archive is None or archive.method != STORED:
-        raise ValueError(f"{package} does not hold {entry['filename']} as a stored member")
-    place = {"offset": archive.offset + int(entry["offset"]), "length": int(entry["length"])}
+        raise ValueError(f"{package} does not hold {name} as a stored member")
+    if not 0 <= offset <= offset + length <= archive.stored_size:
+        return {"package": package}
+    place = {"offset": archive.offset + offset, "length": length}
     return {"package": package, "url": entry.get("url"), "timestamp": timestamp, **place}
 
 
@@ -151,14 +169,15 @@ def _index_lines(file: pa.NativeFile, index: Member, start: int, size: int) -> I
 
 
 def _inflated(chunks: Iterable[bytes], window: int) -> Iterator[bytes]:
-    """The content of one or more compressed streams that follow each other."""
+    """The content of one or more compressed streams that follow each other, in parts of bounded size."""
     inflater = zlib.decompressobj(window)
     for chunk in chunks:
         while chunk:
-            yield inflater.decompress(chunk)
-            chunk = inflater.unused_data
+            yield inflater.decompress(chunk, _READ_BYTES)
+            chunk = inflater.unconsumed_tail
             if inflater.eof:
-                inflater = zlib.decompressobj(window)
+                chunk, inflater = inflater.unused_data, zlib.decompressobj(window)
+    yield inflater.flush()
 
 
 def _lines(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:
@@ -171,7 +190,12 @@ def _lines(chunks: Iterable[bytes]) -> Iterator[list[bytes]]:
 
 
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for package, in_package in groupby(_rows(batches), itemgetter("package")):
+    runs = groupby(_rows(batches), lambda entry: (entry["package"], entry["stretch"] is not None))
+    for (package, is_placed), in_package in runs:
+        if not is_placed:
+            while lost := [{**entry, "error": "damaged index entry"} for entry in islice(in_package, _ROWS_AT_ONCE)]:
+                yield pa.RecordBatch.from_pylist(lost, _RECORDS)
+            continue
         with _open(package) as file:
             for _, stretch in groupby(in_package, itemgetter("stretch")):
                 places = [(entry["offset"], entry["offset"] + entry["length"]) for entry in stretch]

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -11,10 +12,12 @@ from pyarrow import fs
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = b"\r\n\r\n"
+_IS_CHUNKED = re.compile(rb"^transfer-encoding:[ \t]*chunked", re.IGNORECASE | re.MULTILINE)
+_CHUNK_HEAD = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 class Record(NamedTuple):
-    """The WARC fields by their lower-case names, the HTTP head if there is one, and the bytes after it."""
+    """The WARC fields by their lower-case names, the HTTP head if there is one, and the body that follows it."""
 
     fields: dict[str, str]
     http_head: bytes
@@ -59,4 +62,15 @@ def parse_record(data: bytes) -> Record:
     if not fields.get("content-type", "").startswith("application/http"):
         return Record(fields, b"", rest[:length])
     http_head, _, payload = rest[:length].partition(_BLANK_LINE)
-    return Record(fields, http_head, payload)
+    return Record(fields, http_head, _unchunked(payload) if _IS_CHUNKED.search(http_head) else payload)
+
+
+def _unchunked(body: bytes) -> bytes:
+    """An HTTP body without its chunk sizes. One that a crawler has already stripped of them stays as it is."""
+    chunks, place = [], 0
+    while head := _CHUNK_HEAD.match(body, place):
+        if not (size := int(head[1], 16)):
+            return b"".join(chunks)
+        place = min(head.end() + size, len(body))
+        chunks.append(body[head.end() : place])
+    return body

@@ -72,6 +72,8 @@ def _widened(values: list[int], extra: bytes) -> list[int]:
     while len(extra) >= 4:
         tag, length = struct.unpack_from("<HH", extra)
         if tag == _ZIP64_EXTRA:
+            if min(length, len(extra) - 4) < 8 * values.count(_SEE_ZIP64):
+                raise ValueError("a ZIP64 extra field is cut short")
             wide = iter(struct.unpack_from(f"<{values.count(_SEE_ZIP64)}Q", extra, 4))
             return [next(wide) if value == _SEE_ZIP64 else value for value in values]
         extra = extra[4 + length :]
