@@ -7,6 +7,8 @@ import pytest
 
 from tillhouse.cli import main
 from tillhouse.jobs import all_jobs
+from tillhouse.sources.catalog import register
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SOURCE_TABLES
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -76,3 +78,19 @@ def test_a_stream_drains_its_inbox(sample_dir, lake, tmp_path):
     delivered = pq.read_table(shutil.copy(Path(sample_dir, "raw_payments.parquet"), tmp_path / "payments"))
     assert main(["stream", "unique_payments", str(tmp_path), lake.root]) == 0
     assert lake.table("silver", "unique_payments").read().count() == len(delivered["payment_id"].unique())
+
+
+def test_the_name_of_a_streamed_table_follows_its_batches_and_its_compaction(spark, sample_dir, lake, tmp_path):
+    (tmp_path / "payments").mkdir()
+    payments = pq.read_table(Path(sample_dir, "raw_payments.parquet")).sort_by("load_date")
+    for rows in (5, 10):
+        pq.write_table(payments[:rows], tmp_path / "payments" / f"{rows}.parquet")
+        assert main(["stream", "unique_payments", str(tmp_path), lake.root, "--catalog-prefix", "live_"]) == 0
+        assert spark.table("live_silver.unique_payments").count() == len(payments[:rows]["payment_id"].unique())
+
+    elsewhere = Lake(spark, str(tmp_path / "elsewhere"))
+    register(elsewhere, [elsewhere.table("silver", "unique_payments").overwrite(spark.range(1))], "other_")
+    assert main(["compact", lake.root]) == 0 and lake.unused_folders()
+    compacted = lake.table("silver", "unique_payments").read()
+    assert set(spark.table("live_silver.unique_payments").inputFiles()) == set(compacted.inputFiles())
+    assert spark.table("other_silver.unique_payments").count() == 1

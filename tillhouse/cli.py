@@ -14,6 +14,7 @@ from tillhouse.jobs import STREAMS, TOPICS, Job, all_jobs, jobs_in
 from tillhouse.plans.medallion import STAGES, run_medallion
 from tillhouse.plans.run import now
 from tillhouse.session import build_session
+from tillhouse.sources.catalog import refresh_names
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landing import landing_status, write_landing
 from tillhouse.sources.synthetic import Sizes, generate_exports
@@ -70,13 +71,15 @@ def _job(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep a lake's tables current from Parquet files as they appear in an inbox."""
-    STREAMS[options.name](Lake(_session(options), options.lake), options.inbox).run(options.every)
+    job = STREAMS[options.name](Lake(_session(options), options.lake), options.inbox)
+    job.run(options.every, options.catalog_prefix)
 
 
 def _compact(options: argparse.Namespace) -> None:
     """Merge the small files that streams have appended to a lake. Stop the streams first."""
-    for table in Lake(_session(options), options.lake).tables():
-        table.compact()
+    lake = Lake(_session(options), options.lake)
+    for table in lake.tables():
+        refresh_names(lake, [table.compact()])
 
 
 def _unused(options: argparse.Namespace) -> None:
@@ -108,7 +111,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-time", type=_utc_time, default=now(), help="give that of a stopped run to continue it")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=list(STAGES), help="by default all")
     run.add_argument("--strict", action="store_true", help="fail if the order fact breaks an invariant")
-    run.add_argument("--catalog-prefix", default="", help="put before the namespaces bronze, silver and gold")
 
     _add_delivery(command("sql", _sql, "lake", "statement"))
     command("list", _list)
@@ -121,6 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox")
     stream.add_argument("lake")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'; by default stop when drained")
+    for publisher in (run, stream):
+        publisher.add_argument("--catalog-prefix", default="", help="put before the namespaces bronze, silver and gold")
     command("compact", _compact, "lake")
     command("unused", _unused, "lake")
     return parser

@@ -19,8 +19,33 @@ def register(lake: Lake, tables: Sequence[Table], prefix: str = "") -> None:
     concurrently(lake.spark, (partial(_point_view, table, prefix) for table in tables))
 
 
+def refresh_names(lake: Lake, tables: Sequence[Table]) -> None:
+    """Switch the names that ``register`` gave to these tables, under whatever prefix, to their files as they are now.
+
+    No name is added, and those that lead to another lake are left alone.
+    """
+    namespaces = [name.strip("`") for (name,) in lake.spark.sql("SHOW NAMESPACES").collect()]
+    for table in tables:
+        for prefix in (name.removesuffix(table.layer) for name in namespaces if name.endswith(table.layer)):
+            if _leads_to(table, prefix):
+                _point_view(table, prefix)
+
+
+def _leads_to(table: Table, prefix: str) -> bool:
+    """Whether the table's name is a view of files in its lake."""
+    spark, name = table.lake.spark, _name(table, prefix)
+    if not spark.catalog.tableExists(name):
+        return False
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    return _quoted(table.lake.folder.absolute_path() + "/{").removesuffix("`") in details.get("View Text", "")
+
+
+def _name(table: Table, prefix: str) -> str:
+    return f"{_quoted(prefix + table.layer)}.{_quoted(table.name)}"
+
+
 def _point_view(table: Table, prefix: str) -> None:
-    spark, name = table.lake.spark, f"{_quoted(prefix + table.layer)}.{_quoted(table.name)}"
+    spark, name = table.lake.spark, _name(table, prefix)
     folders = [folder for folders in table.contents.partitions.values() for folder in folders]
     source, written = "WHERE false", []
     if folders:

@@ -13,6 +13,7 @@ from tillhouse.functions.dates import is_one_of, month_label
 from tillhouse.operators.frames import distinct_periods
 from tillhouse.operators.upsert import KeyedTable
 from tillhouse.plans.history import PRODUCT_HISTORY, StoredHistory
+from tillhouse.sources.catalog import register
 from tillhouse.sources.files import Folder
 from tillhouse.sources.lake import Lake, Table
 
@@ -95,19 +96,30 @@ class StreamJob(ABC):
         """Whether the job has ever run in this lake."""
         return Folder(self.spark, self.lake.root).holds(f"checkpoints/{self.name}")
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start following the inbox at an interval such as ``"5 minutes"``, or only until it is drained."""
+    def start(self, every: str | None = None, catalog_prefix: str | None = None) -> StreamingQuery:
+        """Start following the inbox at an interval such as ``"5 minutes"``, or only until it is drained.
+
+        Args:
+            catalog_prefix: If given, the tables that a batch changed get names in Spark's catalog, with this before
+                the layer. That happens before the batch commits, so a restart makes up for a stop in between.
+        """
+
+        def take(rows: DataFrame, number: int) -> None:
+            self.process(rows, batch := Batch(self.name, number))
+            if catalog_prefix is not None:
+                register(self.lake, list(filter(batch.is_in, self.lake.tables())), catalog_prefix)
+
         return (
             self.rows()
             .writeStream.option("checkpointLocation", f"{self.lake.root}/checkpoints/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(lambda rows, number: self.process(rows, Batch(self.name, number)))
+            .foreachBatch(take)
             .start()
         )
 
-    def run(self, every: str | None = None) -> None:
+    def run(self, every: str | None = None, catalog_prefix: str | None = None) -> None:
         """``start`` the job and wait until it has drained the inbox or, with an interval, until it fails."""
-        query = self.start(every)
+        query = self.start(every, catalog_prefix)
         try:
             query.awaitTermination()
         finally:
