@@ -146,7 +146,7 @@ def test_a_reader_of_the_catalog_sees_each_run_alone(spark, awkward_dir, tmp_pat
 
 
 def test_erasure_blanks_only_personal_values_and_a_return_of_them_is_noticed(spark, landing, lake, unbroken):
-    run_medallion(landing, lake, RUN_TIME, catalog_prefix=None)
+    run_medallion(landing, lake, RUN_TIME, catalog_prefix="erased_")
     everyone = lake.table("bronze", "customers").read()
     for customers in (everyone, everyone.limit(0)):
         for table in erase_customers(lake, customers):
@@ -155,6 +155,7 @@ def test_erasure_blanks_only_personal_values_and_a_return_of_them_is_noticed(spa
             assert table.partitions == before.partitions
             assert_same_table(*(each.read().drop(*personal).toArrow() for each in (table, before)))
             assert table.read().where("customer_id IS NOT NULL").dropna("all", subset=list(personal)).isEmpty()
+        assert spark.table("erased_gold.fct_orders").where("customer_name IS NOT NULL").isEmpty()
     run_medallion(landing, lake, RUN_TIME + timedelta(days=1), stages=["bronze"], catalog_prefix=None)
     with pytest.raises(ErasureIncomplete):
         verify_erasure(lake)

@@ -12,6 +12,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.plans.history import version_partition
 from tillhouse.plans.stage_jobs import medallion_full_run
 from tillhouse.session import concurrently
+from tillhouse.sources.catalog import refresh_names
 from tillhouse.sources.lake import Lake, Table
 from tillhouse.sources.landing import MALFORMED
 from tillhouse.sources.scratch import materialize
@@ -38,9 +39,8 @@ def erase_customers(lake: Lake, customers: DataFrame) -> list[Table]:
     """Add ``customers`` to ``silver.erased_customers``, and blank the personal values of all who are listed there.
 
     This covers the tables of the nightly job, and must follow every run whose export still has these customers.
-    Each table changes in one step, and erasing again changes nothing. Two things are left to the caller:
-    to ``register`` the returned tables if they have catalog names, and to delete the superseded files,
-    which ``Lake.unused_folders`` lists and which still hold the values.
+    Each table changes in one step, its catalog names follow, and erasing again changes nothing. It is left to
+    the caller to delete the superseded files, which ``Lake.unused_folders`` lists and which still hold the values.
     """
     record, ids = lake.table("silver", "erased_customers"), customers.select("customer_id")
     erased = record.overwrite((ids.union(record.read()) if record.exists else ids).distinct()).read()
@@ -52,7 +52,9 @@ def erase_customers(lake: Lake, customers: DataFrame) -> list[Table]:
         blanked = marked.withColumns({name: F.when(F.isnull("_erased"), F.col(name)) for name in _personal(rows)})
         return table.publish(table.stage(blanked.drop("_erased"), partition=layouts.get(str(table))))
 
-    return concurrently(lake.spark, (partial(erase, lake.table(*name.split("."))) for name in _HOLDERS))
+    tables = concurrently(lake.spark, (partial(erase, lake.table(*name.split("."))) for name in _HOLDERS))
+    refresh_names(lake, tables)
+    return tables
 
 
 def verify_erasure(lake: Lake) -> DataFrame:
