@@ -43,6 +43,12 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def session_with_scratch(spark: SparkSession, folder: Path) -> SparkSession:
+    """A session with a checkpoint folder of its own. Spark allows that setting per session only when told to."""
+    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(folder)}
+    return session_with(spark, settings)
+
+
 def run_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[Callable]:
     """For a fixture: start ``run`` on the parameters of every selected test that uses it, and yield a getter.
 

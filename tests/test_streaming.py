@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_table, frame_of, rows_of, run_ahead, run_sql
+from tests.support import arrow_table, assert_same_table, frame_of, rows_of, run_ahead, run_sql, session_with_scratch
 from tillhouse.definitions import definition
 from tillhouse.plans.bronze import to_bronze
 from tillhouse.plans.history import PRODUCT_HISTORY, StoredHistory
@@ -152,6 +152,16 @@ def test_a_load_delayed_by_months_is_still_counted(lake, tmp_path):
     assert rows_of(job.result(), "order_day", "order_count") == {(date(2026, 3, 1), 2): 1, (date(2026, 1, 1), 1): 1}
 
 
+def test_batches_leave_no_intermediate_results_behind(spark, tmp_path):
+    scratch = tmp_path / "scratch"
+    job = DailyStoreOrders(Lake(session_with_scratch(spark, scratch), str(tmp_path / "lake")), str(tmp_path), 1)
+    for order_id in range(2):
+        deliver(tmp_path, ORDERS.name, arrow_table(ORDERS.schema, [order_on(order_id, date(2026, 3, 1))]))
+    job.run()
+    assert rows_of(job.result(), "order_count") == {(2,): 1}
+    assert not list(scratch.iterdir())
+
+
 def test_a_running_job_sees_a_product_that_is_listed_after_its_start(spark, lake, tmp_path):
     def list_product(product_id: int) -> None:
         row = {

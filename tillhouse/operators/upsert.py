@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.lake import Table
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, transient_steps
 
 _LOWEST = -(2**63)
 # A new range has about this share of the rows merged so far, within these limits.
@@ -54,7 +54,10 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, *, notes: Mapping[str, Any] | None = None) -> Table:
         """Merge ``changes``, one row per key, in one visible change."""
-        changes = materialize(changes)
+        with transient_steps(changes.sparkSession):
+            return self._rewrite_ranges(materialize(changes), notes or {})
+
+    def _rewrite_ranges(self, changes: DataFrame, notes: Mapping[str, Any]) -> Table:
         rows_merged = self.table.notes.get("rows_merged", 0) + changes.count()
         range_rows = min(max(int(rows_merged * _RANGE_SHARE), _MIN_RANGE_ROWS), _MAX_RANGE_ROWS)
         position = self._position(changes)
@@ -65,7 +68,7 @@ class KeyedTable:
         merged = self._merge(self.table.read(touched), changes) if touched else changes
         starts = (start for pair in found for start in pair if start is not None)
         staged = self.table.stage(merged, partition=_range_of(position, starts), rebalance=True)
-        return self.table.publish(staged, replacing=touched, notes={**(notes or {}), "rows_merged": rows_merged})
+        return self.table.publish(staged, replacing=touched, notes={**notes, "rows_merged": rows_merged})
 
     def _position(self, rows: DataFrame) -> Column:
         """The first key as a number, with null as the lowest."""

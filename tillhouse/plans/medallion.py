@@ -16,6 +16,7 @@ from tillhouse.sources.catalog import register
 from tillhouse.sources.lake import Lake, Table
 from tillhouse.sources.landing import is_stamped, open_landing, require_loadable
 from tillhouse.sources.schemas import SOURCE_TABLES, SourceTable
+from tillhouse.sources.scratch import transient_steps
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +92,8 @@ def run_medallion(
     for name, stage in STAGES.items():
         if name in stages:
             log.info("stage %s of the run of %s", name, run_time.isoformat())
-            published = stage(run)
+            with transient_steps(lake.spark):
+                published = stage(run)
             if catalog_prefix is not None:
                 register(lake, published, catalog_prefix)
             tables += published

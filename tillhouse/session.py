@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,7 +39,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """Submit independent Spark actions together, so that small tables do not wait behind large ones.
 
     Every action runs to its end before the first failure is raised; none is left running unseen.
+    Each sees the caller's job group and context variables.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

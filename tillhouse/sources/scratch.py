@@ -3,15 +3,21 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
-from itertools import count
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import concurrently
 from tillhouse.sources.files import Folder
 
+Step = Callable[[DataFrame], DataFrame]
+
+_transient_folder: ContextVar[str | None] = ContextVar("transient_folder", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,7 +34,23 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path under ``spark.checkpoint.dir`` that nothing has used yet."""
-    return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_root(spark)}/{_new_name(label)}"
+
+
+@contextmanager
+def transient_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialized within the block in a new folder, and delete that when the block ends or fails.
+
+    It suits work that ends in a write, such as a micro-batch. A frame that was materialized within the
+    block cannot be read after it. Paths from ``scratch_path`` are not affected.
+    """
+    shared, name = Folder(spark, _shared_root(spark)), _new_name("transient")
+    outer = _transient_folder.set(f"{shared.path}/{name}")
+    try:
+        yield
+    finally:
+        _transient_folder.reset(outer)
+        shared.delete(name)
 
 
 def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
@@ -37,19 +59,28 @@ def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     Like ``checkpoint()`` this cuts the lineage and survives lost executors. Being Parquet, the
     copy also lets later steps skip columns and partitions, and tells later joins its real size.
     """
-    return _written(frame, scratch_path(frame.sparkSession, "step"), *partition_by)
+    return _written(frame, _step_path(frame.sparkSession, "step"), *partition_by)
 
 
-def iterations(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
-    """``state`` and each further ``step`` from it, materialized. Each is deleted once the next is written."""
+def successive(state: DataFrame, steps: Iterable[Step]) -> Iterator[DataFrame]:
+    """The materialized result of each step, applied to that of the one before and first to ``state``.
+
+    Once a result is written, the one before it and all that the step materialized on the way are deleted.
+    However many steps there are, the shared folder so holds two results and one step's work at most.
+    """
     spark = state.sparkSession
-    folder = Folder(spark, scratch_path(spark, "loop"))
-    for number in count():
-        state = _written(state, f"{folder.path}/{number}")
+    folder = Folder(spark, _step_path(spark, "loop"))
+    for number, step in enumerate(steps):
+        with transient_steps(spark):
+            state = _written(step(state), f"{folder.path}/{number}")
         if number:
             folder.delete(str(number - 1))
         yield state
-        state = step(state)
+
+
+def iterations(state: DataFrame, step: Step) -> Iterator[DataFrame]:
+    """``state`` and each further ``step`` from it, materialized. Each is deleted once the next is written."""
+    return successive(state, chain([lambda first: first], repeat(step)))
 
 
 def partition_values(copy: DataFrame) -> list[str]:
@@ -63,6 +94,14 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, (partial(materialize, frame) for frame in frames))
 
 
+def _new_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"
+
+
+def _step_path(spark: SparkSession, label: str) -> str:
+    return f"{_transient_folder.get() or _shared_root(spark)}/{_new_name(label)}"
+
+
 def _written(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     frame.write.partitionBy(*partition_by).parquet(path)
     copy = frame.sparkSession.read.schema(frame.schema).parquet(path)

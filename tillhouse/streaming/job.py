@@ -16,6 +16,7 @@ from tillhouse.plans.history import PRODUCT_HISTORY, StoredHistory
 from tillhouse.sources.catalog import register
 from tillhouse.sources.files import Folder
 from tillhouse.sources.lake import Lake, Table
+from tillhouse.sources.scratch import transient_steps
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        """Bring the job's tables up to date with one micro-batch."""
+        """Bring the job's tables up to date with one micro-batch. What it materializes is deleted afterwards."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -105,7 +106,8 @@ class StreamJob(ABC):
         """
 
         def take(rows: DataFrame, number: int) -> None:
-            self.process(rows, batch := Batch(self.name, number))
+            with transient_steps(self.spark):
+                self.process(rows, batch := Batch(self.name, number))
             if catalog_prefix is not None:
                 register(self.lake, list(filter(batch.is_in, self.lake.tables())), catalog_prefix)
 
