@@ -5,6 +5,8 @@ return the columns that they were given, extra ones included. Null texts go in t
 other nulls are judged like any, repeated rows go in the second, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.exact_dedup import drop_exact_copies
@@ -13,7 +15,7 @@ from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.pieces import default_model_file, encode
 from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.simhash import drop_near_copies
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import successive
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +53,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a folder. Each result is written to shared storage and read back."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the documents of a folder.
+
+    Each result is written to shared storage as Parquet and read back, and is deleted once the next is written.
+    """
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    *_, encoded = successive(read_documents(spark, sf_dir), steps)
+    return encoded
