@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import documents, prose
-from tests.support import rows_of
+from tests.support import rows_of, session_with_scratch
 from tillhouse.llm.pieces import decode, default_model_file
 from tillhouse.sources.scratch import materialize
 
@@ -32,7 +32,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     }
 
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    assert Counter(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()) == mixed
+    result = corpus_pipeline.run(session_with_scratch(spark, tmp_path / "scratch"), str(tmp_path))
+    assert Counter(row.doc_id for row in result.collect()) == mixed
+    assert len(list(tmp_path.glob("scratch/**/_SUCCESS"))) == 1
 
 
 @pytest.mark.parametrize(("table", "is_empty"), [("odd_docs", False), ("no_docs", True)])
