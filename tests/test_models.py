@@ -1,8 +1,9 @@
 """The models are held to their accuracy on outcomes they have not seen, and must not look ahead."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pandas as pd
@@ -144,6 +145,28 @@ def test_without_shared_baskets_recommendations_are_the_best_sellers_left(shuffl
     assert_same_rows(recommend(purchases, list_length=3).drop("score").collect(), expected)
 
 
+def test_recommendations_count_every_pair_of_a_basket_and_follow_every_rule(shuffling_spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.models.recommendations._TILE_CANDIDATES", 100)
+    draw = random.Random(3)
+    baskets = [range(150), range(90), range(20, 100), *[range(12)] * 3, [0]]
+    baskets += [draw.sample(range(200), draw.randint(1, 6)) for _ in range(120)]
+    rows = [(number, number, product) for number, basket in enumerate(baskets) for product in basket]
+    alone = Counter(product for basket in baskets for product in basket)
+    together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+
+    def score(owned, product: int) -> float:
+        gains = ((together[own, product] - 1) / (alone[own] + 5) - alone[product] / len(baskets) for own in owned)
+        return alone[product] / len(rows) + sum(gain for gain in gains if gain > 0) / (len(owned) + 5)
+
+    purchases = frame_of(shuffling_spark, "customer_id bigint, order_id bigint, product_id bigint", rows + rows[:9])
+    found = recommend(purchases, list_length=10).toPandas().sort_values("list_position")
+    for customer, owned in enumerate(baskets):
+        scores = {product: score(owned, product) for product in alone if product not in owned}
+        listed = found[found.customer_id == customer]
+        assert list(listed.score) == pytest.approx(sorted(scores.values(), reverse=True)[:10], abs=1e-6)
+        assert list(listed.score) == pytest.approx([scores[product] for product in listed.product_id], abs=1e-6)
+
+
 @fitted_on(demand_forecast, "patterned", "sf0.1")
 def test_demand_forecast_beats_the_mean_of_the_last_four_weeks(predictions, folders, model, exports):
     folder, series = folders[exports], ["category", "region"]

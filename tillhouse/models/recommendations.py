@@ -2,32 +2,28 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import or_zero, ratio
+from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.running import running_totals
 from tillhouse.plans.retail import open_retail
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, shuffle_partitions
 from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillhouse.sources.scratch import materialize, materialize_all
 
 # Added to the counts behind a rule and behind a customer's taste, so that thin evidence weighs little.
 _SHRINKAGE = 5
-# A larger basket is dealt into several rows of about this length, so that no task sorts all of it.
-_ROW_LENGTH = 1000
+# A product's buyers are dealt into tiles that each make about this many candidates.
+_TILE_CANDIDATES = 100_000
 
 
 def product_recommendations(
-    spark: SparkSession,
-    data_dir: str,
-    train_before: date = date(2026, 6, 1),
-    list_length: int = 10,
-    reach: int = 3,
-    rules_per_product: int = 3,
+    spark: SparkSession, data_dir: str, train_before: date = date(2026, 6, 1), list_length: int = 10
 ) -> DataFrame:
     """Recommend to each customer products that they have not bought, learned from all earlier purchases."""
     retail = open_retail(spark, data_dir)
@@ -35,23 +31,20 @@ def product_recommendations(
     orders = lookup(earlier, retail.keys(CUSTOMERS), "customer_id", "left_semi", keys_from=retail.bronze(ORDERS))
     purchases = lookup(retail.lines(), orders, "order_id", "inner", keys_from=retail.bronze(ORDER_ITEMS))
     purchases = materialize(purchases.select("customer_id", "order_id", "product_id"))
-    return recommend(purchases, list_length, reach, rules_per_product)
+    return recommend(purchases, list_length)
 
 
-def recommend(purchases: DataFrame, list_length: int, reach: int = 3, rules_per_product: int = 3) -> DataFrame:
+def recommend(purchases: DataFrame, list_length: int) -> DataFrame:
     """Each customer's best-scoring products among those that they have not bought.
 
     A product's score is its share of all purchases, plus the mean gain of the rules that lead to
     it from the customer's own products. A product that no rule leads to can only make the list
     by being among the most popular ones left, so the exact best are found without scoring every
-    product for every customer. All work is in proportion to the purchases, however large a basket is.
-
-    Args:
-        reach: A basket is laid out in a random order, and each product learns from this many on either side.
-        rules_per_product: The size of the model: how many of a product's strongest rules it holds.
+    product for every customer. Every pair of a basket is counted and every rule is followed, so the
+    work grows with the pairs within baskets and with the rules of each customer's products.
     """
     (owned, chart), rules = concurrently(
-        purchases.sparkSession, [lambda: _ownership(purchases), lambda: _rules(purchases, reach, rules_per_product)]
+        purchases.sparkSession, [lambda: _ownership(purchases), lambda: _rules(purchases)]
     )
     owned_marks = owned.select("customer_id", "product_id", F.lit(True).alias("is_owned"))
     candidates = (
@@ -77,26 +70,18 @@ def _ownership(purchases: DataFrame) -> list[DataFrame]:
     return materialize_all(lookup(owned, customers, "customer_id"), chart)
 
 
-def _rules(purchases: DataFrame, reach: int, per_product: int) -> DataFrame:
+def _rules(purchases: DataFrame) -> DataFrame:
     """By how much (``gain``) having ``product_id`` in a basket raises the chance of ``leads_to`` beside it."""
-    members = materialize(purchases.select("order_id", "product_id").distinct())
-    sizes, popularity = materialize_all(*(members.groupBy(key).count() for key in ("order_id", "product_id")))
-    draw = F.xxhash64("order_id", "product_id")
-    row = Window.partitionBy("order_id", F.pmod(draw, F.ceil(F.col("count") / _ROW_LENGTH))).orderBy(draw)
-    context = F.array(*(F.lag("product_id", step).over(row) for step in range(-reach, reach + 1) if step))
-    beside = lookup(members, sizes, "order_id").withColumn("context", context)
-    companions = beside.select("product_id", F.explode(F.array_compact("context")).alias("leads_to"))
-    seen = materialize(companions.groupBy("product_id", "leads_to").count())
-
-    with_source = lookup(seen, popularity.toDF("product_id", "source_baskets"), "product_id")
-    with_both = lookup(with_source, popularity.toDF("leads_to", "target_baskets"), "leads_to", keys_from=seen)
-    # Any two products may meet once by chance, so the first meeting is no evidence.
-    confidence = (F.col("count") - 1) / (F.col("source_baskets") + _SHRINKAGE)
-    gain = confidence - ratio("target_baskets", F.lit(sizes.count()))
-    gains = with_both.select("product_id", "leads_to", gain.alias("gain"))
-    strength = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("gain"), "leads_to"))
-    strongest = gains.where(F.col("gain") > 0).withColumn("place", strength).where(F.col("place") <= per_product)
-    return materialize(strongest.drop("place"))
+    baskets = Baskets(purchases, "order_id", "product_id")
+    # Any two products may meet once by chance, so the first meeting is no evidence and gives no gain.
+    both_ways = baskets.frequent_pairs(min_baskets=2).selectExpr(
+        "pair_count",
+        "stack(2, item_a, item_b, baskets_a, baskets_b, item_b, item_a, baskets_b, baskets_a)"
+        " AS (product_id, leads_to, source_baskets, target_baskets)",
+    )
+    confidence = (F.col("pair_count") - 1) / (F.col("source_baskets") + _SHRINKAGE)
+    gain = confidence - ratio("target_baskets", F.lit(baskets.count))
+    return materialize(both_ways.select("product_id", "leads_to", gain.alias("gain")).where(F.col("gain") > 0))
 
 
 def _most_popular_left(owned: DataFrame, chart: DataFrame, list_length: int) -> DataFrame:
@@ -114,9 +99,26 @@ def _most_popular_left(owned: DataFrame, chart: DataFrame, list_length: int) ->
 
 def _suggested(owned: DataFrame, rules: DataFrame, chart: DataFrame) -> DataFrame:
     """One candidate for each rule that starts from a customer's product, with its part of the mean ``gain``."""
-    targets = lookup(rules, chart.withColumnRenamed("product_id", "leads_to"), "leads_to")
+    targets = materialize(lookup(rules, chart.withColumnRenamed("product_id", "leads_to"), "leads_to").drop("rank"))
     # Gains are summed as decimals, so that ties do not depend on the order of the rows.
     gain = (F.col("gain") / (F.col("owned_count") + _SHRINKAGE)).cast("decimal(8,8)")
-    return lookup(owned, targets, "product_id", "inner").select(
+    return _join_in_tiles(owned, targets).select(
         "customer_id", F.col("leads_to").alias("product_id"), "share", gain.alias("gain")
     )
+
+
+def _join_in_tiles(owned: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each buyer of a product with each of its rules, dealt over the tasks by the rows that come out."""
+    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    counts = rules.groupBy("product_id").count().join(buyers, "product_id")
+    needed = F.least("buyers", F.ceil(F.col("buyers") * F.col("count") / _TILE_CANDIDATES))
+    tiles = materialize(counts.select("product_id", needed.alias("tiles")))
+    key, partitions = ["product_id", "tile"], shuffle_partitions(owned.sparkSession)
+
+    def dealt(rows: DataFrame, tile: Column) -> DataFrame:
+        # Without a set number of partitions, Spark would merge these small inputs into one task.
+        return lookup(rows, tiles, "product_id", "inner").withColumn("tile", tile).repartition(partitions, *key)
+
+    own_tile = F.pmod(F.xxhash64("customer_id"), "tiles")
+    each_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    return dealt(owned, own_tile).join(dealt(rules, each_tile), key).drop("tiles")
