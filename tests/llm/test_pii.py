@@ -74,8 +74,23 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert all((found[number].text, found[number].spans) == (texts[number], []) for number in range(6, 46))
 
 
-@pytest.mark.parametrize("policy", [DisclosurePolicy(0.8, 2), DisclosurePolicy(0.55, 3, everywhere=True)])
-def test_hidden_terms_match_mutual_information_by_plain_loops(shuffling_spark, policy):
+def test_a_revealing_term_is_hidden_where_it_stands_without_personal_data(spark, tmp_path):
+    texts = [f"Zyxwell {prose(seed, 10)} ann@mail.example" for seed in range(20)]
+    texts += ["Ask Zyxwell", *(prose(seed, 10) for seed in range(200))]
+    numbered(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(personal_data(spark, str(tmp_path)))
+    assert (found[20].n_email, found[20].spans) == (0, "removed:4:11")
+    assert all(found[number].spans == "" for number in range(21, 221))
+
+
+@pytest.mark.parametrize("joined", [False, True])
+@pytest.mark.parametrize(
+    "policy",
+    [DisclosurePolicy(0.8, 2), DisclosurePolicy(0.8, 2, everywhere=False), DisclosurePolicy(0.55, 3, everywhere=True)],
+)
+def test_hidden_terms_match_mutual_information_by_plain_loops(shuffling_spark, monkeypatch, policy, joined):
+    if joined:
+        monkeypatch.setattr("tillhouse.llm.pii._BROADCAST_TERM_BYTES", 0)
     draw, docs = random.Random(2), []
     for _ in range(300):
         people = draw.sample(range(25), draw.choice([0, 0, 1, 2]))

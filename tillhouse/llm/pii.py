@@ -30,8 +30,11 @@ from tillhouse.sources.scratch import materialize
 _TERM = re.compile(r"\w+")
 _STEM_LENGTH = 3
 _TERMS_HELD_PER_TASK = 500_000
+# Revealing terms of up to this many bytes in all are sent to every worker. More are joined to the texts instead.
+_BROADCAST_TERM_BYTES = 4 * 2**20
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _STRINGS = pa.list_(pa.string())
+_REWRITTEN = pa.struct({"text": pa.string(), "spans": _SPANS})
 
 
 class Span(NamedTuple):
@@ -56,7 +59,7 @@ class DisclosurePolicy:
 
     max_disclosure: float = 0.95
     min_support: int = 2
-    everywhere: bool = False
+    everywhere: bool = True
 
 
 def _digits(text: str) -> str:
@@ -113,16 +116,38 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     prepare_workers(docs.sparkSession)
     text = F.col("text")
     worth_a_search = F.when(text.rlike(f"[{_IN_EVERY_MATCH}]"), text).otherwise("")
-    scanned = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
-    scanned = computed_once(scanned.withColumn("spans", _per_row(personal_spans, _SPANS, worth_a_search)), "spans")
-    is_exposed = F.lit(policy.everywhere) | (F.size("spans") > 0)
-    # The row numbers are written down with the texts, so a later retry cannot change them.
-    exposed = materialize(scanned.where(is_exposed).withColumn("row", F.monotonically_increasing_id()))
+    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+    scanned = computed_once(texts.withColumn("spans", _per_row(personal_spans, _SPANS, worth_a_search)), "spans")
+    is_exposed = F.size("spans") > 0
+    exposed = _numbered(scanned.where(is_exposed))
+    revealing = materialize(_revealing_terms(docs, exposed, policy))
+    if policy.everywhere:
+        return _hide(texts, revealing)
+    return _hide(exposed, revealing).unionByName(scanned.where(~is_exposed))
 
-    to_hide = _revealing_uses(docs, exposed, policy).groupBy("row").agg(F.collect_list("term").alias("terms"))
-    result = _per_row(_rewrite, pa.struct({"text": pa.string(), "spans": _SPANS}), text, F.coalesce("terms", F.array()))
-    rewritten = exposed.join(to_hide, "row", "left").select("doc_id", result.alias("result"))
-    return rewritten.select("doc_id", "result.*").unionByName(scanned.where(~is_exposed))
+
+def _numbered(texts: DataFrame) -> DataFrame:
+    """The texts with a ``row`` number. It is written down with them, so a later retry cannot change it."""
+    return materialize(texts.select("doc_id", "text", F.monotonically_increasing_id().alias("row")))
+
+
+def _uses(numbered: DataFrame) -> DataFrame:
+    """Each ``row`` with each ``term`` and stem of its text."""
+    return numbered.select("row", F.explode(_per_row(_terms, _STRINGS, F.col("text"))).alias("term"))
+
+
+def _hide(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Replace the personal data and the ``revealing`` terms. Their size decides how, and never changes the rows."""
+    text = F.col("text")
+    if (revealing.agg(F.sum(F.octet_length("term"))).first()[0] or 0) <= _BROADCAST_TERM_BYTES:
+        terms = texts.sparkSession.sparkContext.broadcast(frozenset(term for (term,) in revealing.collect()))
+        result = _per_row(lambda original: _rewrite(original, terms.value), _REWRITTEN, text)
+    else:
+        numbered = _numbered(texts)
+        found = lookup(materialize(_uses(numbered)), revealing, "term", "left_semi")
+        texts = numbered.join(found.groupBy("row").agg(F.collect_list("term").alias("terms")), "row", "left")
+        result = _per_row(_rewrite, _REWRITTEN, text, F.coalesce("terms", F.array()))
+    return texts.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
 def _document_frequencies(docs: DataFrame) -> DataFrame:
@@ -145,15 +170,14 @@ def _document_frequencies(docs: DataFrame) -> DataFrame:
     return partial_counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
-def _revealing_uses(docs: DataFrame, exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """``row`` and ``term`` for each use, in an exposed document, of a term that reveals some entity."""
+def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``term`` that reveals some entity of the ``exposed`` documents, those that hold personal data."""
     total = max(docs.count(), 1)
-    term = F.explode(_per_row(_terms, _STRINGS, F.col("text"))).alias("term")
-    uses = materialize(exposed.select("row", (F.size("spans") > 0).alias("is_protected"), term))
+    uses = materialize(_uses(exposed))
 
     # A term cannot meet one entity more often than it meets all of them together. That rules out
     # ordinary words before any term is paired with any entity.
-    beside_any = uses.where("is_protected").groupBy("term").count().where(F.col("count") >= policy.min_support)
+    beside_any = uses.groupBy("term").count().where(F.col("count") >= policy.min_support)
     least_share = (policy.min_support / total) ** (1 - policy.max_disclosure)
     suspects = _document_frequencies(docs).join(beside_any, "term")
     suspects = materialize(suspects.where(F.col("count") >= least_share * F.col("with_term")).drop("count"))
@@ -167,8 +191,7 @@ def _revealing_uses(docs: DataFrame, exposed: DataFrame, policy: DisclosurePolic
     information = F.log(total / F.col("with_entity"))
     mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
     reveals = (information > 0) & (mutual_information >= policy.max_disclosure * information)
-    revealing = meetings.where(reveals & (F.col("support") >= policy.min_support)).select("term").distinct()
-    return lookup(suspect_uses, materialize(revealing), "term", "left_semi")
+    return meetings.where(reveals & (F.col("support") >= policy.min_support)).select("term").distinct()
 
 
 def _mentions(exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -217,16 +240,21 @@ def _stem(term: str) -> str | None:
 
 def _terms(text: str) -> list[str]:
     """The distinct lower-case words outside the personal data, and their stems."""
+    return _terms_outside(text, personal_spans(text))
+
+
+def _terms_outside(text: str, personal: list[Span]) -> list[str]:
     terms = set()
-    for start, end in _outside(text, personal_spans(text)):
+    for start, end in _outside(text, personal):
         terms.update(map(str.lower, _TERM.findall(text, start, end)))
     return [*terms, *set(filter(None, map(_stem, terms)))]
 
 
 def _rewrite(text: str, revealing: Collection[str]) -> tuple[str, list[Span]]:
-    personal, revealing = personal_spans(text), set(revealing)
+    personal, revealing = personal_spans(text), frozenset(revealing)
+    holds_any = revealing and not revealing.isdisjoint(_terms_outside(text, personal))
     replacements = [(span, f"[{span.kind}]") for span in personal]
-    for start, end in _outside(text, personal) if revealing else ():
+    for start, end in _outside(text, personal) if holds_any else ():
         for match in _TERM.finditer(text, start, end):
             term = match[0].lower()
             stem = _stem(term)
