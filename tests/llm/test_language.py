@@ -48,6 +48,14 @@ def test_the_sample_and_the_number_of_languages_are_bounded(spark):
         fit_dictionaries(docs, max_languages=2)
 
 
+@pytest.mark.parametrize("sample_documents", [1, 5, 40])
+def test_copies_and_texts_without_letters_take_no_place_in_the_sample(spark, sample_documents):
+    different = numbered(spark, [prose(seed, 10) for seed in range(30)])
+    filler = numbered(spark, [prose(0, 10)] * 2000 + [None] * 2000 + [str(number) for number in range(2000)])
+    lowest = different.orderBy(F.xxhash64("text")).limit(sample_documents)
+    assert fit_dictionaries(different.union(filler), sample_documents) == fit_dictionaries(lowest) != {}
+
+
 def test_odd_rows_and_few_languages(odd_docs, no_docs):
     dictionaries = fit_dictionaries(odd_docs)
     assert dictionaries.keys() == {"en", "xx"} and fit_dictionaries(no_docs) == {}

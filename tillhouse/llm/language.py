@@ -20,8 +20,6 @@ UNDETERMINED = "und"
 _PASSAGE = r"\S.{0,199}"
 # A long text would soon be its own best dictionary. Compressed in blocks, its end counts as much as its start.
 _BLOCK_BYTES = 2048
-# Room for the copies and the texts without letters among those drawn for a sample.
-_OVERSAMPLING = 2
 
 
 def fit_dictionaries(
@@ -29,23 +27,22 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, made of passages of its ``text``.
 
-    The sample is bounded and repeatable: per language at most ``sample_documents`` texts, those with the lowest
-    hashes, and of those ``passages`` different passages of up to 200 characters. Rows without a
-    language or a letter teach nothing. More than ``max_languages`` labels are refused, which bounds
-    the size of the result.
+    The sample is bounded and repeatable: per language the ``sample_documents`` different texts with the lowest
+    hashes, or all if there are fewer, and of those ``passages`` different passages of up to 200 characters.
+    Rows without a language or a letter teach nothing. More than ``max_languages`` labels are refused, which
+    bounds the size of the result.
     """
 
     def lowest_hashes(rows: DataFrame, column: str, count: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(column)))
         return rows.withColumn("place", place).where(F.col("place") <= count)
 
-    sizes = labelled.where(F.isnotnull("lang")).groupBy("lang").count().take(max_languages + 1)
-    if len(sizes) > max_languages:
+    texts = labelled.select("lang", "text").where(F.isnotnull("lang"))
+    if len(texts.select("lang").distinct().take(max_languages + 1)) > max_languages:
         raise ValueError(f"the labels name more than {max_languages} languages")
+    texts = texts.where(_has_letter(F.col("text")))
     # Only texts whose hash can be among the lowest are shuffled, so a large language burdens no task.
-    shares = (F.when(F.col("lang") == lang, _OVERSAMPLING * sample_documents / size) for lang, size in sizes)
-    has_low_hash = F.xxhash64("text") / 2.0**64 + 0.5 <= F.coalesce(*shares, F.lit(None))
-    drawn = labelled.select("lang", "text").where(has_low_hash & _has_letter(F.col("text"))).distinct()
+    drawn = texts.where(_has_low_hash(texts, sample_documents)).distinct()
 
     passage = F.explode(F.regexp_extract_all(_letters_only(F.col("text")), F.lit(_PASSAGE), 0))
     cut = lowest_hashes(drawn, "text", sample_documents).select("lang", passage.alias("passage")).distinct()
@@ -90,6 +87,20 @@ def identify_language(
     return compared.select("doc_id", nearest.alias("nearest"), margin.alias("margin"), language.alias("language"))
 
 
+def _has_low_hash(texts: DataFrame, count: int) -> Column:
+    """A test that each language's ``count`` different texts with the lowest hashes pass, and few others.
+
+    The different hashes are counted by their length in bits, which tells up to what length there are enough.
+    """
+    unsigned_hash = F.xxhash64("text").bitwiseXOR(F.lit(-(2**63)))
+    hashes = texts.select("lang", unsigned_hash.alias("hash")).distinct()
+    lengths = hashes.groupBy("lang", F.length(F.bin("hash")).alias("bits")).count()
+    shorter = F.sum("count").over(Window.partitionBy("lang").orderBy("bits")) - F.col("count")
+    needed = lengths.withColumn("shorter", shorter).where(F.col("shorter") < count).groupBy("lang").agg(F.max("bits"))
+    limits = (F.when(F.col("lang") == lang, bits) for lang, bits in needed.collect())
+    return F.length(F.bin(unsigned_hash)) <= F.coalesce(*limits, F.lit(0))
+
+
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
