@@ -9,9 +9,10 @@ import pytest
 import xxhash
 
 from tests.llm.corpora import numbered, odd_rows, prose, sample_rows
-from tests.support import frame_of, rows_of
+from tests.support import frame_of, plan_of, rows_of
 from tillhouse.llm.jobs import near_duplicates
 from tillhouse.llm.simhash import drop_near_copies, near_copies, near_links
+from tillhouse.sources.scratch import materialize
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -83,3 +84,15 @@ def test_a_near_copy_goes_and_other_texts_stay(spark, no_docs):
     kept = drop_near_copies(numbered(spark, [text, text + " End.", prose(2, words=3000)]))
     assert rows_of(kept, "doc_id") == {(0,): 1, (2,): 1}
     assert drop_near_copies(no_docs).isEmpty()
+
+
+def test_the_variants_of_segment_values_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noting_plan(frame):
+        plans.append(plan_of(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr("tillhouse.llm.simhash.materialize", noting_plan)
+    near_links(spark.range(100).toDF("fingerprint"))
+    assert re.findall(r"(\w+Join) .*variant", "".join(plans)) == ["SortMergeJoin"]
