@@ -96,3 +96,9 @@ def test_the_variants_of_segment_values_are_never_broadcast(spark, monkeypatch):
     monkeypatch.setattr("tillhouse.llm.simhash.materialize", noting_plan)
     near_links(spark.range(100).toDF("fingerprint"))
     assert re.findall(r"(\w+Join) .*variant", "".join(plans)) == ["SortMergeJoin"]
+
+
+def test_only_the_crowded_segment_values_are_broadcast(spark):
+    plan = plan_of(near_links(spark.range(100).toDF("fingerprint"), crowd=50))
+    assert set(re.findall(r"BroadcastHashJoin .*, (\w+), Build", plan)) == {"LeftAnti"}
+    assert "GreaterThan(members,50)" in plan
