@@ -12,6 +12,7 @@ import pytest
 from tests.patterned import patterned_tables
 from tests.support import altered_copy, assert_same_rows, frame_of, rows_of, run_ahead, table_of, write_tables
 from tillhouse.definitions import definition
+from tillhouse.models import recommendations
 from tillhouse.models.churn import customer_churn_model
 from tillhouse.models.demand import demand_forecast, forecast_total
 from tillhouse.models.payments import payment_anomaly_scores
@@ -167,6 +168,24 @@ def test_recommendations_count_every_pair_of_a_basket_and_follow_every_rule(shuf
         assert list(listed.score) == pytest.approx([scores[product] for product in listed.product_id], abs=1e-6)
 
 
+def test_a_best_sellers_weak_rules_count_without_being_listed_for_each_buyer(spark, monkeypatch):
+    baskets = [[0, product] for product in range(1, 201) for _ in range(2 + max(0, 15 - product))]
+    baskets += [[200]] * 4 + [[999]] * 3000
+    rows = [(number, number, product) for number, basket in enumerate(baskets) for product in basket]
+    listed, join_in_tiles = [], recommendations._join_in_tiles
+
+    def noting_candidates(owned, rules):
+        listed.append(join_in_tiles(owned, rules))
+        return listed[-1]
+
+    monkeypatch.setattr(recommendations, "_join_in_tiles", noting_candidates)
+    found = recommend(frame_of(spark, "customer_id bigint, order_id bigint, product_id bigint", rows), list_length=14)
+    buyers = sum(0 in basket for basket in baskets)
+    weakest = found.where("customer_id = 0 AND product_id = 200").first()
+    assert weakest.score == pytest.approx(6 / len(rows) + (1 / (buyers + 5) - 6 / len(baskets)) / 7, abs=1e-8)
+    assert sum(candidates.count() for candidates in listed) < buyers * 200 / 4
+
+
 @fitted_on(demand_forecast, "patterned", "sf0.1")
 def test_demand_forecast_beats_the_mean_of_the_last_four_weeks(predictions, folders, model, exports):
     folder, series = folders[exports], ["category", "region"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
-from tillhouse.functions.money import or_zero, ratio
+from tillhouse.functions.money import or_zero, ratio, total
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.frames import stack
 from tillhouse.operators.lookup import lookup
@@ -20,6 +20,13 @@ from tillhouse.sources.scratch import materialize, materialize_all
 _SHRINKAGE = 5
 # A product's buyers are dealt into tiles that each make about this many candidates.
 _TILE_CANDIDATES = 100_000
+# A task scores about this many candidates, and of one customer those of about this many products.
+_TASK_CANDIDATES, _SLICE_PRODUCTS = 500_000, 256
+# Once the remaining customers have no more candidates than this for each purchase, all of them are listed.
+_CANDIDATES_PER_PURCHASE = 8
+_DEEPENING = 5
+# More than adding two doubles can be off by.
+_ROUNDING = 1e-12
 
 
 def product_recommendations(
@@ -38,25 +45,24 @@ def recommend(purchases: DataFrame, list_length: int) -> DataFrame:
     """Each customer's best-scoring products among those that they have not bought.
 
     A product's score is its share of all purchases, plus the mean gain of the rules that lead to
-    it from the customer's own products. A product that no rule leads to can only make the list
-    by being among the most popular ones left, so the exact best are found without scoring every
-    product for every customer. Every pair of a basket is counted and every rule is followed, so the
-    work grows with the pairs within baskets and with the rules of each customer's products.
+    it from the customer's own products. Popular products have both many buyers and many rules, so
+    listing each rule for each buyer would be quadratic. As in the threshold algorithm (Fagin, Lotem
+    and Naor, 2001), only each product's strongest rules are listed, which bounds what the others can add.
+    Those are then looked up for the few products that can still make the list. Customers for whom the
+    bound leaves too many such products are done again at a greater depth, so all lists and scores are exact.
     """
-    (owned, chart), rules = concurrently(
-        purchases.sparkSession, [lambda: _ownership(purchases), lambda: _rules(purchases)]
-    )
-    owned_marks = owned.select("customer_id", "product_id", F.lit(True).alias("is_owned"))
-    candidates = (
-        stack([_most_popular_left(owned, chart, list_length), _suggested(owned, rules, chart), owned_marks])
-        .groupBy("customer_id", "product_id")
-        .agg((F.max("share") + or_zero(F.sum("gain"), "double")).alias("score"), F.max("is_owned").alias("is_owned"))
-        .where(F.isnull("is_owned"))
-    )
-    # Spark applies the rank limit before the shuffle too, so no task gathers a customer's candidates.
-    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
-    listed = candidates.select("customer_id", position.alias("list_position"), "product_id", "score")
-    return listed.where(F.col("list_position") <= list_length)
+    spark = purchases.sparkSession
+    (owned, chart), rules = concurrently(spark, [lambda: _ownership(purchases), lambda: _rules(purchases)])
+    rules = materialize(lookup(rules, chart.withColumnRenamed("product_id", "leads_to"), "leads_to").drop("rank"))
+    affordable, depth, scored = _CANDIDATES_PER_PURCHASE * owned.count(), 2 * list_length + 1, []
+    while True:
+        in_all, at_depth = _candidate_counts(owned, rules, depth)
+        if in_all <= max(affordable, at_depth):
+            scored.append(_best(_scores(owned, chart, rules, list_length, in_all), list_length))
+            return _best(stack(scored), list_length).select("customer_id", "list_position", "product_id", "score")
+        settled, owned = _settle(owned, chart, rules, list_length, depth, at_depth)
+        scored.append(settled)
+        depth *= _DEEPENING
 
 
 def _ownership(purchases: DataFrame) -> list[DataFrame]:
@@ -84,27 +90,101 @@ def _rules(purchases: DataFrame) -> DataFrame:
     return materialize(both_ways.select("product_id", "leads_to", gain.alias("gain")).where(F.col("gain") > 0))
 
 
-def _most_popular_left(owned: DataFrame, chart: DataFrame, list_length: int) -> DataFrame:
-    """Candidates that include each customer's ``list_length`` most popular products not yet bought.
+def _candidate_counts(owned: DataFrame, rules: DataFrame, depth: int) -> tuple[int, int]:
+    """How many rows ``owned`` makes with all its rules, and how many with ``depth`` rules for each product."""
+    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    counts = buyers.join(rules.groupBy("product_id").count(), "product_id", "left").fillna(0)
+    followed = F.col("count"), F.least("count", F.lit(depth))
+    return counts.agg(*(total(F.col("buyers") * (count + 1)) for count in followed)).first()
+
+
+def _settle(
+    owned: DataFrame, chart: DataFrame, rules: DataFrame, list_length: int, depth: int, candidate_count: int
+) -> list[DataFrame]:
+    """The exact lists of the customers for whom ``depth`` is enough, and the rows of ``owned`` of the others."""
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("gain"), "leads_to"))
+    leading = materialize(rules.withColumn("place", place).where(F.col("place") <= depth + 1))
+    followed = leading.where(F.col("place") <= depth).drop("place")
+    next_rules = leading.where(F.col("place") > depth).select("product_id", _rule_order().alias("next_rule"))
+    unfinished = materialize(lookup(owned, next_rules, "product_id", "inner"))
+    slacks = unfinished.groupBy("customer_id").agg(F.sum(_part_of_mean(-F.col("next_rule.loss"))).alias("slack"))
+
+    in_order = Window.partitionBy("customer_id").orderBy("list_position")
+    last_listed = F.nth_value("score", max(list_length, 1)).over(in_order)
+    can_catch_up = (F.col("slack") > 0) & (F.col("score") + F.col("slack") + _ROUNDING >= last_listed)
+    contenders = materialize(
+        _best(_scores(owned, chart, followed, depth, candidate_count), depth)
+        .join(slacks, "customer_id", "left")
+        .withColumn("contends", (F.col("list_position") <= list_length) | can_catch_up)
+        .where("contends")
+        .select("customer_id", "list_position", "product_id", "share", "gain")
+    )
+    # If the product in the last place cannot catch up, neither can any behind it.
+    unsettled = materialize(contenders.where(F.col("list_position") == depth).select("customer_id"))
+    settled = _completed(lookup(contenders, unsettled, "customer_id", "left_anti"), unfinished, rules)
+    lists = _best(settled, list_length).select("customer_id", "product_id", "score")
+    return materialize_all(lists, lookup(owned, unsettled, "customer_id", "left_semi"))
 
-    Each of those lies at most that many ranks behind the top of the chart or behind an owned product.
+
+def _scores(owned: DataFrame, chart: DataFrame, rules: DataFrame, length: int, candidate_count: int) -> DataFrame:
+    """The ``score`` under ``rules`` of unbought products, among which are each customer's ``length`` best.
+
+    A product that no rule leads to can only be one of those by being among the most popular ones left.
     """
-    rank = F.col("rank")
-    top_of_chart = owned.select("customer_id", F.lit(0).alias("rank")).distinct()
-    owned_near_top = lookup(owned, chart, "product_id").where(rank < F.col("owned_count") + list_length)
-    anchors = materialize(top_of_chart.union(owned_near_top.select("customer_id", "rank")))
-    following = anchors.withColumn("rank", F.explode(F.sequence(rank + 1, rank + list_length)))
-    return lookup(following, chart, "rank", "inner")
+    gain = _part_of_mean(F.col("gain")).alias("gain")
+    suggested = _join_in_tiles(owned, rules).select(
+        "customer_id", "owned_count", F.col("leads_to").alias("product_id"), "share", gain
+    )
+    candidates = stack([_most_popular(owned, chart, length), suggested, owned.withColumn("is_owned", F.lit(True))])
+    # Most customers are ranked within one task. One with very many products is spread over several.
+    own_slice = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned_count") / _SLICE_PRODUCTS))
+    tasks = max(owned.sparkSession.sparkContext.defaultParallelism, candidate_count // _TASK_CANDIDATES)
+    return (
+        candidates.withColumn("slice", own_slice)
+        .repartition(tasks, "customer_id", "slice")
+        .groupBy("customer_id", "slice", "product_id")
+        .agg(*_score_parts(), F.max("is_owned").alias("is_owned"))
+        .where(F.isnull("is_owned"))
+    )
+
 
+def _most_popular(owned: DataFrame, chart: DataFrame, length: int) -> DataFrame:
+    """For each customer, enough of the top of the chart to hold ``length`` products that they have not bought."""
+    customers = owned.select("customer_id", "owned_count").distinct()
+    ranks = customers.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owned_count") + length)))
+    return lookup(ranks, chart, "rank", "inner").drop("rank")
 
-def _suggested(owned: DataFrame, rules: DataFrame, chart: DataFrame) -> DataFrame:
-    """One candidate for each rule that starts from a customer's product, with its part of the mean ``gain``."""
-    targets = materialize(lookup(rules, chart.withColumnRenamed("product_id", "leads_to"), "leads_to").drop("rank"))
+
+def _completed(contenders: DataFrame, unfinished: DataFrame, rules: DataFrame) -> DataFrame:
+    """The contenders' scores with the rules added that were not followed: each product's ``next_rule`` and later."""
+    targets = contenders.select("customer_id", F.col("product_id").alias("leads_to"))
+    asked = lookup(unfinished, targets, "customer_id", "inner")
+    missed = lookup(asked, rules, ["product_id", "leads_to"], "inner", condition=_rule_order() >= F.col("next_rule"))
+    gain = _part_of_mean(F.col("gain")).alias("gain")
+    added = missed.select("customer_id", F.col("leads_to").alias("product_id"), gain)
+    return stack([contenders, added]).groupBy("customer_id", "product_id").agg(*_score_parts())
+
+
+def _best(scores: DataFrame, length: int) -> DataFrame:
+    """Each customer's ``length`` highest scores, with their ``list_position``."""
+    # Spark applies the rank limit before the shuffle too, so no task gathers a customer's candidates.
+    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
+    return scores.withColumn("list_position", position).where(F.col("list_position") <= length)
+
+
+def _rule_order() -> Column:
+    """Sorts a product's rules from the strongest to the weakest."""
+    return F.struct((-F.col("gain")).alias("loss"), "leads_to")
+
+
+def _part_of_mean(gain: Column) -> Column:
     # Gains are summed as decimals, so that ties do not depend on the order of the rows.
-    gain = (F.col("gain") / (F.col("owned_count") + _SHRINKAGE)).cast("decimal(8,8)")
-    return _join_in_tiles(owned, targets).select(
-        "customer_id", F.col("leads_to").alias("product_id"), "share", gain.alias("gain")
-    )
+    return (gain / (F.col("owned_count") + _SHRINKAGE)).cast("decimal(8,8)")
+
+
+def _score_parts() -> list[Column]:
+    share, gain = F.max("share"), F.sum("gain")
+    return [share.alias("share"), gain.alias("gain"), (share + or_zero(gain, "double")).alias("score")]
 
 
 def _join_in_tiles(owned: DataFrame, rules: DataFrame) -> DataFrame:
