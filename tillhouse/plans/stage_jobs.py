@@ -161,16 +161,23 @@ def medallion_restart(
 
 
 def restated_orders(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
-    """The orders that ``new_fact`` adds or shows differently in any column, with old and new figures."""
+    """The orders that ``new_fact`` adds or shows differently in any column, with old and new figures.
+
+    The columns that are not shown are compared by 128 bits of their SHA-256, so they need not be shuffled.
+    """
+    others = (F.col(name).cast("string") for name in gold.ORDER_FACT_COLUMNS if name not in _RESTATED)
+    digest = F.unhex(F.substring(F.sha2(F.to_json(F.array(*others)), 256), 1, 32))
+    compared = {"digest": digest, **{shown: F.col(name) for name, shown in _RESTATED.items()}}
     old, new = (
-        fact.select("order_id", F.struct(*gold.ORDER_FACT_COLUMNS).alias(side))
+        fact.select("order_id", *(value.alias(f"{side}_{name}") for name, value in compared.items()))
         for side, fact in (("old", old_fact), ("new", new_fact))
     )
-    differing = new.join(old, "order_id", "left").where(~F.col("new").eqNullSafe(F.col("old")))
+    differs = " OR ".join(f"NOT old_{name} <=> new_{name}" for name in compared)
+    differing = new.join(old.hint("merge"), "order_id", "left").where(differs)
     return differing.select(
         "order_id",
-        F.when(F.isnull("old"), "new").otherwise("restated").alias("change"),
-        *(F.col(side)[name].alias(f"{side}_{shown}") for name, shown in _RESTATED.items() for side in ("old", "new")),
+        F.when(F.isnull("old_digest"), "new").otherwise("restated").alias("change"),
+        *(f"{side}_{shown}" for shown in _RESTATED.values() for side in ("old", "new")),
     )
 
 
@@ -181,7 +188,7 @@ def arrived_by(export: DataFrame, day: date) -> DataFrame:
 
 
 def _land(spark: SparkSession, exports: Mapping[str, DataFrame]) -> str:
-    return write_landing(spark, exports, scratch_path(spark, "landing"))
+    return write_landing(spark, exports, scratch_path(spark, "landing"), compressed=True)
 
 
 def _two_landings(spark: SparkSession, data_dir: str, first_through: date) -> Iterator[str]:

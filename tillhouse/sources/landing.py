@@ -30,23 +30,28 @@ MALFORMED = "_malformed_record"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _COLUMN_NAME = re.compile(r"[A-Za-z][\w -]*")
+_COMPRESSED_FILE_ROWS = 1_000_000
 
 
 class BadLanding(ValueError):
     """A landed table is empty or wrongly headed. Nothing was read from it."""
 
 
-def write_landing(spark: SparkSession, exports: Mapping[str, DataFrame], landing: str) -> str:
+def write_landing(spark: SparkSession, exports: Mapping[str, DataFrame], landing: str, compressed: bool = False) -> str:
     """Land stamped tables, given by name, in a new folder and return it.
 
     Null is written as nothing and empty text as ``""``, and each table is marked as spanning lines or
     not by what it really holds. So every value reads back unchanged.
+
+    Args:
+        compressed: Write ``.csv.gz`` files. A task reads such a file whole, so their size is bounded.
     """
+    packing = {"compression": "gzip", "maxRecordsPerFile": _COMPRESSED_FILE_ROWS} if compressed else {}
 
     def write(name: str, rows: DataFrame) -> None:
         seen, text = Observation(), F.concat_ws("", *(column for column, kind in rows.dtypes if kind == "string"))
         breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks")
-        rows.observe(seen, breaks).write.csv(f"{landing}/{name}", **_DIALECT)
+        rows.observe(seen, breaks).write.options(**packing).csv(f"{landing}/{name}", **_DIALECT)
         Folder(spark, landing).create(f"{name}.{'multi' if seen.get['breaks'] else 'single'}_line", b"")
 
     concurrently(spark, (partial(write, name, rows) for name, rows in exports.items()))
