@@ -33,3 +33,9 @@ def test_a_restatement_notices_columns_that_it_does_not_shuffle(shuffling_spark,
     restated = restated_orders(old, new)
     assert rows_of(restated, "order_id", "change") == {(1, "restated"): 1}
     assert [len(columns) for columns in shuffled_columns(restated)] == [6, 6]
+
+
+def test_a_table_stores_ascending_ids_in_less_than_a_byte_each(spark, lake, tmp_path):
+    table = lake.table("bronze", "ids").overwrite(spark.range(100_000))
+    assert table.read().agg(F.sum("id")).first()[0] == sum(range(100_000))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000

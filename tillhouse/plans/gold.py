@@ -86,7 +86,9 @@ def add_rollups(orders: DataFrame, *rollups: DataFrame) -> DataFrame:
 def build_order_fact(enriched: DataFrame, priced: DataFrame, payments: DataFrame, returns: DataFrame) -> DataFrame:
     """Each enriched order with its line totals, its payment and its matched returns."""
     matched = returns.where(~F.col("is_orphaned"))
-    return add_rollups(enriched, roll_up_lines(priced), first_payments(payments), roll_up_returns(matched))
+    rollups = roll_up_lines(priced), first_payments(payments), roll_up_returns(matched)
+    # Going by the size of well compressed files, Spark would broadcast rollups of millions of orders.
+    return add_rollups(enriched, *(rollup.hint("merge") for rollup in rollups))
 
 
 def order_invariants(fact: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:

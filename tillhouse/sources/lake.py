@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 _PARTITION = "_partition"
 _WHOLE = "all"
+# Parquet's second version stores ids and times as differences.
+_ENCODING = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 @dataclass(frozen=True)
@@ -141,11 +143,11 @@ class Table:
         seen = Observation()
         aggregates = [value.alias(name) for name, value in {"row_count": F.count(F.lit(1)), **(counts or {})}.items()]
         if partition is None:
-            rows.observe(seen, *aggregates).write.parquet(path)
+            rows.observe(seen, *aggregates).write.options(**_ENCODING).parquet(path)
             return Contents(rows.schema, {_WHOLE: [folder]}, seen.get)
         labelled = rows.withColumn(_PARTITION, partition)
         arranged = labelled.hint("rebalance", _PARTITION) if rebalance else labelled
-        arranged.observe(seen, *aggregates).write.partitionBy(_PARTITION).parquet(path)
+        arranged.observe(seen, *aggregates).write.options(**_ENCODING).partitionBy(_PARTITION).parquet(path)
         parts = self.lake.folder.matching(f"{folder}/{_PARTITION}=*")
         return Contents(rows.schema, {part.rpartition("=")[2]: [part] for part in parts}, seen.get)
 
