@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, session_with_scratch
 from tillhouse.jobs import all_jobs
+from tillhouse.operators.scd2 import Dimension
 from tillhouse.plans import gold
+from tillhouse.plans.history import StoredHistory
 from tillhouse.plans.stage_jobs import restated_orders
+from tillhouse.sources.lake import Table
 
 
 def shuffled_columns(frame) -> list[set[str]]:
@@ -18,6 +21,19 @@ def shuffled_columns(frame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+@pytest.fixture
+def staged(monkeypatch) -> dict:
+    """The frame last written to each table, by the table's name."""
+    frames, stage = {}, Table.stage
+
+    def noting_rows(table, rows, **options):
+        frames[str(table)] = rows
+        return stage(table, rows, **options)
+
+    monkeypatch.setattr(Table, "stage", noting_rows)
+    return frames
+
+
 def test_the_jobs_land_their_exports_compressed(spark, awkward_dir, tmp_path):
     all_jobs()["bronze_ingest_run"](session_with_scratch(spark, tmp_path), awkward_dir)
     assert {file.suffix for file in tmp_path.glob("landing-*/*/part-*")} == {".gz"}
@@ -39,3 +55,17 @@ def test_a_table_stores_ascending_ids_in_less_than_a_byte_each(spark, lake, tmp_
     table = lake.table("bronze", "ids").overwrite(spark.range(100_000))
     assert table.read().agg(F.sum("id")).first()[0] == sum(range(100_000))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+
+
+@pytest.mark.parametrize(("keys", "shuffles"), [(500, 1), (1, 2)])
+def test_an_initial_load_shuffles_twice_only_if_a_key_is_hot(spark, lake, staged, keys, shuffles):
+    snapshots = spark.range(1000).selectExpr(
+        "id AS row_id",
+        f"id % {keys} AS key",
+        "id AS price",
+        "TIMESTAMP_NTZ'2026-01-01' AS updated_at",
+        "date_add(DATE'2026-01-01', int(id / 1000)) AS snapshot_date",
+    )
+    history = StoredHistory(lake, Dimension("prices", "key", ("price",))).merge(snapshots)
+    assert rows_of(history.read(), "price") == {(price,): 1 for price in range(1000 - keys, 1000)}
+    assert len(shuffled_columns(staged[str(history)])) == shuffles
