@@ -69,3 +69,10 @@ def test_an_initial_load_shuffles_twice_only_if_a_key_is_hot(spark, lake, staged
     history = StoredHistory(lake, Dimension("prices", "key", ("price",))).merge(snapshots)
     assert rows_of(history.read(), "price") == {(price,): 1 for price in range(1000 - keys, 1000)}
     assert len(shuffled_columns(staged[str(history)])) == shuffles
+
+
+def test_checking_the_order_fact_shuffles_no_amounts(shuffling_spark):
+    fact = shuffling_spark.range(10).selectExpr("id % 10 AS order_id", "id - 1 AS order_net_amount")
+    invariants = gold.order_invariants(fact, fact, shuffling_spark.range(12).selectExpr("id % 10 AS order_id"))
+    assert not any("order_net_amount" in columns for columns in shuffled_columns(invariants))
+    assert rows_of(invariants) == {(10, 1, 2, 35, 10, True, False): 1}

@@ -95,14 +95,14 @@ def order_invariants(fact: DataFrame, orders: DataFrame, payments: DataFrame) ->
     """One row that says whether the fact kept every order, with no negative total or second payment."""
     repeated = payments.groupBy("order_id").count().where(F.col("count") > 1)
     figures = side_by_side(
-        fact.join(repeated, "order_id", "left").agg(
+        fact.agg(
             F.count("*").alias("order_rows"),
             F.count_if(F.col("order_net_amount") < 0).alias("negative_net_orders"),
-            F.count("count").alias("multi_payment_orders"),
             total("order_net_amount", NET).alias("order_net_amount"),
         ),
+        fact.join(repeated, "order_id", "left_semi").agg(F.count("*").alias("multi_payment_orders")),
         orders.agg(F.count("*").alias("source_order_rows")),
-    )
+    ).select("order_rows", "negative_net_orders", "multi_payment_orders", "order_net_amount", "source_order_rows")
     counts_match = F.col("order_rows") == F.col("source_order_rows")
     no_defects = (F.col("negative_net_orders") == 0) & (F.col("multi_payment_orders") == 0)
     return figures.withColumns({"row_counts_match": counts_match, "passed": counts_match & no_defects})
