@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows_of, session_with_scratch
 from tillhouse.jobs import all_jobs
 from tillhouse.operators.scd2 import Dimension
-from tillhouse.plans import gold
+from tillhouse.plans import gold, silver
 from tillhouse.plans.history import StoredHistory
+from tillhouse.plans.retail import Retail
 from tillhouse.plans.stage_jobs import restated_orders
 from tillhouse.sources.lake import Table
+from tillhouse.sources.schemas import CUSTOMERS, ORDERS, STORES
 
 
 def shuffled_columns(frame) -> list[set[str]]:
@@ -76,3 +78,8 @@ def test_checking_the_order_fact_shuffles_no_amounts(shuffling_spark):
     invariants = gold.order_invariants(fact, fact, shuffling_spark.range(12).selectExpr("id % 10 AS order_id"))
     assert not any("order_net_amount" in columns for columns in shuffled_columns(invariants))
     assert rows_of(invariants) == {(10, 1, 2, 35, 10, True, False): 1}
+
+
+def test_orders_are_enriched_without_shuffling_their_stores_texts(shuffling_spark, sample_dir):
+    enriched = silver.enrich_orders(*map(Retail(shuffling_spark, sample_dir).bronze, (ORDERS, CUSTOMERS, STORES)))
+    assert not any({"order_id", "store_name"} <= columns for columns in shuffled_columns(enriched))

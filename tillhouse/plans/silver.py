@@ -72,16 +72,17 @@ def add_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(orders, details, "customer_id")
 
 
-def add_store(orders: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add the store's name, region and channel."""
-    details = stores.withColumnRenamed("channel", "store_channel")
-    return lookup(orders, details.select("store_id", "store_name", "region", "store_channel"), "store_id")
+def add_store(orders: DataFrame, stores: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    """Add the store's name, region and channel. ``keys_from`` is as for ``lookup``."""
+    details = stores.select("store_id", "store_name", "region", F.col("channel").alias("store_channel"))
+    return lookup(orders, details, "store_id", keys_from=keys_from)
 
 
 def enrich_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
     """Every order once, with its customer's and store's details, or nulls where these are unknown."""
     own = orders.withColumnRenamed("channel", "order_channel")
-    return add_customer(add_store(own, stores), customers).select(*ENRICHED_COLUMNS)
+    # The stores are few and come last, so that their texts pass through no shuffle.
+    return add_store(add_customer(own, customers), stores, keys_from=orders).select(*ENRICHED_COLUMNS)
 
 
 def validate_payments(payments: DataFrame) -> DataFrame:
