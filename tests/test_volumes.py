@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, rows_of, session_with_scratch
 from tillhouse.jobs import all_jobs
 from tillhouse.operators.scd2 import Dimension
+from tillhouse.operators.upsert import KeyedTable
 from tillhouse.plans import gold, silver
 from tillhouse.plans.history import StoredHistory
+from tillhouse.plans.incremental import Increment, IncrementalOrderFact
 from tillhouse.plans.retail import Retail
 from tillhouse.plans.stage_jobs import restated_orders
 from tillhouse.sources.lake import Table
-from tillhouse.sources.schemas import CUSTOMERS, ORDERS, STORES
+from tillhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, STORES, TRANSACTIONS
 
 
 def shuffled_columns(frame) -> list[set[str]]:
@@ -83,3 +85,16 @@ def test_checking_the_order_fact_shuffles_no_amounts(shuffling_spark):
 def test_orders_are_enriched_without_shuffling_their_stores_texts(shuffling_spark, sample_dir):
     enriched = silver.enrich_orders(*map(Retail(shuffling_spark, sample_dir).bronze, (ORDERS, CUSTOMERS, STORES)))
     assert not any({"order_id", "store_name"} <= columns for columns in shuffled_columns(enriched))
+
+
+@pytest.mark.parametrize("view", [Retail.history, Retail.current])
+def test_large_snapshots_without_hot_keys_are_shuffled_once(shuffling_spark, sample_dir, view):
+    assert len(shuffled_columns(view(Retail(shuffling_spark, sample_dir), CUSTOMERS))) == 1
+
+
+def test_an_increment_is_rolled_up_without_shuffling_its_stores_texts(shuffling_spark, lake, sample_dir, monkeypatch):
+    retail, shuffles = Retail(shuffling_spark, sample_dir), []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, changes, notes: shuffles.extend(shuffled_columns(changes)))
+    fact = IncrementalOrderFact(lake, retail.bronze(CUSTOMERS), retail.keys(PRODUCTS), retail.bronze(STORES))
+    fact.apply(Increment("all", *map(retail.bronze, TRANSACTIONS)))
+    assert shuffles and not any({"order_id", "store_name"} <= columns for columns in shuffles)

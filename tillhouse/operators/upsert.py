@@ -55,7 +55,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, *, notes: Mapping[str, Any] | None = None) -> Table:
         """Merge ``changes``, one row per key, in one visible change."""
         with transient_steps(changes.sparkSession):
-            return self._rewrite_ranges(materialize(changes), notes or {})
+            return self._rewrite_ranges(materialize(changes, compression="zstd"), notes or {})
 
     def _rewrite_ranges(self, changes: DataFrame, notes: Mapping[str, Any]) -> Table:
         rows_merged = self.table.notes.get("rows_merged", 0) + changes.count()

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.operators import scd2
 from tillhouse.operators.frames import named, stack, summary_frame
-from tillhouse.operators.lookup import hot_keys
 from tillhouse.operators.scd2 import Dimension
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake, Table
@@ -132,8 +131,7 @@ class StoredHistory:
         notes: Mapping[str, Any],
     ) -> Table:
         """Judge the offered snapshots against ``stored``, and publish that in place of ``rewritten``."""
-        key = self.dimension.key
-        may_be_skewed = stored is not None or bool(hot_keys(offered.where(F.isnotnull(key)), [key]))
+        may_be_skewed = stored is not None or scd2.has_hot_keys(offered, self.dimension)
         judged = scd2.judge(offered, self.dimension, stored, may_be_skewed)
         home = F.when(scd2.is_version(), version_partition())
         figures = {"row_count": F.count_if(scd2.is_version()), "floods": F.count_if(F.col("usable_rows") > _FLOOD)}

@@ -77,7 +77,6 @@ class IncrementalOrderFact:
     def _roll_up(self, increment: Increment) -> DataFrame:
         """What the increment says about each order that it names."""
         orders = increment.orders.withColumnsRenamed({"channel": "order_channel", "load_date": "order_load_date"})
-        enriched = silver.add_customer(silver.add_store(orders, self._stores), self._customers)
         # Invalid lines add nothing to the totals, but they do count for the last load date.
         amounts = {name: F.when(F.col("is_valid"), amount) for name, amount in silver.line_amounts().items()}
         lines = silver.validate_order_items(increment.lines, self._products).withColumns(amounts)
@@ -92,7 +91,10 @@ class IncrementalOrderFact:
                 F.max("load_date").alias("last_load_date"),
             )
         )
-        both = enriched.select(*silver.ENRICHED_COLUMNS, "order_load_date").join(figures, "order_id", "full")
+        joined = silver.add_customer(orders, self._customers).join(figures, "order_id", "full")
+        # The stores are few and come last, so that their texts pass through neither join.
+        enriched = silver.add_store(joined, self._stores)
+        both = enriched.select(*silver.ENRICHED_COLUMNS, "order_load_date", *figures.drop("order_id").columns)
         last_load_date = F.greatest("order_load_date", "last_load_date")
         return gold.fill_absent_totals(both).withColumn("last_load_date", last_load_date)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import scd2
 from tillhouse.operators.frames import computed_once
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import is_small, lookup
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import to_bronze, to_export
 from tillhouse.plans.history import HISTORIES, StoredHistory
@@ -42,13 +42,14 @@ class Retail:
     def history(self, table: SourceTable) -> DataFrame:
         """All versions of the customers or products, with their tracked columns."""
         dimension = HISTORIES[table]
-        return scd2.versions(scd2.judge(scd2.essentials(self.bronze(table), dimension), dimension))
+        snapshots = scd2.essentials(self.bronze(table), dimension)
+        return scd2.versions(scd2.judge(snapshots, dimension, may_be_skewed=self._may_be_skewed(table)))
 
     def current(self, table: SourceTable, *columns: str) -> DataFrame:
         """The key and ``columns`` of each open customer or product version."""
         dimension = HISTORIES[table]
         snapshots = scd2.essentials(self.bronze(table), dimension, *columns)
-        return scd2.open_versions(snapshots, dimension).select(table.key, *columns)
+        return scd2.open_versions(snapshots, dimension, self._may_be_skewed(table)).select(table.key, *columns)
 
     def keys(self, table: SourceTable) -> DataFrame:
         """The known customers, products, stores or orders, each once."""
@@ -104,6 +105,10 @@ class Retail:
         """Those of ``lines`` whose order is known, with the named columns of that order."""
         return lookup(lines, self.orders(*columns), "order_id", "inner", keys_from=self.bronze(ORDER_ITEMS))
 
+    def _may_be_skewed(self, table: SourceTable) -> bool:
+        """Whether a history must allow for hot keys. For a small table that costs less than looking for them."""
+        return is_small(self.raw(table)) or scd2.has_hot_keys(self.raw(table), HISTORIES[table])
+
 
 class PublishedRetail(Retail):
     """The model over a lake that the medallion job has published."""
