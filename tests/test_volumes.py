@@ -2,12 +2,14 @@
 
 import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, session_with_scratch
 from tillhouse.jobs import all_jobs
+from tillhouse.operators.lookup import dealt_by
 from tillhouse.operators.scd2 import Dimension
 from tillhouse.operators.upsert import KeyedTable
 from tillhouse.plans import gold, silver
@@ -98,3 +100,19 @@ def test_an_increment_is_rolled_up_without_shuffling_its_stores_texts(shuffling_
     fact = IncrementalOrderFact(lake, retail.bronze(CUSTOMERS), retail.keys(PRODUCTS), retail.bronze(STORES))
     fact.apply(Increment("all", *map(retail.bronze, TRANSACTIONS)))
     assert shuffles and not any({"order_id", "store_name"} <= columns for columns in shuffles)
+
+
+@pytest.fixture
+def lines_for_seven_tasks(monkeypatch, sample_dir) -> None:
+    size = Path(sample_dir, "raw_order_items.parquet").stat().st_size
+    monkeypatch.setattr("tillhouse.operators.lookup._GROUPING_BYTES", size // 7)
+
+
+def test_the_cube_groups_its_lines_in_tasks_of_bounded_size(spark, sample_dir, staged, lines_for_seven_tasks):
+    all_jobs()["report_sales_cube"](spark, sample_dir)
+    assert set(re.findall(r"hashpartitioning\(order_id.*, (\d+)\)", plan_of(staged["gold.sales_cube"]))) == {"7"}
+
+
+def test_rows_with_a_hot_key_are_not_dealt_by_it(spark):
+    rows = spark.range(1000).selectExpr("if(id < 500, 0, id) AS key")
+    assert shuffled_columns(dealt_by(rows, "key", keys_from=rows)) == []

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of, month_number, month_of
 from tillhouse.functions.money import CENTS, NET, or_zero, ratio, total
 from tillhouse.operators.frames import share_of
+from tillhouse.operators.lookup import dealt_by
 from tillhouse.plans.retail import open_retail
 from tillhouse.reports.periods import FIRST_DAY, LAST_DAY
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.schemas import PRODUCTS, STORES
+from tillhouse.sources.schemas import ORDER_ITEMS, PRODUCTS, STORES
 
 # The deepest discount of each band.
 DISCOUNT_BANDS = {"none": "0.00", "low": "0.10", "medium": "0.20", "high": "0.30"}
@@ -55,7 +56,8 @@ def report_sales_cube(spark: SparkSession, data_dir: str, output: str | None = N
     retail = open_retail(spark, data_dir)
     measures = {"line_count": "bigint", "units": "bigint", "gross_amount": CENTS, "net_amount": NET}
     sums = [total(name, data_type).alias(name) for name, data_type in measures.items()]
-    lines = retail.lines("category").withColumns({"line_count": F.lit(1), "units": F.col("quantity")})
+    lines = dealt_by(retail.lines("category"), "order_id", keys_from=retail.bronze(ORDER_ITEMS))
+    lines = lines.withColumns({"line_count": F.lit(1), "units": F.col("quantity")})
     by_order = lines.groupBy("order_id", "category").agg(*sums)
     is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
     orders = retail.orders("order_date", "region", "order_channel").withColumn("order_month", month_of("order_date"))
