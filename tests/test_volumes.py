@@ -19,6 +19,7 @@ from tillhouse.plans.retail import Retail
 from tillhouse.plans.stage_jobs import restated_orders
 from tillhouse.sources.lake import Table
 from tillhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, STORES, TRANSACTIONS
+from tillhouse.sources.scratch import materialize
 
 
 def shuffled_columns(frame) -> list[set[str]]:
@@ -116,3 +117,17 @@ def test_the_cube_groups_its_lines_in_tasks_of_bounded_size(spark, sample_dir, s
 def test_rows_with_a_hot_key_are_not_dealt_by_it(spark):
     rows = spark.range(1000).selectExpr("if(id < 500, 0, id) AS key")
     assert shuffled_columns(dealt_by(rows, "key", keys_from=rows)) == []
+
+
+def test_the_risk_model_groups_its_lines_in_tasks_of_bounded_size(spark, sample_dir, monkeypatch):
+    plans = []
+
+    def noting_plan(frame):
+        plans.append(plan_of(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr("tillhouse.operators.lookup._GROUPING_BYTES", 2000)
+    monkeypatch.setattr("tillhouse.models.return_risk.materialize", noting_plan)
+    all_jobs()["return_risk_model"](spark, sample_dir)
+    (tasks,) = set(re.findall(r"hashpartitioning\(order_id.*, (\d+)\)", plans[-1]))
+    assert int(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))

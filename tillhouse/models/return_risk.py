@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.models.probability import fit_probability
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import dealt_by, lookup
 from tillhouse.plans.retail import open_retail
 from tillhouse.sources.schemas import CHANNELS, ORDER_ITEMS, ORDER_STATUSES
 from tillhouse.sources.scratch import materialize, materialize_all
@@ -45,7 +45,8 @@ def return_risk_model(spark: SparkSession, data_dir: str, score_from: date = dat
         _past_risk(lines, "category", base_rate).withColumnRenamed("risk", "category_risk"),
     )
     rated_lines = lookup(lines, by_category, ["category", "fold"])
-    contents = _order_contents(lookup(rated_lines, by_product, ["product_id", "fold"], keys_from=lines))
+    rated_lines = lookup(rated_lines, by_product, ["product_id", "fold"], keys_from=lines)
+    contents = _order_contents(dealt_by(rated_lines, "order_id", keys_from=lines))
     examples = materialize(lookup(orders, by_customer, ["customer_id", "fold"]).join(contents, "order_id", "left"))
 
     features = {
