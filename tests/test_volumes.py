@@ -131,3 +131,10 @@ def test_the_risk_model_groups_its_lines_in_tasks_of_bounded_size(spark, sample_
     all_jobs()["return_risk_model"](spark, sample_dir)
     (tasks,) = set(re.findall(r"hashpartitioning\(order_id.*, (\d+)\)", plans[-1]))
     assert int(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_sales_fact_shuffles_neither_version_keys_nor_amounts(shuffling_spark, sample_dir, staged):
+    all_jobs()["sales_star_schema"](shuffling_spark, sample_dir)
+    shuffled = set().union(*shuffled_columns(staged["gold.fct_sales"]))
+    assert "order_item_id" in shuffled
+    assert not shuffled & {"customer_version_key", "product_version_key", "gross_amount", "net_amount"}

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, month_of
 from tillhouse.operators.asof import asof_join
+from tillhouse.operators.frames import named
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.scd2 import Dimension
 from tillhouse.plans.history import CUSTOMER_HISTORY, PRODUCT_HISTORY
 from tillhouse.plans.retail import open_retail
+from tillhouse.plans.silver import line_amounts
 from tillhouse.session import concurrently
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, PRODUCTS, STORES
@@ -18,7 +20,7 @@ from tillhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, PRODUCTS, STORES
 
 def version_dimension(history: DataFrame, dimension: Dimension) -> DataFrame:
     """A history under a ``version_key``: the business key and the snapshot, so a rebuild gives the same keys."""
-    version_key = F.concat_ws("@", dimension.key, "snapshot_date").alias("version_key")
+    version_key = _version_key(dimension.key, "snapshot_date").alias("version_key")
     return history.select(
         version_key, dimension.key, "snapshot_date", *dimension.tracked, "valid_from", "valid_to", "is_current"
     )
@@ -41,30 +43,40 @@ def sales_star_schema(spark: SparkSession, data_dir: str, output: str | None = N
     customers, products, _ = (table.read() for table in concurrently(spark, writes))
 
     orders = retail.orders("customer_id", "store_id", "order_date", "status", "order_channel")
-    orders = asof_join(orders, customers, "customer_id", "order_date", ["version_key"]).select(
-        *orders.columns, _nearest_version().alias("customer_version_key")
+    orders = asof_join(orders, customers, "customer_id", "order_date", ["snapshot_date"]).select(
+        *orders.columns, _nearest_snapshot().alias("customer_snapshot")
     )
     raw_lines = retail.bronze(ORDER_ITEMS)
     lines = lookup(retail.lines_of_any_product(), orders, "order_id", "inner", keys_from=raw_lines)
-    placed = asof_join(lines, products, "product_id", "order_date", ["version_key"], keys_from=raw_lines)
-    sales = placed.where(F.col("match_status") != "unknown_key").select(
+    placed = asof_join(lines, products, "product_id", "order_date", ["snapshot_date"], keys_from=raw_lines)
+    month = F.coalesce(month_of("order_day").cast("string"), F.lit("undated"))
+    by_month = (
+        placed.where(F.col("match_status") != "unknown_key")
+        .withColumns({"product_snapshot": _nearest_snapshot(), "order_day": day_of("order_date")})
+        .withColumn("month", month_of("order_day"))
+        .hint("rebalance", "month")
+    )
+    # Version keys and amounts are wider than what they are made of, so they are made after the last shuffle.
+    sales = by_month.select(
         "order_item_id",
         "order_id",
-        day_of("order_date").alias("order_day"),
+        "order_day",
         "store_id",
-        "customer_version_key",
-        _nearest_version().alias("product_version_key"),
+        _version_key("customer_id", "customer_snapshot").alias("customer_version_key"),
+        _version_key("product_id", "product_snapshot").alias("product_version_key"),
         "status",
         "order_channel",
         "quantity",
-        "gross_amount",
-        "net_amount",
+        *named(line_amounts()),
     )
     fact = lake.table("gold", "fct_sales")
-    month = F.coalesce(month_of("order_day").cast("string"), F.lit("undated"))
-    return fact.publish(fact.stage(sales, partition=month, rebalance=True)).read()
+    return fact.publish(fact.stage(sales, partition=month)).read()
+
+
+def _version_key(key: str, snapshot: str) -> Column:
+    return F.when(F.isnotnull(snapshot), F.concat_ws("@", key, snapshot))
 
 
-def _nearest_version() -> Column:
+def _nearest_snapshot() -> Column:
     fallback = F.when(F.col("match_status") == "no_date", F.col("current")).otherwise(F.col("earliest"))
-    return F.coalesce("in_force", fallback)["version_key"]
+    return F.coalesce("in_force", fallback)["snapshot_date"]
