@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCAST, plan_of, rows_of, session_with
 from tillhouse.operators.flags import flag_orphans
-from tillhouse.operators.lookup import hot_keys, lookup
+from tillhouse.operators.lookup import flag_candidates, hot_keys, lookup
 
 ROWS = 12_000
 
@@ -81,6 +81,18 @@ def test_rows_are_not_shuffled_to_find_a_few_orphans_of_many_parents(spark):
     assert rows_of(flagged) == rows_of(facts.withColumn("is_orphan", F.expr("(key >= 30) IS NOT TRUE")))
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_no_match_is_lost_to_a_crowded_filter_or_another_key_type(wide_spark, monkeypatch, key_type):
+    monkeypatch.setattr("tillhouse.operators.lookup._FILTER_WORDS", 64)
+    facts, dimension = skewed(wide_spark)
+    known = dimension.select(F.col("key").cast(key_type))
+    tested = flag_candidates(facts, known, ["key"], "candidate")
+    assert rows_of(tested.drop("candidate")) == rows_of(facts)
+    assert set(rows_of(tested.where("key % 2 = 1"), "candidate")) == {(True,)}
+    flagged = flag_orphans(facts, known, "key", "is_orphan")
+    assert rows_of(flagged) == rows_of(facts.withColumn("is_orphan", F.expr("(key % 2 = 1) IS NOT TRUE")))
+
+
 def test_orphans_too_many_to_broadcast_are_found_all_the_same(wide_spark):
     facts, dimension = skewed(wide_spark)
     flagged = flag_orphans(facts, dimension.select("key"), "key", "is_orphan")

@@ -92,6 +92,18 @@ def test_a_crashed_run_continues_and_a_further_run_changes_nothing(landing, lake
     assert_same_tables(lake, unbroken)
 
 
+def test_tables_too_large_to_broadcast_end_the_same_after_a_crash_amid_the_lines(
+    shuffling_spark, landing, tmp_path, unbroken
+):
+    lake = Lake(shuffling_spark, str(tmp_path))
+    with pytest.raises(OSError):
+        run_medallion(landing, failing_at(lake, "silver.order_items_validated"), RUN_TIME, catalog_prefix=None)
+    run_medallion(landing, lake, RUN_TIME, catalog_prefix=None)
+    assert set(versions_in(lake).values()) == {1}
+    assert_same_tables(lake, unbroken)
+    assert [table.contents.counts for table in lake.tables()] == [table.contents.counts for table in unbroken.tables()]
+
+
 def test_a_broken_invariant_is_reported_and_fails_only_a_strict_run(landing, unbroken):
     invariants = run_medallion(landing, unbroken, RUN_TIME, stages=["gold"]).invariants
     assert invariants["row_counts_match"] and invariants["multi_payment_orders"] > 0 and not invariants["passed"]

@@ -1,7 +1,7 @@
 """How much the jobs write, shuffle and hold in one task."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, session_with_scratch
 from tillhouse.jobs import all_jobs
+from tillhouse.operators import lookup
+from tillhouse.operators.flags import flag_orphans
 from tillhouse.operators.lookup import dealt_by
 from tillhouse.operators.scd2 import Dimension
 from tillhouse.operators.upsert import KeyedTable
@@ -16,8 +18,9 @@ from tillhouse.plans import gold, silver
 from tillhouse.plans.history import StoredHistory
 from tillhouse.plans.incremental import Increment, IncrementalOrderFact
 from tillhouse.plans.retail import Retail
+from tillhouse.plans.run import Run
 from tillhouse.plans.stage_jobs import restated_orders
-from tillhouse.sources.lake import Table
+from tillhouse.sources.lake import Lake, Table
 from tillhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, STORES, TRANSACTIONS
 from tillhouse.sources.scratch import materialize
 
@@ -41,6 +44,20 @@ def staged(monkeypatch) -> dict:
     return frames
 
 
+@pytest.fixture
+def joined(monkeypatch) -> list:
+    """The fact rows that went into each exact join."""
+    frames, plain_join = [], lookup.plain_join
+
+    def noting_rows(facts, *others, **options):
+        frames.append(facts)
+        return plain_join(facts, *others, **options)
+
+    for module in ("lookup", "scd2"):
+        monkeypatch.setattr(f"tillhouse.operators.{module}.plain_join", noting_rows)
+    return frames
+
+
 def test_the_jobs_land_their_exports_compressed(spark, awkward_dir, tmp_path):
     all_jobs()["bronze_ingest_run"](session_with_scratch(spark, tmp_path), awkward_dir)
     assert {file.suffix for file in tmp_path.glob("landing-*/*/part-*")} == {".gz"}
@@ -78,6 +95,72 @@ def test_an_initial_load_shuffles_twice_only_if_a_key_is_hot(spark, lake, staged
     assert len(shuffled_columns(staged[str(history)])) == shuffles
 
 
+def two_snapshots(spark, keys: int):
+    """A thousand rows on each of two days, every one with a price of its own."""
+    return spark.range(2000).selectExpr(
+        "id AS row_id",
+        f"id % 1000 % {keys} AS key",
+        "id AS price",
+        "TIMESTAMP_NTZ'2026-01-01' AS updated_at",
+        "date_add(DATE'2026-01-01', int(id / 1000)) AS snapshot_date",
+    )
+
+
+@pytest.mark.parametrize(("keys", "shuffles"), [(500, 1), (1, 2)])
+def test_a_later_merge_shuffles_twice_only_if_a_key_is_hot(spark, lake, staged, keys, shuffles):
+    history, snapshots = StoredHistory(lake, Dimension("prices", "key", ("price",))), two_snapshots(spark, keys)
+    history.merge(snapshots, [date(2026, 1, 1)])
+    versions = rows_of(history.merge(snapshots).read(), "price", "is_current")
+    assert versions == {(price, end == 2000): 1 for end in (1000, 2000) for price in range(end - keys, end)}
+    assert len(shuffled_columns(staged[str(history.table)])) == shuffles
+
+
+def test_a_quarantine_is_filled_without_shuffling_the_sound_rows(shuffling_spark, lake, joined):
+    history = StoredHistory(Lake(shuffling_spark, lake.root), Dimension("prices", "key", ("price",)))
+    history.merge(two_snapshots(shuffling_spark, keys=999).withColumn("key", F.expr("nullif(key, 5)")))
+    reasons = {0: "duplicate_key", 5: "null_key", 1000: "duplicate_key", 1005: "null_key"}
+    assert rows_of(history.rejects.read(), "row_id", "reason") == dict.fromkeys(reasons.items(), 1)
+    assert [rows.count() for rows in joined] == [6]
+
+
+def test_orphans_too_many_to_broadcast_are_shuffled_without_the_other_rows(shuffling_spark, joined):
+    flagged = flag_orphans(shuffling_spark.range(1000), shuffling_spark.range(900), "id", "is_orphan")
+    assert rows_of(flagged) == {(key, key >= 900): 1 for key in range(1000)}
+    assert [rows.count() for rows in joined] == [100]
+
+
+def test_orders_reach_gold_without_shuffling_their_repetitive_texts(shuffling_spark, lake, awkward_dir, staged):
+    all_jobs()["gold_aggregate_run"](shuffling_spark, awkward_dir, lake.root)
+    for table in ("silver.orders_enriched", "gold.fct_orders"):
+        (orders, *_) = (columns for columns in shuffled_columns(staged[table]) if "order_date" in columns)
+        assert not orders & {"status", "order_channel", "store_name", "region", "current_loyalty_tier"}
+    assert any("payment_id" in columns for columns in shuffled_columns(staged["gold.fct_orders"]))
+
+
+def validated_lines(spark, *more: str):
+    """Eight valid lines, one invalid and one that cannot be told."""
+    values = "id AS product_id", "int(nullif(id, 1)) AS quantity", "2.00 AS unit_price", "0.50 AS discount"
+    items = spark.range(10).selectExpr(*values, *more)
+    return silver.validate_order_items(items, items.select("product_id"))
+
+
+def test_a_valid_line_is_written_once_for_both_of_its_tables(spark, lake):
+    lines = validated_lines(spark, "'new' AS gained")
+    for _ in range(2):
+        validated, priced = silver.publish_lines(Run(lake), lines)
+    assert rows_of(validated.read()) == rows_of(lines)
+    assert rows_of(priced.read()) == rows_of(silver.price_order_items(lines))
+    assert validated.contents.counts == {"row_count": 10, "flagged_rows": 1, "unknown_rows": 1}
+    in_use = set(map(str, Path(lake.root).glob("*/*/data-*"))) - set(lake.unused_folders())
+    assert spark.read.parquet(*in_use).count() == 10
+
+
+def test_validated_lines_keep_an_amount_that_their_export_brought(spark, lake):
+    validated, priced = silver.publish_lines(Run(lake), validated_lines(spark, "'as sent' AS Net_Amount"))
+    assert rows_of(validated.read(), "Net_Amount") == {("as sent",): 10}
+    assert rows_of(priced.read(), "net_amount") == {(amount,): 1 for amount in range(2, 10)}
+
+
 def test_checking_the_order_fact_shuffles_no_amounts(shuffling_spark):
     fact = shuffling_spark.range(10).selectExpr("id % 10 AS order_id", "id - 1 AS order_net_amount")
     invariants = gold.order_invariants(fact, fact, shuffling_spark.range(12).selectExpr("id % 10 AS order_id"))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_datetime
-from tillhouse.operators.lookup import is_small, lookup
+from tillhouse.operators.frames import stack
+from tillhouse.operators.lookup import flag_candidates, is_small, lookup
 from tillhouse.sources.scratch import materialize
 
 
@@ -31,15 +32,23 @@ def flag_orphans(
     If both sides are large and only the existence of the parent matters, the unknown keys are
     worked out first from the key column alone. They are usually few, and then the rows are flagged
     where they lie: they are not shuffled, and keep whatever clustering a later rollup profits from.
+    If they are too many to broadcast, the rows are read twice and only the likely orphans are shuffled.
 
     Args:
-        keys_from: A frame that is cheaper to scan than ``rows`` and has all of their keys.
+        keys_from: A frame that is cheaper to scan than ``rows`` and has all of their keys. With it, the rows
+            are never read twice.
     """
     if parents.columns != [key] or is_small(parents) or is_small(rows):
         return lookup(rows, parents.withColumn(flag, F.lit(False)), key, keys_from=keys_from).fillna({flag: True})
     used_keys = (rows if keys_from is None else keys_from).select(key).distinct()
     unknown_keys = materialize(used_keys.join(parents, key, "left_anti")).withColumn(flag, F.lit(True))
-    return lookup(rows, unknown_keys, key, keys_from=keys_from).withColumn(flag, F.isnull(key) | F.isnotnull(flag))
+    if keys_from is not None or is_small(unknown_keys):
+        joined = lookup(rows, unknown_keys, key, keys_from=keys_from)
+    else:
+        tested = flag_candidates(rows, unknown_keys, [key], flag)
+        doubtful, known = (tested.where(F.col(flag) == value).drop(flag) for value in (True, False))
+        joined = stack([lookup(doubtful, unknown_keys, key), known])
+    return joined.withColumn(flag, F.isnull(key) | F.isnotnull(flag))
 
 
 def none_raised(*flags: str) -> Column:

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import CENTS, NET, or_zero, total
+from tillhouse.operators.codes import while_coded
 from tillhouse.operators.frames import named, side_by_side
+from tillhouse.operators.lookup import shuffled_for_join
 from tillhouse.plans.run import Run
 from tillhouse.plans.silver import ENRICHED_COLUMNS
 from tillhouse.sources.lake import Lake, Table
@@ -22,6 +24,8 @@ PAYMENT_DETAILS = ("payment_amount", "is_valid_settlement_sequence", "settlement
 RETURN_TOTALS = ("return_count", "total_refund_amount")
 ORDER_FACT_COLUMNS = (*ENRICHED_COLUMNS, *LINE_TOTALS, *PAYMENT_DETAILS, *RETURN_TOTALS)
 
+# However many the orders are, these columns have few combinations.
+_DESCRIPTIONS = ("current_loyalty_tier", "store_id", "store_name", "region", "status", "order_channel", "store_channel")
 # The totals that read 0 for an order with nothing to add up. The gross amount and the payment stay null.
 _ZERO_WHEN_ABSENT = {
     "valid_item_count": "bigint",
@@ -86,7 +90,7 @@ def add_rollups(orders: DataFrame, *rollups: DataFrame) -> DataFrame:
 def build_order_fact(enriched: DataFrame, priced: DataFrame, payments: DataFrame, returns: DataFrame) -> DataFrame:
     """Each enriched order with its line totals, its payment and its matched returns."""
     matched = returns.where(~F.col("is_orphaned"))
-    rollups = roll_up_lines(priced), first_payments(payments), roll_up_returns(matched)
+    rollups = roll_up_lines(priced), first_payments(shuffled_for_join(payments, "order_id")), roll_up_returns(matched)
     # Going by the size of well compressed files, Spark would broadcast rollups of millions of orders.
     return add_rollups(enriched, *(rollup.hint("merge") for rollup in rollups))
 
@@ -148,5 +152,8 @@ def publish_gold(run: Run, *per_order: DataFrame) -> list[Table]:
     enriched, payments, returns = (
         run.lake.table("silver", name).read() for name in ("orders_enriched", "payments_validated", "returns_matched")
     )
-    fact = add_rollups(build_order_fact(enriched, lines.read(), payments, returns), *per_order)
-    return [lines, run.overwrite("gold", "fct_orders", fact)]
+
+    def add_figures(orders: DataFrame) -> DataFrame:
+        return add_rollups(build_order_fact(orders, lines.read(), payments, returns), *per_order)
+
+    return [lines, run.overwrite("gold", "fct_orders", while_coded(enriched, _DESCRIPTIONS, add_figures))]

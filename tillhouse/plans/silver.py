@@ -1,12 +1,14 @@
 """Silver: bronze rows validated, priced and enriched. Bad rows are flagged and stay."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.money import CENTS, NET
+from tillhouse.operators.codes import while_coded
 from tillhouse.operators.flags import flag_orphans, none_raised
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.run import Run
@@ -81,8 +83,9 @@ def add_store(orders: DataFrame, stores: DataFrame, keys_from: DataFrame | None
 def enrich_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
     """Every order once, with its customer's and store's details, or nulls where these are unknown."""
     own = orders.withColumnRenamed("channel", "order_channel")
+    named = while_coded(own, ("store_id", "status", "order_channel"), lambda rows: add_customer(rows, customers))
     # The stores are few and come last, so that their texts pass through no shuffle.
-    return add_store(add_customer(own, customers), stores, keys_from=orders).select(*ENRICHED_COLUMNS)
+    return add_store(named, stores, keys_from=orders).select(*ENRICHED_COLUMNS)
 
 
 def validate_payments(payments: DataFrame) -> DataFrame:
@@ -102,10 +105,25 @@ def match_returns(returns: DataFrame, orders: DataFrame) -> DataFrame:
 
 def publish_table(run: Run, name: str, rows: DataFrame) -> Table:
     """Overwrite one silver table, counting the rows whose flag marks a defect or is unknown."""
-    flag, bad_value = _DEFECT_FLAGS.get(name, (None, None))
-    is_defect = F.col(flag) == bad_value if flag else F.lit(False)
-    counts = {"flagged_rows": F.count_if(is_defect), "unknown_rows": F.count_if(is_defect.isNull())}
-    return run.overwrite("silver", name, rows, counts)
+    return run.overwrite("silver", name, rows, _defect_counts(name))
+
+
+def publish_lines(run: Run, lines: DataFrame) -> list[Table]:
+    """Overwrite the tables of the validated ``lines`` and of the priced ones.
+
+    A priced line is a valid line with two more columns. Published files never change, so both tables share
+    those of the valid lines, and each reads its own columns from them.
+    """
+    priced = publish_table(run, "order_items_priced", price_order_items(lines))
+    validated = run.lake.table("silver", "order_items_validated")
+    # Pricing replaces amounts that an export brings along, while the validated lines keep them.
+    has_own_amounts = not line_amounts().keys().isdisjoint(map(str.lower, lines.columns))
+    if has_own_amounts or run.has_published(validated):
+        return [publish_table(run, validated.name, lines), priced]
+    rest = validated.stage(lines.where("is_valid IS NOT TRUE"), counts=_defect_counts(validated.name))
+    folders = {label: [*priced.contents.partitions[label], *own] for label, own in rest.partitions.items()}
+    counts = {**rest.counts, "row_count": priced.contents.counts["row_count"] + rest.counts["row_count"]}
+    return [validated.publish(replace(rest, partitions=folders, counts=counts), notes=run.notes), priced]
 
 
 def publish_silver(run: Run, bronze: Mapping[str, DataFrame], customers: DataFrame, products: DataFrame) -> list[Table]:
@@ -114,15 +132,10 @@ def publish_silver(run: Run, bronze: Mapping[str, DataFrame], customers: DataFra
     def publish(name: str, rows: DataFrame) -> list[Table]:
         return [publish_table(run, name, rows)]
 
-    def publish_lines() -> list[Table]:
-        lines = validate_order_items(bronze["order_items"], products.select("product_id"))
-        validated = publish_table(run, "order_items_validated", lines)
-        return [validated, publish_table(run, "order_items_priced", price_order_items(validated.read()))]
-
     groups = concurrently(
         run.lake.spark,
         [
-            publish_lines,
+            lambda: publish_lines(run, validate_order_items(bronze["order_items"], products.select("product_id"))),
             lambda: publish("orders_enriched", enrich_orders(bronze["orders"], customers, bronze["stores"])),
             lambda: publish("payments_validated", validate_payments(bronze["payments"])),
             lambda: publish("returns_matched", match_returns(bronze["returns"], bronze["orders"])),
@@ -131,5 +144,11 @@ def publish_silver(run: Run, bronze: Mapping[str, DataFrame], customers: DataFra
     return [table for group in groups for table in group]
 
 
+def _defect_counts(name: str) -> dict[str, Column]:
+    flag, bad_value = _DEFECT_FLAGS.get(name, (None, None))
+    is_defect = F.col(flag) == bad_value if flag else F.lit(False)
+    return {"flagged_rows": F.count_if(is_defect), "unknown_rows": F.count_if(is_defect.isNull())}
+
+
 def _value_flags() -> dict[str, Column]:
     return {"is_negative_quantity": F.col("quantity") <= 0, "is_negative_price": F.col("unit_price") <= 0}
